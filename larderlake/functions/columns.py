@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose condition is true."""
     (label, condition), *rest = rules.items()

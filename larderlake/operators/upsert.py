@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -57,12 +58,17 @@ def read_keyed(table: Table, version: Version | None = None) -> DataFrame:
     return table.read(version).drop(LOAD_WEEK)
 
 
+def differs_from_previous(columns: Sequence[str]) -> Column:
+    """Whether any of ``columns`` differs from its value in ``previous``, null equal to null."""
+    return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
+
+
 def _find_changes(
     stored: DataFrame, batch: DataFrame, key: str, replace_if: Column | None
 ) -> tuple[DataFrame, set[date]]:
     """The batch rows that alter the table, and the weeks they enter or leave."""
     previous = F.col(PREVIOUS)
-    replaces = F.struct(*batch.columns) != previous
+    replaces = differs_from_previous(batch.columns)
     if replace_if is not None:
         replaces &= replace_if
     stored = stored.select(key, F.struct(*batch.columns).alias(PREVIOUS))

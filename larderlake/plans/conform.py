@@ -16,6 +16,13 @@ from larderlake.operators.dedup import survivors
 from larderlake.operators.joins import lookup
 from larderlake.sources.inputs import read_bronze
 
+SENT = "_sent"
+
+
+def keep_sent_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """Copy the raw values that conforming converts into the struct ``_sent``, which it keeps."""
+    return bronze.withColumn(SENT, F.struct(*dataset.converted))
+
 
 def latest_versions(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The surviving raw row of each business key."""
@@ -35,9 +42,14 @@ def conform_customers(bronze: DataFrame, salt: str = "") -> DataFrame:
 
 
 def conform_order_items(bronze: DataFrame) -> DataFrame:
-    """One row per order line, priced in exact decimals from its two-place price and discount."""
+    """One row per order line, priced."""
+    return price_lines(latest_versions(bronze, ORDER_ITEMS))
+
+
+def price_lines(raw_lines: DataFrame) -> DataFrame:
+    """Add net price and discount, in exact decimals, from the two-place price and percentage."""
     qty, unit_price, discount_pct = F.col("qty"), F.col("unit_price"), F.col("discount_pct")
-    typed = latest_versions(bronze, ORDER_ITEMS).withColumns(
+    typed = raw_lines.withColumns(
         {
             "qty": qty.try_cast("int"),
             "unit_price": to_decimal(unit_price),
@@ -103,6 +115,28 @@ def conform_delivery_logs(bronze: DataFrame) -> DataFrame:
     )
 
 
+# How each dataset is conformed without looking at another; orders then lack their totals.
+CONFORM_ALONE = {
+    ORDERS: conform_order_headers,
+    ORDER_ITEMS: conform_order_items,
+    DELIVERY_LOGS: conform_delivery_logs,
+    CUSTOMERS: conform_customers,
+}
+
+
+def attempts_per_order(delivery_logs: DataFrame) -> DataFrame:
+    """What the delivery log says about each order: its attempts, their outcomes and first times."""
+    success = has_status("success")
+    return delivery_logs.groupBy("order_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(success).alias("successes"),
+        F.count_if(has_status("failed")).alias("failed_attempts"),
+        F.min("pickup_time").alias("first_pickup"),
+        F.min(F.when(success, F.col("delivery_time"))).alias("delivered_at"),
+        F.bool_or(F.col("delivery_time") < F.col("pickup_time")).alias("ends_before_pickup"),
+    )
+
+
 def delivered_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines of delivered orders, each with its order's customer, time and city."""
     delivered = orders.where(has_status("delivered"))

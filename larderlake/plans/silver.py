@@ -25,12 +25,6 @@ CONTROL_COLUMNS = {
     DELIVERY_LOGS: "delivery_duration_mins",
 }
 
-_SELF_CONTAINED = {
-    CUSTOMERS: conform.conform_customers,
-    ORDER_ITEMS: conform.conform_order_items,
-    DELIVERY_LOGS: conform.conform_delivery_logs,
-}
-
 
 def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None = None) -> None:
     """Conform a whole bronze table and merge it into silver.
@@ -40,7 +34,7 @@ def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None =
     if dataset is ORDERS:
         rows = conform.conform_orders(bronze, read(lake, ORDER_ITEMS))
     else:
-        rows = _SELF_CONTAINED[dataset](bronze)
+        rows = conform.CONFORM_ALONE[dataset](bronze)
     upsert(lake.silver(dataset), rows, dataset.key, tag=tag)
 
 

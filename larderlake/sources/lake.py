@@ -32,6 +32,9 @@ class Lake:
     def bronze(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.bronze_root}/{dataset.bronze_name}", self.file_format)
 
+    def quarantine(self, dataset: Dataset) -> Table:
+        return Table(self.spark, f"{self.bronze_root}/rejected_{dataset.name}", self.file_format)
+
     def silver(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.silver_root}/{dataset.name}", self.file_format)
 
