@@ -137,6 +137,11 @@ def attempts_per_order(delivery_logs: DataFrame) -> DataFrame:
     )
 
 
+def purchases(orders: DataFrame) -> DataFrame:
+    """The delivered orders that have both a customer and a time."""
+    return orders.where(has_status("delivered")).dropna(subset=["customer_id", "order_date"])
+
+
 def delivered_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines of delivered orders, each with its order's customer, time and city."""
     delivered = orders.where(has_status("delivered"))
