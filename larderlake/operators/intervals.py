@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larderlake.functions.times import SECONDS_PER_DAY
-from larderlake.operators.joins import join_null_safe
+from larderlake.operators.joins import lookup
 from larderlake.runtime import materialize_measured
 
 _FINEST_CELL_BITS = 12
@@ -59,6 +59,23 @@ def merge_into_sessions(
     return pieces.withColumn("session", session).groupBy(key, "session").agg(*spans).drop("session")
 
 
+def label_sessions(events: DataFrame, key: str, second: Column, max_gap: int) -> DataFrame:
+    """Number the ``session`` of each event: a new one starts after a gap above ``max_gap`` seconds.
+
+    Events in one cell of ``max_gap + 1`` seconds always share a session, so only the first and the
+    last second of each cell have to be put in order.
+    """
+    events = events.withColumn("cell", F.floor(second / (max_gap + 1)))
+    by_cell = Window.partitionBy(key).orderBy("cell")
+    cells = (
+        events.groupBy(key, "cell")
+        .agg(F.min(second).alias("start"), F.max(second).alias("end"))
+        .withColumn("opens", F.col("start") - F.lag("end").over(by_cell) > max_gap)
+        .select(key, "cell", F.count_if("opens").over(by_cell).alias("session"))
+    )
+    return lookup(events, cells, [key, "cell"]).drop("cell")
+
+
 def daily_peaks(intervals: DataFrame, key: str) -> DataFrame:
     """Per key and epoch ``day`` with a start: the intervals ``started``, and the most open at once.
 

@@ -44,7 +44,7 @@ def lake_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
     lake = Lake.under(spark, out_dir)
     restore_landing(spark, data_dir, lake.landing_root)
     for dataset in DATASETS:
-        lake.bronze(dataset).adopt(export_path(data_dir, dataset), dataset.bronze_schema)
+        lake.bronze(dataset).create(dataset.bronze_schema, adopt=export_path(data_dir, dataset))
     return lake
 
 

@@ -36,7 +36,11 @@ class Lake:
         return Table(self.spark, f"{self.bronze_root}/rejected_{dataset.name}", self.file_format)
 
     def silver(self, dataset: Dataset) -> Table:
-        return Table(self.spark, f"{self.silver_root}/{dataset.name}", self.file_format)
+        return self.derived(dataset.name)
+
+    def derived(self, name: str) -> Table:
+        """Any table of the silver layer, by name."""
+        return Table(self.spark, f"{self.silver_root}/{name}", self.file_format)
 
     def gold(self, name: str) -> Table:
         return Table(self.spark, f"{self.gold_root}/{name}", self.file_format)

@@ -103,9 +103,9 @@ class Table:
             raise ValueError(f"the adopted rows of {self.path} are not laid out in partitions")
         return self._reader(version).load(version.adopted).select(*version.types).union(rows)
 
-    def adopt(self, path: str, schema: str) -> None:
-        """Start a new table from existing files, which are neither copied nor ever changed."""
-        self._publish(Version(types=_types(StructType.fromDDL(schema)), adopted=path), tag=None)
+    def create(self, schema: str, *, adopt: str | None = None) -> None:
+        """Start a new table: empty, or with the files at ``adopt``, which are not copied."""
+        self._publish(Version(types=_types(StructType.fromDDL(schema)), adopted=adopt), tag=None)
 
     def overwrite(
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
