@@ -21,6 +21,10 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def clamp(number: ColumnOrName, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+
+
 def has_status(*statuses: str) -> Column:
     """Whether ``status`` is exactly one of ``statuses``; null for a null status."""
     return F.col("status").isin(*statuses)
