@@ -13,7 +13,8 @@ from larderlake.functions.times import utc_date, utc_month
 from larderlake.operators.components import connected_components, link_holders
 from larderlake.operators.cumulative import cumulative_histogram, percentile
 from larderlake.operators.joins import lookup
-from larderlake.plans.conform import SilverViews, purchases
+from larderlake.plans.conform import purchases
+from larderlake.plans.views import SilverViews
 from larderlake.plans.gold import summarize_customers
 from larderlake.runtime import materialize
 

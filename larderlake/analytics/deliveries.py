@@ -11,7 +11,8 @@ from larderlake.functions.times import seconds_between, utc_date, utc_hour
 from larderlake.operators.cumulative import cumulative_histogram, percentile
 from larderlake.operators.intervals import daily_peaks, merge_into_sessions, overlapping_pairs
 from larderlake.operators.joins import lookup
-from larderlake.plans.conform import SilverViews, attempts_per_order
+from larderlake.plans.conform import attempts_per_order
+from larderlake.plans.views import SilverViews
 
 
 def with_waits(orders: DataFrame, delivery_logs: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from larderlake.functions.columns import has_status
 from larderlake.functions.times import utc_date, utc_month
 from larderlake.operators.cumulative import in_range_blocks, running_totals
-from larderlake.plans.conform import SilverViews, purchases
+from larderlake.plans.conform import purchases
+from larderlake.plans.views import SilverViews
 from larderlake.datasets import ORDER_ITEMS
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import publish

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.functions.money import ratio
-from larderlake.operators.baskets import basket_members, frequent_itemsets, pair_counts
+from larderlake.operators.baskets import Baskets, frequent_itemsets, pair_counts
 from larderlake.operators.communities import find_communities
 from larderlake.operators.joins import lookup
 from larderlake.operators.pagerank import basket_pagerank
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 
 def pair_affinity(sold: DataFrame, min_baskets: int) -> DataFrame:
     """Confidence in both directions and lift, for the pairs that share ``min_baskets`` baskets."""
-    members, basket_count = basket_members(sold, "order_id", "product_id")
-    pairs = pair_counts(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
-    popularity = members.groupBy("item").count()
+    baskets = Baskets.of(sold, "order_id", "product_id")
+    pairs = pair_counts(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    popularity = baskets.members.groupBy("item").count()
     for side in ("a", "b"):
         pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     confidence_ab = ratio("pair_baskets", "baskets_a")
@@ -33,27 +33,27 @@ def pair_affinity(sold: DataFrame, min_baskets: int) -> DataFrame:
         "baskets_b",
         confidence_ab.alias("confidence_ab"),
         ratio("pair_baskets", "baskets_b").alias("confidence_ba"),
-        ratio(confidence_ab * basket_count, "baskets_b").alias("lift"),
+        ratio(confidence_ab * baskets.count, "baskets_b").alias("lift"),
     )
 
 
 def bundle_candidates(sold: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
     """Every set of products in at least ``min_baskets`` baskets and ``min_support`` of them all."""
-    members, basket_count = basket_members(sold, "order_id", "product_id")
-    min_count = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
-    return frequent_itemsets(members, min_count).select(
+    baskets = Baskets.of(sold, "order_id", "product_id")
+    min_count = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
+    return frequent_itemsets(baskets, min_count).select(
         F.array_join("items", ",").alias("products"),
         F.size("items").alias("set_size"),
         F.col("count").alias("basket_count"),
-        ratio("count", F.lit(basket_count)).alias("support"),
+        ratio("count", F.lit(baskets.count)).alias("support"),
     )
 
 
 def shelf_groups(sold: DataFrame, min_baskets: int) -> DataFrame:
     """Every product sold, with its community and the share of its ties that stay inside it."""
-    members, _ = basket_members(sold, "order_id", "product_id")
-    ties = materialize(pair_counts(members, min_baskets))
-    products = members.groupBy(F.col("item").alias("node")).agg(F.count("*").alias("baskets"))
+    baskets = Baskets.of(sold, "order_id", "product_id")
+    ties = materialize(pair_counts(baskets, min_baskets))
+    products = baskets.members.groupBy(F.col("item").alias("node")).agg(F.count("*").alias("baskets"))
     labelled = materialize(
         products.join(find_communities(ties), "node", "left").withColumn(
             "community", F.coalesce("community", "node")
@@ -80,20 +80,20 @@ def shelf_groups(sold: DataFrame, min_baskets: int) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, *, min_baskets: int = 5) -> DataFrame:
     """Find the pairs of products that are bought together, with confidence and lift."""
-    return pair_affinity(SilverViews(spark, data_dir).delivered_lines, min_baskets)
+    return pair_affinity(SilverViews(spark, data_dir).delivered_products, min_baskets)
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: str, *, min_baskets: int = 5, min_support: float = 0.001
 ) -> DataFrame:
     """Find all sets of products, of any size, that are often bought together, as bundle ideas."""
-    return bundle_candidates(SilverViews(spark, data_dir).delivered_lines, min_baskets, min_support)
+    return bundle_candidates(SilverViews(spark, data_dir).delivered_products, min_baskets, min_support)
 
 
 def product_centrality(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
     """Rank the anchor products of the range by PageRank among the products bought with them."""
-    members, _ = basket_members(SilverViews(spark, data_dir).delivered_lines, "order_id", "product_id")
-    return basket_pagerank(members, damping).withColumnRenamed("item", "product_id")
+    baskets = Baskets.of(SilverViews(spark, data_dir).delivered_products, "order_id", "product_id")
+    return basket_pagerank(baskets, damping).withColumnRenamed("item", "product_id")
 
 
 def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int = 2) -> DataFrame:
@@ -103,4 +103,4 @@ def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int
     chance. A community is named after its best seller, and a product without ties stands alone.
     A low ``inside_share`` marks a product that sells with everything and belongs in a central spot.
     """
-    return shelf_groups(SilverViews(spark, data_dir).delivered_lines, min_baskets)
+    return shelf_groups(SilverViews(spark, data_dir).delivered_products, min_baskets)

@@ -10,7 +10,8 @@ from larderlake.functions.columns import has_status
 from larderlake.functions.money import ratio, total
 from larderlake.functions.times import utc_week
 from larderlake.operators.joins import lookup
-from larderlake.plans.conform import SilverViews, attach_totals, attempts_per_order, line_totals
+from larderlake.plans.conform import attach_totals, attempts_per_order, line_totals
+from larderlake.plans.views import SilverViews
 from larderlake.sources.lake import publish
 
 

@@ -22,7 +22,7 @@ from larderlake.operators.cumulative import (
     running_totals,
 )
 from larderlake.operators.joins import join_null_safe, lookup
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 from larderlake.sources.lake import publish
 
@@ -238,4 +238,4 @@ def discount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, how many buyers come back for it, and after how many days."""
-    return reorder_behaviour(SilverViews(spark, data_dir).delivered_lines)
+    return reorder_behaviour(SilverViews(spark, data_dir).delivered_products)

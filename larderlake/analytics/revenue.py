@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from larderlake.functions.money import TOTAL, cents, ratio, total
 from larderlake.functions.times import utc_month
-from larderlake.plans.conform import SilverViews, delivered_lines
+from larderlake.plans.conform import delivered_lines
+from larderlake.plans.views import SilverViews
 from larderlake.plans.gold import summarize_revenue
 
 

@@ -14,6 +14,8 @@ AMOUNT = "decimal(10,2)"
 PERCENTAGE = "decimal(5,2)"
 TOTAL = "decimal(21,2)"
 
+_HUNDREDTH = Decimal("0.01")
+
 
 def to_decimal(number: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
     """``number`` at the type's scale; null if it is NaN, infinite or too large."""
@@ -32,7 +34,7 @@ def discount_amount(qty: Column, unit_price: Column, discount_pct: Column) -> Co
 
 def _percent_of(gross: Column, percent: Column) -> Column:
     # Multiplying by 0.01 is as exact as dividing by 100, and decimal division is far slower.
-    return to_decimal(gross * percent * F.lit(Decimal("0.01")))
+    return to_decimal(gross * percent * _HUNDREDTH)
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -45,6 +47,14 @@ def cents(amount: ColumnOrName) -> Column:
     return (as_column(amount) * 100).cast("bigint")
 
 
+def sum_of_amounts(amount: ColumnOrName) -> Column:
+    """Aggregate: the same as ``sum``, but added up in cents.
+
+    With very many groups this is faster, because Spark keeps a wide decimal sum as a byte string.
+    """
+    return F.sum(cents(amount)) * _HUNDREDTH
+
+
 def exact_ratio(numerator: ColumnOrName, count: ColumnOrName, places: int) -> Column:
     """A decimal quotient to ``places`` places, free of binary error; null if ``count`` is 0."""
     return F.round(F.try_divide(as_column(numerator).cast(TOTAL), count), places)

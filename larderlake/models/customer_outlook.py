@@ -17,7 +17,8 @@ from larderlake.functions.times import utc_date
 from larderlake.models.measures import error_quality, ranking_quality
 from larderlake.models.regression import Regression
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
-from larderlake.plans.conform import SilverViews, purchases
+from larderlake.plans.conform import purchases
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 HORIZON_DAYS = 28

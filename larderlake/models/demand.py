@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larderlake.functions.times import utc_date
 from larderlake.models.measures import error_quality
 from larderlake.models.store import ModelStore
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 SERIES = ["city", "category"]

@@ -18,7 +18,7 @@ from larderlake.functions.times import utc_date
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
 from larderlake.operators.cumulative import in_range_blocks, running_totals
 from larderlake.operators.joins import lookup
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize, materialize_measured
 
 # The taste of all customers together, which is the plain best-seller list.
@@ -108,7 +108,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each customer the products they haven't bought yet and are likeliest to."""
     store = ModelStore(spark, "product_recommendations", out_dir)
-    return recommend(SilverViews(spark, data_dir).delivered_lines, cutoff, store, top)
+    return recommend(SilverViews(spark, data_dir).delivered_products, cutoff, store, top)
 
 
 def _memberships(likelihoods: DataFrame, names: list[str]) -> DataFrame:

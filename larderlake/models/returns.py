@@ -13,7 +13,7 @@ from larderlake.models.measures import ranking_quality
 from larderlake.models.regression import Regression
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
 from larderlake.operators.joins import lookup
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize, materialize_measured
 
 # A category counts as having this many more orders, all of ordinary risk.

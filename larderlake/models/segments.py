@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larderlake.analytics.customers import SCORING_DATE, buying_profiles
 from larderlake.models.store import ModelStore
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize_measured
 
 MEASURES = ("recency_days", "order_count", "total_spend")

@@ -12,7 +12,7 @@ from larderlake.functions.times import utc_date, utc_hour
 from larderlake.models.measures import error_quality, ranking_quality
 from larderlake.models.regression import Regression
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 LONGEST_TRIP_MINUTES = 240

@@ -1,126 +1,165 @@
-"""Counting what occurs together in baskets of any size.
-
-The input is always ``members``: one row per ``basket`` and distinct ``item``, with the basket's
-``size``, stored because it is read more than once.
-"""
+"""Counting what occurs together in baskets of any size."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import lookup, union_all
 from larderlake.runtime import materialize, materialize_measured
 
-TILE_WIDTH = 128
+STRIP_WIDTH = 256
 _MOST_SET_ASIDE = 64
 
 
-def basket_members(rows: DataFrame, basket: str, item: str) -> tuple[DataFrame, int]:
-    """The members of all non-empty baskets, and the number of those baskets.
+@dataclass(frozen=True)
+class Baskets:
+    """Sets of items, stored as sorted strips of at most ``width`` items.
 
-    Repeated lines are dropped before the window, so it sees at most one row per item in the range.
+    An ordinary basket is one row of ``strips``. A larger one is several, so no row and no unit of
+    work grows with the largest basket.
     """
-    in_basket = Window.partitionBy("basket").orderBy("item")
-    whole_basket = in_basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    members = (
-        rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-        .dropna()
-        .distinct()
-        .withColumns({"size": F.count("*").over(whole_basket), "position": F.row_number().over(in_basket)})
-    )
-    members, found = materialize_measured(members, baskets=F.count_if(F.col("position") == 1))
-    return members, found["baskets"]
 
+    strips: DataFrame
+    width: int
+    count: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str, width: int = STRIP_WIDTH) -> Baskets:
+        """The distinct non-null items of each basket.
+
+        Repeats are dropped before the window, so it sees each item of the range at most once.
+        """
+        in_order = Window.partitionBy("basket").orderBy("item")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        strip = F.ceil(F.row_number().over(in_order) / width)
+        strips, found = materialize_measured(
+            rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+            .dropna()
+            .distinct()
+            .withColumns({"size": F.count("*").over(whole), "strip": strip})
+            .groupBy("basket", "size", "strip")
+            .agg(F.sort_array(F.collect_list("item")).alias("items")),
+            count=F.count_if(F.col("strip") == 1),
+            largest=F.zeroifnull(F.max("size")),
+        )
+        return cls(strips, width, found["count"], found["largest"])
 
-def pair_counts(members: DataFrame, min_count: int, tile_width: int = TILE_WIDTH) -> DataFrame:
-    """The exact ``count`` of baskets for all items ``a`` < ``b`` that share ``min_count`` or more.
+    @property
+    def members(self) -> DataFrame:
+        """One row per ``basket`` and ``item``, with the basket's ``size``."""
+        return self.strips.select("basket", "size", F.explode("items").alias("item"))
 
-    Such a pair must also occur outside the ``min_count - 1`` largest baskets. Those, which hold
-    most of the quadratic work, are therefore never expanded into pairs: they are only consulted
-    for the pairs found in the others. A bulk order of the whole range costs one row per item.
-    """
-    largest = (
-        members.where("position = 1")
-        .orderBy(F.desc("size"), "basket")
-        .select("basket")
-        .take(min(max(min_count - 1, 0), _MOST_SET_ASIDE))
-    )
-    set_aside = F.col("basket").isin([row.basket for row in largest])
-    counts = _tiled_pairs(members.where(~set_aside), tile_width).groupBy("a", "b").count()
-    in_largest = members.where(set_aside).groupBy("item").agg(F.collect_list("basket"))
-    for side in ("a", "b"):
-        counts = lookup(counts, in_largest.toDF(side, f"largest_{side}"), side, "left")
-    shared_largest = F.zeroifnull(F.array_size(F.array_intersect("largest_a", "largest_b")))
-    complete = counts.select("a", "b", (F.col("count") + shared_largest).alias("count"))
-    return complete.where(F.col("count") >= min_count)
+    @property
+    def has_large(self) -> bool:
+        return self.largest > self.width
+
+    def ordinary(self) -> Baskets:
+        """The baskets that fit one strip."""
+        strips = self.strips.where(F.col("size") <= self.width)
+        return replace(self, strips=strips, largest=min(self.largest, self.width))
 
+    def large(self) -> Baskets:
+        """The baskets that take several strips."""
+        return replace(self, strips=self.strips.where(F.col("size") > self.width))
 
-def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
-    """Every sorted array of two or more ``items`` with its ``count``, if that is ``min_count`` or more.
+
+def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
+    """The exact ``count`` of baskets for all items ``a`` < ``b`` that share ``min_count`` or more.
+
+    Such a pair must also occur outside any ``min_count - 1`` baskets. That many of the largest are
+    therefore never expanded: they are only consulted for the pairs found in the others. A bulk
+    order of the whole range costs one row per item.
+    """
+    set_aside = _largest(baskets, min(min_count - 1, _MOST_SET_ASIDE))
+    is_set_aside = F.col("basket").isin(set_aside)
+    rest = replace(baskets, strips=baskets.strips.where(~is_set_aside))
+    pairs = _pairs_within_strips(rest)
+    if baskets.has_large:
+        pairs = pairs.union(_pairs_across_strips(rest.large()))
+    counts = pairs.groupBy("a", "b").count()
+    if set_aside:
+        aside = baskets.members.where(is_set_aside).groupBy("item").agg(F.collect_list("basket"))
+        for side in ("a", "b"):
+            counts = lookup(counts, aside.toDF(side, f"aside_{side}"), side, "left")
+        shared = F.zeroifnull(F.array_size(F.array_intersect("aside_a", "aside_b")))
+        counts = counts.select("a", "b", (F.col("count") + shared).alias("count"))
+    return counts.where(F.col("count") >= min_count)
+
+
+def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
+    """Every sorted array of two or more ``items`` whose basket ``count`` is ``min_count`` or more.
 
     Sets grow by one item per pass. A basket stays in play only for the frequent sets it contains,
     and then only with the later items known to extend the same prefix frequently, so the work
-    follows the size of the answer and not the subsets of a large basket.
+    follows the size of the answer and not the subsets of a large basket. No array is longer than
+    the number of frequent items, which is at most the number of members over ``min_count``.
     """
+    members = baskets.members.where("size > 1")
     frequent_items = members.groupBy("item").count().where(F.col("count") >= min_count)
-    baskets = (
-        lookup(members.where("size > 1"), frequent_items.select("item"), "item", "semi")
+    in_play = (
+        lookup(members, frequent_items.select("item"), "item", "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.array().cast("array<string>").alias("prefix"), "tail")
+        .select(F.slice("tail", 1, 0).alias("prefix"), "tail")
     )
-    found = []
+    levels = []
     while True:
-        open_sets = _grow_prefixes(materialize(baskets.where(F.size("tail") > 1)))
-        extensions, level = materialize_measured(
-            open_sets.select("prefix", F.explode("tail").alias("item"))
+        grown = _grow_prefixes(materialize(in_play.where(F.size("tail") > 1)))
+        extensions, found = materialize_measured(
+            grown.select("prefix", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")
             .count()
             .where(F.col("count") >= min_count),
             sets=F.count("*"),
         )
-        found.append(extensions.selectExpr("array_append(prefix, item) AS items", "count"))
-        # A frequent set of n items has n frequent subsets that are one item smaller.
-        if level["sets"] < len(found) + 2:
-            return union_all(found)
+        levels.append(extensions.selectExpr("array_append(prefix, item) AS items", "count"))
+        # A frequent set of n items needs n frequent sets that are one item smaller.
+        if found["sets"] < len(levels) + 2:
+            return union_all(levels)
         allowed = extensions.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-        baskets = lookup(open_sets.where(F.size("tail") > 1), allowed, "prefix").select(
-            "prefix", F.array_intersect("tail", "allowed").alias("tail")
+        in_play = lookup(grown.where(F.size("tail") > 1), allowed, "prefix").select(
+            "prefix", F.sort_array(F.array_intersect("tail", "allowed")).alias("tail")
         )
 
 
-def _grow_prefixes(baskets: DataFrame) -> DataFrame:
+def _largest(baskets: Baskets, how_many: int) -> list:
+    if how_many < 1 or not baskets.has_large:
+        return []
+    by_size = baskets.large().strips.where("strip = 1").orderBy(F.desc("size"), "basket")
+    return [row.basket for row in by_size.select("basket").take(how_many)]
+
+
+def _grow_prefixes(in_play: DataFrame) -> DataFrame:
     """Move each item of the sorted ``tail`` into the ``prefix`` in turn, keeping the later ones."""
-    return baskets.select("*", F.posexplode("tail").alias("index", "item")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"), _after("tail", "index").alias("tail")
+    return in_play.select("*", F.posexplode("tail").alias("index", "item")).select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        _after("tail", "index").alias("tail"),
     )
 
 
-def _tiled_pairs(members: DataFrame, width: int) -> DataFrame:
-    """The pairs of each basket, produced in tiles of at most ``width`` by ``width`` items.
+def _pairs_within_strips(baskets: Baskets) -> DataFrame:
+    """Fewer than ``width`` rows per item, which the task counts before anything is shuffled."""
+    firsts = baskets.strips.select("items", F.posexplode("items").alias("index", "a"))
+    return firsts.select("a", F.explode(_after("items", "index")).alias("b"))
 
-    An ordinary basket is one tile. The tiles of a larger one are spread over the cluster, so no
-    row holds more than ``width`` items and no task gets a large basket to itself.
-    """
-    strips = (
-        members.where("size > 1")
-        .groupBy("basket", "size", F.ceil(F.col("position") / width).alias("strip"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    within = strips.select("items", F.posexplode("items").alias("index", "a")).select(
-        "a", F.explode(_after("items", "index")).alias("b")
-    )
-    every_strip = F.sequence(F.lit(1), F.ceil(F.col("size") / width))
-    sides = strips.where(F.col("size") > width).withColumn("other", F.explode(every_strip))
+
+def _pairs_across_strips(baskets: Baskets) -> DataFrame:
+    """Each two strips of a basket form a tile, and a shuffle deals the tiles out to all tasks."""
+    every_strip = F.sequence(F.lit(1), F.ceil(F.col("size") / baskets.width))
+    sides = baskets.strips.withColumn("other", F.explode(every_strip))
     rows = sides.where("strip < other").selectExpr("basket", "strip", "other", "items AS a")
-    columns = sides.where("strip > other").selectExpr("basket", "other AS strip", "strip AS other", "items AS b")
-    across = (
-        rows.join(columns.hint("shuffle_hash"), ["basket", "strip", "other"])
+    columns = sides.where("strip > other").selectExpr(
+        "basket", "other AS strip", "strip AS other", "items AS b"
+    )
+    return (
+        rows.join(columns.hint("merge"), ["basket", "strip", "other"])
         .select(F.explode("a").alias("a"), "b")
         .select("a", F.explode("b").alias("b"))
     )
-    return within.union(across)
 
 
 def _after(items: str, index: str) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlake.operators.baskets import TILE_WIDTH, pair_counts
+from larderlake.operators.baskets import Baskets, pair_counts
 from larderlake.operators.joins import lookup, union_all
 from larderlake.runtime import materialize, materialize_measured
 
@@ -30,15 +30,13 @@ class _Network:
     hub_members: DataFrame | None
 
 
-def basket_pagerank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, hub_size: int = TILE_WIDTH
-) -> DataFrame:
+def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``neighbours``, ``strength`` and ``score``.
 
     Iteration stops when every score is within the relative ``tolerance`` of where it was at the
-    check before. Baskets above ``hub_size`` become hubs, which changes the cost but not the result.
+    check before.
     """
-    network = _build_network(members.where("size > 1"), hub_size)
+    network = _build_network(baskets)
     teleport = (1 - damping) / max(network.node_count, 1)
     # Without teleporting, the scores would be exactly proportional to strength.
     first_guess = teleport + damping * F.col("strength") / network.total_strength
@@ -57,25 +55,25 @@ def basket_pagerank(
     return ranked.select("item", "neighbours", "strength", "score")
 
 
-def _build_network(members: DataFrame, hub_size: int) -> _Network:
-    in_hub = F.col("size") > hub_size
+def _build_network(baskets: Baskets) -> _Network:
+    in_hub = F.col("size") > baskets.width
     nodes, found = materialize_measured(
-        members.groupBy("item")
+        baskets.members.where("size > 1")
+        .groupBy("item")
         .agg(F.sum(F.col("size") - 1).alias("strength"), F.count_if(in_hub).alias("hubs"))
         .withColumn("node", F.monotonically_increasing_id()),
         nodes=F.count("*"),
         strength=F.sum("strength"),
-        hubs=F.max("hubs"),
     )
-    edges = pair_counts(members.where(~in_hub), 1).selectExpr(
+    edges = pair_counts(baskets.ordinary(), 1).selectExpr(
         "stack(2, a, b, b, a) AS (item, other)", "count AS weight"
     )
     edges = lookup(edges, nodes.selectExpr("item AS other", "node AS target"), "other")
     weights, hub_members = [edges.select("item", "target", "weight")], None
-    if found["hubs"]:
-        hubs = members.where(in_hub & (F.col("position") == 1))
+    if baskets.has_large:
+        hubs = baskets.large().strips.where("strip = 1")
         hubs = materialize(hubs.select("basket", (-1 - F.monotonically_increasing_id()).alias("hub")))
-        hub_members = lookup(lookup(members.where(in_hub), hubs, "basket"), nodes, "item")
+        hub_members = lookup(lookup(baskets.large().members, hubs, "basket"), nodes, "item")
         hub_members = materialize(hub_members.select("hub", "item", "node"))
         weights.append(hub_members.selectExpr("item", "hub AS target", "1 AS weight"))
         # A hub hands each member its own contribution back too; this loop takes that off again.

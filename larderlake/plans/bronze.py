@@ -40,11 +40,13 @@ def ingest(
 
 
 def lake_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Lake:
-    """A new lake whose bronze starts as the exported tables, with the archived files waiting."""
-    lake = Lake.under(spark, out_dir)
+    """A lake whose bronze starts as the exported tables, with the archived files waiting."""
+    lake = Lake.for_output(spark, out_dir)
     restore_landing(spark, data_dir, lake.landing_root)
     for dataset in DATASETS:
-        lake.bronze(dataset).create(dataset.bronze_schema, adopt=export_path(data_dir, dataset))
+        table = lake.bronze(dataset)
+        if not table.exists():
+            table.create(dataset.bronze_schema, adopt=export_path(data_dir, dataset))
     return lake
 
 
@@ -88,12 +90,12 @@ def load_archive(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Restore one dataset's archived files, append them to bronze and return the rows added."""
-    lake = Lake.under(spark, out_dir)
+    lake = Lake.for_output(spark, out_dir)
     restore_landing(spark, data_dir, lake.landing_root, [dataset])
     table = lake.bronze(dataset)
     earlier_loads = table.version()
     ingest(lake, dataset, load_date)
-    return table.read(table.version().added_since(earlier_loads))
+    return table.read_added(since=earlier_loads)
 
 
 def bronze_orders(

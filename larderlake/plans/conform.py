@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS, Dataset
 from larderlake.functions.columns import empty_to_null, has_status
-from larderlake.functions.money import PERCENTAGE, discount_amount, net_price, to_decimal
+from larderlake.functions.money import PERCENTAGE, discount_amount, net_price, sum_of_amounts, to_decimal
 from larderlake.functions.privacy import mask
 from larderlake.functions.times import minutes_between, parse_date, parse_timestamp
 from larderlake.operators.dedup import survivors
 from larderlake.operators.joins import lookup
-from larderlake.sources.inputs import read_bronze
 
 SENT = "_sent"
 
@@ -74,8 +71,8 @@ def conform_order_headers(bronze: DataFrame) -> DataFrame:
 def line_totals(order_items: DataFrame, *more_measures: Column) -> DataFrame:
     """The net price and the discount of silver order lines, summed per order."""
     return order_items.groupBy("order_id").agg(
-        F.sum("net_price").alias("order_total"),
-        F.sum("discount_amount").alias("total_discount"),
+        sum_of_amounts("net_price").alias("order_total"),
+        sum_of_amounts("discount_amount").alias("total_discount"),
         *more_measures,
     )
 
@@ -147,45 +144,3 @@ def delivered_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     delivered = orders.where(has_status("delivered"))
     context = delivered.select("order_id", "customer_id", "order_date", "city")
     return lookup(order_items, context, "order_id")
-
-
-class SilverViews:
-    """The silver tables of a data folder as lazy views on bronze, with nothing stored.
-
-    ``loads`` is an optional condition on the load columns. A report built on these views pays only
-    for the derived columns it uses.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, loads: Column | None = None) -> None:
-        self._spark, self._data_dir, self._loads = spark, data_dir, loads
-
-    def bronze(self, dataset: Dataset) -> DataFrame:
-        rows = read_bronze(self._spark, self._data_dir, dataset)
-        return rows if self._loads is None else rows.where(self._loads)
-
-    def of(self, dataset: Dataset) -> DataFrame:
-        return getattr(self, dataset.name)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return conform_customers(self.bronze(CUSTOMERS))
-
-    @cached_property
-    def order_items(self) -> DataFrame:
-        return conform_order_items(self.bronze(ORDER_ITEMS))
-
-    @cached_property
-    def order_headers(self) -> DataFrame:
-        return conform_order_headers(self.bronze(ORDERS))
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        return attach_totals(self.order_headers, line_totals(self.order_items))
-
-    @cached_property
-    def delivery_logs(self) -> DataFrame:
-        return conform_delivery_logs(self.bronze(DELIVERY_LOGS))
-
-    @cached_property
-    def delivered_lines(self) -> DataFrame:
-        return delivered_lines(self.order_items, self.order_headers)

@@ -14,7 +14,7 @@ from larderlake.functions.money import TOTAL, exact_ratio
 from larderlake.functions.times import utc_date
 from larderlake.operators.joins import lookup, union_all
 from larderlake.plans import silver
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.plans.controls import control_figures
 from larderlake.runtime import concurrently
 from larderlake.sources.lake import Lake
@@ -187,6 +187,6 @@ def customer_summary(
 
 
 def _publish(spark: SparkSession, data_dir: str, table: GoldTable, out_dir: str | None) -> DataFrame:
-    stored = Lake.under(spark, out_dir).gold(table.name)
+    stored = Lake.for_output(spark, out_dir).gold(table.name)
     stored.overwrite(table.compute(SilverViews(spark, data_dir).of))
     return table.in_report_order(stored.read())

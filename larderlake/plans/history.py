@@ -18,7 +18,8 @@ from larderlake.functions.privacy import mask
 from larderlake.functions.times import parse_timestamp, utc_date
 from larderlake.operators.dedup import survivors
 from larderlake.operators.joins import join_null_safe, splittable
-from larderlake.plans.conform import SilverViews, price_lines
+from larderlake.plans.conform import price_lines
+from larderlake.plans.views import SilverViews
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import publish
 

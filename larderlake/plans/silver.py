@@ -11,7 +11,7 @@ from larderlake.datasets import CUSTOMERS, DATASETS, DELIVERY_LOGS, ORDER_ITEMS,
 from larderlake.operators.joins import union_all
 from larderlake.operators.upsert import read_keyed, upsert
 from larderlake.plans import conform
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 from larderlake.plans.controls import control_figures
 from larderlake.runtime import concurrently
 from larderlake.sources.inputs import read_bronze
@@ -59,7 +59,7 @@ def report(lake: Lake) -> DataFrame:
 
 def lake_with_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Lake:
     """The lake below ``out_dir``, after merging all bronze rows of ``data_dir`` into its silver."""
-    lake = Lake.under(spark, out_dir)
+    lake = Lake.for_output(spark, out_dir)
     for_each_table(spark, lambda dataset: store(lake, dataset, read_bronze(spark, data_dir, dataset)))
     return lake
 
@@ -103,6 +103,7 @@ def silver_delivery_logs(
 def _store_view(
     spark: SparkSession, data_dir: str, dataset: Dataset, out_dir: str | None
 ) -> DataFrame:
-    table = Lake.under(spark, out_dir).silver(dataset)
-    upsert(table, SilverViews(spark, data_dir).of(dataset), dataset.key)
+    table = Lake.for_output(spark, out_dir).silver(dataset)
+    every_load = SilverViews(spark, data_dir, loads=F.lit(True))
+    upsert(table, every_load.of(dataset), dataset.key)
     return read_keyed(table)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larderlake.datasets import DATASETS, Dataset
 from larderlake.plans import gold
-from larderlake.plans.conform import SilverViews
+from larderlake.plans.views import SilverViews
 
 
 def expose_silver(

@@ -178,7 +178,7 @@ def csv_quarantine(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting CSV files strictly, and return each rejected line with its reason."""
-    lake, lines = Lake.under(spark, out_dir), read_archived_lines(spark, data_dir)
+    lake, lines = Lake.for_output(spark, out_dir), read_archived_lines(spark, data_dir)
     loads = concurrently(
         spark, lambda dataset: load_strictly(lake, lines, dataset, load_date), CSV_DATASETS
     )

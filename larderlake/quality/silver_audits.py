@@ -9,7 +9,8 @@ from larderlake.functions.columns import all_labels, first_label, has_status
 from larderlake.functions.money import total
 from larderlake.functions.times import utc_date
 from larderlake.operators.joins import lookup, union_all
-from larderlake.plans.conform import SilverViews, attempts_per_order
+from larderlake.plans.conform import attempts_per_order
+from larderlake.plans.views import SilverViews
 from larderlake.sources.lake import publish
 
 

@@ -1,7 +1,8 @@
 """The data folder that the named jobs read.
 
-It holds the four bronze tables, either as the daily batch stores them (``raw_orders/``) or as
-Parquet exports (``raw_orders.parquet``), and may hold an archive of files waiting to be loaded.
+It is either a lake as the daily batch stores it (``bronze/raw_orders/``, ``silver/orders/``, ...),
+or holds Parquet exports of the four bronze tables (``raw_orders.parquet``, ...) and, for the jobs
+that load files, an archive of those waiting to be loaded.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larderlake.datasets import Dataset
 from larderlake.sources.files import Folder
-from larderlake.sources.tables import Table
+from larderlake.sources.lake import Lake
 
 
 def export_path(data_dir: str, dataset: Dataset) -> str:
@@ -23,7 +24,7 @@ def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     if Folder(spark, export).exists():
         # A folder partitioned by load date would otherwise yield that column last.
         return spark.read.schema(dataset.bronze_schema).parquet(export).select(*dataset.bronze_columns)
-    return Table(spark, f"{data_dir}/{dataset.bronze_name}").read()
+    return Lake.at(spark, data_dir).bronze(dataset).read()
 
 
 def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

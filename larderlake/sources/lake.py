@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,15 @@ class Lake:
     file_format: str = "parquet"
 
     @classmethod
-    def under(cls, spark: SparkSession, out_dir: str | None = None) -> Lake:
-        """The lake with its layers below ``out_dir``, and an empty landing folder of its own."""
-        root = output_folder(spark, out_dir)
-        layers = [f"{root}/{layer}" for layer in ("bronze", "silver", "gold")]
-        return cls(spark, new_folder(spark, "landing"), *layers)
+    def at(cls, spark: SparkSession, root: str) -> Lake:
+        """The lake whose four folders lie side by side below ``root``."""
+        return cls(spark, *(f"{root}/{name}" for name in ("landing", "bronze", "silver", "gold")))
+
+    @classmethod
+    def for_output(cls, spark: SparkSession, out_dir: str | None = None) -> Lake:
+        """The lake at ``out_dir`` or else a new one, with an empty landing folder of its own."""
+        lake = cls.at(spark, output_folder(spark, out_dir))
+        return replace(lake, landing_root=new_folder(spark, "landing"))
 
     def bronze(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.bronze_root}/{dataset.bronze_name}", self.file_format)

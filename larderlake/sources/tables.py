@@ -44,6 +44,7 @@ class Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
+    tag: str | None = None
 
     @property
     def schema(self) -> str:
@@ -55,7 +56,8 @@ class Version:
 
     def added_since(self, earlier: Version) -> Version:
         """The part of this version that was written after ``earlier``."""
-        return replace(self, folders=sorted({*self.folders} - {*earlier.folders}), adopted=None)
+        folders = sorted({*self.folders} - {*earlier.folders})
+        return replace(self, folders=folders, adopted=None if earlier.adopted else self.adopted)
 
 
 class Table:
@@ -76,12 +78,18 @@ class Table:
 
     def version(self, *, before: str | None = None) -> Version:
         """The current version or, if the write tagged ``before`` completed, the one it replaced."""
-        name = self._version_file()
         if self.has(before):
-            name = self._version_file(f"{_number(self._version_file(tag=before)) - 1:010d}")
-        if name is None:
-            return Version()
-        return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{name}")))
+            replaced = _number(self._version_file(tag=before)) - 1
+            return self._load(self._version_file(f"{replaced:010d}"))
+        return self._load(self._version_file())
+
+    def version_after(self, tag: str) -> Version:
+        """The version that the write tagged ``tag`` made; number 0 if there was no such write."""
+        return self._load(self._version_file(tag=_checked(tag)))
+
+    def read_added(self, since: Version) -> DataFrame:
+        """The rows appended after the version ``since``. No other file is opened."""
+        return self.read(self.version().added_since(since))
 
     def read(
         self, version: Version | None = None, *, partitions: Collection[date | None] | None = None
@@ -149,6 +157,11 @@ class Table:
     def _reader(self, version: Version):
         return self.spark.read.format(self.file_format).schema(version.schema)
 
+    def _load(self, version_file: str | None) -> Version:
+        if version_file is None:
+            return Version()
+        return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{version_file}")))
+
     def _version_file(self, number: str = "*", tag: str = "*") -> str | None:
         return self._root.last_name(f"{_VERSIONS}/{number}.{tag}.json")
 
@@ -186,7 +199,7 @@ class Table:
         """Store ``content`` as the successor of the version whose number it carries."""
         if _number(self._version_file()) != content.number:
             raise RuntimeError(f"{self.path} was changed by another writer")
-        version = replace(content, number=content.number + 1)
+        version = replace(content, number=content.number + 1, tag=tag)
         name = f"{_VERSIONS}/{version.number:010d}.{tag or ''}.json"
         self._root.write_text(name, json.dumps(asdict(version)))
 

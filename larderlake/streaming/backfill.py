@@ -32,7 +32,7 @@ def backfill(
     The stream stops after a wave and restarts from its checkpoint for the next. Old versions of a
     record often come in a later wave than new ones, as they do in life.
     """
-    lake, schedule = Lake.under(spark), Schedule(new_folder(spark, "stream"))
+    lake, schedule = Lake.for_output(spark), Schedule(new_folder(spark, "stream"))
     for wave in range(waves):
         _deliver(lake, data_dir, datasets, wave_of(SOURCE_FILE, waves) == wave)
         start_stream(lake, schedule).awaitTermination()

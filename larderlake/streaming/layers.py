@@ -104,7 +104,7 @@ def stream_bronze_ingest(
 
     Returns the stored rows of each file, and how many of them lack a key.
     """
-    lake = Lake.under(spark)
+    lake = Lake.for_output(spark)
 
     def ingest(dataset: Dataset) -> None:
         schedule = Schedule(new_folder(spark, "stream"))

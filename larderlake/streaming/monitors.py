@@ -175,4 +175,4 @@ def _with_pickup_time(deliveries: DataFrame) -> DataFrame:
 def _log_events(log: Table, events: DataFrame, tag: str, partition_by: str | None = None) -> DataFrame:
     """Append a batch's events and read them back, also if an earlier attempt appended them."""
     log.append(events, partition_by=partition_by, tag=tag)
-    return log.read(log.version().added_since(log.version(before=tag)))
+    return log.read_added(since=log.version(before=tag))
