@@ -12,7 +12,7 @@ from larderlake.functions.privacy import mask
 from larderlake.functions.times import utc_date, utc_month
 from larderlake.operators.components import connected_components, link_holders
 from larderlake.operators.cumulative import cumulative_histogram, percentile
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.plans.conform import purchases
 from larderlake.plans.views import SilverViews
 from larderlake.plans.gold import summarize_customers
@@ -53,7 +53,8 @@ def score_profiles(profiles: DataFrame) -> DataFrame:
         .count()
     )
     quintiles = F.array(*(percentile(percent) for percent in (20, 40, 60, 80)))
-    boundaries = dict(cumulative_histogram(counts, ["score"]).groupBy("score").agg(quintiles).collect())
+    histogram = cumulative_histogram(counts, ["score"])
+    boundaries = dict(histogram.groupBy("score").agg(quintiles).collect())
     return profiles.withColumns(
         {
             name: sum(((merit > bound).cast("int") for bound in boundaries.get(name, ())), F.lit(1))
@@ -64,15 +65,15 @@ def score_profiles(profiles: DataFrame) -> DataFrame:
 
 def follow_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Buyers and revenue of each sign-up month, by months since."""
-    members = customers.select("customer_id", F.trunc("registered_on", "month").alias("cohort_month"))
-    members = members.dropna()
+    cohort_month = F.trunc("registered_on", "month").alias("cohort_month")
+    members = customers.select("customer_id", cohort_month).dropna()
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     months_since = F.months_between("order_month", "cohort_month").cast("int")
     activity = (
         purchases(orders)
         .groupBy("customer_id", utc_month("order_date").alias("order_month"))
         .agg(F.sum("order_total").alias("spend"))
-        .join(members, "customer_id")
+        .join(large(members), "customer_id")
         .where(F.col("order_month") >= F.col("cohort_month"))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), total("spend").alias("revenue"))
@@ -99,7 +100,7 @@ def group_households(summary: DataFrame) -> DataFrame:
         .select(F.col("customer_id").alias("node"), F.concat("contact", "kind").alias("value"))
     )
     roots = connected_components(link_holders(contacts)).toDF("customer_id", "root")
-    labelled = accounts.join(roots, "customer_id", "left").select(
+    labelled = accounts.join(large(roots), "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("group_id"), "total_spend"
     )
     groups = labelled.groupBy("group_id").agg(

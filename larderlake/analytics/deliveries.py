@@ -10,7 +10,7 @@ from larderlake.functions.money import ratio, total
 from larderlake.functions.times import seconds_between, utc_date, utc_hour
 from larderlake.operators.cumulative import cumulative_histogram, percentile
 from larderlake.operators.intervals import daily_peaks, merge_into_sessions, overlapping_pairs
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.plans.conform import attempts_per_order
 from larderlake.plans.views import SilverViews
 
@@ -21,7 +21,7 @@ def with_waits(orders: DataFrame, delivery_logs: DataFrame) -> DataFrame:
     The wait is null if it is unknown or negative.
     """
     wait = seconds_between("order_date", "delivered_at")
-    attempted = orders.join(attempts_per_order(delivery_logs), "order_id", "left")
+    attempted = orders.join(large(attempts_per_order(delivery_logs)), "order_id", "left")
     return attempted.withColumn("wait", F.when(wait >= 0, wait))
 
 
@@ -49,10 +49,10 @@ def returns_by_wait(waits: DataFrame, band_minutes: int = 30, last_band: int = 1
     """The return rate of orders that reached the customer, by wait and by failed attempts."""
     band = F.floor(F.col("wait") / (60 * band_minutes)) * band_minutes
     band = F.when(band > last_band, last_band).otherwise(band).cast("int")
-    returned = has_status("returned")
+    returned, had_failure = has_status("returned"), F.zeroifnull("failed_attempts") > 0
     return (
         waits.where(has_status("delivered", "returned"))
-        .groupBy(band.alias("wait_band"), (F.zeroifnull("failed_attempts") > 0).alias("had_failure"))
+        .groupBy(band.alias("wait_band"), had_failure.alias("had_failure"))
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(returned).alias("returned_orders"),
@@ -94,20 +94,17 @@ def as_intervals(delivery_logs: DataFrame, *columns: str) -> DataFrame:
     """Attempts with a pickup as intervals. Without a later delivery time, one ends as it starts."""
     start = F.unix_seconds("pickup_time")
     end = F.greatest(start, F.unix_seconds("delivery_time"))
-    return delivery_logs.select(*columns, start.alias("start"), end.alias("end")).dropna(subset="start")
+    picked_up = delivery_logs.dropna(subset="pickup_time")
+    return picked_up.select(*columns, start.alias("start"), end.alias("end"))
 
 
 def rebuild_shifts(delivery_logs: DataFrame, max_break_minutes: int) -> DataFrame:
     """One row per rider and run of trips with no break longer than ``max_break_minutes``."""
-    trips = (
-        as_intervals(delivery_logs, "rider_id", "status")
-        .dropna(subset="rider_id")
-        .withColumns(
-            {"trip_count": F.lit(1), "failed_trips": has_status("failed").eqNullSafe(True).cast("int")}
-        )
-    )
-    counts = ["trip_count", "failed_trips"]
-    return merge_into_sessions(trips, "rider_id", 60 * max_break_minutes, counts).select(
+    failed = has_status("failed").eqNullSafe(True).cast("int")
+    counts = {"trip_count": F.lit(1), "failed_trips": failed}
+    trips = as_intervals(delivery_logs, "rider_id", "status").dropna(subset="rider_id")
+    trips = trips.withColumns(counts)
+    return merge_into_sessions(trips, "rider_id", 60 * max_break_minutes, list(counts)).select(
         "rider_id",
         F.timestamp_seconds("start").alias("shift_start"),
         F.timestamp_seconds("end").alias("shift_end"),

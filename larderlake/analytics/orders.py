@@ -9,7 +9,7 @@ from larderlake.datasets import ORDERS
 from larderlake.functions.columns import has_status
 from larderlake.functions.money import ratio, total
 from larderlake.functions.times import utc_week
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.plans.conform import attach_totals, attempts_per_order, line_totals
 from larderlake.plans.views import SilverViews
 from larderlake.sources.lake import publish
@@ -31,10 +31,10 @@ def widen_orders(
     )
     homes = customers.select("customer_id", F.col("city").alias("home_city"), "registered_on")
     facts = attach_totals(orders.select(ORDERS.columns), lines).join(
-        attempts_per_order(delivery_logs), "order_id", "left"
+        large(attempts_per_order(delivery_logs)), "order_id", "left"
     )
     return (
-        lookup(facts, homes, "customer_id", "left")
+        lookup(facts, large(homes), "customer_id", "left")
         .select(
             *ORDERS.columns,
             *lines.columns[1:],
@@ -70,7 +70,9 @@ def weekly_outcomes(orders: DataFrame) -> DataFrame:
 def order_facts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store one wide table of orders with their lines, customer and delivery outcome."""
     views = SilverViews(spark, data_dir)
-    facts = widen_orders(views.order_headers, views.order_items, views.delivery_logs, views.customers)
+    facts = widen_orders(
+        views.order_headers, views.order_items, views.delivery_logs, views.customers
+    )
     return publish(facts, "order_facts", out_dir)
 
 

@@ -6,13 +6,11 @@ then ranks or compares.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderlake.functions.columns import first_label
-from larderlake.functions.money import AMOUNT, TOTAL, cents, ratio, total
+from larderlake.functions.money import AMOUNT, TOTAL, cents, from_cents, ratio, total
 from larderlake.functions.times import utc_date, utc_week
 from larderlake.operators.cumulative import (
     cumulative_histogram,
@@ -21,7 +19,7 @@ from larderlake.operators.cumulative import (
     percentile,
     running_totals,
 )
-from larderlake.operators.joins import join_null_safe, lookup
+from larderlake.operators.joins import join_null_safe, large, lookup
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 from larderlake.sources.lake import publish
@@ -58,7 +56,7 @@ def describe_products(order_items: DataFrame) -> DataFrame:
     prices = (
         cumulative_histogram(lines_by("value").dropna(), ["product_id"])
         .groupBy("product_id")
-        .agg((percentile(50) * Decimal("0.01")).cast(AMOUNT).alias("median_price"))
+        .agg(from_cents(percentile(50)).cast(AMOUNT).alias("median_price"))
     )
     return (
         names.join(categories, "product_id")
@@ -80,7 +78,7 @@ def price_periods(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     days = orders.select("order_id", utc_date("order_date").alias("day")).dropna()
     priced = order_items.where(F.col("product_id").isNotNull() & (F.col("unit_price") > 0))
     daily = (
-        lookup(priced, days, "order_id")
+        lookup(priced, large(days), "order_id")
         .groupBy("product_id", "day", "unit_price")
         .count()
         .groupBy("product_id", "day")
@@ -117,7 +115,8 @@ def weekly_best_sellers(sold: DataFrame, top: int) -> DataFrame:
     )
     sales = materialize(sales)
     ranking = Window.partitionBy(*market).orderBy(F.desc("revenue"), "product_id")
-    best = sales.withColumn("sales_rank", F.row_number().over(ranking)).where(F.col("sales_rank") <= top)
+    ranked = sales.withColumn("sales_rank", F.row_number().over(ranking))
+    best = ranked.where(F.col("sales_rank") <= top)
     markets = sales.groupBy(*market).agg(F.sum("revenue").alias("market_revenue"))
     return join_null_safe(best, markets, market).select(
         *market,
@@ -138,7 +137,8 @@ def classify_by_revenue(sold: DataFrame, a_percent: int = 80, b_percent: int = 9
         .agg(F.sum("net_price").cast(TOTAL).alias("revenue"), F.lit(1).alias("products"))
         .where("revenue > 0")
     )
-    ranked = running_totals(in_range_blocks(products, ranking), [], ranking, ["products", "revenue"])
+    blocks = in_range_blocks(products, ranking)
+    ranked = running_totals(blocks, [], ranking, ["products", "revenue"])
     before, overall = F.col("running_revenue") - F.col("revenue"), F.col("total_revenue")
     abc_class = first_label(
         {"A": before * 100 < overall * a_percent, "B": before * 100 < overall * b_percent}, "C"

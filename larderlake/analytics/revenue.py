@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larderlake.functions.money import TOTAL, cents, ratio, total
+from larderlake.functions.money import TOTAL, cents, ratio, sum_of_amounts, total
 from larderlake.functions.times import utc_month
 from larderlake.plans.conform import delivered_lines
 from larderlake.plans.views import SilverViews
@@ -22,7 +22,7 @@ def cube_of_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     month and city, so its lines are first summed per category and overall. From there on orders
     simply add up, and only buyers need care.
     """
-    amounts = [F.sum(name).alias(name) for name in ("net_price", "discount_amount")]
+    amounts = [sum_of_amounts(name).alias(name) for name in ("net_price", "discount_amount")]
     per_order = order_items.groupingSets(
         [["order_id", "category"], ["order_id"]], "order_id", "category"
     ).agg(F.grouping("category").alias("all_categories"), *amounts)

@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from larderlake.functions.columns import ColumnOrName, as_column
 
-# The stored types of one amount, of a percentage and of a sum of amounts.
+# The stored types of one amount and of a sum of amounts, and the digits of a stored percentage.
 AMOUNT = "decimal(10,2)"
-PERCENTAGE = "decimal(5,2)"
 TOTAL = "decimal(21,2)"
+PERCENTAGE_DIGITS = 5
 
 _HUNDREDTH = Decimal("0.01")
 
 
-def to_decimal(number: ColumnOrName, decimal_type: str = AMOUNT) -> Column:
-    """``number`` at the type's scale; null if it is NaN, infinite or too large."""
-    return as_column(number).try_cast(decimal_type)
+def to_amount(number: ColumnOrName) -> Column:
+    """A decimal as a stored amount; null if it is too large."""
+    return as_column(number).try_cast(AMOUNT)
+
+
+def two_places(number: ColumnOrName, digits: int = 10) -> Column:
+    """A double as a decimal, rounded from its shortest spelling; null if NaN or too large.
+
+    Spark's cast prints each double and parses that text. Nearly all values are whole hundredths
+    already, and those take a shortcut through integers with the same result.
+    """
+    number, stored_type = as_column(number).try_cast("double"), f"decimal({digits},2)"
+    hundredths = F.rint(number * 100)
+    is_plain = (hundredths / 100 == number) & (F.abs(hundredths) < 10**digits)
+    shortcut = from_cents(hundredths.cast("bigint")).cast(stored_type)
+    return F.when(is_plain, shortcut).otherwise(number.try_cast(stored_type))
 
 
 def net_price(qty: Column, unit_price: Column, discount_pct: Column) -> Column:
@@ -34,7 +47,7 @@ def discount_amount(qty: Column, unit_price: Column, discount_pct: Column) -> Co
 
 def _percent_of(gross: Column, percent: Column) -> Column:
     # Multiplying by 0.01 is as exact as dividing by 100, and decimal division is far slower.
-    return to_decimal(gross * percent * _HUNDREDTH)
+    return to_amount(gross * percent * _HUNDREDTH)
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -47,12 +60,16 @@ def cents(amount: ColumnOrName) -> Column:
     return (as_column(amount) * 100).cast("bigint")
 
 
+def from_cents(whole_cents: ColumnOrName) -> Column:
+    return as_column(whole_cents) * _HUNDREDTH
+
+
 def sum_of_amounts(amount: ColumnOrName) -> Column:
     """Aggregate: the same as ``sum``, but added up in cents.
 
     With very many groups this is faster, because Spark keeps a wide decimal sum as a byte string.
     """
-    return F.sum(cents(amount)) * _HUNDREDTH
+    return from_cents(F.sum(cents(amount)))
 
 
 def exact_ratio(numerator: ColumnOrName, count: ColumnOrName, places: int) -> Column:

@@ -30,8 +30,8 @@ def parse_timestamp(text: ColumnOrName, *, seconds_optional: bool = False) -> Co
     """
     text = as_column(text)
     layout = _DATE + _HOUR_AND_MINUTE + _SECOND + ("?" if seconds_optional else "")
-    complete = F.rpad(text, len("yyyy-MM-dd HH:mm:ss"), ":00") if seconds_optional else text
-    instant = F.concat(complete, F.lit("Z")).try_cast("timestamp_ltz")
+    # The epoch seconds of a time without a zone are counted as in UTC.
+    instant = F.timestamp_seconds(F.to_unix_timestamp(text.try_cast("timestamp_ntz")))
     return F.when(text.rlike(rf"\A{layout}\z"), instant)
 
 
@@ -53,6 +53,10 @@ def utc_month(instant: ColumnOrName) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def plus_seconds(instant: ColumnOrName, seconds: int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(instant) + seconds)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 

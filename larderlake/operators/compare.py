@@ -1,23 +1,35 @@
-"""Exact comparison of two tables."""
+"""Exact comparison of two tables, or of two versions of one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larderlake.operators.joins import union_all
 
-def count_differences(first: DataFrame, second: DataFrame) -> DataFrame:
+
+def count_differences(
+    first: DataFrame, second: DataFrame, *, shared: DataFrame | None = None
+) -> DataFrame:
     """One row with both row counts and the rows that ``second`` gained and lost.
 
     Rows compare on all columns, null equal to null, and every copy of a repeated row counts. One
-    aggregation does the work of two ``exceptAll`` and two counts.
+    aggregation does the work of two ``exceptAll`` and two counts. Rows that are known to be in
+    both tables can be passed apart as ``shared``; they are only counted.
     """
-    both = first.selectExpr("*", "1 AS _first", "0 AS _second").unionByName(
-        second.selectExpr("*", "0 AS _first", "1 AS _second")
+    both = union_all(
+        [
+            first.selectExpr("*", "1 AS _first", "0 AS _second"),
+            second.selectExpr("*", "0 AS _first", "1 AS _second"),
+        ]
     )
-    copies = both.groupBy(*first.columns).agg(
-        F.sum("_first").alias("_first"), F.sum("_second").alias("_second")
+    copies = (
+        both.groupBy(*first.columns)
+        .agg(F.sum("_first").alias("_first"), F.sum("_second").alias("_second"))
+        .select("_first", "_second")
     )
+    if shared is not None:
+        copies = copies.union(shared.selectExpr("1", "1"))
     return copies.selectExpr(
         "zeroifnull(sum(_first)) AS rows_first",
         "zeroifnull(sum(_second)) AS rows_second",

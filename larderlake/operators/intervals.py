@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larderlake.functions.times import SECONDS_PER_DAY
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.runtime import materialize_measured
 
 _FINEST_CELL_BITS = 12
@@ -41,11 +41,12 @@ def merge_into_sessions(
         .select(key, "day", F.max("end").over(_before([key], "day")).alias("carried_end"))
     )
     start, end, reached = F.col("start"), F.col("end"), F.col("reached")
+    reached_today = F.max(end).over(_before([key, "day"], "start"))
     opens = (reached.isNull() | (start - reached > max_gap)).cast("int")
     # A piece is the part of a session that starts on one day. Piece 0 continues an earlier day.
     pieces = (
-        starts.join(carried, [key, "day"])
-        .withColumn("reached", F.greatest("carried_end", F.max(end).over(_before([key, "day"], "start"))))
+        starts.join(large(carried), [key, "day"])
+        .withColumn("reached", F.greatest("carried_end", reached_today))
         .withColumns(
             {
                 "piece": F.sum(opens).over(Window.partitionBy(key, "day").orderBy(start)),
@@ -73,7 +74,7 @@ def label_sessions(events: DataFrame, key: str, second: Column, max_gap: int) ->
         .withColumn("opens", F.col("start") - F.lag("end").over(by_cell) > max_gap)
         .select(key, "cell", F.count_if("opens").over(by_cell).alias("session"))
     )
-    return lookup(events, cells, [key, "cell"]).drop("cell")
+    return lookup(events, large(cells), [key, "cell"]).drop("cell")
 
 
 def daily_peaks(intervals: DataFrame, key: str) -> DataFrame:
@@ -113,7 +114,7 @@ def daily_peaks(intervals: DataFrame, key: str) -> DataFrame:
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, identifier: str) -> DataFrame:
-    """Each two non-empty intervals of one key that overlap, as the structs ``earlier`` and ``later``.
+    """Each two non-empty intervals of one key that overlap, as structs ``earlier`` and ``later``.
 
     Two intervals overlap if one starts inside the other, so this is an equi-join on the key and a
     cell of time, which meets each pair once. An interval is cut into cells of about an hour or, if
@@ -124,20 +125,16 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str) -> DataFr
         intervals.withColumn("bits", _cell_bits()), widths=F.collect_set("bits")
     )
     whole = F.struct(*(column for column in intervals.columns if column not in (key, "bits")))
-    covers = intervals.select(
-        key,
-        "bits",
-        F.explode(F.expr("sequence(shiftright(start, bits), shiftright(end - 1, bits))")).alias("cell"),
-        whole.alias("earlier"),
-    )
+    cells = F.expr("sequence(shiftright(start, bits), shiftright(end - 1, bits))")
+    covers = intervals.select(key, "bits", F.explode(cells).alias("cell"), whole.alias("earlier"))
     widths = F.lit(sorted(found["widths"])).cast("array<int>")
     starts = intervals.select(key, F.explode(widths).alias("bits"), whole.alias("later"))
     starts = starts.withColumn("cell", F.expr("shiftright(later.start, bits)"))
     earlier, later = F.col("earlier"), F.col("later")
-    in_order = F.struct(earlier.start, earlier[identifier]) < F.struct(later.start, later[identifier])
+    first, second = (F.struct(one.start, one[identifier]) for one in (earlier, later))
     return (
-        covers.join(starts, [key, "bits", "cell"])
-        .where(in_order & (later.start < earlier.end))
+        covers.join(large(starts), [key, "bits", "cell"])
+        .where((first < second) & (later.start < earlier.end))
         .select(key, earlier, later)
     )
 

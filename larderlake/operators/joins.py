@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 2**20
+
+_BYTES_PER_ROW = 48
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
 
@@ -43,8 +46,32 @@ def lookup(
     return facts.join(splittable(dimension), keys, how)
 
 
+def large(side: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the business, so that neither side is broadcast.
+
+    Spark guesses sizes from compressed files, and can take millions of rows for a few megabytes.
+    A sort-merge join spills instead of failing, and reuses a partitioning by the key.
+    """
+    return side.hint("merge")
+
+
+def key_bytes(key: str) -> Column:
+    """What a row that holds only the text column ``key`` takes up in a broadcast."""
+    return F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ROW
+
+
+def fits_broadcast(measured_bytes: int | None) -> bool:
+    """Whether keys whose :func:`key_bytes` sum to this may be sent to every executor."""
+    return (measured_bytes or 0) <= BROADCAST_BYTES
+
+
+def sized(keys: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """A join side that is broadcast if it was measured to be small, and shuffled otherwise."""
+    return F.broadcast(keys) if fits_broadcast(measured_bytes) else large(keys)
+
+
 def splittable(dimension: DataFrame) -> DataFrame:
-    """Prepare the small side of a join so that Spark can split a hot key on the other side.
+    """Prepare the side with one row per key, so that Spark can split a hot key on the other.
 
     Adaptive execution splits a skewed partition only if both sides come straight from the join's
     own shuffles. A side that was just grouped or deduplicated on the key would keep its

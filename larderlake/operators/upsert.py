@@ -1,16 +1,19 @@
-"""Keyed merge into a stored table."""
+"""Keyed merge into a stored table.
+
+The table is partitioned by the week in which each row was loaded. New rows and most corrections
+concern the last few weeks, so a merge leaves the files of all other weeks alone.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.datasets import LOAD_DATE
-from larderlake.operators.joins import join_null_safe
+from larderlake.operators.joins import fits_broadcast, join_null_safe, key_bytes, large, sized
 from larderlake.runtime import materialize_measured
 from larderlake.sources.tables import Table, Version
 
@@ -26,16 +29,15 @@ def upsert(
     key: str,
     *,
     replace_if: Column | None = None,
+    restates_table: bool = False,
     tag: str | None = None,
 ) -> DataFrame:
     """Merge ``batch``, which has one row per ``key``, into ``table``, creating it if absent.
 
     A batch row replaces the stored row of its key in all columns, null matching null, or is added.
     ``replace_if`` narrows that with a condition that sees the stored row as the struct
-    ``previous``.
-
-    The table is partitioned by the week in which each row was loaded. New rows and most
-    corrections concern the last few weeks, and only the weeks that change are rewritten.
+    ``previous``. Set ``restates_table`` if the batch holds most stored keys, so that no time is
+    spent on finding out where they are.
 
     Returns the rows that were inserted or changed, each with the ``previous`` row or null.
     Repeating a ``tag`` writes nothing but returns the same changes, so a job that failed after
@@ -43,14 +45,19 @@ def upsert(
     """
     start = table.version(before=tag)
     if not start.number:
-        table.overwrite(_with_load_week(batch), partition_by=LOAD_WEEK, tag=tag)
+        table.overwrite(_by_load_week(batch), partition_by=LOAD_WEEK, tag=tag)
         return read_keyed(table).withColumn(PREVIOUS, F.when(F.lit(False), F.struct("*")))
 
-    changes, weeks = _find_changes(read_keyed(table, start), batch, key, replace_if)
-    kept = join_null_safe(table.read(start, partitions=weeks), changes.select(key), [key], "anti")
-    merged = kept.unionByName(_with_load_week(changes.drop(PREVIOUS)))
-    table.replace_partitions(merged, weeks, partition_by=LOAD_WEEK, tag=tag)
-    return changes
+    rivals = stored = table.read(start)
+    if not restates_table:
+        batch, found = materialize_measured(batch, size=F.sum(key_bytes(key)))
+        rivals = _rows_near(table, start, batch.select(key), found["size"])
+    previous = F.col(PREVIOUS)
+    replaces = differs_from_previous(batch.columns)
+    if replace_if is not None:
+        replaces &= replace_if
+    changes = _with_previous(batch, key, rivals, stored).where(previous.isNull() | replaces)
+    return _apply(table, start, changes, key, tag)
 
 
 def read_keyed(table: Table, version: Version | None = None) -> DataFrame:
@@ -63,25 +70,58 @@ def differs_from_previous(columns: Sequence[str]) -> Column:
     return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
 
 
-def _find_changes(
-    stored: DataFrame, batch: DataFrame, key: str, replace_if: Column | None
-) -> tuple[DataFrame, set[date]]:
-    """The batch rows that alter the table, and the weeks they enter or leave."""
+def _rows_near(table: Table, start: Version, keys: DataFrame, size: int | None) -> DataFrame:
+    """Stored rows that include all with one of ``keys``, found without shuffling the whole table.
+
+    A few keys filter the scan. Many keys are joined to the key column alone, to learn their weeks.
+    """
+    stored = table.read(start)
+    if fits_broadcast(size):
+        return stored.join(F.broadcast(keys), keys.columns, "semi")
+    weeks = stored.join(large(keys), keys.columns, "semi").select(LOAD_WEEK).distinct()
+    return table.read(start, partitions={week for (week,) in weeks.collect()})
+
+
+def _with_previous(batch: DataFrame, key: str, rivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each batch row with the stored row of its key.
+
+    The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
+    """
+    whole_row = F.struct(*batch.columns).alias(PREVIOUS)
+    keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
+    matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
+    previous = F.when(F.isnull(key), keyless).otherwise(F.col(PREVIOUS))
+    return matched.select(*batch.columns, previous.alias(PREVIOUS))
+
+
+def _apply(
+    table: Table, start: Version, changes: DataFrame, key: str, tag: str | None
+) -> DataFrame:
+    """Add the changed rows, and rewrite the weeks that lose a row without it."""
     previous = F.col(PREVIOUS)
-    replaces = differs_from_previous(batch.columns)
-    if replace_if is not None:
-        replaces &= replace_if
-    stored = stored.select(key, F.struct(*batch.columns).alias(PREVIOUS))
     changes, found = materialize_measured(
-        join_null_safe(batch, stored, [key], "left").where(previous.isNull() | replaces),
+        changes,
         inserted=F.count_if(previous.isNull()),
         replaced=F.count(previous),
-        entered=F.collect_set(F.trunc(LOAD_DATE, "week")),
-        left=F.collect_set(F.trunc(previous[LOAD_DATE], "week")),
+        size=F.sum(F.when(previous.isNotNull(), key_bytes(key))),
+        weeks=F.collect_set(F.trunc(previous[LOAD_DATE], "week")),
     )
-    log.info("merging by %s inserts %d rows and replaces %d", key, found["inserted"], found["replaced"])
-    return changes, {*found["entered"], *found["left"]}
+    rows = _by_load_week(changes.drop(PREVIOUS))
+    if found["replaced"]:
+        outdated = sized(changes.where(previous.isNotNull()).select(key), found["size"])
+        affected = table.read(start, partitions=found["weeks"])
+        kept = join_null_safe(affected, outdated, [key], "anti")
+        # After a broadcast join the kept rows still lie as they did in their files.
+        rows = rows.unionByName(kept if fits_broadcast(found["size"]) else _laid_out(kept))
+    table.replace_partitions(rows, found["weeks"], partition_by=LOAD_WEEK, tag=tag)
+    log.info("%s: %d rows inserted, %d replaced", table.path, found["inserted"], found["replaced"])
+    return changes
+
+
+def _by_load_week(rows: DataFrame) -> DataFrame:
+    return _laid_out(rows.withColumn(LOAD_WEEK, F.trunc(LOAD_DATE, "week")))
 
 
-def _with_load_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(LOAD_WEEK, F.trunc(LOAD_DATE, "week"))
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """Avoids one small file per task and week; a large week is still split over many tasks."""
+    return rows.hint("rebalance", LOAD_WEEK)

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS, Dataset
 from larderlake.functions.columns import empty_to_null, has_status
-from larderlake.functions.money import PERCENTAGE, discount_amount, net_price, sum_of_amounts, to_decimal
+from larderlake.functions.money import (
+    PERCENTAGE_DIGITS,
+    discount_amount,
+    net_price,
+    sum_of_amounts,
+    to_amount,
+    two_places,
+)
 from larderlake.functions.privacy import mask
 from larderlake.functions.times import minutes_between, parse_date, parse_timestamp
 from larderlake.operators.dedup import survivors
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 
 SENT = "_sent"
 
@@ -49,8 +56,8 @@ def price_lines(raw_lines: DataFrame) -> DataFrame:
     typed = raw_lines.withColumns(
         {
             "qty": qty.try_cast("int"),
-            "unit_price": to_decimal(unit_price),
-            "discount_pct": to_decimal(discount_pct, PERCENTAGE),
+            "unit_price": two_places(unit_price),
+            "discount_pct": two_places(discount_pct, PERCENTAGE_DIGITS),
         }
     )
     return typed.withColumns(
@@ -79,8 +86,8 @@ def line_totals(order_items: DataFrame, *more_measures: Column) -> DataFrame:
 
 def attach_totals(headers: DataFrame, totals: DataFrame) -> DataFrame:
     """Orders with their totals: 0.00 without lines, null if too large to store."""
-    return headers.join(totals, "order_id", "left").withColumns(
-        {name: to_decimal(F.zeroifnull(name)) for name in ("order_total", "total_discount")}
+    return headers.join(large(totals), "order_id", "left").withColumns(
+        {name: to_amount(F.zeroifnull(name)) for name in ("order_total", "total_discount")}
     )
 
 
@@ -100,7 +107,7 @@ def conform_delivery_logs(bronze: DataFrame) -> DataFrame:
         {
             "pickup_time": parse_timestamp(pickup, seconds_optional=True),
             "delivery_time": parse_timestamp(arrival, seconds_optional=True),
-            "distance_km": to_decimal("distance_km"),
+            "distance_km": two_places("distance_km"),
         }
     )
     incomplete = pickup.isNull() | arrival.isNull() | ~has_status("success")
@@ -143,4 +150,4 @@ def delivered_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines of delivered orders, each with its order's customer, time and city."""
     delivered = orders.where(has_status("delivered"))
     context = delivered.select("order_id", "customer_id", "order_date", "city")
-    return lookup(order_items, context, "order_id")
+    return lookup(order_items, large(context), "order_id")

@@ -12,7 +12,7 @@ from larderlake.datasets import CUSTOMERS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS, D
 from larderlake.functions.columns import has_status
 from larderlake.functions.money import TOTAL, exact_ratio
 from larderlake.functions.times import utc_date
-from larderlake.operators.joins import lookup, union_all
+from larderlake.operators.joins import large, lookup, union_all
 from larderlake.plans import silver
 from larderlake.plans.views import SilverViews
 from larderlake.plans.controls import control_figures
@@ -36,14 +36,15 @@ def summarize_revenue(orders: DataFrame) -> DataFrame:
 def summarize_returns(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Units returned and ordered per product, name and category, over orders of any status."""
     outcomes = orders.select("order_id", has_status("returned").alias("is_returned"))
+    return_rate = exact_ratio("return_count", "total_sold_count", 4).cast("double")
     return (
-        lookup(order_items, outcomes, "order_id")
+        lookup(order_items, large(outcomes), "order_id")
         .groupBy("product_id", "product_name", "category")
         .agg(
             F.sum(F.when(F.col("is_returned"), F.col("qty")).otherwise(0)).alias("return_count"),
             F.sum("qty").alias("total_sold_count"),
         )
-        .withColumn("return_rate", exact_ratio("return_count", "total_sold_count", 4).cast("double"))
+        .withColumn("return_rate", return_rate)
     )
 
 
@@ -76,7 +77,7 @@ def summarize_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_order_date"),
         )
     )
-    return customers.join(purchases, "customer_id", "left").select(
+    return customers.join(large(purchases), "customer_id", "left").select(
         *CUSTOMERS.columns,
         F.zeroifnull("spend").cast(TOTAL).alias("total_spend"),
         F.zeroifnull("orders").alias("order_count"),
@@ -186,7 +187,9 @@ def customer_summary(
     return _publish(spark, data_dir, CUSTOMER_SUMMARY, out_dir)
 
 
-def _publish(spark: SparkSession, data_dir: str, table: GoldTable, out_dir: str | None) -> DataFrame:
+def _publish(
+    spark: SparkSession, data_dir: str, table: GoldTable, out_dir: str | None
+) -> DataFrame:
     stored = Lake.for_output(spark, out_dir).gold(table.name)
     stored.overwrite(table.compute(SilverViews(spark, data_dir).of))
     return table.in_report_order(stored.read())

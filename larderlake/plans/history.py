@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, LOAD_DATE, ORDER_ITEMS, ORDERS, Dataset
-from larderlake.functions.money import TOTAL, to_decimal
+from larderlake.functions.money import TOTAL, sum_of_amounts, to_amount
 from larderlake.functions.privacy import mask
 from larderlake.functions.times import parse_timestamp, utc_date
 from larderlake.operators.dedup import survivors
-from larderlake.operators.joins import join_null_safe, splittable
+from larderlake.operators.joins import join_null_safe, large, splittable
 from larderlake.plans.conform import price_lines
 from larderlake.plans.views import SilverViews
 from larderlake.sources.inputs import read_bronze
@@ -76,12 +76,11 @@ def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFram
     valid_that_day = F.expr(
         "customer_id = holder AND valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
     )
+    orders = views.orders.select("order_id", "customer_id", "order_date", "city", "order_total")
     return (
-        views.orders.withColumn("day", utc_date("order_date"))
-        .join(splittable(versions), valid_that_day, "left")
-        .select(
-            "order_id", "customer_id", "order_date", "city", "order_total", "version_no", "home_city"
-        )
+        orders.withColumn("day", utc_date("order_date"))
+        .join(splittable(large(versions)), valid_that_day, "left")
+        .select(*orders.columns, "version_no", "home_city")
     )
 
 
@@ -122,7 +121,7 @@ def orders_as_of_load(
     snapshot = publish(then, f"orders_as_of_{as_of:%Y%m%d}", out_dir)
     values = [*ORDERS.columns[1:], "order_total", "total_discount"]
     today = SilverViews(spark, data_dir).orders.select("order_id", F.struct(*values).alias("today"))
-    return join_null_safe(snapshot, today, ["order_id"]).select(
+    return join_null_safe(snapshot, large(today), ["order_id"]).select(
         *snapshot.columns, (F.struct(*values) != F.col("today")).alias("changed_since")
     )
 
@@ -137,7 +136,7 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     states = _order_states(
         read_bronze(spark, data_dir, ORDERS), read_bronze(spark, data_dir, ORDER_ITEMS)
     )
-    revenue = F.zeroifnull(to_decimal("order_total"))
+    revenue = F.zeroifnull(to_amount("order_total"))
     return (
         _booked_and_reversed(states.where("header.status = 'delivered'"))
         .groupBy("load_date", "header.order_date", "header.city")
@@ -161,7 +160,9 @@ def _order_states(bronze_orders: DataFrame, bronze_items: DataFrame) -> DataFram
     headers = daily_versions(bronze_orders, ORDERS).select(
         "order_id", LOAD_DATE, F.struct(day, "city", "status").alias("header")
     )
-    amounts = line_entries.groupBy("order_id", LOAD_DATE).agg(F.sum("amount").alias("amount"))
+    amounts = line_entries.groupBy("order_id", LOAD_DATE).agg(
+        sum_of_amounts("amount").alias("amount")
+    )
     by_load = _by_load(ORDERS)
     return (
         headers.dropna(subset="order_id")

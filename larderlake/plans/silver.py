@@ -35,7 +35,7 @@ def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None =
         rows = conform.conform_orders(bronze, read(lake, ORDER_ITEMS))
     else:
         rows = conform.CONFORM_ALONE[dataset](bronze)
-    upsert(lake.silver(dataset), rows, dataset.key, tag=tag)
+    upsert(lake.silver(dataset), rows, dataset.key, restates_table=True, tag=tag)
 
 
 def read(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -60,7 +60,7 @@ def report(lake: Lake) -> DataFrame:
 def lake_with_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Lake:
     """The lake below ``out_dir``, after merging all bronze rows of ``data_dir`` into its silver."""
     lake = Lake.for_output(spark, out_dir)
-    for_each_table(spark, lambda dataset: store(lake, dataset, read_bronze(spark, data_dir, dataset)))
+    for_each_table(spark, lambda feed: store(lake, feed, read_bronze(spark, data_dir, feed)))
     return lake
 
 
@@ -105,5 +105,5 @@ def _store_view(
 ) -> DataFrame:
     table = Lake.for_output(spark, out_dir).silver(dataset)
     every_load = SilverViews(spark, data_dir, loads=F.lit(True))
-    upsert(table, every_load.of(dataset), dataset.key)
+    upsert(table, every_load.of(dataset), dataset.key, restates_table=True)
     return read_keyed(table)

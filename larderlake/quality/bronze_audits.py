@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderlake.datasets import DATASETS, DELIVERY_LOGS, LOAD_DATE, ORDERS, SOURCE_FILE, Dataset
@@ -12,7 +12,7 @@ from larderlake.functions.columns import empty_to_null, first_label
 from larderlake.functions.money import ratio
 from larderlake.functions.text_formats import is_blank
 from larderlake.functions.times import utc_date
-from larderlake.operators.joins import union_all
+from larderlake.operators.joins import large, union_all
 from larderlake.plans.conform import CONFORM_ALONE, SENT, keep_sent_values
 from larderlake.plans.exports import fold_copies
 from larderlake.sources.inputs import read_bronze
@@ -109,7 +109,7 @@ def arrival_lags(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     first_loads = keyed.groupBy(dataset.key).agg(F.min(LOAD_DATE).alias("first_load"))
     lags = (
         CONFORM_ALONE[dataset](keyed)
-        .join(first_loads, dataset.key)
+        .join(large(first_loads), dataset.key)
         .groupBy(F.datediff("first_load", utc_date(EVENT_TIMES[dataset])).alias("lag_days"))
         .agg(F.count("*").alias("record_count"))
     )
@@ -163,10 +163,9 @@ def load_volume_monitor(
     high if it falls outside those multiples of it.
     """
     volumes = _per_table(spark, data_dir, daily_volumes)
-    calendar = (
-        volumes.select(F.explode(F.sequence(F.min("load_date"), F.max("load_date"))).alias("load_date"))
-        .withColumn("table_name", F.explode(F.lit([dataset.bronze_name for dataset in DATASETS])))
-    )
+    every_day = F.explode(F.sequence(F.min("load_date"), F.max("load_date")))
+    every_table = F.explode(F.lit([dataset.bronze_name for dataset in DATASETS]))
+    calendar = volumes.select(every_day.alias("load_date")).withColumn("table_name", every_table)
     by_day = Window.partitionBy("table_name").orderBy("load_date")
     earlier = [F.lag("row_count", 7 * week).over(by_day) for week in range(1, weeks + 1)]
     rows, usual = F.col("row_count"), F.col("usual_rows")
@@ -179,17 +178,22 @@ def load_volume_monitor(
         },
         otherwise="ok",
     )
-    median = F.expr("(get(earlier, int((size(earlier) - 1) / 2)) + get(earlier, int(size(earlier) / 2))) / 2")
     return (
         calendar.join(volumes, ["table_name", "load_date"], "left")
         .fillna(0, ["row_count", "file_count"])
         .withColumn("earlier", F.sort_array(F.array_compact(F.array(earlier))))
-        .withColumn("usual_rows", median)
+        .withColumn("usual_rows", _middle_of("earlier"))
         .withColumn("verdict", verdict)
         .drop("earlier")
     )
 
 
+def _middle_of(sorted_numbers: str) -> Column:
+    size = F.size(sorted_numbers)
+    lower, upper = (F.get(sorted_numbers, (place / 2).cast("int")) for place in (size - 1, size))
+    return (lower + upper) / 2
+
+
 def _per_table(
     spark: SparkSession,
     data_dir: str,

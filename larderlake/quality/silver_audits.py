@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.functions.columns import all_labels, first_label, has_status
-from larderlake.functions.money import total
+from larderlake.functions.money import sum_of_amounts, total
 from larderlake.functions.times import utc_date
-from larderlake.operators.joins import lookup, union_all
+from larderlake.operators.joins import large, lookup, union_all
 from larderlake.plans.conform import attempts_per_order
 from larderlake.plans.views import SilverViews
 from larderlake.sources.lake import publish
@@ -21,7 +21,7 @@ def find_orphans(
 
     def unmatched(problem: str, rows: DataFrame, key: str, link: str, targets: DataFrame):
         missing_id = F.lit(None).cast("string") if link == key else F.col(link)
-        return lookup(rows, targets.select(link), link, "anti").select(
+        return lookup(rows, large(targets.select(link)), link, "anti").select(
             F.lit(problem).alias("problem"),
             F.col(key).alias("record_id"),
             missing_id.alias("missing_id"),
@@ -44,9 +44,10 @@ def reconcile_lines(order_items: DataFrame, orders: DataFrame, customers: DataFr
     per_order = order_items.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("net_price").isNull()).alias("unpriced"),
-        F.sum("net_price").alias("amount"),
+        sum_of_amounts("net_price").alias("amount"),
     )
-    placed = per_order.join(orders.withColumn("order_found", F.lit(True)), "order_id", "left")
+    found = orders.withColumn("order_found", F.lit(True))
+    placed = per_order.join(large(found), "order_id", "left")
     known = customers.select("customer_id", F.lit(True).alias("customer_found"))
     bucket = first_label(
         {
@@ -58,7 +59,7 @@ def reconcile_lines(order_items: DataFrame, orders: DataFrame, customers: DataFr
         otherwise="customer",
     )
     return (
-        lookup(placed, known, "customer_id", "left")
+        lookup(placed, large(known), "customer_id", "left")
         .groupBy(utc_date("order_date").alias("order_date"), bucket.alias("bucket"))
         .agg(
             F.sum("lines").alias("line_count"),
@@ -82,7 +83,7 @@ def find_conflicts(orders: DataFrame, delivery_logs: DataFrame) -> DataFrame:
     )
     return (
         orders.dropna(subset="order_id")
-        .join(attempts_per_order(delivery_logs), "order_id", "left")
+        .join(large(attempts_per_order(delivery_logs)), "order_id", "left")
         .fillna(0, ["attempts", "successes"])
         .select("order_id", F.explode(conflicts).alias("conflict"), "status", "attempts", successes)
     )

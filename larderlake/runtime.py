@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scratch_lock = threading.Lock()
+_stages_made: ContextVar[list[str]] = ContextVar("stages_made")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,6 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
+    _stages_made.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,6 +61,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes in this thread when the block ends.
+
+    For steps that repeat without end and leave their results in tables, such as micro-batches.
+    """
+    made: list[str] = []
+    token = _stages_made.set(made)
+    try:
+        yield
+    finally:
+        _stages_made.reset(token)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -23,7 +23,8 @@ def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     export = export_path(data_dir, dataset)
     if Folder(spark, export).exists():
         # A folder partitioned by load date would otherwise yield that column last.
-        return spark.read.schema(dataset.bronze_schema).parquet(export).select(*dataset.bronze_columns)
+        rows = spark.read.schema(dataset.bronze_schema).parquet(export)
+        return rows.select(*dataset.bronze_columns)
     return Lake.at(spark, data_dir).bronze(dataset).read()
 
 

@@ -61,5 +61,8 @@ def publish(
     """Overwrite the table ``name`` below ``out_dir`` with ``rows``, and return what is stored."""
     spark = rows.sparkSession
     table = Table(spark, f"{output_folder(spark, out_dir)}/{name}")
+    if partition_by:
+        # Avoids one small file per task and partition; a large partition is still split.
+        rows = rows.hint("rebalance", partition_by)
     table.overwrite(rows, partition_by=partition_by)
     return table.read()

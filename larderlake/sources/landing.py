@@ -1,8 +1,9 @@
 """Read a dataset's landing folder under its declared schema, as a batch or as a stream.
 
 A file is normally delivered whole, as ``orders/2024-04-07.csv``. A parallel writer may deliver it
-in pieces instead, as folders ``orders/piece=<n>@2024-04-07.csv/`` whose files each start with the
-header; their rows all count as coming from ``orders/2024-04-07.csv``.
+in pieces instead, as folders ``orders/shard=<s>/piece=<n>@2024-04-07.csv/`` whose files each start
+with the header; their rows all count as coming from ``orders/2024-04-07.csv``. The shards only keep
+any one folder from getting too long to list.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from larderlake.functions.text_formats import CSV_OPTIONS, is_json, json_element
 from larderlake.functions.times import utc_date
 from larderlake.sources.files import Folder
 
+SHARD = "shard"
 PIECE = "piece"
 PIECE_SEPARATOR = "@"
 
@@ -76,8 +78,9 @@ def _json_records(documents: DataFrame, dataset: Dataset) -> DataFrame:
 def _file_name(folder: Folder) -> Column:
     """The name of a row's file below ``folder``, which stays the same if the lake moves."""
     path = _unescape(_after(F.col("_metadata.file_path"), f"{folder.uri_path()}/"))
-    pieced_name = _unescape(_after(F.substring_index(path, "/", 1), PIECE_SEPARATOR))
-    return F.when(path.startswith(f"{PIECE}="), pieced_name).otherwise(path)
+    pieced_name = _unescape(_after(F.substring_index(path, "/", 2), PIECE_SEPARATOR))
+    is_piece = path.startswith(f"{SHARD}=") & path.contains(f"/{PIECE}=")
+    return F.when(is_piece, pieced_name).otherwise(path)
 
 
 def _after(text: Column, marker: str) -> Column:

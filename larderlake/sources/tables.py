@@ -23,7 +23,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,10 +54,10 @@ class Version:
         wanted = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
-    def added_since(self, earlier: Version) -> Version:
-        """The part of this version that was written after ``earlier``."""
-        folders = sorted({*self.folders} - {*earlier.folders})
-        return replace(self, folders=folders, adopted=None if earlier.adopted else self.adopted)
+    def without(self, other: Version) -> Version:
+        """The part of this version that lies in folders which ``other`` doesn't use."""
+        folders = sorted({*self.folders} - {*other.folders})
+        return replace(self, folders=folders, adopted=None if other.adopted else self.adopted)
 
 
 class Table:
@@ -89,7 +89,7 @@ class Table:
 
     def read_added(self, since: Version) -> DataFrame:
         """The rows appended after the version ``since``. No other file is opened."""
-        return self.read(self.version().added_since(since))
+        return self.read(self.version().without(since))
 
     def read(
         self, version: Version | None = None, *, partitions: Collection[date | None] | None = None
@@ -126,7 +126,7 @@ class Table:
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
     ) -> int:
         """Add ``rows``, creating the table if it is absent."""
-        return self._add(self._accepting(rows, partition_by), rows, tag, rebalance=False)
+        return self._add(self._accepting(rows, partition_by), rows, tag)
 
     def replace_partitions(
         self,
@@ -136,7 +136,7 @@ class Table:
         partition_by: str,
         tag: str | None = None,
     ) -> int:
-        """Make ``rows`` the content of ``partitions``; a partition that gets no row disappears."""
+        """Empty ``partitions`` and add ``rows``, of any partitions, in a single step."""
         current = self._accepting(rows, partition_by)
         replaced = set(current.folders_of(partitions))
         kept = [folder for folder in current.folders if folder not in replaced]
@@ -154,7 +154,7 @@ class Table:
                 unused.append(write)
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def _reader(self, version: Version):
+    def _reader(self, version: Version) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(version.schema)
 
     def _load(self, version_file: str | None) -> Version:
@@ -177,13 +177,10 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {partition_by}")
         return replace(current, types=current.types or types, partition_by=partition_by)
 
-    def _add(self, base: Version, rows: DataFrame, tag: str | None, rebalance: bool = True) -> int:
+    def _add(self, base: Version, rows: DataFrame, tag: str | None) -> int:
         if self.has(tag):
             log.info("%s already holds the write tagged %s", self.path, tag)
             return 0
-        if base.partition_by and rebalance:
-            # Avoids one small file per task and partition; a large partition is still split.
-            rows = rows.hint("rebalance", base.partition_by)
         write = f"_write=w{uuid.uuid4().hex[:16]}"
         counter = Observation()
         rows.observe(counter, F.count("*").alias("rows")).write.save(

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larderlake.datasets import SOURCE_FILE, Dataset
+from larderlake.datasets import LOAD_DATE, Dataset
+from larderlake.operators.joins import union_all
+from larderlake.plans.incremental import loads_between
 from larderlake.runtime import concurrently, new_folder
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import Lake
 from larderlake.streaming.runner import Schedule
 
 
-def wave_of(file_name: str, waves: int) -> Column:
-    """Deals whole files into ``waves`` groups of similar size, without regard to their age."""
-    return F.floor((F.hash(file_name) / 2**32 + 0.5) * waves)
-
-
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -29,18 +27,24 @@ def backfill(
 ) -> Lake:
     """Append all bronze rows of ``datasets`` to a new lake in waves, and stream each wave.
 
-    The stream stops after a wave and restarts from its checkpoint for the next. Old versions of a
-    record often come in a later wave than new ones, as they do in life.
+    The newest loads go first, so the output is useful soonest, and old versions of a record follow
+    new ones. The stream stops after a wave and restarts from its checkpoint for the next.
     """
     lake, schedule = Lake.for_output(spark), Schedule(new_folder(spark, "stream"))
-    for wave in range(waves):
-        _deliver(lake, data_dir, datasets, wave_of(SOURCE_FILE, waves) == wave)
+    history = {dataset: read_bronze(spark, data_dir, dataset) for dataset in datasets}
+    load_dates = union_all(rows.select(LOAD_DATE) for rows in history.values())
+    for period in reversed(load_periods(load_dates, waves)):
+        _deliver(lake, {dataset: rows.where(period) for dataset, rows in history.items()})
         start_stream(lake, schedule).awaitTermination()
     return lake
 
 
-def _deliver(lake: Lake, data_dir: str, datasets: Sequence[Dataset], rows: Column) -> None:
-    def append(dataset: Dataset) -> None:
-        lake.bronze(dataset).append(read_bronze(lake.spark, data_dir, dataset).where(rows))
+def load_periods(bronze: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut the loads into ``count`` periods of equal length, oldest first."""
+    first, last = bronze.agg(F.min(LOAD_DATE), F.max(LOAD_DATE)).first()
+    starts = [first + (last - first) * number / count for number in range(1, count) if first]
+    return [loads_between(start, end) for start, end in pairwise([None, *starts, None])]
+
 
-    concurrently(lake.spark, append, datasets)
+def _deliver(lake: Lake, wave: dict[Dataset, DataFrame]) -> None:
+    concurrently(lake.spark, lambda dataset: lake.bronze(dataset).append(wave[dataset]), wave)

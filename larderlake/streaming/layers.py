@@ -24,7 +24,7 @@ from larderlake.runtime import concurrently, new_folder
 from larderlake.sources.archive import restore_landing
 from larderlake.sources.lake import Lake
 from larderlake.sources.landing import stream_landing, with_load_date
-from larderlake.streaming.backfill import backfill, wave_of
+from larderlake.streaming.backfill import backfill
 from larderlake.streaming.runner import (
     BATCH_BYTES,
     Schedule,
@@ -109,15 +109,16 @@ def stream_bronze_ingest(
     def ingest(dataset: Dataset) -> None:
         schedule = Schedule(new_folder(spark, "stream"))
         for wave in range(waves):
-            arriving = wave_of("file_path", waves) == wave
+            arriving = F.pmod(F.xxhash64("file_path"), waves) == wave
             restore_landing(spark, data_dir, lake.landing_root, [dataset], files=arriving)
             start_ingest(lake, schedule, dataset, load_date).awaitTermination()
 
     concurrently(spark, ingest, DATASETS)
+    keyless = F.count_if(F.isnull("record_id"))
     return (
         bronze.stored_keys(lake)
         .groupBy("table_name", SOURCE_FILE)
-        .agg(F.count("*").alias("row_count"), F.count_if(F.isnull("record_id")).alias("null_key_rows"))
+        .agg(F.count("*").alias("row_count"), keyless.alias("null_key_rows"))
     )
 
 

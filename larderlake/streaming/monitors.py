@@ -1,23 +1,25 @@
 """Live views of operations: failing zones, orders left waiting, and bursts of orders.
 
 Each monitor keeps a gold table that is right for all rows seen so far. A late row may change or
-withdraw what was reported before, so the tables are updated and not just appended to.
+withdraw what was reported before, so the tables are updated and not just appended to. Those that
+grow with the orders are laid out by week, and a batch redoes only the weeks that it can affect.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larderlake.datasets import DELIVERY_LOGS, ORDERS
-from larderlake.functions.columns import empty_to_null, has_status
+from larderlake.functions.columns import ColumnOrName, empty_to_null, has_status
 from larderlake.functions.money import ratio
-from larderlake.functions.times import parse_timestamp, seconds_between, utc_week
+from larderlake.functions.times import parse_timestamp, plus_seconds, seconds_between, utc_week
 from larderlake.operators.intervals import label_sessions
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large
 from larderlake.sources.lake import Lake
 from larderlake.sources.tables import Table
 from larderlake.streaming.backfill import backfill
@@ -25,7 +27,9 @@ from larderlake.streaming.runner import Schedule, consume, first_sightings, stre
 
 ZONE_WINDOWS = "zone_failure_windows"
 PICKUP_MATCHES = "order_pickup_matches"
-ORDER_BURSTS = "customer_order_bursts"
+ORDER_SESSIONS = "customer_order_sessions"
+
+_WEEK = "week"
 
 
 def start_zone_windows(
@@ -34,8 +38,9 @@ def start_zone_windows(
     """Add each newly seen attempt to the counts of the sliding windows around its pickup."""
     table = lake.gold(ZONE_WINDOWS)
     attempts = (
-        _with_pickup_time(stream_bronze(lake, DELIVERY_LOGS).where(has_status("success", "failed")))
-        .select("delivery_id", "zone", "pickup_time", "status")
+        stream_bronze(lake, DELIVERY_LOGS)
+        .where(has_status("success", "failed"))
+        .select("delivery_id", "zone", _pickup_time().alias("pickup_time"), "status")
         .dropna(subset=["delivery_id", "pickup_time"])
     )
 
@@ -43,7 +48,8 @@ def start_zone_windows(
         if table.has(tag):
             consume(new_attempts)
             return
-        counts = new_attempts.withColumn("window", F.window("pickup_time", length, slide)).selectExpr(
+        in_windows = new_attempts.withColumn("window", F.window("pickup_time", length, slide))
+        counts = in_windows.selectExpr(
             "zone",
             "window.start AS window_start",
             "window.end AS window_end",
@@ -61,31 +67,20 @@ def start_zone_windows(
 
 
 def start_pickup_matching(lake: Lake, schedule: Schedule, max_wait: int = 1800) -> StreamingQuery:
-    """Log order and pickup events by week, and match the orders that each batch touches again.
-
-    Only the weeks that the new events fall into are read and rewritten.
-    """
+    """Log order and pickup events, and match the orders of the weeks they reach once more."""
+    if timedelta(seconds=max_wait) > timedelta(weeks=1):
+        raise ValueError("pickups are only looked for in an order's own week and the next")
     log, table = lake.derived("pickup_events"), lake.gold(PICKUP_MATCHES)
-    placed = stream_bronze(lake, ORDERS).select("order_id", parse_timestamp("order_date").alias("at"))
-    picked = _with_pickup_time(stream_bronze(lake, DELIVERY_LOGS))
-    picked = picked.select("order_id", F.col("pickup_time").alias("at"), "delivery_id")
-
-    def update(events: DataFrame, tag: str) -> None:
-        events = events.distinct().withColumn("week", utc_week("at")).hint("rebalance", "week")
-        new = _log_events(log, events, tag, partition_by="week")
-        earliest_order = F.timestamp_seconds(F.unix_seconds("at") - max_wait)
-        reach = new.select(F.explode(F.array("week", utc_week(earliest_order)))).distinct()
-        weeks = {week for (week,) in reach.collect()}
-        touched = new.select("order_id").distinct()
+    orders, attempts = stream_bronze(lake, ORDERS), stream_bronze(lake, DELIVERY_LOGS)
+    placed = orders.select("order_id", parse_timestamp("order_date").alias("at"))
+    picked = attempts.select("order_id", _pickup_time().alias("at"), "delivery_id")
+
+    def update(batch: DataFrame, tag: str) -> None:
+        new = _log_events(log, batch, tag)
+        weeks = _distinct_weeks(new, _weeks_between(plus_seconds("at", -max_wait), "at"))
         nearby = log.read(partitions=weeks | {week + timedelta(weeks=1) for week in weeks})
-        rows = (
-            match_pickups(lookup(nearby, touched, "order_id", "semi"), max_wait)
-            .withColumn("week", utc_week("order_date"))
-            .where(F.col("week").isin(weeks))
-        )
-        if table.exists():
-            rows = rows.unionByName(lookup(table.read(partitions=weeks), touched, "order_id", "anti"))
-        table.replace_partitions(rows, weeks, partition_by="week", tag=tag)
+        matches = match_pickups(nearby, max_wait).withColumn(_WEEK, utc_week("order_date"))
+        _replace_weeks(table, matches.where(F.col(_WEEK).isin(weeks)), weeks, tag)
 
     events = placed.dropna().unionByName(picked.dropna(), allowMissingColumns=True)
     return schedule.start(events, update)
@@ -110,7 +105,7 @@ def match_pickups(events: DataFrame, max_wait: int) -> DataFrame:
     wait = seconds_between("order_date", "pickup_time")
     in_time = F.expr("order_id = picked_order AND cell = order_cell") & wait.between(0, max_wait)
     return (
-        orders.join(pickups, in_time, "left")
+        orders.join(large(pickups), in_time, "left")
         .select("order_id", "cell", "order_date", "delivery_id", "pickup_time")
         .distinct()
         .withColumn("wait_seconds", wait)
@@ -118,40 +113,60 @@ def match_pickups(events: DataFrame, max_wait: int) -> DataFrame:
     )
 
 
-def start_order_bursts(lake: Lake, schedule: Schedule, max_gap: int = 1800) -> StreamingQuery:
-    """Log order events, and redo the sessions of the customers that each batch touches."""
-    log, table = lake.derived("customer_order_events"), lake.gold(ORDER_BURSTS)
+def read_pickup_matches(lake: Lake) -> DataFrame:
+    """The stored matches; an order that was not picked up in time has a null pickup."""
+    return lake.gold(PICKUP_MATCHES).read().drop(_WEEK)
+
+
+def start_order_sessions(lake: Lake, schedule: Schedule, max_gap: int = 1800) -> StreamingQuery:
+    """Log order events, and redo the sessions that overlap the weeks within their reach."""
+    log, table = lake.derived("customer_order_events"), lake.gold(ORDER_SESSIONS)
     events = stream_bronze(lake, ORDERS).select(
         empty_to_null("customer_id").alias("customer_id"),
         "order_id",
-        parse_timestamp("order_date").alias("order_date"),
+        parse_timestamp("order_date").alias("at"),
     )
 
     def update(batch: DataFrame, tag: str) -> None:
-        touched = _log_events(log, batch.distinct(), tag).select("customer_id").distinct()
-        rows = find_bursts(lookup(log.read(), touched, "customer_id", "semi"), max_gap)
+        reach = _weeks_between(plus_seconds("at", -max_gap), plus_seconds("at", max_gap))
+        weeks = _distinct_weeks(_log_events(log, batch, tag), reach)
+        span = _weeks_between("first_order", "last_order")
+        is_affected = F.arrays_overlap(span, F.lit(sorted(weeks)).cast("array<date>"))
+        if table.exists():
+            # A session that runs on into other weeks can only be redone together with those.
+            weeks |= _distinct_weeks(table.read().where(is_affected), span)
+        rows = find_sessions(log.read(partitions=weeks), max_gap).where(is_affected)
+        rows = rows.withColumn(_WEEK, utc_week("first_order"))
         if table.exists():
-            rows = rows.unionByName(lookup(table.read(), touched, "customer_id", "anti"))
-        table.overwrite(rows, tag=tag)
+            rows = rows.unionByName(table.read(partitions=weeks).where(~is_affected))
+        _replace_weeks(table, rows, weeks, tag)
 
     return schedule.start(events.dropna(), update)
 
 
-def find_bursts(events: DataFrame, max_gap: int) -> DataFrame:
-    """The chains of two or more orders of a customer, each within ``max_gap`` seconds of the last."""
+def find_sessions(events: DataFrame, max_gap: int) -> DataFrame:
+    """The chains of two or more events of a customer, each within ``max_gap`` seconds of the last.
+
+    A chain may hold one order alone, if a correction moved its time a little.
+    """
     return (
-        label_sessions(events, "customer_id", F.unix_seconds("order_date"), max_gap)
+        label_sessions(events, "customer_id", F.unix_seconds("at"), max_gap)
         .groupBy("customer_id", "session")
         .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
+            F.min("at").alias("first_order"),
+            F.max("at").alias("last_order"),
             F.count_distinct("order_id").alias("order_count"),
         )
-        .where("order_count > 1")
+        .where("order_count > 1 OR first_order < last_order")
         .drop("session")
     )
 
 
+def read_order_bursts(lake: Lake) -> DataFrame:
+    """The stored sessions that hold at least two different orders."""
+    return lake.gold(ORDER_SESSIONS).read().where("order_count > 1").drop(_WEEK)
+
+
 def stream_zone_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each zone's failure rate over 24-hour windows that start every six hours."""
     return backfill(spark, data_dir, [DELIVERY_LOGS], start_zone_windows).gold(ZONE_WINDOWS).read()
@@ -160,19 +175,32 @@ def stream_zone_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_order_pickup_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match orders with pickups; an order not picked up within 30 minutes has a null pickup."""
     lake = backfill(spark, data_dir, [ORDERS, DELIVERY_LOGS], start_pickup_matching)
-    return lake.gold(PICKUP_MATCHES).read().drop("week")
+    return read_pickup_matches(lake)
 
 
 def stream_customer_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect bursts of orders by one customer: double submissions, or trips that could be shared."""
-    return backfill(spark, data_dir, [ORDERS], start_order_bursts).gold(ORDER_BURSTS).read()
+    """Detect bursts of orders by one customer: double submissions, or trips to be shared."""
+    return read_order_bursts(backfill(spark, data_dir, [ORDERS], start_order_sessions))
 
 
-def _with_pickup_time(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumn("pickup_time", parse_timestamp("pickup_time", seconds_optional=True))
+def _pickup_time() -> Column:
+    return parse_timestamp("pickup_time", seconds_optional=True)
 
 
-def _log_events(log: Table, events: DataFrame, tag: str, partition_by: str | None = None) -> DataFrame:
-    """Append a batch's events and read them back, also if an earlier attempt appended them."""
-    log.append(events, partition_by=partition_by, tag=tag)
+def _log_events(log: Table, events: DataFrame, tag: str) -> DataFrame:
+    """Append a batch's distinct events by week and read them back, also after a replay."""
+    by_week = events.distinct().withColumn(_WEEK, utc_week("at")).hint("rebalance", _WEEK)
+    log.append(by_week, partition_by=_WEEK, tag=tag)
     return log.read_added(since=log.version(before=tag))
+
+
+def _weeks_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.sequence(utc_week(start), utc_week(end), F.expr("INTERVAL 7 DAYS"))
+
+
+def _distinct_weeks(rows: DataFrame, weeks: Column) -> set[date]:
+    return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
+
+
+def _replace_weeks(table: Table, rows: DataFrame, weeks: Collection[date], tag: str) -> None:
+    table.replace_partitions(rows.hint("rebalance", _WEEK), weeks, partition_by=_WEEK, tag=tag)

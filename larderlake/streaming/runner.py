@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larderlake.datasets import LOAD_DATE, SOURCE_FILE, Dataset
+from larderlake.runtime import short_lived_stages
 from larderlake.sources.files import Folder
 from larderlake.sources.lake import Lake
 
@@ -57,7 +58,8 @@ class Schedule:
         def tagged(rows: DataFrame, batch_id: int) -> None:
             # Batch numbers start over with a new checkpoint; the stream's id does not repeat.
             stream_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
-            store_batch(rows, f"{stream_id}-{batch_id}")
+            with short_lived_stages(spark):
+                store_batch(rows, f"{stream_id}-{batch_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(tagged).trigger(**trigger)
@@ -74,8 +76,8 @@ def stream_bronze(lake: Lake, dataset: Dataset, batch_bytes: int = BATCH_BYTES)
     path = lake.bronze(dataset).path
     Folder(lake.spark, path).create()
     schema = f"{dataset.schema}, {SOURCE_FILE} string, _write string, {LOAD_DATE} date"
-    rows = lake.spark.readStream.load(path, lake.file_format, schema, maxBytesPerTrigger=batch_bytes)
-    return rows.select(dataset.bronze_columns)
+    reader = lake.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.load(path, lake.file_format, schema).select(dataset.bronze_columns)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
