@@ -14,8 +14,8 @@ from larderlake.operators.components import connected_components, link_holders
 from larderlake.operators.cumulative import cumulative_histogram, percentile
 from larderlake.operators.joins import large, lookup
 from larderlake.plans.conform import purchases
-from larderlake.plans.views import SilverViews
 from larderlake.plans.gold import summarize_customers
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 SCORING_DATE = date(2024, 3, 25)
@@ -110,12 +110,20 @@ def group_households(summary: DataFrame) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, *, today: date = SCORING_DATE) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend; equal values score alike."""
+    """Score every buyer from 1 to 5 on recency, frequency and spend; equal values score alike.
+
+    Only delivered orders count, and recency is measured up to ``today``. Each score rises by one
+    for every full fifth of the buyers who are strictly worse.
+    """
     return score_profiles(buying_profiles(SilverViews(spark, data_dir).orders, today))
 
 
 def cohort_retention_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each sign-up month over time: how many buy, and their cumulative spend per head."""
+    """Follow each sign-up month over time: how many buy, and their cumulative spend per head.
+
+    One row per sign-up month and later calendar month with delivered orders. ``retention`` and
+    ``value_per_customer`` are relative to the whole cohort, including those who never buy.
+    """
     views = SilverViews(spark, data_dir)
     return follow_cohorts(views.customers, views.orders)
 

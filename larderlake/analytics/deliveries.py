@@ -62,6 +62,31 @@ def returns_by_wait(waits: DataFrame, band_minutes: int = 30, last_band: int = 1
     )
 
 
+def follow_first_attempts(delivery_logs: DataFrame) -> DataFrame:
+    """Per zone of an order's first finished attempt: how often it failed, and what came of it."""
+    pickup, failed = F.col("pickup_time"), has_status("failed")
+    per_order = (
+        delivery_logs.where(has_status("success", "failed"))
+        .dropna(subset=["order_id", "pickup_time"])
+        .groupBy("order_id")
+        .agg(
+            F.min(F.struct(pickup, "delivery_id", "zone", failed.alias("failed"))).alias("first"),
+            F.min(F.when(~failed, pickup)).alias("successful_pickup"),
+            F.count("*").alias("attempts"),
+        )
+    )
+    missed, delivered = F.col("first.failed"), F.col("successful_pickup").isNotNull()
+    delay = seconds_between("first.pickup_time", "successful_pickup")
+    return per_order.groupBy("first.zone").agg(
+        F.count("*").alias("order_count"),
+        ratio(F.count_if(~missed), F.count("*")).alias("first_attempt_rate"),
+        F.count_if(missed & delivered).alias("recovered_orders"),
+        F.count_if(~delivered).alias("undelivered_orders"),
+        F.sum(F.col("attempts") - 1).alias("extra_trips"),
+        (F.avg(F.when(missed, delay)) / 60).alias("avg_recovery_mins"),
+    )
+
+
 def compare_riders(delivery_logs: DataFrame) -> DataFrame:
     """Each rider's failures and pace, next to what their mix of zones would lead one to expect."""
     duration = F.col("delivery_duration_mins")
@@ -143,32 +168,66 @@ def find_peaks(delivery_logs: DataFrame) -> DataFrame:
 def order_to_door_percentiles(
     spark: SparkSession, data_dir: str, *, on_time_seconds: int = 3600
 ) -> DataFrame:
-    """The exact median and tail of the time from order to door, per city and hour of the day."""
+    """The exact median and tail of the time from order to door, per city and hour of the day.
+
+    An order waits until its first successful delivery, so failed attempts count as waiting. Unknown
+    and negative waits are left out. ``on_time_share`` is the part within ``on_time_seconds``.
+    """
     views = SilverViews(spark, data_dir)
     return wait_percentiles(with_waits(views.order_headers, views.delivery_logs), on_time_seconds)
 
 
 def returns_by_delivery_wait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether slow or repeated deliveries lead to more returns, and at what cost."""
+    """Show whether slow or repeated deliveries lead to more returns, and at what cost.
+
+    One row per half hour of waiting, up to three hours and more, and per whether an attempt failed.
+    The orders are those that reached the customer; an unknown wait is the null band.
+    """
     views = SilverViews(spark, data_dir)
     return returns_by_wait(with_waits(views.orders, views.delivery_logs))
 
 
+def first_attempt_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per zone how many orders arrive on the first try, and what the other ones cost.
+
+    Only attempts that succeeded or failed and have a pickup time count, and an order belongs to the
+    zone of its first. A recovered order failed first and succeeded later; ``avg_recovery_mins`` is
+    the time between those two pickups.
+    """
+    return follow_first_attempts(SilverViews(spark, data_dir).delivery_logs)
+
+
 def rider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each rider with what is usual in the zones they served; a pace above 1 is slower."""
+    """Compare each rider with what is usual in the zones they served; a pace above 1 is slower.
+
+    ``expected_failures`` is what the rider's attempts would give at their zones' failure rates.
+    ``pace_index`` is the rider's minutes on successful trips over the zones' mean for those trips.
+    """
     return compare_riders(SilverViews(spark, data_dir).delivery_logs)
 
 
 def rider_shifts(spark: SparkSession, data_dir: str, *, max_break_minutes: int = 90) -> DataFrame:
-    """Rebuild the riders' shifts from their trips, with the time spent on the road."""
+    """Rebuild the riders' shifts from their trips, with the time spent on the road.
+
+    A shift ends when no trip starts within ``max_break_minutes`` of the latest end so far.
+    ``busy_seconds`` counts time covered by several trips once.
+    """
     return rebuild_shifts(SilverViews(spark, data_dir).delivery_logs, max_break_minutes)
 
 
 def rider_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips that one rider had under way at once, a sign of batching or a shared login."""
+    """Find trips that one rider had under way at once, a sign of batching or a shared login.
+
+    One row per two such trips, the smaller id first, with the seconds they share and whether they
+    lie in one zone. Trips that only touch don't overlap.
+    """
     return find_overlaps(SilverViews(spark, data_dir).delivery_logs)
 
 
 def zone_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most deliveries under way at once in each zone and day, for planning riders."""
+    """The most deliveries under way at once in each zone and day, for planning riders.
+
+    One row per zone and UTC day on which a trip starts. Trips still running from the day before
+    count, so the first moment of the peak may be midnight.
+    """
     return find_peaks(SilverViews(spark, data_dir).delivery_logs)

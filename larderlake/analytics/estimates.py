@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderlake.datasets import ORDER_ITEMS
 from larderlake.functions.columns import has_status
 from larderlake.functions.times import utc_date, utc_month
 from larderlake.operators.cumulative import in_range_blocks, running_totals
 from larderlake.plans.conform import purchases
 from larderlake.plans.views import SilverViews
-from larderlake.datasets import ORDER_ITEMS
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import publish
 
@@ -36,14 +36,14 @@ def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
 
 def active_buyers(sketches: DataFrame) -> DataFrame:
     """Distinct buyers over the periods that end on each city's days, from the sketches alone."""
-    age = F.col("age")
+    age, ages = F.col("age"), F.sequence(F.lit(0), F.lit(max(ACTIVITY_PERIODS) - 1))
 
-    def within(days: int):
+    def within(days: int) -> Column:
         united = F.hll_union_agg(F.when(age < days, F.col("buyers")))
         return F.hll_sketch_estimate(united).alias(f"active_{days}d")
 
     return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_PERIODS) - 1))))
+        sketches.withColumn("age", F.explode(ages))
         .groupBy("city", F.date_add("day", age).alias("activity_date"))
         .agg(F.bool_or(age == 0).alias("has_orders"), *map(within, ACTIVITY_PERIODS))
         .where("has_orders")
@@ -85,8 +85,11 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_ITEMS}) AS sketch"),
             F.count("*").alias("row_count"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch", "sum(row_count) AS total_rows"
+        # Grouping by a constant gives no row for no input; combining no sketches would fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
+            F.sum("row_count").alias("total_rows"),
         )
     )
     return (
@@ -101,7 +104,8 @@ def audience_overlaps(sold: DataFrame) -> DataFrame:
     sketches = (
         sold.dropna(subset=["category", "customer_id"])
         .groupBy("category")
-        .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"), F.lit(1).alias("count"))
+        .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
+        .withColumn("count", F.lit(1))
     )
     numbered = running_totals(in_range_blocks(sketches, ["category"]), [], ["category"], ["count"])
     # Each row of the answer is addressed by two numbers; nothing is paired and then thrown away.
@@ -110,7 +114,9 @@ def audience_overlaps(sold: DataFrame) -> DataFrame:
         "buyers AS buyers_a",
         "explode(sequence(running_count + 1, total_count)) AS number",
     )
-    second = numbered.selectExpr("category AS category_b", "buyers AS buyers_b", "running_count AS number")
+    second = numbered.selectExpr(
+        "category AS category_b", "buyers AS buyers_b", "running_count AS number"
+    )
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", _SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
     return first.join(second, "number").select(
@@ -133,17 +139,29 @@ def approx_active_customers(
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of basket value per city and month."""
+    """Estimate the median and upper percentiles of basket value per city and month.
+
+    Each estimate is the total of a delivered order of that group, within 0.05% of the true rank.
+    The order count is exact.
+    """
     return basket_quantiles(SilverViews(spark, data_dir).orders)
 
 
 def approx_heavy_products(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005
 ) -> DataFrame:
-    """Find the products that dominate the bronze lines, to spot best sellers and skewed keys."""
+    """Find the products that dominate the bronze lines, to spot best sellers and skewed keys.
+
+    Every product on at least ``min_share`` of the rows is reported, with an estimate of its rows
+    that is off by at most 0.035% of ``total_rows``. Repeats and replaced versions count.
+    """
     return heavy_hitters(read_bronze(spark, data_dir, ORDER_ITEMS), "product_id", min_share)
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many buyers each two categories share, to size cross-selling audiences."""
+    """Estimate how many buyers each two categories share, to size cross-selling audiences.
+
+    One row per two categories with delivered lines, with the customers who bought from either and
+    from both. The customers are read once, into one sketch per category.
+    """
     return audience_overlaps(SilverViews(spark, data_dir).delivered_lines)

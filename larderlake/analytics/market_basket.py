@@ -8,22 +8,34 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderlake.datasets import ORDER_ITEMS
+from larderlake.functions.columns import has_status
 from larderlake.functions.money import ratio
 from larderlake.operators.baskets import Baskets, frequent_itemsets, pair_counts
 from larderlake.operators.communities import find_communities
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.operators.pagerank import basket_pagerank
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 
-def pair_affinity(sold: DataFrame, min_baskets: int) -> DataFrame:
+def delivered_baskets(order_items: DataFrame, orders: DataFrame) -> Baskets:
+    """The products of each delivered order. Quantities and repeated lines don't matter.
+
+    Repeats are dropped before the join, so an order with a huge number of lines has shrunk to one
+    row per product by the time it meets in one task.
+    """
+    contents = order_items.select("order_id", "product_id").distinct()
+    delivered = orders.where(has_status("delivered")).select("order_id")
+    return Baskets.of(contents.join(large(delivered), "order_id", "semi"), "order_id", "product_id")
+
+
+def pair_affinity(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Confidence in both directions and lift, for the pairs that share ``min_baskets`` baskets."""
-    baskets = Baskets.of(sold, "order_id", "product_id")
     pairs = pair_counts(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
     popularity = baskets.members.groupBy("item").count()
-    for side in ("a", "b"):
-        pairs = lookup(pairs, popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    for product, count in (("product_a", "baskets_a"), ("product_b", "baskets_b")):
+        pairs = lookup(pairs, popularity.toDF(product, count), product)
     confidence_ab = ratio("pair_baskets", "baskets_a")
     return pairs.select(
         "product_a",
@@ -37,9 +49,8 @@ def pair_affinity(sold: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def bundle_candidates(sold: DataFrame, min_baskets: int, min_support: float) -> DataFrame:
+def bundle_candidates(baskets: Baskets, min_baskets: int, min_support: float) -> DataFrame:
     """Every set of products in at least ``min_baskets`` baskets and ``min_support`` of them all."""
-    baskets = Baskets.of(sold, "order_id", "product_id")
     min_count = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
     return frequent_itemsets(baskets, min_count).select(
         F.array_join("items", ",").alias("products"),
@@ -49,15 +60,14 @@ def bundle_candidates(sold: DataFrame, min_baskets: int, min_support: float) ->
     )
 
 
-def shelf_groups(sold: DataFrame, min_baskets: int) -> DataFrame:
+def shelf_groups(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every product sold, with its community and the share of its ties that stay inside it."""
-    baskets = Baskets.of(sold, "order_id", "product_id")
     ties = materialize(pair_counts(baskets, min_baskets))
-    products = baskets.members.groupBy(F.col("item").alias("node")).agg(F.count("*").alias("baskets"))
     labelled = materialize(
-        products.join(find_communities(ties), "node", "left").withColumn(
-            "community", F.coalesce("community", "node")
-        )
+        baskets.members.groupBy(F.col("item").alias("node"))
+        .agg(F.count("*").alias("baskets"))
+        .join(find_communities(ties), "node", "left")
+        .withColumn("community", F.coalesce("community", "node"))
     )
     communities = labelled.groupBy("community").agg(
         F.min_by("node", F.struct(-F.col("baskets"), "node")).alias("community_id"),
@@ -74,26 +84,41 @@ def shelf_groups(sold: DataFrame, min_baskets: int) -> DataFrame:
     return (
         lookup(labelled, communities, "community")
         .join(loyalty, "node", "left")
-        .selectExpr("node AS product_id", "community_id", "community_size", "baskets", "inside_share")
+        .withColumnRenamed("node", "product_id")
+        .select("product_id", "community_id", "community_size", "baskets", "inside_share")
     )
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, *, min_baskets: int = 5) -> DataFrame:
-    """Find the pairs of products that are bought together, with confidence and lift."""
-    return pair_affinity(SilverViews(spark, data_dir).delivered_products, min_baskets)
+    """Find the pairs of products that are bought together, with confidence and lift.
+
+    One row per pair that shares at least ``min_baskets`` baskets, the smaller id first.
+    ``confidence_ab`` is the share of the first product's baskets that also hold the second. A
+    ``lift`` above 1 means that they meet more often than their popularity alone would explain.
+    """
+    return pair_affinity(_baskets(spark, data_dir), min_baskets)
 
 
 def frequent_baskets(
     spark: SparkSession, data_dir: str, *, min_baskets: int = 5, min_support: float = 0.001
 ) -> DataFrame:
-    """Find all sets of products, of any size, that are often bought together, as bundle ideas."""
-    return bundle_candidates(SilverViews(spark, data_dir).delivered_products, min_baskets, min_support)
+    """Find all sets of products, of any size, that are often bought together, as bundle ideas.
+
+    One row per set of two or more products that lies in at least ``min_baskets`` baskets and in
+    the share ``min_support`` of all baskets. ``products`` lists the sorted ids, joined by commas.
+    """
+    return bundle_candidates(_baskets(spark, data_dir), min_baskets, min_support)
 
 
 def product_centrality(spark: SparkSession, data_dir: str, *, damping: float = 0.85) -> DataFrame:
-    """Rank the anchor products of the range by PageRank among the products bought with them."""
-    baskets = Baskets.of(SilverViews(spark, data_dir).delivered_products, "order_id", "product_id")
-    return basket_pagerank(baskets, damping).withColumnRenamed("item", "product_id")
+    """Rank the anchor products of the range by PageRank among the products bought with them.
+
+    Two products are linked as strongly as they share baskets. One row per linked product, with the
+    number of its ``neighbours``, the summed ``strength`` of its links, and a ``score``; the scores
+    add up to 1.
+    """
+    ranked = basket_pagerank(_baskets(spark, data_dir), damping)
+    return ranked.withColumnRenamed("item", "product_id")
 
 
 def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int = 2) -> DataFrame:
@@ -103,4 +128,9 @@ def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int
     chance. A community is named after its best seller, and a product without ties stands alone.
     A low ``inside_share`` marks a product that sells with everything and belongs in a central spot.
     """
-    return shelf_groups(SilverViews(spark, data_dir).delivered_products, min_baskets)
+    return shelf_groups(_baskets(spark, data_dir), min_baskets)
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
+    views = SilverViews(spark, data_dir)
+    return delivered_baskets(views.ids(ORDER_ITEMS), views.order_headers)

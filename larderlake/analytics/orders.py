@@ -68,7 +68,11 @@ def weekly_outcomes(orders: DataFrame) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store one wide table of orders with their lines, customer and delivery outcome."""
+    """Store one wide table of orders with their lines, customer and delivery outcome.
+
+    Each silver order gains its numbers of lines, products and units, its customer's home city and
+    sign-up date, and its attempts, failures, first pickup and first successful delivery.
+    """
     views = SilverViews(spark, data_dir)
     facts = widen_orders(
         views.order_headers, views.order_items, views.delivery_logs, views.customers

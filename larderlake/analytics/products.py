@@ -6,7 +6,7 @@ then ranks or compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderlake.functions.columns import first_label
@@ -36,7 +36,7 @@ def describe_products(order_items: DataFrame) -> DataFrame:
     def lines_by(column: str) -> DataFrame:
         return variants.groupBy("product_id", column).agg(F.sum("count").alias("count"))
 
-    def most_common(column: str):
+    def most_common(column: str) -> Column:
         return F.min_by(column, F.struct(F.isnull(column), -F.col("count"), column)).alias(column)
 
     names = (
@@ -210,32 +210,56 @@ def reorder_behaviour(sold: DataFrame) -> DataFrame:
 def product_dimension(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a product table with one name and category each, despite renames and misspellings."""
+    """Store a product table with one name and category each, despite renames and misspellings.
+
+    The name and the category are those on most of the product's lines, the smallest on a tie. The
+    table also counts the variants of both, and gives the lower median of the unit prices.
+    """
     products = describe_products(SilverViews(spark, data_dir).order_items)
     return publish(products, "product_dimension", out_dir)
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each product's list price history from its order lines."""
+    """Recover each product's list price history from its order lines.
+
+    A day's price is the one on most of that day's lines, the lowest on a tie. One row per run of
+    days with the same price, with the price before it; days without sales don't end a run.
+    """
     views = SilverViews(spark, data_dir)
     return price_periods(views.order_items, views.order_headers)
 
 
 def top_products_by_city_week(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """The products with most revenue in each city and week, with their share."""
+    """The products with most revenue in each city and week, with their share.
+
+    Weeks start on Monday in UTC, and only delivered orders count. Equal revenues rank by product
+    id. The share is of all products' revenue there, not only of the ``top`` ones.
+    """
     return weekly_best_sellers(SilverViews(spark, data_dir).delivered_lines, top)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue: class A makes the first 80% of it, B the next 15%."""
+    """Rank all products by revenue: class A makes the first 80% of it, B the next 15%.
+
+    One row per product with positive revenue from delivered orders. The class goes by the share of
+    the products ranked before it, so the best seller is always an A.
+    """
     return classify_by_revenue(SilverViews(spark, data_dir).delivered_lines)
 
 
 def discount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each depth of discount costs and sells, per category."""
+    """Show what each depth of discount costs and sells, per category.
+
+    Lines of delivered orders fall into the bands ``none``, ``low`` up to 10%, ``medium`` up to 25%,
+    ``high`` up to 100%, and ``invalid``. ``revenue_share`` is the band's part of its category.
+    """
     return sales_by_discount(SilverViews(spark, data_dir).delivered_lines)
 
 
 def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, how many buyers come back for it, and after how many days."""
+    """For each product, how many buyers come back for it, and after how many days.
+
+    A purchase is a day on which a known customer had the product on a delivered order. The gap is
+    the exact median of the days between successive purchases, pooled over all customers.
+    """
     return reorder_behaviour(SilverViews(spark, data_dir).delivered_products)

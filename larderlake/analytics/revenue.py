@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from larderlake.functions.money import TOTAL, cents, ratio, sum_of_amounts, total
 from larderlake.functions.times import utc_month
 from larderlake.plans.conform import delivered_lines
-from larderlake.plans.views import SilverViews
 from larderlake.plans.gold import summarize_revenue
+from larderlake.plans.views import SilverViews
 
 
 def cube_of_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def with_trend(daily_revenue: DataFrame) -> DataFrame:
 
 
 def with_anomaly_scores(daily_revenue: DataFrame, threshold: float) -> DataFrame:
-    """Each day's distance from the median of its city and weekday, in median absolute deviations."""
+    """How many median absolute deviations each day lies from its city's usual for the weekday."""
     peers = Window.partitionBy("city", F.weekday("order_date"))
     # Medians of whole cents are exact in floating point, so a spread of zero is really zero.
     revenue = cents("total_revenue")
@@ -95,10 +95,19 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily revenue with the trailing week, the month to date and weekly growth."""
+    """Each city's daily revenue with the trailing week, the month to date and weekly growth.
+
+    Periods are calendar days, so a day without sales counts as 0 but gets no row. ``growth_7d``
+    compares the trailing week with the one before, and is null if that had no revenue.
+    """
     return with_trend(summarize_revenue(SilverViews(spark, data_dir).orders))
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:
-    """Flag the days on which a city's revenue is far from what is usual for that weekday."""
+    """Flag the days on which a city's revenue is far from what is usual for that weekday.
+
+    The usual revenue is the median of the city's days on that weekday, and the ``spread`` their
+    median distance from it, so that outliers don't hide each other. A day is an anomaly if it lies
+    more than ``threshold`` spreads away.
+    """
     return with_anomaly_scores(summarize_revenue(SilverViews(spark, data_dir).orders), threshold)

@@ -1,4 +1,4 @@
-"""The command line: run the daily batch, or any named job."""
+"""The command line: the daily batch, a stream, a SQL statement, or any named job."""
 
 from __future__ import annotations
 
@@ -6,15 +6,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from larderlake.catalog import Job, named_jobs
-from larderlake.plans import daily_batch
-from larderlake.sources.lake import Lake
+from larderlake.commands import daily, sql, stream, table
 from larderlake.sources.tables import Table
 
+# How a parameter is read from the command line, by its annotation.
+_OPTION_KINDS = {
+    "str": {},
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": "store_true"},
+    "date": {"type": date.fromisoformat},
+    "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and all Spark settings come from ``spark-submit``."""
@@ -25,54 +34,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"larderlake {command.__name__}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     result = command(spark, **options)
+    if result is None:
+        return
     if save_to:
-        table = Table(spark, save_to)
-        table.overwrite(result)
-        result = table.read()
+        saved = Table(spark, save_to)
+        saved.overwrite(result)
+        result = saved.read()
     result.show(show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser(prog="larderlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"daily": daily, **named_jobs()}.items():
+    for job in (daily, stream, sql, table, *named_jobs().values()):
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=text), job)
+        _add_options(commands.add_parser(job.__name__, help=summary, description=text), job)
     return parser
 
 
-def daily(
-    spark: SparkSession,
-    *,
-    landing: str,
-    bronze: str,
-    silver: str,
-    gold: str,
-    load_date: date | None = None,
-    incremental: bool = False,
-    file_format: str = "parquet",
-) -> DataFrame:
-    """Load a landing folder into bronze, merge silver, refresh gold, and report on each table.
-
-    The load date defaults to today in UTC. To resume a failed run, pass its load date.
-    """
-    lake = Lake(spark, landing, bronze, silver, gold, file_format)
-    daily_batch.run(lake, load_date or datetime.now(timezone.utc).date(), incremental=incremental)
-    return daily_batch.report(lake)
-
-
-# How a parameter is read from the command line, by its annotation.
-_OPTION_KINDS = {
-    "str": {},
-    "int": {"type": int},
-    "float": {"type": float},
-    "bool": {"action": "store_true"},
-    "date": {"type": date.fromisoformat},
-    "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
-}
-
-
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     """One option for each parameter of ``job`` after the session."""
     _, *parameters = inspect.signature(job).parameters.values()

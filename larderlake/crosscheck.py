@@ -20,5 +20,9 @@ def statement_files() -> dict[str, Path]:
 
 def crosscheck_sql(name: str) -> str:
     """The statement ``name``, complete, over views named like the tables of the data folder."""
-    text = statement_files()[name].read_text(encoding="utf-8")
+    return expand(statement_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """``text`` with each mention of a statement replaced by that statement as a subquery."""
     return _MENTION.sub(lambda mention: f"(\n{crosscheck_sql(mention[1])})", text)

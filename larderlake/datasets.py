@@ -51,6 +51,10 @@ class Dataset:
     def bronze_schema(self) -> str:
         return f"{self.schema}, {LOAD_DATE} date, {SOURCE_FILE} string"
 
+    def is_plain_id(self, column: str) -> bool:
+        """Whether the column identifies a record and has the same value in bronze and silver."""
+        return column.endswith("_id") and column not in self.converted
+
 
 # The folders, formats and column layouts that the source systems deliver.
 ORDERS = Dataset(

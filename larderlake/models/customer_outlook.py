@@ -71,8 +71,8 @@ def predict_churn(orders: DataFrame, cutoff: date, store: ModelStore) -> DataFra
     }
     model = Regression(store, features, logistic=True)
     model.train(past, F.col("is_churned"))
-    scored = model.predict(present).selectExpr("customer_id", "is_churned", "prediction AS churn_probability")
-    scored = store.save("predictions", scored)
+    scored = model.predict(present, "churn_probability")
+    scored = store.save_predictions(scored.select("customer_id", "is_churned", "churn_probability"))
     store.report_quality(ranking_quality(scored, "is_churned", "churn_probability"))
     return scored
 
@@ -80,13 +80,15 @@ def predict_churn(orders: DataFrame, cutoff: date, store: ModelStore) -> DataFra
 def predict_spend(orders: DataFrame, cutoff: date, store: ModelStore) -> DataFrame:
     """Each earlier buyer's expected spend in the four weeks from ``cutoff``."""
     past, present = vantage_points(orders, cutoff)
-    model = Regression(store, {name: F.col(name) for name in ("orders", "fresh_orders", "spend", "fresh_spend")})
+    features = {name: F.col(name) for name in ("orders", "fresh_orders", "spend", "fresh_spend")}
+    model = Regression(store, features)
     # Frequent buyers vary more; without the weight one trade account would decide the fit.
     model.train(past, F.col("actual_spend"), weight=1 / (1 + F.col("fresh_orders")))
-    predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_spend")
-    scored = store.save("predictions", model.predict(present).select("customer_id", "actual_spend", predicted))
-    mean_spend = scored.agg(F.avg("actual_spend")).first()[0]
-    store.report_quality(error_quality(scored, "actual_spend", "predicted_spend", F.lit(mean_spend)))
+    predicted = F.greatest("estimate", F.lit(0.0)).alias("predicted_spend")
+    scored = model.predict(present, "estimate")
+    scored = store.save_predictions(scored.select("customer_id", "actual_spend", predicted))
+    mean_spend = F.lit(scored.agg(F.avg("actual_spend")).first()[0])
+    store.report_quality(error_quality(scored, "actual_spend", "predicted_spend", mean_spend))
     return scored
 
 
@@ -97,7 +99,11 @@ def customer_churn_model(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict which customers will buy nothing in the next four weeks."""
+    """Predict which customers will buy nothing in the next four weeks.
+
+    One row per customer with a delivered order before ``cutoff``, with what happened next and the
+    probability given to it. The model and its quality are stored below ``out_dir``.
+    """
     store = ModelStore(spark, "customer_churn", out_dir)
     return predict_churn(SilverViews(spark, data_dir).orders, cutoff, store)
 
@@ -109,6 +115,10 @@ def customer_value_model(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict each customer's spend in the next four weeks, the forward part of lifetime value."""
+    """Predict each customer's spend in the next four weeks, the forward part of lifetime value.
+
+    One row per customer with a delivered order before ``cutoff``, with the actual and the predicted
+    spend. The model and its error are stored below ``out_dir``.
+    """
     store = ModelStore(spark, "customer_value", out_dir)
     return predict_spend(SilverViews(spark, data_dir).orders, cutoff, store)

@@ -62,8 +62,7 @@ def forecast_units(sold: DataFrame, cutoff: date, days: int, store: ModelStore)
     last_week = daily.where(age.between(1, 7)).select(
         *SERIES, F.weekday(day).alias("weekday"), units.alias("units_last_week")
     )
-    forecasts = store.save(
-        "predictions",
+    forecasts = store.save_predictions(
         levels.withColumn("day", F.explode(horizon))
         .withColumn("weekday", F.weekday(day))
         .join(calendar.select("weekday", "usual_units").distinct(), "weekday", "left")
@@ -75,9 +74,10 @@ def forecast_units(sold: DataFrame, cutoff: date, days: int, store: ModelStore)
             F.zeroifnull(units).alias("actual_units"),
             F.greatest(F.col("level") * usual, F.lit(0.0)).alias("forecast_units"),
             F.zeroifnull("units_last_week").alias("naive_units"),
-        ),
+        )
     )
-    store.report_quality(error_quality(forecasts, "actual_units", "forecast_units", F.col("naive_units")))
+    naive = F.col("naive_units")
+    store.report_quality(error_quality(forecasts, "actual_units", "forecast_units", naive))
     return forecasts.drop("naive_units")
 
 
@@ -118,11 +118,19 @@ def demand_forecast(
     days: int = 14,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast the daily units of every city and category for the two weeks from ``cutoff``."""
+    """Forecast the daily units of every city and category for the two weeks from ``cutoff``.
+
+    One row per day and each city and category that ever sold before, with the units that were
+    delivered in fact. The stored quality compares the error with that of repeating the last week.
+    """
     store = ModelStore(spark, "demand_forecast", out_dir)
     return forecast_units(SilverViews(spark, data_dir).delivered_lines, cutoff, days, store)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, per category, by how many percent the quantity on a line changes per percent of price."""
+    """Fit, per category, how the quantity on a line responds to the price paid.
+
+    An ``elasticity`` of -0.5 means 0.5% fewer units for each 1% more in price. Products are only
+    compared with themselves, so it is null if none in the category was sold at two prices.
+    """
     return fit_elasticities(SilverViews(spark, data_dir).delivered_lines)

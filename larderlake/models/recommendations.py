@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larderlake.functions.money import ratio
@@ -34,19 +34,21 @@ def learn_tastes(bought: DataFrame, tastes: int, steps: int) -> tuple[DataFrame,
     ``bought`` has one row per customer and product.
     """
     names = [f"taste_{number}" for number in range(tastes)]
-    # A hash gives the same uneven start however the rows are partitioned.
-    likelihoods = bought.select("customer_id").distinct().selectExpr(
-        "customer_id", *(f"hash(customer_id, '{name}') / 1e9 AS {name}" for name in names)
-    )
+    # Each taste starts with a random liking for each product. Drawing the customers' tastes
+    # instead would average out, and the more so the more customers there are.
+    liking = [f"hash(product_id, '{name}') / 4e9 AS {name}" for name in names]
+    likelihoods = _sum_per_customer(bought.selectExpr("customer_id", *liking), names)
     for _ in range(steps):
         scores = _product_scores(bought, _memberships(likelihoods, names), names)
-        likelihoods = _log_likelihoods(bought, scores, names)
+        logs = scores.selectExpr("product_id", *(f"ln({name}) AS {name}" for name in names))
+        likelihoods = _sum_per_customer(lookup(bought, logs, "product_id"), names)
 
     vector = f"array({', '.join(names)})"
     by_taste = scores.selectExpr("product_id", f"posexplode({vector}) AS (taste, score)")
     overall = scores.selectExpr("product_id", str(EVERYONE), "popularity")
     likeliest = f"int(array_position({vector}, array_max({vector})) - 1) AS taste"
-    return by_taste.union(overall), likelihoods.selectExpr("customer_id", likeliest, "products_bought")
+    shoppers = likelihoods.selectExpr("customer_id", likeliest, "products_bought")
+    return by_taste.union(overall), shoppers
 
 
 def rank_products(scores: DataFrame) -> DataFrame:
@@ -58,7 +60,9 @@ def rank_products(scores: DataFrame) -> DataFrame:
     return ranked.selectExpr("taste", "running_count AS place", "product_id", "score")
 
 
-def best_unbought(shoppers: DataFrame, rankings: DataFrame, bought: DataFrame, top: int) -> DataFrame:
+def best_unbought(
+    shoppers: DataFrame, rankings: DataFrame, bought: DataFrame, top: int
+) -> DataFrame:
     """For each customer and taste, the ``top`` products of that taste which they haven't bought.
 
     For someone who bought n products these are always among the first n + ``top``, so looking that
@@ -75,7 +79,13 @@ def best_unbought(shoppers: DataFrame, rankings: DataFrame, bought: DataFrame, t
 
 
 def recommend(
-    sold: DataFrame, cutoff: date, store: ModelStore, top: int = 10, tastes: int = 16, steps: int = 6
+    sold: DataFrame,
+    cutoff: date,
+    store: ModelStore,
+    top: int = 10,
+    *,
+    tastes: int = 16,
+    steps: int = 4,
 ) -> DataFrame:
     """Learn from the purchases before ``cutoff``, and list ``top`` new products for each buyer."""
     history = materialize(
@@ -106,7 +116,11 @@ def product_recommendations(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Recommend to each customer the products they haven't bought yet and are likeliest to."""
+    """Recommend to each customer the products they haven't bought yet and are likeliest to.
+
+    Up to ``top`` rows per customer who bought before ``cutoff``, best first. The stored quality
+    compares the hits after the cutoff with those of recommending plain best sellers.
+    """
     store = ModelStore(spark, "product_recommendations", out_dir)
     return recommend(SilverViews(spark, data_dir).delivered_products, cutoff, store, top)
 
@@ -121,9 +135,10 @@ def _memberships(likelihoods: DataFrame, names: list[str]) -> DataFrame:
 
 def _product_scores(bought: DataFrame, memberships: DataFrame, names: list[str]) -> DataFrame:
     """Each product's smoothed share of the purchases of each taste, and of all purchases."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in names]
     counts, found = materialize_measured(
-        lookup(bought, memberships, "customer_id").groupBy("product_id").agg(F.count("*").alias("buyers"), *sums),
+        lookup(bought, memberships, "customer_id")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("buyers"), *_sums(names)),
         products=F.count("*"),
         **{name: F.expr(f"ifnull(sum({name}), 1)") for name in ["buyers", *names]},
     )
@@ -135,11 +150,11 @@ def _product_scores(bought: DataFrame, memberships: DataFrame, names: list[str])
     )
 
 
-def _log_likelihoods(bought: DataFrame, scores: DataFrame, names: list[str]) -> DataFrame:
-    """How well each taste explains each customer's purchases."""
-    logs = scores.selectExpr("product_id", *(f"ln({name}) AS {name}" for name in names))
-    return (
-        lookup(bought, logs, "product_id")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("products_bought"), *(F.expr(f"sum({name}) AS {name}") for name in names))
-    )
+def _sum_per_customer(purchases: DataFrame, names: list[str]) -> DataFrame:
+    """How well each taste explains each customer, from how well it explains each purchase."""
+    products_bought = F.count("*").alias("products_bought")
+    return purchases.groupBy("customer_id").agg(products_bought, *_sums(names))
+
+
+def _sums(names: list[str]) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in names]

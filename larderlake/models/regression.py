@@ -9,7 +9,7 @@ with few rows are pulled towards zero, and null or unseen ones have no effect.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -41,8 +41,9 @@ class Regression:
         """Fit the model to ``rows`` and store it."""
         weight = F.lit(1) if weight is None else weight
         numbers = {**self.features, "label": label, "weight": weight}
+        doubles = [number.cast("double").alias(name) for name, number in numbers.items()]
         examples, found = materialize_measured(
-            rows.select(*self.factors, *(c.cast("double").alias(name) for name, c in numbers.items())),
+            rows.select(*self.factors, *doubles),
             _rows=F.count("*"),
             _sum=F.sum("label"),
             **{name: F.expr(f"min({name}) < max({name})") for name in numbers},
@@ -54,13 +55,13 @@ class Regression:
             effects = self.store.save(f"{factor}_effects", self._estimate_effects(examples, factor))
             examples = _add_effects(examples, effects, factor)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the stored model's ``prediction`` to ``rows``."""
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the stored model's prediction to ``rows`` as ``column``."""
         coefficients = self.store.load_numbers("coefficients")
         rows = rows.withColumn("_linear", _linear(coefficients, self.features.get))
         for factor in self.factors:
             rows = _add_effects(rows, self.store.load(f"{factor}_effects"), factor)
-        return rows.withColumn("prediction", self._expected()).drop("_linear")
+        return rows.withColumn(column, self._expected()).drop("_linear")
 
     def _expected(self) -> Column:
         linear = F.col("_linear")
@@ -71,8 +72,9 @@ class Regression:
         varying = [name for name in self.features if found[name]]
         count, total = found["_rows"], found["_sum"] or 0.0
         if not (varying and found["label"] and count > 2 * len(varying)):
-            odds = (total + 0.5) / (count - total + 0.5) if self.logistic else None
-            return {"intercept": math.log(odds) if odds else total / max(count, 1)}
+            if self.logistic:
+                return {"intercept": math.log((total + 0.5) / (count - total + 0.5))}
+            return {"intercept": total / max(count, 1)}
         model = GeneralizedLinearRegression(
             family="binomial" if self.logistic else "gaussian", weightCol="weight", regParam=_RIDGE
         ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(examples))
@@ -108,7 +110,7 @@ class Regression:
         return levels.select(factor, F.zeroifnull(effect).alias("_effect"))
 
 
-def _linear(coefficients: Mapping[str, float], feature) -> Column:
+def _linear(coefficients: Mapping[str, float], feature: Callable[[str], Column]) -> Column:
     terms = (
         weight * feature(name).cast("double")
         for name, weight in coefficients.items()

@@ -12,7 +12,7 @@ from larderlake.functions.times import utc_date, utc_hour
 from larderlake.models.measures import ranking_quality
 from larderlake.models.regression import Regression
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import large, lookup
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize, materialize_measured
 
@@ -43,16 +43,15 @@ def predict_returns(
     )
     contents = materialize(order_items.groupBy("order_id", "category").count())
     excess = F.sum(returned - (found["usual_rate"] or 0.0)) / (F.count("*") + _PRIOR_ORDERS)
-    category_risks = store.save(
-        "category_risks",
-        contents.join(outcomes.where(is_past), "order_id").groupBy("category").agg(excess.alias("risk")),
-    )
+    past_contents = contents.join(large(outcomes.where(is_past)), "order_id")
+    category_risks = past_contents.groupBy("category").agg(excess.alias("risk"))
+    category_risks = store.save("category_risks", category_risks)
     baskets = (
         lookup(contents, category_risks, "category", "left")
         .groupBy("order_id")
         .agg(F.sum("count").alias("lines"), F.sum(F.col("count") * F.col("risk")).alias("risk"))
     )
-    examples = materialize(outcomes.join(baskets, "order_id", "left"))
+    examples = materialize(outcomes.join(large(baskets), "order_id", "left"))
 
     features = {
         "basket_risk_points": 100 * F.zeroifnull(F.col("risk") / F.col("lines")),
@@ -62,10 +61,8 @@ def predict_returns(
     }
     model = Regression(store, features, ("payment_mode", "customer_id"), logistic=True)
     model.train(examples.where(is_past), returned)
-    scored = model.predict(examples.where(~is_past))
-    scored = store.save(
-        "predictions", scored.selectExpr("order_id", "is_returned", "prediction AS return_probability")
-    )
+    scored = model.predict(examples.where(~is_past), "return_probability")
+    scored = store.save_predictions(scored.select("order_id", "is_returned", "return_probability"))
     store.report_quality(ranking_quality(scored, "is_returned", "return_probability"))
     return scored
 
@@ -77,6 +74,10 @@ def order_return_model(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict at checkout how likely an order is to be returned."""
+    """Predict at checkout how likely an order is to be returned.
+
+    Learns from the delivered and returned orders before ``cutoff``, and returns the outcome and
+    probability of the later ones. The model and its quality are stored below ``out_dir``.
+    """
     views, store = SilverViews(spark, data_dir), ModelStore(spark, "order_return", out_dir)
     return predict_returns(views.order_headers, views.order_items, cutoff, store)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.analytics.customers import SCORING_DATE, buying_profiles
+from larderlake.functions.money import ratio
 from larderlake.models.store import ModelStore
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize_measured
@@ -35,13 +36,14 @@ def cluster_buyers(profiles: DataFrame, segments: int, store: ModelStore) -> Dat
         return profiles.withColumn("segment", F.lit(0))
 
     coordinates = [
-        F.zeroifnull(F.try_divide(value - scaling[f"{name}_mean"], F.lit(scaling[f"{name}_deviation"])))
+        F.zeroifnull(ratio(value - scaling[f"{name}_mean"], F.lit(scaling[f"{name}_deviation"])))
         for name, value in logs.items()
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(coordinates)))
     model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=1).fit(points)
-    centres = [(segment, *map(float, centre)) for segment, centre in enumerate(model.clusterCenters())]
-    store.save("centres", store.spark.createDataFrame(centres, ["segment", *MEASURES]).coalesce(1))
+    centres = store.spark.tvf.posexplode(F.lit([at.tolist() for at in model.clusterCenters()]))
+    axes = [f"col[{axis}] AS {name}" for axis, name in enumerate(MEASURES)]
+    store.save("centres", centres.selectExpr("pos AS segment", *axes))
     return model.transform(points).drop("features")
 
 
@@ -53,6 +55,10 @@ def customer_segments(
     today: date = SCORING_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Cluster the buyers into segments by recency, frequency and spend."""
+    """Cluster the buyers into segments by recency, frequency and spend.
+
+    One row per customer with a delivered order. Segments are numbered from 0, in no order of merit;
+    the centres and the scaling stored below ``out_dir`` say what each one stands for.
+    """
     profiles = buying_profiles(SilverViews(spark, data_dir).orders, today)
     return cluster_buyers(profiles, segments, ModelStore(spark, "customer_segments", out_dir))

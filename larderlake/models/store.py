@@ -31,6 +31,9 @@ class ModelStore:
     def load(self, part: str) -> DataFrame:
         return Table(self.spark, f"{self.path}/{part}").read()
 
+    def save_predictions(self, rows: DataFrame) -> DataFrame:
+        return self.save("predictions", rows)
+
     def save_numbers(self, part: str, numbers: Mapping[str, float | None]) -> None:
         columns = [F.lit(value).cast("double").alias(name) for name, value in numbers.items()]
         self.save(part, self.spark.range(0, 1, numPartitions=1).select(columns))

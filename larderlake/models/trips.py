@@ -29,8 +29,9 @@ def predict_durations(delivery_logs: DataFrame, cutoff: date, store: ModelStore)
     # Traffic, zone and rider stretch a trip in proportion, which is additive in logarithms.
     model = Regression(store, _distance_features(), _FACTORS)
     model.train(past, F.ln("actual_mins"))
-    predicted = clamp(F.exp("prediction"), 0.01, LONGEST_TRIP_MINUTES).alias("predicted_mins")
-    scored = store.save("predictions", model.predict(later).select("delivery_id", "actual_mins", predicted))
+    predicted = clamp(F.exp("log_minutes"), 0.01, LONGEST_TRIP_MINUTES).alias("predicted_mins")
+    scored = model.predict(later, "log_minutes")
+    scored = store.save_predictions(scored.select("delivery_id", "actual_mins", predicted))
     past_median = past.agg(F.percentile_approx("actual_mins", 0.5)).first()[0]
     store.report_quality(error_quality(scored, "actual_mins", "predicted_mins", F.lit(past_median)))
     return scored
@@ -42,8 +43,8 @@ def predict_failures(delivery_logs: DataFrame, cutoff: date, store: ModelStore)
     past, later = _split(finished, has_status("failed").alias("is_failed"), cutoff)
     model = Regression(store, _distance_features(), _FACTORS, logistic=True)
     model.train(past, F.col("is_failed"))
-    scored = model.predict(later).selectExpr("delivery_id", "is_failed", "prediction AS failure_probability")
-    scored = store.save("predictions", scored)
+    columns = ["delivery_id", "is_failed", "failure_probability"]
+    scored = store.save_predictions(model.predict(later, "failure_probability").select(columns))
     store.report_quality(ranking_quality(scored, "is_failed", "failure_probability"))
     return scored
 
@@ -55,7 +56,11 @@ def delivery_duration_model(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict at pickup how many minutes a delivery will take."""
+    """Predict at pickup how many minutes a delivery will take.
+
+    Learns from the successful trips of up to four hours before ``cutoff``, and returns the actual
+    and predicted minutes of the later ones. The model and its error are stored below ``out_dir``.
+    """
     store = ModelStore(spark, "delivery_duration", out_dir)
     return predict_durations(SilverViews(spark, data_dir).delivery_logs, cutoff, store)
 
@@ -67,7 +72,11 @@ def delivery_failure_model(
     cutoff: date = TRAINING_CUTOFF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict at pickup how likely a delivery attempt is to fail."""
+    """Predict at pickup how likely a delivery attempt is to fail.
+
+    Learns from the attempts that succeeded or failed before ``cutoff``, and returns the outcome and
+    probability of the later ones. The model and its quality are stored below ``out_dir``.
+    """
     store = ModelStore(spark, "delivery_failure", out_dir)
     return predict_failures(SilverViews(spark, data_dir).delivery_logs, cutoff, store)
 

@@ -1,9 +1,11 @@
 """Community detection by modularity, after the Louvain method of Blondel et al. (2008).
 
 Nodes move to the neighbouring community that raises modularity most. When that stalls, each
-community is contracted into one node and the moves start over. All nodes decide at once, so only
-a part of them, picked by a hash, may move in one pass; otherwise two neighbours would keep
-swapping places. The result is the same on every run.
+community is contracted into one node and the moves start over.
+
+All nodes decide at once, which needs two precautions. Neighbours could swap places for ever, so a
+move to a smaller community is only open to half of the nodes in a pass, picked by a hash. And moves
+that each pay may do harm together, so a level keeps the best state it measured, not the last.
 """
 
 from __future__ import annotations
@@ -14,74 +16,84 @@ from pyspark.sql import functions as F
 from larderlake.operators.joins import lookup
 from larderlake.runtime import materialize, materialize_measured
 
-_SHARE_FREE_TO_MOVE = 0.75
-_SETTLED_SHARE = 0.05
+# Gains in modularity, which is at most 1: one worth another pass, and one that is not rounding.
+_WORTHWHILE_GAIN = 0.005
+_REAL_GAIN = 1e-9
 
 
-def find_communities(edges: DataFrame, passes_per_level: int = 4, max_levels: int = 10) -> DataFrame:
+def find_communities(edges: DataFrame, passes_per_level: int = 7) -> DataFrame:
     """The ``community`` of each ``node`` of undirected edges, given as two ends and a weight.
 
-    Weights are whole numbers. A community is named by one of the nodes.
+    A community is named by one of the nodes.
     """
+    both_ways = ["stack(2, a, b, b, a) AS (node, other)", "weight"]
     links, found = materialize_measured(
-        edges.toDF("a", "b", "weight").selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"),
-        total=F.sum("weight"),
+        edges.toDF("a", "b", "weight").selectExpr(*both_ways), total=F.sum("weight")
     )
     membership = links.selectExpr("node", "node AS community").distinct()
-    for level in range(max_levels if found["total"] else 0):
-        labels, moved = _move_nodes(links, found["total"], passes_per_level, seed=level)
-        if not moved:
-            break
-        labels = labels.select("node", "community")
-        if level:
-            merged = lookup(membership, labels.toDF("community", "merged"), "community")
-            membership = merged.select("node", F.col("merged").alias("community"))
-        else:
-            membership = labels
+    if not found["total"]:
+        return membership
+    while (labels := _move_nodes(links, found["total"], passes_per_level)) is not None:
+        merged = lookup(membership, labels.toDF("community", "merged"), "community")
+        membership = merged.selectExpr("node", "merged AS community")
         links = materialize(_contract(links, labels))
     return membership
 
 
-def _move_nodes(links: DataFrame, total: int, passes: int, seed: int) -> tuple[DataFrame, bool]:
-    """Labels after moving nodes out of singleton communities, and whether any wanted to move."""
+def _move_nodes(links: DataFrame, total: float, passes: int) -> DataFrame | None:
+    """Each ``node`` with a ``community``, or None if no grouping beats leaving all nodes alone."""
     labels = links.groupBy("node").agg(F.sum("weight").alias("strength"))
     labels = labels.withColumn("community", F.col("node"))
+    best_labels, best_gain = None, 0.0
     for number in range(passes):
-        labels, found = materialize_measured(
-            _best_moves(links, labels, total, seed * passes + number),
-            nodes=F.count("*"),
-            restless=F.count_if("restless"),
+        choices, found = materialize_measured(
+            _weigh_options(links, labels, total),
+            gained=F.sum("own.fit") / total,
+            promised=2 * F.sum(F.col("best.fit") - F.col("own.fit")) / total,
         )
-        if found["restless"] <= _SETTLED_SHARE * found["nodes"]:
-            return labels, number > 0 or found["restless"] > 0
-    return labels, True
+        if found["gained"] > best_gain + _REAL_GAIN:
+            best_labels, best_gain = choices.select("node", "community"), found["gained"]
+        if found["promised"] < _WORTHWHILE_GAIN:
+            break
+        may_move = F.col("best.size") > F.col("own.size")
+        if number:
+            may_move |= F.hash("node", F.lit(number)) < 0
+        moved = F.when(may_move, F.col("best.option")).otherwise(F.col("community"))
+        labels = choices.select("node", "strength", moved.alias("community"))
+    return best_labels
 
 
-def _best_moves(links: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
-    to_others = links.where("node != other")
-    pull = (
-        lookup(to_others, labels.selectExpr("node AS other", "community AS option"), "other")
+def _weigh_options(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """Each node with its ``own`` community and the ``best`` one within its reach.
+
+    The ``fit`` of an option is the node's weight into it beyond what chance would give.
+    """
+    neighbours = labels.selectExpr("node AS other", "community AS option")
+    pulls = (
+        lookup(links.where("node != other"), neighbours, "other")
         .select("node", "option", "weight")
         .union(labels.selectExpr("node", "community", "0"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("pull"))
     )
-    volumes = labels.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
+    volumes = labels.groupBy("community").agg(F.sum("strength")).toDF("option", "volume")
     strength, stays = F.col("strength"), F.col("option") == F.col("community")
     volume_of_others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("pull") - strength * (volume_of_others / total)
-    choices = (
-        lookup(lookup(pull, volumes, "option"), labels.select("node", "strength", "community"), "node")
+    option = F.struct(
+        (F.col("pull") - strength * (volume_of_others / total)).alias("fit"),
+        stays.alias("stays"),
+        F.struct("volume", F.xxhash64("option").alias("tie_breaker")).alias("size"),
+        "option",
+    )
+    return (
+        lookup(lookup(pulls, labels, "node"), volumes, "option")
         .groupBy("node", "strength", "community")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("option"))
+        .agg(F.max(F.when(stays, option)).alias("own"), F.max(option).alias("best"))
     )
-    chance = F.hash("node", F.lit(seed)) / 2**32 + 0.5
-    moved = F.when(chance < _SHARE_FREE_TO_MOVE, F.col("option")).otherwise(F.col("community"))
-    return choices.select("node", strength, moved.alias("community"), (~stays).alias("restless"))
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links between communities; those inside one become its link to itself."""
-    labelled = lookup(lookup(links, labels, "node"), labels.toDF("other", "other_community"), "other")
-    merged = labelled.groupBy("community", "other_community").agg(F.sum("weight"))
+    labelled = lookup(lookup(links, labels, "node"), labels.toDF("other", "across"), "other")
+    merged = labelled.groupBy("community", "across").agg(F.sum("weight"))
     return merged.toDF("node", "other", "weight")

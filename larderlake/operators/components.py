@@ -35,10 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
-
-
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
 
@@ -60,7 +56,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
-    nodes = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("has_parent")
+    return (
+        edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.bool_or("has_parent").alias("has_parent"))
+        .where("has_parent AND degree > 1")
+        .isEmpty()
     )
-    return nodes.where("has_parent AND degree > 1").isEmpty()

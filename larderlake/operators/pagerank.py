@@ -71,13 +71,14 @@ def _build_network(baskets: Baskets) -> _Network:
     edges = lookup(edges, nodes.selectExpr("item AS other", "node AS target"), "other")
     weights, hub_members = [edges.select("item", "target", "weight")], None
     if baskets.has_large:
-        hubs = baskets.large().strips.where("strip = 1")
-        hubs = materialize(hubs.select("basket", (-1 - F.monotonically_increasing_id()).alias("hub")))
+        hubs = baskets.large().strips.where("strip = 1").select("basket")
+        hubs = materialize(hubs.withColumn("hub", -1 - F.monotonically_increasing_id()))
         hub_members = lookup(lookup(baskets.large().members, hubs, "basket"), nodes, "item")
         hub_members = materialize(hub_members.select("hub", "item", "node"))
         weights.append(hub_members.selectExpr("item", "hub AS target", "1 AS weight"))
         # A hub hands each member its own contribution back too; this loop takes that off again.
-        weights.append(nodes.where("hubs > 0").selectExpr("item", "node AS target", "-hubs AS weight"))
+        loops = nodes.where("hubs > 0").selectExpr("item", "node AS target", "-hubs AS weight")
+        weights.append(loops)
     links = lookup(union_all(weights), nodes, "item")
     links = materialize(links.selectExpr("node", "target", "weight / strength AS share"))
     return _Network(nodes, found["nodes"], found["strength"] or 1, links, hub_members)
@@ -108,7 +109,9 @@ def _neighbour_counts(network: _Network) -> DataFrame:
         return network.links.groupBy("node").agg(F.count("*").alias("neighbours"))
     members = network.hub_members.select("hub", "node")
     hub_masks = (
-        members.select("hub", *_as_bit("node")).groupBy("hub", "word").agg(F.bit_or("mask").alias("mask"))
+        members.select("hub", *_as_bit("node"))
+        .groupBy("hub", "word")
+        .agg(F.bit_or("mask").alias("mask"))
     )
     reached = union_all(
         [

@@ -48,59 +48,43 @@ def upsert(
         table.overwrite(_by_load_week(batch), partition_by=LOAD_WEEK, tag=tag)
         return read_keyed(table).withColumn(PREVIOUS, F.when(F.lit(False), F.struct("*")))
 
-    rivals = stored = table.read(start)
-    if not restates_table:
-        batch, found = materialize_measured(batch, size=F.sum(key_bytes(key)))
-        rivals = _rows_near(table, start, batch.select(key), found["size"])
-    previous = F.col(PREVIOUS)
-    replaces = differs_from_previous(batch.columns)
+    if restates_table:
+        stored = table.read(start)
+        matched = _with_previous(batch, key, stored, stored)
+    else:
+        matched, _ = match_stored(table, start, batch, key)
     if replace_if is not None:
-        replaces &= replace_if
-    changes = _with_previous(batch, key, rivals, stored).where(previous.isNull() | replaces)
-    return _apply(table, start, changes, key, tag)
+        matched = matched.where(F.isnull(PREVIOUS) | replace_if)
+    return store_changes(table, start, matched, key, tag=tag)
 
 
-def read_keyed(table: Table, version: Version | None = None) -> DataFrame:
-    """The rows of a table kept by :func:`upsert`, without its partition column."""
-    return table.read(version).drop(LOAD_WEEK)
+def match_stored(
+    table: Table, start: Version, batch: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The first half of a merge: each batch row with the ``previous`` row of its key, or null.
 
-
-def differs_from_previous(columns: Sequence[str]) -> Column:
-    """Whether any of ``columns`` differs from its value in ``previous``, null equal to null."""
-    return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
-
-
-def _rows_near(table: Table, start: Version, keys: DataFrame, size: int | None) -> DataFrame:
-    """Stored rows that include all with one of ``keys``, found without shuffling the whole table.
-
-    A few keys filter the scan. Many keys are joined to the key column alone, to learn their weeks.
+    The table is never shuffled whole. A few keys filter its scan; many keys are joined to its key
+    column alone, to learn which weeks hold them. Also returns the keys, as a measured join side.
     """
-    stored = table.read(start)
-    if fits_broadcast(size):
-        return stored.join(F.broadcast(keys), keys.columns, "semi")
-    weeks = stored.join(large(keys), keys.columns, "semi").select(LOAD_WEEK).distinct()
-    return table.read(start, partitions={week for (week,) in weeks.collect()})
+    batch, found = materialize_measured(batch, size=F.sum(key_bytes(key)))
+    stored, keys = table.read(start), sized(batch.select(key), found["size"])
+    rivals = stored.join(keys, key, "semi")
+    if not fits_broadcast(found["size"]):
+        weeks = {week for (week,) in rivals.select(LOAD_WEEK).distinct().collect()}
+        rivals = table.read(start, partitions=weeks)
+    return _with_previous(batch, key, rivals, stored), keys
 
 
-def _with_previous(batch: DataFrame, key: str, rivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each batch row with the stored row of its key.
+def store_changes(
+    table: Table, start: Version, matched: DataFrame, key: str, *, tag: str | None = None
+) -> DataFrame:
+    """The second half of a merge: store and return the rows that differ from their ``previous``.
 
-    The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
+    The weeks that lose a row are rewritten without it, and the table switches over in one step.
     """
-    whole_row = F.struct(*batch.columns).alias(PREVIOUS)
-    keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
-    matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
-    previous = F.when(F.isnull(key), keyless).otherwise(F.col(PREVIOUS))
-    return matched.select(*batch.columns, previous.alias(PREVIOUS))
-
-
-def _apply(
-    table: Table, start: Version, changes: DataFrame, key: str, tag: str | None
-) -> DataFrame:
-    """Add the changed rows, and rewrite the weeks that lose a row without it."""
-    previous = F.col(PREVIOUS)
+    previous, columns = F.col(PREVIOUS), matched.drop(PREVIOUS).columns
     changes, found = materialize_measured(
-        changes,
+        matched.where(previous.isNull() | differs_from_previous(columns)),
         inserted=F.count_if(previous.isNull()),
         replaced=F.count(previous),
         size=F.sum(F.when(previous.isNotNull(), key_bytes(key))),
@@ -118,6 +102,28 @@ def _apply(
     return changes
 
 
+def read_keyed(table: Table, version: Version | None = None) -> DataFrame:
+    """The rows of a table kept by :func:`upsert`, without its partition column."""
+    return table.read(version).drop(LOAD_WEEK)
+
+
+def differs_from_previous(columns: Sequence[str]) -> Column:
+    """Whether any of ``columns`` differs from its value in ``previous``, null equal to null."""
+    return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
+
+
+def _with_previous(batch: DataFrame, key: str, rivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each batch row with the stored row of its key.
+
+    The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
+    """
+    whole_row = F.struct(*stored.drop(LOAD_WEEK).columns).alias(PREVIOUS)
+    keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
+    matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
+    previous = F.when(F.isnull(key), keyless).otherwise(F.col(PREVIOUS))
+    return matched.select(*batch.columns, previous.alias(PREVIOUS))
+
+
 def _by_load_week(rows: DataFrame) -> DataFrame:
     return _laid_out(rows.withColumn(LOAD_WEEK, F.trunc(LOAD_DATE, "week")))
 

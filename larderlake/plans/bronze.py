@@ -57,7 +57,11 @@ def build_bronze(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Append all waiting files to the existing bronze tables, and count the rows of every load."""
+    """Append all waiting files to the existing bronze tables, and count the rows of every load.
+
+    One row per bronze table, load date and source file, earlier loads included. Nothing is
+    deduplicated: bronze is the record of what was sent.
+    """
     lake = lake_from_exports(spark, data_dir, out_dir)
     concurrently(spark, lambda dataset: ingest(lake, dataset, load_date), DATASETS)
     return (
@@ -105,7 +109,11 @@ def bronze_orders(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting order files into bronze and return the rows added."""
+    """Load the waiting order files into bronze and return the rows added.
+
+    Each file's first non-blank line is skipped as its header, and fields bind by position. Missing
+    and empty fields become null and surplus ones are dropped. The order time stays text.
+    """
     return load_archive(spark, data_dir, ORDERS, load_date, out_dir)
 
 
@@ -116,7 +124,11 @@ def bronze_order_items(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting order line files into bronze and return the rows added."""
+    """Load the waiting order line files into bronze and return the rows added.
+
+    Lines are read like orders. A quantity, price or discount that is no number of its type becomes
+    null, and the rest of the line stays.
+    """
     return load_archive(spark, data_dir, ORDER_ITEMS, load_date, out_dir)
 
 
@@ -127,7 +139,10 @@ def bronze_delivery_logs(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting delivery files into bronze and return the rows added."""
+    """Load the waiting delivery files into bronze and return the rows added.
+
+    Attempts are read like orders. Both times stay text, and an unreadable distance becomes null.
+    """
     return load_archive(spark, data_dir, DELIVERY_LOGS, load_date, out_dir)
 
 
@@ -138,5 +153,9 @@ def bronze_customers(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting customer documents into bronze and return the rows added."""
+    """Load the waiting customer documents into bronze and return the rows added.
+
+    A file is a JSON array of objects or one bare object, whose fields bind by exact name. A file
+    that is not valid JSON leaves a single row of nulls, so that it shows in bronze.
+    """
     return load_archive(spark, data_dir, CUSTOMERS, load_date, out_dir)

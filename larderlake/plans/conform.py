@@ -21,6 +21,7 @@ from larderlake.operators.dedup import survivors
 from larderlake.operators.joins import large, lookup
 
 SENT = "_sent"
+ORDER_TOTALS = ("order_total", "total_discount")
 
 
 def keep_sent_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
@@ -87,7 +88,7 @@ def line_totals(order_items: DataFrame, *more_measures: Column) -> DataFrame:
 def attach_totals(headers: DataFrame, totals: DataFrame) -> DataFrame:
     """Orders with their totals: 0.00 without lines, null if too large to store."""
     return headers.join(large(totals), "order_id", "left").withColumns(
-        {name: to_amount(F.zeroifnull(name)) for name in ("order_total", "total_discount")}
+        {name: to_amount(F.zeroifnull(name)) for name in ORDER_TOTALS}
     )
 
 

@@ -30,7 +30,11 @@ def fold_copies(bronze: DataFrame, dataset: Dataset) -> DataFrame:
 def compact_bronze_items(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the bronze order lines with re-sent copies folded together, as a table of its own."""
+    """Store the bronze order lines with re-sent copies folded together, as a table of its own.
+
+    One row per distinct version of a line, with its latest load, its ``first_ingested_date`` and
+    its number of ``copies``. Silver comes out the same from it, and the original is left untouched.
+    """
     folded = fold_copies(read_bronze(spark, data_dir, ORDER_ITEMS), ORDER_ITEMS)
     return publish(folded, "raw_order_items_compacted", out_dir, partition_by=LOAD_DATE)
 

@@ -14,8 +14,8 @@ from larderlake.functions.money import TOTAL, exact_ratio
 from larderlake.functions.times import utc_date
 from larderlake.operators.joins import large, lookup, union_all
 from larderlake.plans import silver
-from larderlake.plans.views import SilverViews
 from larderlake.plans.controls import control_figures
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import concurrently
 from larderlake.sources.lake import Lake
 
@@ -153,7 +153,11 @@ def report(lake: Lake) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store silver, refresh all four gold tables from it, and report on each."""
+    """Store silver, refresh all four gold tables from it, and report on each.
+
+    One row per table, with the sum of its revenue, returned units, attempts or spend. Spend falls
+    short of revenue by the orders of guests and unknown customers.
+    """
     lake = silver.lake_with_silver(spark, data_dir, out_dir)
     concurrently(spark, lambda table: refresh(lake, table), GOLD_TABLES)
     return report(lake)
@@ -162,28 +166,43 @@ def build_gold(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 def daily_revenue_by_city(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the revenue, orders and average basket of each day and city."""
+    """Store and return the revenue, orders and average basket of each day and city.
+
+    Only orders whose current status is delivered count, guests' orders included. Days are in UTC,
+    and an unknown day or city is a group of its own. Sorted by day and city.
+    """
     return _publish(spark, data_dir, DAILY_REVENUE, out_dir)
 
 
 def product_return_summary(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return each product's returned units and return rate, most returned first."""
+    """Store and return each product's returned units and return rate, most returned first.
+
+    The rate is the units on returned orders over the units on orders of any status. A product that
+    was renamed or moved to another category has one row for each name and category.
+    """
     return _publish(spark, data_dir, PRODUCT_RETURNS, out_dir)
 
 
 def delivery_zone_performance(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return each zone's mean delivery time, failure rate and attempts."""
+    """Store and return each zone's mean delivery time, failure rate and attempts.
+
+    The mean is over successful attempts, and the failure rate over all of them. Sorted by zone.
+    """
     return _publish(spark, data_dir, ZONE_PERFORMANCE, out_dir)
 
 
 def customer_summary(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return every customer's lifetime spend and last order, best customer first."""
+    """Store and return every customer's lifetime spend and last order, best customer first.
+
+    Only delivered orders count. A customer without any has a spend of 0.00 and no last order. Email
+    and phone stay masked.
+    """
     return _publish(spark, data_dir, CUSTOMER_SUMMARY, out_dir)
 
 

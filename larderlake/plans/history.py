@@ -18,7 +18,7 @@ from larderlake.functions.privacy import mask
 from larderlake.functions.times import parse_timestamp, utc_date
 from larderlake.operators.dedup import survivors
 from larderlake.operators.joins import join_null_safe, large, splittable
-from larderlake.plans.conform import price_lines
+from larderlake.plans.conform import ORDER_TOTALS, price_lines
 from larderlake.plans.views import SilverViews
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import publish
@@ -68,7 +68,11 @@ def customer_history(
 
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its customer's home city as known on the day of the order, if it was."""
+    """Every order with its customer's home city as known on the day of the order, if it was.
+
+    A later version is never used for an earlier order. Version and home city are null for guests,
+    unknown customers, and orders placed before their customer was first loaded.
+    """
     views = SilverViews(spark, data_dir)
     versions = customer_versions(views.bronze(CUSTOMERS)).selectExpr(
         "customer_id AS holder", "version_no", "city AS home_city", "valid_from", "valid_to"
@@ -85,7 +89,11 @@ def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often orders move from one status to another between loads, and after how many days."""
+    """How often orders move from one status to another between loads, and after how many days.
+
+    One row per pair of statuses that occurs. The wait runs from the order's previous change of
+    status or else its first load. A change within one load is no transition.
+    """
     by_load = _by_load(ORDERS)
     return (
         changes_of(read_bronze(spark, data_dir, ORDERS), ORDERS, ["status"])
@@ -119,7 +127,7 @@ def orders_as_of_load(
     """
     then = SilverViews(spark, data_dir, F.col(LOAD_DATE) <= as_of).orders
     snapshot = publish(then, f"orders_as_of_{as_of:%Y%m%d}", out_dir)
-    values = [*ORDERS.columns[1:], "order_total", "total_discount"]
+    values = [*ORDERS.columns[1:], *ORDER_TOTALS]
     today = SilverViews(spark, data_dir).orders.select("order_id", F.struct(*values).alias("today"))
     return join_null_safe(snapshot, large(today), ["order_id"]).select(
         *snapshot.columns, (F.struct(*values) != F.col("today")).alias("changed_since")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, DATASETS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS, Dataset
+from larderlake.functions.money import TOTAL
 from larderlake.operators.joins import union_all
 from larderlake.operators.upsert import read_keyed, upsert
 from larderlake.plans import conform
-from larderlake.plans.views import SilverViews
 from larderlake.plans.controls import control_figures
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import concurrently
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import Lake
@@ -40,7 +41,7 @@ def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None =
 
 def read(lake: Lake, dataset: Dataset) -> DataFrame:
     """The stored silver table of ``dataset``."""
-    return read_keyed(lake.silver(dataset))
+    return read_keyed(lake.silver(dataset)).drop(conform.SENT)
 
 
 def for_each_table(spark: SparkSession, step: Callable[[Dataset], object]) -> None:
@@ -65,7 +66,11 @@ def lake_with_silver(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def build_silver(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Merge all four bronze tables into silver, and report the rows read and stored."""
+    """Merge all four bronze tables into silver, and report the rows read and stored.
+
+    One row per table. Its ``control_total`` is the exact sum of the loyalty points, net prices,
+    order totals or delivery minutes, by which two runs can be compared.
+    """
     stored = report(lake_with_silver(spark, data_dir, out_dir))
     loaded = union_all(
         control_figures(dataset.name, read_bronze(spark, data_dir, dataset)) for dataset in DATASETS
@@ -77,26 +82,52 @@ def build_silver(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 def silver_customers(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per customer, with no contact data in clear, and return the table."""
+    """Store one row per customer, with no contact data in clear, and return the table.
+
+    Email and phone become their SHA-256, and a sign-up date that is not a valid ``yyyy-MM-dd``
+    becomes null. The surviving version is taken whole: a null is never filled from an older one.
+    """
     return _store_view(spark, data_dir, CUSTOMERS, out_dir)
 
 
 def silver_order_items(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per order line, with its net price and discount, and return the table."""
+    """Store one row per order line, with its net price and discount, and return the table.
+
+    Price and percentage are rounded to two places first; the amounts are then exact, with halves
+    rounded away from zero. A value that is missing, NaN or too large makes the amounts null.
+    """
     return _store_view(spark, data_dir, ORDER_ITEMS, out_dir)
 
 
+def order_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the net price and the discount of the silver lines per order.
+
+    Unlike the silver orders, this also lists the order ids that only lines mention, the null id
+    included. A sum is null if none of the lines has an amount.
+    """
+    totals = conform.line_totals(SilverViews(spark, data_dir).order_items)
+    return totals.withColumns({name: F.col(name).cast(TOTAL) for name in conform.ORDER_TOTALS})
+
+
 def silver_orders(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store one row per order, with the totals of its lines, and return the table."""
+    """Store one row per order, with the totals of its lines, and return the table.
+
+    The order time must be ``yyyy-MM-dd HH:mm:ss`` in UTC, or it becomes null. An empty customer id
+    marks a guest and becomes null. An order without lines totals 0.00.
+    """
     return _store_view(spark, data_dir, ORDERS, out_dir)
 
 
 def silver_delivery_logs(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per delivery attempt, with its duration, and return the table."""
+    """Store one row per delivery attempt, with its duration, and return the table.
+
+    Times are read with or without seconds. An attempt ``is_incomplete`` if a time is missing or its
+    status is known to be anything but success.
+    """
     return _store_view(spark, data_dir, DELIVERY_LOGS, out_dir)
 
 

@@ -6,7 +6,7 @@ Each file in ``sql/`` runs on its own against the views ``silver_orders``, ``sil
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,14 @@ from larderlake.plans import gold
 from larderlake.plans.views import SilverViews
 
 
-def expose_silver(
-    silver_table: Callable[[Dataset], DataFrame], datasets: Iterable[Dataset] = DATASETS
-) -> None:
-    """Make silver tables, stored or not, available to SQL as ``silver_<name>``."""
+def run_sql(
+    spark: SparkSession, data_dir: str, text: str, datasets: Iterable[Dataset] = DATASETS
+) -> DataFrame:
+    """Run one statement, with the silver tables of ``datasets`` in views ``silver_<name>``."""
+    views = SilverViews(spark, data_dir)
     for dataset in datasets:
-        silver_table(dataset).createOrReplaceTempView(f"silver_{dataset.name}")
+        views.of(dataset).createOrReplaceTempView(f"silver_{dataset.name}")
+    return spark.sql(text)
 
 
 def report_text(name: str) -> str:
@@ -50,5 +52,4 @@ def customer_summary_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, table: gold.GoldTable) -> DataFrame:
-    expose_silver(SilverViews(spark, data_dir).of, table.inputs)
-    return spark.sql(report_text(table.name))
+    return run_sql(spark, data_dir, report_text(table.name), table.inputs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -24,12 +25,25 @@ class SilverViews:
         self._spark, self._data_dir, self._loads = spark, data_dir, loads
 
     def bronze(self, dataset: Dataset) -> DataFrame:
+        """The bronze rows behind the views."""
         rows = read_bronze(self._spark, self._data_dir, dataset)
         return rows if self._loads is None else rows.where(self._loads)
 
     def of(self, dataset: Dataset) -> DataFrame:
+        """The silver table of ``dataset``."""
         return getattr(self, dataset.name)
 
+    def ids(self, dataset: Dataset) -> DataFrame:
+        """The leading id columns of a table that silver leaves as they were sent.
+
+        Ties are broken in table order, so later columns can't change which ids survive. Leaving
+        them out saves most of the scan and the shuffle.
+        """
+        ids = list(takewhile(dataset.is_plain_id, dataset.columns))
+        if (rows := self._stored(dataset)) is None:
+            rows = survivors(self.bronze(dataset), [dataset.key], ids)
+        return rows.select(ids)
+
     @cached_property
     def customers(self) -> DataFrame:
         return self._alone(CUSTOMERS)
@@ -45,7 +59,7 @@ class SilverViews:
     @cached_property
     def order_headers(self) -> DataFrame:
         """The orders without their totals, which spares reading the lines."""
-        return self._alone(ORDERS).drop("order_total", "total_discount")
+        return self._alone(ORDERS).drop(*conform.ORDER_TOTALS)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -60,14 +74,8 @@ class SilverViews:
 
     @cached_property
     def delivered_products(self) -> DataFrame:
-        """The same with only the product of each line, at a fraction of the scan and shuffle.
-
-        Ties are broken in table order, so later columns can't change which product survives.
-        """
-        leading = ["item_id", "order_id", "product_id"]
-        if (lines := self._stored(ORDER_ITEMS)) is None:
-            lines = survivors(self.bronze(ORDER_ITEMS), [ORDER_ITEMS.key], leading)
-        return conform.delivered_lines(lines.select(leading), self.order_headers)
+        """The same with only the product of each line."""
+        return conform.delivered_lines(self.ids(ORDER_ITEMS), self.order_headers)
 
     def _alone(self, dataset: Dataset) -> DataFrame:
         if (stored := self._stored(dataset)) is not None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +10,10 @@ from larderlake.functions.columns import empty_to_null, first_label
 from larderlake.functions.money import ratio
 from larderlake.functions.text_formats import is_blank
 from larderlake.functions.times import utc_date
-from larderlake.operators.joins import large, union_all
+from larderlake.operators.joins import large
 from larderlake.plans.conform import CONFORM_ALONE, SENT, keep_sent_values
 from larderlake.plans.exports import fold_copies
-from larderlake.sources.inputs import read_bronze
+from larderlake.quality.findings import audit_each_table
 from larderlake.sources.lake import publish
 
 # The column that says when the event behind a record took place.
@@ -134,24 +132,36 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeated keys are harmless if their rows agree, conflicting if they don't, and tied if even
     their newest file holds several versions, so that only the content can decide.
     """
-    return _per_table(spark, data_dir, audit_keys)
+    return audit_each_table(spark, data_dir, audit_keys)
 
 
 def lost_value_audit(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the values that silver turns into null because they can't be read or don't fit."""
-    return publish(_per_table(spark, data_dir, lost_values), "lost_values", out_dir)
+    """Store the values that silver turns into null because they can't be read or don't fit.
+
+    One row per current record and column, with its file and, for a text column, the raw text. Empty
+    values and versions that have been replaced are no loss and aren't listed.
+    """
+    return publish(audit_each_table(spark, data_dir, lost_values), "lost_values", out_dir)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every data column of bronze: nulls, blanks, distinct values, lengths and ranges."""
-    return _per_table(spark, data_dir, profile_columns)
+    """Profile every data column of bronze: nulls, blanks, distinct values, lengths and ranges.
+
+    One row per table and column, exact, over all rows with their repeats. Blanks and lengths are
+    given for text columns, and the range of the finite values for number columns.
+    """
+    return audit_each_table(spark, data_dir, profile_columns)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late orders and deliveries arrive, to choose how far back a refresh must look."""
-    return _per_table(spark, data_dir, arrival_lags, EVENT_TIMES)
+    """Measure how late orders and deliveries arrive, to choose how far back a refresh must look.
+
+    One row per table and number of days between a record's event and its first load.
+    ``cumulative_share`` is the part of the records with a known lag that had arrived by then.
+    """
+    return audit_each_table(spark, data_dir, arrival_lags, EVENT_TIMES)
 
 
 def load_volume_monitor(
@@ -162,7 +172,7 @@ def load_volume_monitor(
     The usual volume is the median of the same weekday in the ``weeks`` before. A load is low or
     high if it falls outside those multiples of it.
     """
-    volumes = _per_table(spark, data_dir, daily_volumes)
+    volumes = audit_each_table(spark, data_dir, daily_volumes)
     every_day = F.explode(F.sequence(F.min("load_date"), F.max("load_date")))
     every_table = F.explode(F.lit([dataset.bronze_name for dataset in DATASETS]))
     calendar = volumes.select(every_day.alias("load_date")).withColumn("table_name", every_table)
@@ -192,18 +202,3 @@ def _middle_of(sorted_numbers: str) -> Column:
     size = F.size(sorted_numbers)
     lower, upper = (F.get(sorted_numbers, (place / 2).cast("int")) for place in (size - 1, size))
     return (lower + upper) / 2
-
-
-def _per_table(
-    spark: SparkSession,
-    data_dir: str,
-    audit: Callable[[DataFrame, Dataset], DataFrame],
-    datasets: Iterable[Dataset] = DATASETS,
-) -> DataFrame:
-    """The findings of ``audit`` for each bronze table, headed by the table's name."""
-    return union_all(
-        audit(read_bronze(spark, data_dir, dataset), dataset).select(
-            F.lit(dataset.bronze_name).alias("table_name"), "*"
-        )
-        for dataset in datasets
-    )

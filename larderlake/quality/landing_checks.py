@@ -22,11 +22,11 @@ from larderlake.functions.text_formats import (
     json_elements,
 )
 from larderlake.operators.joins import lookup, union_all
-from larderlake.plans.bronze import ARCHIVE_LOAD_DATE
+from larderlake.plans.bronze import ARCHIVE_LOAD_DATE, ingest
 from larderlake.runtime import concurrently, materialize
-from larderlake.sources.inputs import read_archived_documents, read_archived_lines
+from larderlake.sources.inputs import read_waiting_documents, read_waiting_lines
 from larderlake.sources.lake import Lake
-from larderlake.sources.landing import with_load_date
+from larderlake.sources.landing import read_lines, with_load_date
 
 log = logging.getLogger(__name__)
 
@@ -117,17 +117,35 @@ def load_strictly(
     sound = assessed.where(F.col("reason").isNull())
     sound = sound.select("record.*", F.col("file_path").alias(SOURCE_FILE))
     faulty = assessed.where(F.col("reason").isNotNull()).drop("record")
-    writes = [
-        (lake.bronze(dataset), with_load_date(sound, dataset, load_date)),
-        (lake.quarantine(dataset), faulty.withColumn(LOAD_DATE, F.lit(load_date))),
-    ]
-    accepted, rejected = (table.append(rows, partition_by=LOAD_DATE, tag=tag) for table, rows in writes)
+    # Bronze comes last, because a load counts as finished as soon as bronze holds its tag.
+    rejected = lake.quarantine(dataset).append(
+        faulty.withColumn(LOAD_DATE, F.lit(load_date)), partition_by=LOAD_DATE, tag=tag
+    )
+    accepted = lake.bronze(dataset).append(
+        with_load_date(sound, dataset, load_date), partition_by=LOAD_DATE, tag=tag
+    )
     log.info("%s: accepted %d lines and rejected %d", dataset.name, accepted, rejected)
     return StrictLoad(accepted, rejected, faulty)
 
 
+def ingest_strictly(
+    lake: Lake, dataset: Dataset, load_date: date, *, tag: str | None = None
+) -> int:
+    """The strict counterpart of :func:`larderlake.plans.bronze.ingest`, for the daily batch.
+
+    JSON binds by name and so can't end up in the wrong columns; it is loaded as usual.
+    """
+    if dataset not in CSV_DATASETS:
+        return ingest(lake, dataset, load_date, tag=tag)
+    lines = read_lines(lake.spark, lake.landing_root, dataset)
+    return load_strictly(lake, lines, dataset, load_date, tag=tag).accepted
+
+
 def check_documents(documents: DataFrame, dataset: Dataset = CUSTOMERS) -> DataFrame:
-    """One row per JSON file: whether it is well-formed, and how its objects fit the schema."""
+    """One row per JSON file: whether it is well-formed, and how its objects fit the schema.
+
+    The objects are dealt out to all tasks before they are examined, however uneven the files are.
+    """
     text = F.when(is_json("file_text"), F.col("file_text"))
     # Reading the elements as structs tells a real object from a string that merely spells one.
     shapes = F.from_json(as_json_array("text"), f"array<struct<{dataset.key}: string>>")
@@ -140,6 +158,7 @@ def check_documents(documents: DataFrame, dataset: Dataset = CUSTOMERS) -> DataF
             "is_valid",
             F.explode_outer(F.when(F.col("is_valid"), json_elements("text"))).alias("object"),
         )
+        .hint("rebalance")
         .withColumns(
             {
                 "names": F.json_object_keys("object"),
@@ -166,8 +185,10 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find waiting CSV files whose header differs from the declared columns.
 
     Fields bind by position, so a reordered file would load without an error, into wrong columns.
+    One row per file, with the verdict ``ok``, ``reordered``, ``mismatch`` or ``empty``, the number
+    of missing and unknown columns, and its data lines. Upper and lower case don't matter.
     """
-    return check_headers(read_archived_lines(spark, data_dir)).drop("header_line_no", "header")
+    return check_headers(read_waiting_lines(spark, data_dir)).drop("header_line_no", "header")
 
 
 def csv_quarantine(
@@ -177,8 +198,13 @@ def csv_quarantine(
     load_date: date = ARCHIVE_LOAD_DATE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting CSV files strictly, and return each rejected line with its reason."""
-    lake, lines = Lake.for_output(spark, out_dir), read_archived_lines(spark, data_dir)
+    """Load the waiting CSV files strictly, and return each rejected line with its reason.
+
+    Sound lines are appended to bronze and the others to a quarantine table beside it. The reason is
+    the first that applies of ``bad_header``, ``repeated_header``, ``field_count``, ``missing_key``
+    and ``bad_number``.
+    """
+    lake, lines = Lake.for_output(spark, out_dir), read_waiting_lines(spark, data_dir)
     loads = concurrently(
         spark, lambda dataset: load_strictly(lake, lines, dataset, load_date), CSV_DATASETS
     )
@@ -186,8 +212,12 @@ def csv_quarantine(
 
 
 def json_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find broken customer files and schema drift before they turn into silent nulls."""
-    return check_documents(read_archived_documents(spark, data_dir))
+    """Find broken customer files and schema drift before they turn into silent nulls.
+
+    One row per file. For a valid one it counts the objects, those that lack a declared field and
+    those with a field of the wrong type, and lists the field names that aren't declared.
+    """
+    return check_documents(read_waiting_documents(spark, data_dir))
 
 
 def _belongs_to(dataset: Dataset) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larderlake.datasets import CUSTOMERS, DELIVERY_LOGS, ORDER_ITEMS
 from larderlake.functions.columns import all_labels, first_label, has_status
 from larderlake.functions.money import sum_of_amounts, total
 from larderlake.functions.times import utc_date
@@ -90,12 +91,14 @@ def find_conflicts(orders: DataFrame, delivery_logs: DataFrame) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store the broken links between silver tables, which joins drop or default without notice."""
+    """Store the broken links between silver tables, which joins drop or default without notice.
+
+    One row per record and problem: a line or an attempt without its order, an order whose customer
+    is unknown, or an order without lines. Guests are no problem.
+    """
     views = SilverViews(spark, data_dir)
-    orphans = find_orphans(
-        views.order_headers, views.order_items, views.delivery_logs, views.customers
-    )
-    return publish(orphans, "orphan_records", out_dir)
+    others = map(views.ids, (ORDER_ITEMS, DELIVERY_LOGS, CUSTOMERS))
+    return publish(find_orphans(views.order_headers, *others), "orphan_records", out_dir)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders whose status or time contradicts their delivery log."""
+    """List the orders whose status or time contradicts their delivery log.
+
+    One row per order and conflict: it reached the customer without a successful attempt, was
+    delivered though cancelled, was delivered twice, was picked up before it was placed, or has an
+    attempt that ends before it starts.
+    """
     views = SilverViews(spark, data_dir)
     return find_conflicts(views.order_headers, views.delivery_logs)

@@ -31,7 +31,7 @@ def scratch_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="larderlake-"))
         return context.getCheckpointDir()

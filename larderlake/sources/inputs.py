@@ -1,15 +1,17 @@
 """The data folder that the named jobs read.
 
-It is either a lake as the daily batch stores it (``bronze/raw_orders/``, ``silver/orders/``, ...),
-or holds Parquet exports of the four bronze tables (``raw_orders.parquet``, ...) and, for the jobs
-that load files, an archive of those waiting to be loaded.
+It is either a lake as the daily batch keeps it (``landing/``, ``bronze/``, ``silver/``), or holds
+Parquet exports of the four bronze tables (``raw_orders.parquet``, ...) and, for the jobs that check
+or load files, an archive of those waiting to be loaded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larderlake.datasets import Dataset
+from larderlake.datasets import CSV_DATASETS, CUSTOMERS, Dataset
+from larderlake.operators.joins import union_all
+from larderlake.sources import landing
 from larderlake.sources.files import Folder
 from larderlake.sources.lake import Lake
 
@@ -28,13 +30,25 @@ def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     return Lake.at(spark, data_dir).bronze(dataset).read()
 
 
-def read_archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting CSV files, one row per line."""
-    schema = "file_path string, line_no bigint, line_text string"
-    return spark.read.schema(schema).parquet(f"{data_dir}/landing_csv_lines.parquet")
+def read_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting CSV files, one row per line, from their archive or else the landing folder."""
+    archive = f"{data_dir}/landing_csv_lines.parquet"
+    if Folder(spark, archive).exists():
+        return spark.read.schema(landing.LINES_SCHEMA).parquet(archive)
+    root = _landing_root(spark, data_dir)
+    return union_all(landing.read_lines(spark, root, dataset) for dataset in CSV_DATASETS)
 
 
-def read_archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting JSON files, one row per file."""
-    schema = "file_path string, file_text string"
-    return spark.read.schema(schema).parquet(f"{data_dir}/landing_json_files.parquet")
+def read_waiting_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting JSON files, one row per file, from their archive or else the landing folder."""
+    archive = f"{data_dir}/landing_json_files.parquet"
+    if Folder(spark, archive).exists():
+        return spark.read.schema(landing.DOCUMENTS_SCHEMA).parquet(archive)
+    return landing.read_documents(spark, _landing_root(spark, data_dir), CUSTOMERS)
+
+
+def _landing_root(spark: SparkSession, data_dir: str) -> str:
+    root = Lake.at(spark, data_dir).landing_root
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(f"{data_dir} has neither a landing folder nor an archive of one")
+    return root

@@ -10,25 +10,30 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from larderlake.datasets import LOAD_DATE, SOURCE_FILE, Dataset
 from larderlake.functions.text_formats import CSV_OPTIONS, is_json, json_elements
 from larderlake.functions.times import utc_date
+from larderlake.operators.joins import lookup
+from larderlake.runtime import materialize
 from larderlake.sources.files import Folder
 
 SHARD = "shard"
 PIECE = "piece"
 PIECE_SEPARATOR = "@"
 
+LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
+DOCUMENTS_SCHEMA = "file_path string, file_text string"
+
 
 def read_landing(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
     """The dataset's data columns and the source file of each row; empty if nothing has landed."""
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
-        return spark.createDataFrame([], f"{dataset.schema}, {SOURCE_FILE} string")
+        return _no_rows(spark, f"{dataset.schema}, {SOURCE_FILE} string")
     return _read(spark.read, folder, dataset)
 
 
@@ -41,6 +46,44 @@ def stream_landing(
     return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), folder, dataset)
 
 
+def read_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
+    """The unparsed lines of the dataset's files, numbered from 1. Each piece counts as a file.
+
+    A long file is read in blocks by many tasks. Each numbers its own lines, and only the blocks'
+    lengths are added up per file.
+    """
+    folder = Folder(spark, f"{landing_root}/{dataset.folder}")
+    if not folder.exists():
+        return _no_rows(spark, LINES_SCHEMA)
+    lines = materialize(
+        spark.read.text(folder.path, recursiveFileLookup=True).select(
+            _below_root(dataset, _file_path(folder)).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = (
+        lines.groupBy("file_path", "block")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select("file_path", "block", (last_line_no - F.col("last_position")).alias("shift"))
+    )
+    numbered = lookup(lines, shifts, ["file_path", "block"])
+    return numbered.selectExpr("file_path", "position + shift AS line_no", "line_text")
+
+
+def read_documents(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
+    """The unparsed text of each of the dataset's files."""
+    folder = Folder(spark, f"{landing_root}/{dataset.folder}")
+    if not folder.exists():
+        return _no_rows(spark, DOCUMENTS_SCHEMA)
+    return spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True).select(
+        _below_root(dataset, _file_name(folder)).alias("file_path"),
+        F.col("value").alias("file_text"),
+    )
+
+
 def with_load_date(rows: DataFrame, dataset: Dataset, load_date: date | None = None) -> DataFrame:
     """Landing rows in the shape of bronze. The load date defaults to today in UTC."""
     day = utc_date(F.current_timestamp()) if load_date is None else F.lit(load_date)
@@ -51,7 +94,7 @@ def _read(
     reader: DataFrameReader | DataStreamReader, folder: Folder, dataset: Dataset
 ) -> DataFrame:
     reader = reader.option("recursiveFileLookup", True)
-    source_file = F.concat(F.lit(f"{dataset.folder}/"), _file_name(folder)).alias(SOURCE_FILE)
+    source_file = _below_root(dataset, _file_name(folder)).alias(SOURCE_FILE)
     if dataset.file_format == "csv":
         rows = reader.schema(dataset.schema).options(header=True, **CSV_OPTIONS).csv(folder.path)
         return rows.select("*", source_file)
@@ -66,18 +109,32 @@ def _json_records(documents: DataFrame, dataset: Dataset) -> DataFrame:
     and may keep part of one that was cut off.
     """
     broken = F.array(F.lit(None).cast("string"))
-    records = F.when(is_json("value"), json_elements("value")).otherwise(broken)
-    return (
-        documents.where(F.col("value").rlike(r"\S"))
-        .select(F.explode(records).alias("record"), SOURCE_FILE)
-        .select(F.from_json("record", dataset.schema).alias("record"), SOURCE_FILE)
-        .select("record.*", SOURCE_FILE)
-    )
+    texts = F.explode(F.when(is_json("value"), json_elements("value")).otherwise(broken))
+    records = documents.where(F.col("value").rlike(r"\S")).select(texts.alias("text"), SOURCE_FILE)
+    if not records.isStreaming:
+        # Documents are very uneven: this spreads a huge one, and packs tiny ones into few files.
+        records = records.hint("rebalance")
+    typed = records.withColumn("record", F.from_json("text", dataset.schema))
+    return typed.select("record.*", SOURCE_FILE)
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    row = F.lit(None).cast(f"struct<{schema}>")
+    return spark.range(0).select(row.alias("row")).select("row.*")
+
+
+def _below_root(dataset: Dataset, name: Column) -> Column:
+    return F.concat(F.lit(f"{dataset.folder}/"), name)
+
+
+def _file_path(folder: Folder) -> Column:
+    """The path of a row's file below ``folder``, which stays the same if the lake moves."""
+    return _unescape(_after(F.col("_metadata.file_path"), f"{folder.uri_path()}/"))
 
 
 def _file_name(folder: Folder) -> Column:
-    """The name of a row's file below ``folder``, which stays the same if the lake moves."""
-    path = _unescape(_after(F.col("_metadata.file_path"), f"{folder.uri_path()}/"))
+    """Like :func:`_file_path`, but for a piece the name of the file that it is a part of."""
+    path = _file_path(folder)
     pieced_name = _unescape(_after(F.substring_index(path, "/", 2), PIECE_SEPARATOR))
     is_piece = path.startswith(f"{SHARD}=") & path.contains(f"/{PIECE}=")
     return F.when(is_piece, pieced_name).otherwise(path)

@@ -54,7 +54,7 @@ def start_silver_deliveries(lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Merge new bronze delivery rows into silver, where they win by the survivor rule."""
 
     def merge(rows: DataFrame, tag: str) -> None:
-        merge_versions(lake, DELIVERY_LOGS, _conform(rows, DELIVERY_LOGS), tag=tag)
+        merge_versions(lake, DELIVERY_LOGS, _conform(lake, rows, DELIVERY_LOGS), tag=tag)
 
     return schedule.start(stream_bronze(lake, DELIVERY_LOGS), merge)
 
@@ -85,7 +85,7 @@ def start_daily_revenue(lake: Lake, schedule: Schedule) -> StreamingQuery:
 
     def update(rows: DataFrame, tag: str) -> None:
         new_orders, new_lines = (
-            _conform(rows.where(F.col("feed") == dataset.name), dataset)
+            _conform(lake, rows.where(F.col("feed") == dataset.name), dataset)
             for dataset in (ORDERS, ORDER_ITEMS)
         )
         refresh_revenue(lake, merge_orders(lake, new_orders, new_lines, tag=tag), tag=tag)
@@ -105,11 +105,13 @@ def stream_bronze_ingest(
     Returns the stored rows of each file, and how many of them lack a key.
     """
     lake = Lake.for_output(spark)
+    # Every file arrives in exactly one wave, and not in the order of the names.
+    wave_of_file = F.width_bucket(F.hash("file_path"), F.lit(-(2**31)), F.lit(2**31), waves)
 
     def ingest(dataset: Dataset) -> None:
         schedule = Schedule(new_folder(spark, "stream"))
-        for wave in range(waves):
-            arriving = F.pmod(F.xxhash64("file_path"), waves) == wave
+        for wave in range(1, waves + 1):
+            arriving = wave_of_file == wave
             restore_landing(spark, data_dir, lake.landing_root, [dataset], files=arriving)
             start_ingest(lake, schedule, dataset, load_date).awaitTermination()
 
@@ -123,22 +125,40 @@ def stream_bronze_ingest(
 
 
 def stream_silver_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver delivery table from a stream in which old versions follow new ones."""
+    """Build the silver delivery table from a stream in which old versions follow new ones.
+
+    A version replaces the stored one only if it wins by the survivor rule, so the table ends up as
+    the daily batch would build it, whatever the batches and restarts.
+    """
     lake = backfill(spark, data_dir, [DELIVERY_LOGS], start_silver_deliveries)
-    return silver.read(lake, DELIVERY_LOGS).drop(SENT)
+    return silver.read(lake, DELIVERY_LOGS)
 
 
 def stream_drop_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each version of an order on once, however often and however late it is sent again."""
+    """Pass each version of an order on once, however often and however late it is sent again.
+
+    A version is a distinct combination of the raw data columns. Returns every row passed on.
+    """
     return backfill(spark, data_dir, [ORDERS], start_order_versions).derived(ORDER_VERSIONS).read()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily revenue by city live, taking revenue back on returns and corrections."""
+    """Keep daily revenue by city live, taking revenue back on returns and corrections.
+
+    Lines count whether they come before or after their order, and a group that loses its last
+    delivered order disappears. Returns the stored table, which equals the daily batch's.
+    """
     lake = backfill(spark, data_dir, [ORDERS, ORDER_ITEMS], start_daily_revenue)
     return gold.DAILY_REVENUE.in_report_order(lake.gold(gold.DAILY_REVENUE.name).read())
 
 
-def _conform(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Conform a micro-batch, keeping what is needed to settle a tie with a later one."""
-    return CONFORM_ALONE[dataset](keep_sent_values(rows.select(dataset.bronze_columns), dataset))
+def _conform(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Conform a micro-batch, keeping the raw values that settle a tie with a later one.
+
+    A silver table taken over from the daily batch has no place for them; there, a tie within one
+    file that spans two micro-batches is settled by the typed values.
+    """
+    rows, stored = rows.select(dataset.bronze_columns), lake.silver(dataset).version()
+    if not stored.number or SENT in stored.types:
+        rows = keep_sent_values(rows, dataset)
+    return CONFORM_ALONE[dataset](rows)

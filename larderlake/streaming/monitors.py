@@ -168,18 +168,30 @@ def read_order_bursts(lake: Lake) -> DataFrame:
 
 
 def stream_zone_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each zone's failure rate over 24-hour windows that start every six hours."""
+    """Watch each zone's failure rate over 24-hour windows that start every six hours.
+
+    An attempt that succeeded or failed counts in the four windows around its pickup. Copies count
+    once, while versions that differ in zone, pickup or status count separately.
+    """
     return backfill(spark, data_dir, [DELIVERY_LOGS], start_zone_windows).gold(ZONE_WINDOWS).read()
 
 
 def stream_order_pickup_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match orders with pickups; an order not picked up within 30 minutes has a null pickup."""
+    """Match orders with pickups; an order not picked up within 30 minutes has a null pickup.
+
+    One row per order time and pickup of that order, over all versions of both. A pickup that is
+    reported late withdraws the row that called its order unmatched.
+    """
     lake = backfill(spark, data_dir, [ORDERS, DELIVERY_LOGS], start_pickup_matching)
     return read_pickup_matches(lake)
 
 
 def stream_customer_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect bursts of orders by one customer: double submissions, or trips to be shared."""
+    """Detect bursts of orders by one customer: double submissions, or trips to be shared.
+
+    One row per chain of two or more orders, each placed within 30 minutes of the one before. A late
+    order may join two chains into one. Guests don't count.
+    """
     return read_order_bursts(backfill(spark, data_dir, [ORDERS], start_order_sessions))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -31,6 +32,30 @@ def raw(loaded: str = "2024-01-01", file: str = "a.csv", **values) -> dict:
     return {**values, LOAD_DATE: date.fromisoformat(loaded), SOURCE_FILE: file}
 
 
+def order(order_id: str | None, loaded: str = "2024-01-01", **values) -> dict:
+    """A bronze order that is delivered and plausible unless ``values`` say otherwise."""
+    usual = {"order_date": "2024-01-01 10:00:00", "city": "Avonby", "status": "delivered"}
+    return raw(loaded, order_id=order_id, **{**usual, **values})
+
+
+def line(item_id: str | None, order_id: str | None, loaded: str = "2024-01-01", **values) -> dict:
+    """A bronze order line of one unit at 10.00 unless ``values`` say otherwise."""
+    usual = {"product_id": "P1", "qty": 1, "unit_price": 10.0, "discount_pct": 0.0}
+    return raw(loaded, item_id=item_id, order_id=order_id, **{**usual, **values})
+
+
+def attempt(delivery_id: str | None, loaded: str = "2024-01-01", **values) -> dict:
+    """A bronze delivery attempt that succeeds in half an hour unless ``values`` say otherwise."""
+    times = {"pickup_time": "2024-01-01 10:00:00", "delivery_time": "2024-01-01 10:30:00"}
+    return raw(loaded, delivery_id=delivery_id, **{**times, "status": "success", **values})
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows given as tuples under a schema of simple types."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return spark.createDataFrame(_arrow_table(schema, (dict(zip(names, row)) for row in rows)))
+
+
 def bronze_frame(spark: SparkSession, dataset: Dataset, *rows: dict) -> DataFrame:
     return spark.createDataFrame(_arrow_table(dataset.bronze_schema, rows))
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from larderlake.operators import joins
 from larderlake.sources.lake import Lake
 from tests.builders import write_data_dir
 from tests.dirty_data import dirty_tables
@@ -32,8 +34,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    return Lake.at(spark, str(tmp_path / "my lake"))
+def lake_dir(tmp_path) -> str:
+    return str(tmp_path / "my lake")
+
+
+@pytest.fixture
+def lake(spark, lake_dir) -> Lake:
+    return Lake.at(spark, lake_dir)
 
 
 @pytest.fixture
@@ -54,6 +61,36 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["few keys", "many keys"])
+def either_join(request, monkeypatch):
+    """Runs a test twice: with key sets that may be broadcast, and with none small enough."""
+    if request.param == "many keys":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+
+@pytest.fixture(scope="session")
+def started_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Calls a check with the parameters of this test, having run all its cases concurrently.
+
+    Small Spark jobs mostly wait, so this is several times faster than one case after the other.
+    """
+
+    def outcome(check):
+        if request.node.nodeid not in started_cases:
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        started_cases[case.nodeid] = pool.submit(check, **case.callspec.params)
+        return started_cases[request.node.nodeid].result()
+
+    return outcome
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -32,6 +32,8 @@ _BAD_TIMES = [
     "1969-12-31 23:30:00",
     "2024-03-10 02:30:00",
 ]
+_BAD_DATES = [None, "2023-02-29", "2024-01-07 00:00:00"]
+_DISCOUNTS = [0.0, 10.0, 25.0, 25.004]
 _BAD_NUMBERS = [None, 0.0, -1.0, float("nan"), float("inf"), 16.665, 99999999.995, 99999999.99]
 _PLACES = ["Avonby", "Avonby", "Avonby", "avonby", "Avonby ", "Côte", "Côte", "a, b", "", None]
 
@@ -56,19 +58,24 @@ class _Source:
     def __init__(self, generator: random.Random) -> None:
         self.random, self.pick = generator, generator.choice
 
+    def chance(self, probability: float) -> bool:
+        return self.random.random() < probability
+
     def mostly(self, usual, rare: list):
-        return self.pick(rare) if self.random.random() < 0.12 else usual
+        return self.pick(rare) if self.chance(0.12) else usual
 
     def key(self, prefix: str, count: int) -> str | None:
-        number = 0 if self.random.random() < 1 / 3 else self.random.randrange(count)
+        number = 0 if self.chance(1 / 3) else self.random.randrange(count)
         return self.mostly(f"{prefix}{number}", [None, None, "", " ", f"{prefix.lower()}{number}"])
 
     def instant(self) -> datetime:
         evening = datetime.fromisoformat(f"{self.pick(_EVENINGS)} 21:00")
-        return evening + timedelta(minutes=30 * self.random.randrange(12), seconds=self.pick([0, 0, 1]))
+        half_hours = self.random.randrange(12)
+        return evening + timedelta(minutes=30 * half_hours, seconds=self.pick([0, 0, 1]))
 
     def bronze_row(self, dataset: Dataset) -> dict:
-        return raw(self.pick(_LOADS), self.pick(["x/a", "x/B", "x/é"]), **getattr(self, dataset.name)())
+        loaded, file = self.pick(_LOADS), self.pick(["x/a", "x/B", "x/é"])
+        return raw(loaded, file, **getattr(self, dataset.name)())
 
     def orders(self) -> dict:
         statuses = [*["delivered"] * 8, "returned", "returned", "cancelled", "Delivered", None]
@@ -90,7 +97,7 @@ class _Source:
             "category": self.pick(["Pantry", "Drinks", "", None]),
             "qty": self.mostly(self.pick([1, 2, 3]), [None, 0, -2, 2**31 - 1]),
             "unit_price": self.mostly(self.pick([1.005, 2.5, 10.0, 700.01]), _BAD_NUMBERS),
-            "discount_pct": self.mostly(self.pick([0.0, 10.0, 25.0, 25.004]), [100.0, *_BAD_NUMBERS]),
+            "discount_pct": self.mostly(self.pick(_DISCOUNTS), [100.0, *_BAD_NUMBERS]),
         }
 
     def delivery_logs(self) -> dict:
@@ -114,7 +121,7 @@ class _Source:
             "email": self.mostly(f"user{self.random.randrange(60)}@example.org", [None, ""]),
             "phone": self.mostly(f"555-01{self.random.randrange(60):02}", [None, ""]),
             "city": self.pick(_PLACES),
-            "registered_on": self.mostly(self.pick(_EVENINGS), [None, "2023-02-29", "2024-01-07 00:00:00"]),
+            "registered_on": self.mostly(self.pick(_EVENINGS), _BAD_DATES),
             "loyalty_points": self.pick([0, 5, -1, 2**31 - 1, None]),
         }
 
@@ -124,7 +131,7 @@ class _Source:
             for value in getattr(self, dataset.name)().values()
         ]
         cells = ["" if cell in ("nan", "inf") else cell.strip("\n") for cell in cells]
-        cells = [f'"{cell}"' if "," in cell or self.random.random() < 0.1 else cell for cell in cells]
+        cells = [f'"{cell}"' if "," in cell or self.chance(0.1) else cell for cell in cells]
         faults = ["", "  ", header(dataset), ",".join(cells[:3]), ",".join([*cells, ""])]
         return self.mostly(",".join(cells), faults)
 
@@ -150,7 +157,7 @@ class _Source:
     def json_object(self) -> dict:
         drift = [{"phone": 5550100}, {"loyalty_points": "12"}, {"loyalty_points": 2**31}]
         drift += [{"loyalty_points": 1.5}, {"City": "x"}, {"prefs": {"name": [1]}}]
-        record = {name: value for name, value in self.customers().items() if self.random.random() < 0.95}
+        record = {name: value for name, value in self.customers().items() if self.chance(0.95)}
         return {**record, **self.pick([{}, {}, {}, *drift])}
 
     def json_files(self) -> list[dict]:

@@ -1,16 +1,19 @@
-"""Helpers for building test tables and comparing results."""
+"""Helpers for reading and comparing results."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from larderlake.crosscheck import expand
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on every table of a data folder."""
@@ -20,6 +23,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """What DuckDB makes of a statement, which may mention the library's as ``{{name}}``."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result in their order, with instants as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -27,8 +36,14 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*columns))
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that was run for a result, after adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected) -> None:
-    """Both hold the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order. Doubles need only be close."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
@@ -59,7 +74,7 @@ def _sorted_rows(rows) -> list[tuple]:
         return f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value)
 
     def exact_values_first(row: tuple) -> list[tuple[bool, str]]:
-        return sorted(((isinstance(value, float), text(value)) for value in row), key=lambda v: v[0])
+        return sorted(((isinstance(value, float), text(value)) for value in row), key=itemgetter(0))
 
     rows = tuples(rows) if isinstance(rows, DataFrame) else map(tuple, rows)
     return sorted(rows, key=exact_values_first)
