@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larderlake.functions.money import TOTAL, cents, ratio, sum_of_amounts, total
+from larderlake.functions.money import TOTAL, cents, from_cents, ratio
 from larderlake.functions.times import utc_month
 from larderlake.plans.conform import delivered_lines
 from larderlake.plans.gold import summarize_revenue
@@ -22,10 +22,13 @@ def cube_of_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     month and city, so its lines are first summed per category and overall. From there on orders
     simply add up, and only buyers need care.
     """
-    amounts = [sum_of_amounts(name).alias(name) for name in ("net_price", "discount_amount")]
-    per_order = order_items.groupingSets(
-        [["order_id", "category"], ["order_id"]], "order_id", "category"
-    ).agg(F.grouping("category").alias("all_categories"), *amounts)
+    in_cents = {"revenue": cents("net_price"), "discount": cents("discount_amount")}
+    amounts = [F.sum(name).alias(name) for name in in_cents]
+    per_order = (
+        order_items.withColumns(in_cents)
+        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        .agg(F.grouping("category").alias("all_categories"), *amounts)
+    )
     sales = delivered_lines(per_order, orders).withColumn("order_month", utc_month("order_date"))
 
     always = ["all_categories", "category", "customer_id"]
@@ -35,8 +38,7 @@ def cube_of_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
         level.alias("rollup_level"), F.count("*").alias("orders"), *amounts
     )
     return per_buyer.groupBy("rollup_level", "order_month", "city", "category").agg(
-        total("net_price").alias("revenue"),
-        total("discount_amount").alias("discount"),
+        *(from_cents(F.zeroifnull(F.sum(name))).cast(TOTAL).alias(name) for name in in_cents),
         F.sum("orders").alias("order_count"),
         F.count("customer_id").alias("customer_count"),
     )

@@ -23,7 +23,9 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def csv_field_count(line: ColumnOrName) -> Column:
     """The number of fields on a line; a trailing empty field counts."""
-    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    with_quotes = F.regexp_count(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(as_column(line).contains('"'), with_quotes).otherwise(commas + 1)
 
 
 def csv_fields(line: ColumnOrName) -> Column:

@@ -40,7 +40,7 @@ def cluster_buyers(profiles: DataFrame, segments: int, store: ModelStore) -> Dat
         for name, value in logs.items()
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(coordinates)))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=1).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=1).fit(points)
     centres = store.spark.tvf.posexplode(F.lit([at.tolist() for at in model.clusterCenters()]))
     axes = [f"col[{axis}] AS {name}" for axis, name in enumerate(MEASURES)]
     store.save("centres", centres.selectExpr("pos AS segment", *axes))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larderlake.operators.joins import union_all
-
 
 def count_differences(
     first: DataFrame, second: DataFrame, *, shared: DataFrame | None = None
@@ -17,22 +15,25 @@ def count_differences(
     aggregation does the work of two ``exceptAll`` and two counts. Rows that are known to be in
     both tables can be passed apart as ``shared``; they are only counted.
     """
-    both = union_all(
-        [
-            first.selectExpr("*", "1 AS _first", "0 AS _second"),
-            second.selectExpr("*", "0 AS _first", "1 AS _second"),
-        ]
-    )
     copies = (
-        both.groupBy(*first.columns)
-        .agg(F.sum("_first").alias("_first"), F.sum("_second").alias("_second"))
-        .select("_first", "_second")
+        first.selectExpr("*", "1 AS _first", "0 AS _second")
+        .unionByName(second.selectExpr("*", "0 AS _first", "1 AS _second"))
+        .groupBy(*first.columns)
+        .agg(F.sum("_first"), F.sum("_second"))
+        .drop(*first.columns)
     )
-    if shared is not None:
-        copies = copies.union(shared.selectExpr("1", "1"))
-    return copies.selectExpr(
-        "zeroifnull(sum(_first)) AS rows_first",
-        "zeroifnull(sum(_second)) AS rows_second",
-        "zeroifnull(sum(greatest(_second - _first, 0))) AS rows_added",
-        "zeroifnull(sum(greatest(_first - _second, 0))) AS rows_removed",
+    return _add_up(copies if shared is None else copies.union(shared.selectExpr("1", "1")))
+
+
+def count_growth(first: DataFrame, appended: DataFrame) -> DataFrame:
+    """The same figures for a table that lost no row, which takes no comparing at all."""
+    return _add_up(appended.selectExpr("0", "1").union(first.selectExpr("1", "1")))
+
+
+def _add_up(copies: DataFrame) -> DataFrame:
+    return copies.toDF("in_first", "in_second").selectExpr(
+        "zeroifnull(sum(in_first)) AS rows_first",
+        "zeroifnull(sum(in_second)) AS rows_second",
+        "zeroifnull(sum(greatest(in_second - in_first, 0))) AS rows_added",
+        "zeroifnull(sum(greatest(in_first - in_second, 0))) AS rows_removed",
     )

@@ -19,12 +19,11 @@ def survivors(versions: DataFrame, keys: Sequence[str], content: Sequence[str])
     """The winning row of each key, all null keys counting as one.
 
     Spark applies the rank filter before the shuffle too, so each task sends on at most one row per
-    key, however many copies it read.
+    key, however many copies it read. Rows without load columns are ranked by their content alone.
     """
+    latest_first = [F.desc(name) for name in (LOAD_DATE, SOURCE_FILE) if name in versions.columns]
     tie_breakers = [column for column in content if column not in keys]
-    best_first = Window.partitionBy(*keys).orderBy(
-        F.desc(LOAD_DATE), F.desc(SOURCE_FILE), *tie_breakers
-    )
+    best_first = Window.partitionBy(*keys).orderBy(*latest_first, *tie_breakers)
     ranked = versions.withColumn("_rank", F.row_number().over(best_first))
     return ranked.where("_rank = 1").drop("_rank")
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_ROW = 48
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
@@ -55,21 +56,6 @@ def large(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def key_bytes(key: str) -> Column:
-    """What a row that holds only the text column ``key`` takes up in a broadcast."""
-    return F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ROW
-
-
-def fits_broadcast(measured_bytes: int | None) -> bool:
-    """Whether keys whose :func:`key_bytes` sum to this may be sent to every executor."""
-    return (measured_bytes or 0) <= BROADCAST_BYTES
-
-
-def sized(keys: DataFrame, measured_bytes: int | None) -> DataFrame:
-    """A join side that is broadcast if it was measured to be small, and shuffled otherwise."""
-    return F.broadcast(keys) if fits_broadcast(measured_bytes) else large(keys)
-
-
 def splittable(dimension: DataFrame) -> DataFrame:
     """Prepare the side with one row per key, so that Spark can split a hot key on the other.
 
@@ -80,3 +66,47 @@ def splittable(dimension: DataFrame) -> DataFrame:
     broadcast it or split the hot key.
     """
     return dimension.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
+
+
+def key_bytes(key: str) -> Column:
+    """What a row that holds only the text column ``key`` takes up in a broadcast."""
+    return F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ROW
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """One column of ``keys``, perhaps with repeats, whose :func:`key_bytes` sum to ``size``.
+
+    It filters other rows through a broadcast if that size is small, and through a shuffle if not.
+    """
+
+    keys: DataFrame
+    size: int | None
+    bounds: Sequence[str | None] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeySet:
+        """The keys of ``rows``, with their size and bounds from one pass over that column."""
+        size, *bounds = rows.agg(F.sum(key_bytes(key)), F.min(key), F.max(key)).first()
+        return cls(rows.select(key), size, bounds)
+
+    @property
+    def is_small(self) -> bool:
+        return (self.size or 0) <= BROADCAST_BYTES
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the non-null keys.
+
+        The bounds reach the scan. Where ids rise over time, they skip the files of older history.
+        """
+        (key,) = self.keys.columns
+        if self.bounds:
+            rows = rows.where(F.col(key).between(*self.bounds))
+        return rows.join(self._join_side(), key, "semi")
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys, null being a key like any other."""
+        return join_null_safe(rows, self._join_side(), self.keys.columns, "anti")
+
+    def _join_side(self) -> DataFrame:
+        return F.broadcast(self.keys) if self.is_small else large(self.keys.distinct())

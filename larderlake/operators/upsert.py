@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.datasets import LOAD_DATE
-from larderlake.operators.joins import fits_broadcast, join_null_safe, key_bytes, large, sized
+from larderlake.operators.joins import KeySet, key_bytes, large
 from larderlake.runtime import materialize_measured
 from larderlake.sources.tables import Table, Version
 
@@ -28,16 +28,19 @@ def upsert(
     batch: DataFrame,
     key: str,
     *,
+    keys_from: DataFrame | None = None,
     replace_if: Column | None = None,
-    restates_table: bool = False,
     tag: str | None = None,
 ) -> DataFrame:
     """Merge ``batch``, which has one row per ``key``, into ``table``, creating it if absent.
 
     A batch row replaces the stored row of its key in all columns, null matching null, or is added.
     ``replace_if`` narrows that with a condition that sees the stored row as the struct
-    ``previous``. Set ``restates_table`` if the batch holds most stored keys, so that no time is
-    spent on finding out where they are.
+    ``previous``.
+
+    By default the batch is compared with the whole table. If it is much smaller, pass as
+    ``keys_from`` any rows that hold all its keys and are cheap to read, such as the raw rows it was
+    made from. Then only the stored rows near those keys are compared.
 
     Returns the rows that were inserted or changed, each with the ``previous`` row or null.
     Repeating a ``tag`` writes nothing but returns the same changes, so a job that failed after
@@ -48,31 +51,34 @@ def upsert(
         table.overwrite(_by_load_week(batch), partition_by=LOAD_WEEK, tag=tag)
         return read_keyed(table).withColumn(PREVIOUS, F.when(F.lit(False), F.struct("*")))
 
-    if restates_table:
-        stored = table.read(start)
-        matched = _with_previous(batch, key, stored, stored)
-    else:
-        matched, _ = match_stored(table, start, batch, key)
+    keys = None if keys_from is None else KeySet.of(keys_from, key)
+    matched = match_stored(table, start, batch, key, keys)
     if replace_if is not None:
         matched = matched.where(F.isnull(PREVIOUS) | replace_if)
     return store_changes(table, start, matched, key, tag=tag)
 
 
 def match_stored(
-    table: Table, start: Version, batch: DataFrame, key: str
-) -> tuple[DataFrame, DataFrame]:
+    table: Table, start: Version, batch: DataFrame, key: str, keys: KeySet | None = None
+) -> DataFrame:
     """The first half of a merge: each batch row with the ``previous`` row of its key, or null.
 
-    The table is never shuffled whole. A few keys filter its scan; many keys are joined to its key
-    column alone, to learn which weeks hold them. Also returns the keys, as a measured join side.
+    Given the batch's ``keys``, the table is not shuffled whole. A few keys filter its scan; many
+    are joined to its key column alone, to learn which weeks hold them.
     """
-    batch, found = materialize_measured(batch, size=F.sum(key_bytes(key)))
-    stored, keys = table.read(start), sized(batch.select(key), found["size"])
-    rivals = stored.join(keys, key, "semi")
-    if not fits_broadcast(found["size"]):
-        weeks = {week for (week,) in rivals.select(LOAD_WEEK).distinct().collect()}
-        rivals = table.read(start, partitions=weeks)
-    return _with_previous(batch, key, rivals, stored), keys
+    rivals = stored = table.read(start)
+    if keys is not None:
+        rivals = keys.keep(stored)
+        if not keys.is_small:
+            weeks = {week for (week,) in rivals.select(LOAD_WEEK).distinct().collect()}
+            rivals = table.read(start, partitions=weeks)
+
+    whole_row = F.struct(*stored.drop(LOAD_WEEK).columns).alias(PREVIOUS)
+    matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
+    # The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
+    keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
+    previous = F.when(F.isnull(key), keyless).otherwise(F.col(PREVIOUS))
+    return matched.select(*batch.columns, previous.alias(PREVIOUS))
 
 
 def store_changes(
@@ -92,11 +98,10 @@ def store_changes(
     )
     rows = _by_load_week(changes.drop(PREVIOUS))
     if found["replaced"]:
-        outdated = sized(changes.where(previous.isNotNull()).select(key), found["size"])
-        affected = table.read(start, partitions=found["weeks"])
-        kept = join_null_safe(affected, outdated, [key], "anti")
+        outdated = KeySet(changes.where(previous.isNotNull()).select(key), found["size"])
+        kept = outdated.remove(table.read(start, partitions=found["weeks"]))
         # After a broadcast join the kept rows still lie as they did in their files.
-        rows = rows.unionByName(kept if fits_broadcast(found["size"]) else _laid_out(kept))
+        rows = rows.unionByName(kept if outdated.is_small else _laid_out(kept))
     table.replace_partitions(rows, found["weeks"], partition_by=LOAD_WEEK, tag=tag)
     log.info("%s: %d rows inserted, %d replaced", table.path, found["inserted"], found["replaced"])
     return changes
@@ -112,18 +117,6 @@ def differs_from_previous(columns: Sequence[str]) -> Column:
     return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
 
 
-def _with_previous(batch: DataFrame, key: str, rivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each batch row with the stored row of its key.
-
-    The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
-    """
-    whole_row = F.struct(*stored.drop(LOAD_WEEK).columns).alias(PREVIOUS)
-    keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
-    matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
-    previous = F.when(F.isnull(key), keyless).otherwise(F.col(PREVIOUS))
-    return matched.select(*batch.columns, previous.alias(PREVIOUS))
-
-
 def _by_load_week(rows: DataFrame) -> DataFrame:
     return _laid_out(rows.withColumn(LOAD_WEEK, F.trunc(LOAD_DATE, "week")))
 

@@ -126,12 +126,12 @@ def orders_as_of_load(
     ``changed_since`` marks the orders whose values differ today; being sent again is no change.
     """
     then = SilverViews(spark, data_dir, F.col(LOAD_DATE) <= as_of).orders
-    snapshot = publish(then, f"orders_as_of_{as_of:%Y%m%d}", out_dir)
     values = [*ORDERS.columns[1:], *ORDER_TOTALS]
     today = SilverViews(spark, data_dir).orders.select("order_id", F.struct(*values).alias("today"))
-    return join_null_safe(snapshot, large(today), ["order_id"]).select(
-        *snapshot.columns, (F.struct(*values) != F.col("today")).alias("changed_since")
+    snapshot = join_null_safe(then, large(today), ["order_id"]).select(
+        *then.columns, (F.struct(*values) != F.col("today")).alias("changed_since")
     )
+    return publish(snapshot, f"orders_as_of_{as_of:%Y%m%d}", out_dir)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

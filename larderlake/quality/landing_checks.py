@@ -87,7 +87,8 @@ def check_headers(lines: DataFrame) -> DataFrame:
 def assess_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's data lines, each with its typed ``record`` and the ``reason`` to reject it."""
     lines = lines.where(_belongs_to(dataset) & ~is_blank("line_text"))
-    headers = check_headers(lines).select("file_path", "verdict", "header_line_no", "header")
+    # Once stored, the headers have a known size; while that is small, no line is shuffled.
+    headers = materialize(check_headers(lines))
     as_text = ", ".join(f"{column} string" for column in dataset.columns)
     record, text = F.col("record"), F.from_csv("line_text", as_text, CSV_OPTIONS)
     reason = first_label(

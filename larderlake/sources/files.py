@@ -1,4 +1,4 @@
-"""File metadata operations on whichever Hadoop file system a path belongs to."""
+"""Folders on whichever Hadoop file system a path belongs to, and streams of their files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_BYTES = 256 * 2**30
 
 
 class Folder:
@@ -55,3 +58,11 @@ class Folder:
         with closing(self._fs.create(self._resolve(draft), False)) as stream:
             stream.write(text.encode())
         self.move(draft, name)
+
+
+def new_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader that streams each file once, and works off a backlog in batches of bounded size.
+
+    By default Spark would ignore a late file whose modification time is over a week old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -19,7 +19,7 @@ from larderlake.functions.text_formats import CSV_OPTIONS, is_json, json_element
 from larderlake.functions.times import utc_date
 from larderlake.operators.joins import lookup
 from larderlake.runtime import materialize
-from larderlake.sources.files import Folder
+from larderlake.sources.files import Folder, new_files
 
 SHARD = "shard"
 PIECE = "piece"
@@ -37,13 +37,11 @@ def read_landing(spark: SparkSession, landing_root: str, dataset: Dataset) -> Da
     return _read(spark.read, folder, dataset)
 
 
-def stream_landing(
-    spark: SparkSession, landing_root: str, dataset: Dataset, batch_bytes: int
-) -> DataFrame:
+def stream_landing(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
     """The rows of :func:`read_landing` as a stream that picks up each new file once."""
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     folder.create()
-    return _read(spark.readStream.option("maxBytesPerTrigger", batch_bytes), folder, dataset)
+    return _read(new_files(spark), folder, dataset)
 
 
 def read_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
@@ -55,14 +53,13 @@ def read_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> Data
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
         return _no_rows(spark, LINES_SCHEMA)
-    lines = materialize(
-        spark.read.text(folder.path, recursiveFileLookup=True).select(
-            _below_root(dataset, _file_path(folder)).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    scan = spark.read.text(folder.path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
+    lines = _with_source_file(scan, folder, dataset, join_pieces=False)
+    lines = materialize(lines.withColumnRenamed(SOURCE_FILE, "file_path"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     shifts = (
         lines.groupBy("file_path", "block")
@@ -78,10 +75,9 @@ def read_documents(spark: SparkSession, landing_root: str, dataset: Dataset) ->
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
         return _no_rows(spark, DOCUMENTS_SCHEMA)
-    return spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True).select(
-        _below_root(dataset, _file_name(folder)).alias("file_path"),
-        F.col("value").alias("file_text"),
-    )
+    scan = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
+    documents = _with_source_file(scan, folder, dataset)
+    return documents.selectExpr(f"{SOURCE_FILE} AS file_path", "value AS file_text")
 
 
 def with_load_date(rows: DataFrame, dataset: Dataset, load_date: date | None = None) -> DataFrame:
@@ -94,12 +90,11 @@ def _read(
     reader: DataFrameReader | DataStreamReader, folder: Folder, dataset: Dataset
 ) -> DataFrame:
     reader = reader.option("recursiveFileLookup", True)
-    source_file = _below_root(dataset, _file_name(folder)).alias(SOURCE_FILE)
     if dataset.file_format == "csv":
-        rows = reader.schema(dataset.schema).options(header=True, **CSV_OPTIONS).csv(folder.path)
-        return rows.select("*", source_file)
-    documents = reader.text(folder.path, wholetext=True).select("value", source_file)
-    return _json_records(documents, dataset)
+        scan = reader.schema(dataset.schema).options(header=True, **CSV_OPTIONS).csv(folder.path)
+        return _with_source_file(scan, folder, dataset)
+    scan = reader.text(folder.path, wholetext=True)
+    return _json_records(_with_source_file(scan, folder, dataset), dataset)
 
 
 def _json_records(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -123,28 +118,26 @@ def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(row.alias("row")).select("row.*")
 
 
-def _below_root(dataset: Dataset, name: Column) -> Column:
-    return F.concat(F.lit(f"{dataset.folder}/"), name)
-
-
-def _file_path(folder: Folder) -> Column:
-    """The path of a row's file below ``folder``, which stays the same if the lake moves."""
-    return _unescape(_after(F.col("_metadata.file_path"), f"{folder.uri_path()}/"))
-
-
-def _file_name(folder: Folder) -> Column:
-    """Like :func:`_file_path`, but for a piece the name of the file that it is a part of."""
-    path = _file_path(folder)
-    pieced_name = _unescape(_after(F.substring_index(path, "/", 2), PIECE_SEPARATOR))
-    is_piece = path.startswith(f"{SHARD}=") & path.contains(f"/{PIECE}=")
-    return F.when(is_piece, pieced_name).otherwise(path)
-
+def _with_source_file(
+    scan: DataFrame, folder: Folder, dataset: Dataset, *, join_pieces: bool = True
+) -> DataFrame:
+    """Add the path of each row's file below the landing root, which holds if the lake moves.
 
-def _after(text: Column, marker: str) -> Column:
-    return F.substr(text, F.instr(text, marker) + len(marker))
+    This runs for every row that is ever loaded, so the usual case is a single pattern match.
+    """
+    uri, name = F.input_file_name(), F.col(SOURCE_FILE)
+    in_folder = rf"\A[^/]*(?://[^/]*)?\Q{folder.uri_path()}/\E"
+    pattern, decoded = "(.*)", _unescape(name)
+    if join_pieces:
+        piece = rf"{SHARD}=\d+/{PIECE}=-?\d+{PIECE_SEPARATOR}"
+        pattern = rf"(?:{piece})?((?<={PIECE_SEPARATOR})[^/]*|.*)"
+        # The name of a piece was escaped twice: as a folder name, and as part of a URI.
+        decoded = F.when(uri.rlike(in_folder + piece), _unescape(decoded)).otherwise(decoded)
+    readable = F.when(name.contains("%"), decoded).otherwise(name)
+    named = scan.withColumn(SOURCE_FILE, F.regexp_extract(uri, in_folder + pattern, 1))
+    return named.withColumn(SOURCE_FILE, F.concat(F.lit(f"{dataset.folder}/"), readable))
 
 
 def _unescape(path: Column) -> Column:
     # url_decode would turn a plus sign into a space.
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(path.contains("%"), decoded).otherwise(path)
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -31,6 +31,8 @@ from larderlake.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+Partition = date | int | None
+
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,8 +52,10 @@ class Version:
     def schema(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
-    def folders_of(self, partitions: Collection[date | None]) -> list[str]:
-        wanted = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        """The folders that hold these values of the partition column."""
+        values = (_NULL_PARTITION if value is None else value for value in partitions)
+        wanted = {f"{self.partition_by}={value}" for value in values}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
     def without(self, other: Version) -> Version:
@@ -61,7 +65,7 @@ class Version:
 
 
 class Table:
-    """A table at ``path``, optionally partitioned by one date column."""
+    """A table at ``path``, optionally partitioned by one date or integer column."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
@@ -92,7 +96,7 @@ class Table:
         return self.read(self.version().without(since))
 
     def read(
-        self, version: Version | None = None, *, partitions: Collection[date | None] | None = None
+        self, version: Version | None = None, *, partitions: Collection[Partition] | None = None
     ) -> DataFrame:
         """The rows of a version, by default the current one, or of some of its partitions."""
         version = version or self.version()
@@ -131,7 +135,7 @@ class Table:
     def replace_partitions(
         self,
         rows: DataFrame,
-        partitions: Collection[date | None],
+        partitions: Collection[Partition],
         *,
         partition_by: str,
         tag: str | None = None,

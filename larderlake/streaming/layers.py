@@ -18,20 +18,14 @@ from larderlake.datasets import (
     Dataset,
 )
 from larderlake.plans import bronze, gold, silver
-from larderlake.plans.conform import CONFORM_ALONE, SENT, keep_sent_values
+from larderlake.plans.conform import SENT, keep_sent_values
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
 from larderlake.runtime import concurrently, new_folder
 from larderlake.sources.archive import restore_landing
 from larderlake.sources.lake import Lake
 from larderlake.sources.landing import stream_landing, with_load_date
 from larderlake.streaming.backfill import backfill
-from larderlake.streaming.runner import (
-    BATCH_BYTES,
-    Schedule,
-    consume,
-    first_sightings,
-    stream_bronze,
-)
+from larderlake.streaming.runner import Schedule, consume, first_sightings, stream_bronze
 
 ORDER_VERSIONS = "order_versions"
 
@@ -43,7 +37,7 @@ def start_ingest(
     table = lake.bronze(dataset)
     if not table.exists():
         table.create(dataset.bronze_schema)
-    files = stream_landing(lake.spark, lake.landing_root, dataset, BATCH_BYTES)
+    files = stream_landing(lake.spark, lake.landing_root, dataset)
     return schedule.start(
         with_load_date(files, dataset, load_date),
         lambda rows, tag: table.append(rows, partition_by=LOAD_DATE, tag=tag),
@@ -54,7 +48,7 @@ def start_silver_deliveries(lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Merge new bronze delivery rows into silver, where they win by the survivor rule."""
 
     def merge(rows: DataFrame, tag: str) -> None:
-        merge_versions(lake, DELIVERY_LOGS, _conform(lake, rows, DELIVERY_LOGS), tag=tag)
+        merge_versions(lake, DELIVERY_LOGS, _as_batch(lake, rows, DELIVERY_LOGS), tag=tag)
 
     return schedule.start(stream_bronze(lake, DELIVERY_LOGS), merge)
 
@@ -85,7 +79,7 @@ def start_daily_revenue(lake: Lake, schedule: Schedule) -> StreamingQuery:
 
     def update(rows: DataFrame, tag: str) -> None:
         new_orders, new_lines = (
-            _conform(lake, rows.where(F.col("feed") == dataset.name), dataset)
+            _as_batch(lake, rows.where(F.col("feed") == dataset.name), dataset)
             for dataset in (ORDERS, ORDER_ITEMS)
         )
         refresh_revenue(lake, merge_orders(lake, new_orders, new_lines, tag=tag), tag=tag)
@@ -152,13 +146,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.DAILY_REVENUE.in_report_order(lake.gold(gold.DAILY_REVENUE.name).read())
 
 
-def _conform(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Conform a micro-batch, keeping the raw values that settle a tie with a later one.
+def _as_batch(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """A micro-batch as bronze rows, keeping the raw values that settle a tie with a later one.
 
     A silver table taken over from the daily batch has no place for them; there, a tie within one
     file that spans two micro-batches is settled by the typed values.
     """
     rows, stored = rows.select(dataset.bronze_columns), lake.silver(dataset).version()
-    if not stored.number or SENT in stored.types:
-        rows = keep_sent_values(rows, dataset)
-    return CONFORM_ALONE[dataset](rows)
+    return rows if stored.number and SENT not in stored.types else keep_sent_values(rows, dataset)

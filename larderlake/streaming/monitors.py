@@ -8,16 +8,15 @@ grow with the orders are laid out by week, and a batch redoes only the weeks tha
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larderlake.datasets import DELIVERY_LOGS, ORDERS
-from larderlake.functions.columns import ColumnOrName, empty_to_null, has_status
+from larderlake.functions.columns import empty_to_null, has_status
 from larderlake.functions.money import ratio
-from larderlake.functions.times import parse_timestamp, plus_seconds, seconds_between, utc_week
+from larderlake.functions.times import SECONDS_PER_WEEK, parse_timestamp, seconds_between, week_no
 from larderlake.operators.intervals import label_sessions
 from larderlake.operators.joins import large
 from larderlake.sources.lake import Lake
@@ -68,7 +67,7 @@ def start_zone_windows(
 
 def start_pickup_matching(lake: Lake, schedule: Schedule, max_wait: int = 1800) -> StreamingQuery:
     """Log order and pickup events, and match the orders of the weeks they reach once more."""
-    if timedelta(seconds=max_wait) > timedelta(weeks=1):
+    if max_wait > SECONDS_PER_WEEK:
         raise ValueError("pickups are only looked for in an order's own week and the next")
     log, table = lake.derived("pickup_events"), lake.gold(PICKUP_MATCHES)
     orders, attempts = stream_bronze(lake, ORDERS), stream_bronze(lake, DELIVERY_LOGS)
@@ -77,9 +76,9 @@ def start_pickup_matching(lake: Lake, schedule: Schedule, max_wait: int = 1800)
 
     def update(batch: DataFrame, tag: str) -> None:
         new = _log_events(log, batch, tag)
-        weeks = _distinct_weeks(new, _weeks_between(plus_seconds("at", -max_wait), "at"))
-        nearby = log.read(partitions=weeks | {week + timedelta(weeks=1) for week in weeks})
-        matches = match_pickups(nearby, max_wait).withColumn(_WEEK, utc_week("order_date"))
+        weeks = _distinct_weeks(new, F.sequence(week_no("at", -max_wait), week_no("at")))
+        nearby = log.read(partitions=weeks | {week + 1 for week in weeks})
+        matches = match_pickups(nearby, max_wait).withColumn(_WEEK, week_no("order_date"))
         _replace_weeks(table, matches.where(F.col(_WEEK).isin(weeks)), weeks, tag)
 
     events = placed.dropna().unionByName(picked.dropna(), allowMissingColumns=True)
@@ -128,15 +127,15 @@ def start_order_sessions(lake: Lake, schedule: Schedule, max_gap: int = 1800) ->
     )
 
     def update(batch: DataFrame, tag: str) -> None:
-        reach = _weeks_between(plus_seconds("at", -max_gap), plus_seconds("at", max_gap))
+        reach = F.sequence(week_no("at", -max_gap), week_no("at", max_gap))
         weeks = _distinct_weeks(_log_events(log, batch, tag), reach)
-        span = _weeks_between("first_order", "last_order")
-        is_affected = F.arrays_overlap(span, F.lit(sorted(weeks)).cast("array<date>"))
+        span = F.sequence(week_no("first_order"), week_no("last_order"))
+        is_affected = F.arrays_overlap(span, F.lit(sorted(weeks)).cast("array<bigint>"))
         if table.exists():
             # A session that runs on into other weeks can only be redone together with those.
             weeks |= _distinct_weeks(table.read().where(is_affected), span)
         rows = find_sessions(log.read(partitions=weeks), max_gap).where(is_affected)
-        rows = rows.withColumn(_WEEK, utc_week("first_order"))
+        rows = rows.withColumn(_WEEK, week_no("first_order"))
         if table.exists():
             rows = rows.unionByName(table.read(partitions=weeks).where(~is_affected))
         _replace_weeks(table, rows, weeks, tag)
@@ -201,18 +200,14 @@ def _pickup_time() -> Column:
 
 def _log_events(log: Table, events: DataFrame, tag: str) -> DataFrame:
     """Append a batch's distinct events by week and read them back, also after a replay."""
-    by_week = events.distinct().withColumn(_WEEK, utc_week("at")).hint("rebalance", _WEEK)
+    by_week = events.distinct().withColumn(_WEEK, week_no("at")).hint("rebalance", _WEEK)
     log.append(by_week, partition_by=_WEEK, tag=tag)
     return log.read_added(since=log.version(before=tag))
 
 
-def _weeks_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.sequence(utc_week(start), utc_week(end), F.expr("INTERVAL 7 DAYS"))
-
-
-def _distinct_weeks(rows: DataFrame, weeks: Column) -> set[date]:
+def _distinct_weeks(rows: DataFrame, weeks: Column) -> set[int]:
     return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
 
 
-def _replace_weeks(table: Table, rows: DataFrame, weeks: Collection[date], tag: str) -> None:
+def _replace_weeks(table: Table, rows: DataFrame, weeks: Collection[int], tag: str) -> None:
     table.replace_partitions(rows.hint("rebalance", _WEEK), weeks, partition_by=_WEEK, tag=tag)

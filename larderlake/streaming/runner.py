@@ -18,11 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larderlake.datasets import LOAD_DATE, SOURCE_FILE, Dataset
 from larderlake.runtime import short_lived_stages
-from larderlake.sources.files import Folder
+from larderlake.sources.files import Folder, new_files
 from larderlake.sources.lake import Lake
 
-BATCH_BYTES = 256 * 2**30
-
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,7 +66,7 @@ class Schedule:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-def stream_bronze(lake: Lake, dataset: Dataset, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_bronze(lake: Lake, dataset: Dataset) -> DataFrame:
     """The rows appended to a bronze table, as a stream under its declared schema.
 
     The files of a load that failed at the last moment may be seen as well as those of its retry.
@@ -77,8 +75,7 @@ def stream_bronze(lake: Lake, dataset: Dataset, batch_bytes: int = BATCH_BYTES)
     path = lake.bronze(dataset).path
     Folder(lake.spark, path).create()
     schema = f"{dataset.schema}, {SOURCE_FILE} string, _write string, {LOAD_DATE} date"
-    reader = lake.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.load(path, lake.file_format, schema).select(dataset.bronze_columns)
+    return new_files(lake.spark).load(path, lake.file_format, schema).select(dataset.bronze_columns)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

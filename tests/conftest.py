@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -68,25 +68,28 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
-@pytest.fixture(scope="session")
-def started_cases() -> dict[str, Future]:
-    return {}
+@pytest.fixture(scope="module")
+def workers():
+    """A thread pool, and the test cases that were handed to it."""
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    yield pool, started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def side_by_side(request, started_cases):
-    """Calls a check with the parameters of this test, having run all its cases concurrently.
+def side_by_side(request, workers):
+    """Calls a check with the parameters of this test, starting all its other cases too.
 
     Small Spark jobs mostly wait, so this is several times faster than one case after the other.
     """
+    pool, started = workers
 
     def outcome(check):
-        if request.node.nodeid not in started_cases:
-            with ThreadPoolExecutor(max_workers=6) as pool:
-                for case in request.session.items:
-                    if case.function is request.function:
-                        started_cases[case.nodeid] = pool.submit(check, **case.callspec.params)
-        return started_cases[request.node.nodeid].result()
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(check, **case.callspec.params)
+        return started[request.node].result()
 
     return outcome
 

@@ -10,7 +10,7 @@ from larderlake.datasets import CUSTOMERS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS
 from larderlake.plans import conform
 from larderlake.plans.exports import fold_copies
 from larderlake.plans.views import SilverViews
-from tests.builders import attempt, bronze_frame, line, order, raw
+from tests.builders import attempt, bronze_frame, frame, line, order, raw
 from tests.support import assert_same_rows
 
 
@@ -96,6 +96,14 @@ def test_orders_take_the_totals_of_their_current_lines(spark):
     )
 
 
+def test_rows_and_totals_from_outside_the_lake_can_be_conformed(spark):
+    sent = ("O1", "", "2024-01-01 10:00:00", "Avonby", "cash", "delivered")
+    headers = conform.conform_order_headers(frame(spark, ORDERS.schema, [sent, sent]))
+    schema = "order_id string, order_total double, total_discount double"
+    orders = conform.attach_totals(headers, frame(spark, schema, [("O1", 87.25, 4.0)]))
+    assert_same_rows(orders.select("customer_id", "order_total"), [(None, Decimal("87.25"))])
+
+
 def test_an_empty_customer_is_a_guest_and_an_order_time_needs_its_seconds(spark):
     bronze = bronze_frame(
         spark,

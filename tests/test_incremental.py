@@ -7,18 +7,16 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from larderlake.datasets import ORDER_ITEMS, ORDERS
-from larderlake.plans import conform, gold, silver
+from larderlake.plans import gold, silver
+from larderlake.plans.conform import keep_sent_values
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
 from larderlake.plans.views import SilverViews
 from tests.builders import bronze_frame, line, order
 from tests.support import assert_same_rows
 
 
-def conformed(spark, headers, lines):
-    return (
-        conform.conform_order_headers(bronze_frame(spark, ORDERS, *headers)),
-        conform.conform_order_items(bronze_frame(spark, ORDER_ITEMS, *lines)),
-    )
+def batch_of(spark, headers, lines):
+    return bronze_frame(spark, ORDERS, *headers), bronze_frame(spark, ORDER_ITEMS, *lines)
 
 
 def on_day(number: int) -> dict:
@@ -27,7 +25,7 @@ def on_day(number: int) -> dict:
 
 def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake):
     revenue = lake.gold(gold.DAILY_REVENUE.name)
-    first = conformed(
+    first = batch_of(
         spark,
         [order(key, **on_day(day)) for day, key in enumerate(["calm", "from", "to", "back"], 1)],
         [line("L1", "calm"), line("L2", "from"), line("L3", "back"), line("L4", "late")],
@@ -36,7 +34,7 @@ def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake):
     calm_day = revenue.version().folders_of([date(2024, 1, 1)])
 
     later = "2024-01-20"
-    headers, lines = conformed(
+    headers, lines = batch_of(
         spark,
         [order("late", later, order_date=None), order("back", later, status="returned")],
         [line("L2", "to", later, qty=3), line("L5", "never sent", later)],
@@ -60,11 +58,7 @@ def test_batches_that_cut_through_files_end_like_a_rebuild(spark, lake, dirty_di
     views = SilverViews(spark, dirty_dir)
     for half in (True, False):
         headers, lines = (
-            conform.CONFORM_ALONE[feed](
-                conform.keep_sent_values(views.bronze(feed), feed).where(
-                    (F.hash(*feed.columns) > 0) == half
-                )
-            )
+            keep_sent_values(views.bronze(feed), feed).where((F.hash(*feed.columns) > 0) == half)
             for feed in (ORDERS, ORDER_ITEMS)
         )
         merge_orders(lake, headers, lines)

@@ -61,7 +61,7 @@ def test_json_fields_bind_by_exact_name_and_a_broken_file_leaves_one_empty_row(s
 
 
 def test_each_load_is_appended_with_its_date_and_file(lake):
-    name = "orders/hub 1/50% + more.csv"
+    name = "orders/hub@é 1/50% + more.csv"
     assert ingest(lake, ORDERS, date(2024, 1, 1)) == 0
     land(lake, name, header(ORDERS), "O1", "O1")
     assert ingest(lake, ORDERS, date(2024, 1, 2)) == 2

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.operators import cumulative, intervals
-from larderlake.operators.compare import count_differences
+from larderlake.operators.compare import count_differences, count_growth
 from larderlake.operators.joins import join_null_safe
 from tests.builders import frame
 from tests.support import assert_same_rows
@@ -110,6 +110,7 @@ def test_differences_count_every_copy_and_match_nulls(spark):
     second = frame(spark, "x string", [["a"], [None], ["b"], ["b"]])
     assert_same_rows(count_differences(first, second), [(5, 4, 1, 2)])
     assert_same_rows(count_differences(first, second, shared=second), [(9, 8, 1, 2)])
+    assert_same_rows(count_growth(first, second), count_differences(first, first.union(second)))
 
 
 def test_a_null_safe_full_join_has_each_key_once(spark):

@@ -6,7 +6,7 @@ import re
 from datetime import date
 
 from larderlake.datasets import LOAD_DATE, ORDERS
-from larderlake.operators.joins import BROADCAST_BYTES, sized
+from larderlake.operators.joins import BROADCAST_BYTES, KeySet
 from larderlake.plans import gold
 from larderlake.plans.incremental import loads_between
 from larderlake.plans.sql_reports import product_return_summary_sql
@@ -45,9 +45,18 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, settings,
 
 
 def test_only_keys_that_were_measured_to_be_small_are_broadcast(spark):
-    rows, keys = spark.range(100), spark.range(10)
-    assert "Broadcast" in final_plan(rows.join(sized(keys, BROADCAST_BYTES), "id"))
-    assert "Broadcast" not in final_plan(rows.join(sized(keys, BROADCAST_BYTES + 1), "id"))
+    rows = spark.range(100).selectExpr("string(id) AS id")
+    many = spark.range(BROADCAST_BYTES // 1000).selectExpr("lpad(id, 1000, '0') AS id")
+    assert "Broadcast" in final_plan(KeySet.of(rows, "id").keep(rows))
+    assert "SortMergeJoin" in final_plan(KeySet.of(many, "id").remove(rows))
+
+
+def test_the_range_of_the_keys_of_a_merge_reaches_the_scan_of_the_stored_table(spark, lake):
+    table = lake.silver(ORDERS)
+    table.overwrite(spark.range(100).selectExpr("string(id) AS id"))
+    keys = KeySet.of(spark.range(70, 73).selectExpr("string(id) AS id"), "id")
+    plan = final_plan(keys.keep(table.read()))
+    assert "GreaterThanOrEqual(id,70), LessThanOrEqual(id,72)" in plan
 
 
 def test_a_batch_of_loads_reads_only_its_partitions(spark, lake, lake_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -39,13 +40,14 @@ def forget_last_commit(commits: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def test_a_replayed_batch_of_files_is_not_loaded_again(lake, feed):
+def test_each_file_is_loaded_once_even_if_it_is_replayed_or_very_old(lake, feed):
     def start(lake, schedule):
         return layers.start_ingest(lake, schedule, ORDERS, date(2024, 1, 1))
 
     land(lake, "orders/b.csv", header(ORDERS), "O1", "O1")
     feed(start, {}, replay=True)
     land(lake, "orders/a.csv", header(ORDERS), "O2")
+    os.utime(Path(lake.landing_root, "orders/a.csv"), (0, 0))
     feed(start, {})
     assert_same_rows(lake.bronze(ORDERS).read().select("order_id"), [["O1"], ["O1"], ["O2"]])
 
@@ -137,3 +139,19 @@ def test_a_late_order_joins_two_sessions_across_the_end_of_a_week(lake, feed):
         monitors.read_order_bursts(lake),
         [("C", datetime(2024, 1, 7, 23), datetime(2024, 1, 8, 0, 31), 5)],
     )
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "rows"),
+    [
+        (monitors.start_pickup_matching, monitors.read_pickup_matches, 6),
+        (monitors.start_order_sessions, monitors.read_order_bursts, 3),
+        (layers.start_daily_revenue, lambda lake: lake.gold(gold.DAILY_REVENUE.name).read(), 3),
+    ],
+    ids=["pickups", "sessions", "revenue"],
+)
+def test_placeholder_dates_at_the_ends_of_the_calendar_stop_nothing(lake, feed, start, read, rows):
+    times = ["0001-01-01 00:00:00", "1970-01-01 00:00:00", "9999-12-31 23:59:59"]
+    for wave in "AB":
+        feed(start, {ORDERS: [order(wave + at, customer_id="C", order_date=at) for at in times]})
+    assert read(lake).count() == rows

@@ -22,29 +22,32 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path))
 
 
-def check_random_batches(spark, table, **options):
+def check_random_batches(spark, table, *, name_keys):
+    def merge(batch):
+        rows = frame(spark, SCHEMA, batch.values())
+        return upsert(table, rows, "id", keys_from=rows.union(rows) if name_keys else None)
+
     generator, model = random.Random(3), {}
     for _ in range(3):
         keys = [None, *generator.sample(["", " ", "a", "A", "b", "c", "d", "e"], 5)]
         batch = {key: (key, generator.choice([None, 1]), generator.choice(WEEKS)) for key in keys}
-        changes = upsert(table, frame(spark, SCHEMA, batch.values()), "id", **options)
         absent = (None, None, None)
         assert_same_rows(
-            changes.selectExpr("id", "previous.value AS was", "previous._ingested_date"),
+            merge(batch).selectExpr("id", "previous.value AS was", "previous._ingested_date"),
             [(key, *model.get(key, absent)[1:]) for key in batch if batch[key] != model.get(key)],
         )
         model.update(batch)
         assert_same_rows(read_keyed(table), model.values())
-    assert upsert(table, frame(spark, SCHEMA, batch.values()), "id", **options).isEmpty()
+    assert merge(batch).isEmpty()
     assert_same_rows(read_keyed(table), model.values())
 
 
 def test_batches_replace_insert_and_keep(spark, table, either_join):
-    check_random_batches(spark, table)
+    check_random_batches(spark, table, name_keys=True)
 
 
-def test_a_batch_that_restates_the_table_still_keeps_the_keys_it_lacks(spark, table):
-    check_random_batches(spark, table, restates_table=True)
+def test_comparing_with_the_whole_table_gives_the_same(spark, table):
+    check_random_batches(spark, table, name_keys=False)
 
 
 def test_only_the_weeks_that_lose_a_row_are_rewritten(spark, table):
