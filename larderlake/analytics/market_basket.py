@@ -13,21 +13,16 @@ from larderlake.functions.columns import has_status
 from larderlake.functions.money import ratio
 from larderlake.operators.baskets import Baskets, frequent_itemsets, pair_counts
 from larderlake.operators.communities import find_communities
-from larderlake.operators.joins import large, lookup
+from larderlake.operators.joins import lookup
 from larderlake.operators.pagerank import basket_pagerank
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize
 
 
 def delivered_baskets(order_items: DataFrame, orders: DataFrame) -> Baskets:
-    """The products of each delivered order. Quantities and repeated lines don't matter.
-
-    Repeats are dropped before the join, so an order with a huge number of lines has shrunk to one
-    row per product by the time it meets in one task.
-    """
-    contents = order_items.select("order_id", "product_id").distinct()
-    delivered = orders.where(has_status("delivered")).select("order_id")
-    return Baskets.of(contents.join(large(delivered), "order_id", "semi"), "order_id", "product_id")
+    """The products of each delivered order. Quantities and repeated lines don't matter."""
+    delivered = orders.where(has_status("delivered"))
+    return Baskets.of(order_items, "order_id", "product_id", among=delivered)
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int) -> DataFrame:

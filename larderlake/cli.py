@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from larderlake.catalog import Job, named_jobs
-from larderlake.commands import daily, sql, stream, table
+from larderlake.commands import COMMANDS
 from larderlake.sources.tables import Table
 
 # How a parameter is read from the command line, by its annotation.
@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser(prog="larderlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (daily, stream, sql, table, *named_jobs().values()):
+    for job in (*COMMANDS, *named_jobs().values()):
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(job.__name__, help=summary, description=text), job)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from larderlake.datasets import DATASETS
 from larderlake.plans import daily_batch
 from larderlake.plans.bronze import ingest
+from larderlake.plans.gold import GOLD_TABLES
 from larderlake.plans.sql_reports import run_sql
 from larderlake.quality.landing_checks import ingest_strictly
+from larderlake.sources.files import Folder
 from larderlake.sources.lake import Lake
 from larderlake.sources.tables import Table
 from larderlake.streaming import layers, monitors
@@ -47,6 +49,8 @@ def daily(
     incremental run merges only the new loads. A strict one sends faulty CSV lines to a quarantine
     table instead of loading them with nulls.
     """
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
     lake = Lake(spark, landing, bronze, silver, gold, file_format)
     daily_batch.run(
         lake,
@@ -71,10 +75,26 @@ def stream(
 
 
 def sql(spark: SparkSession, *, data_dir: str, file: str) -> DataFrame:
-    """Run the statement in a local file over the views silver_orders, silver_customers, etc."""
+    """Run the SQL statement in a local file over the silver and gold tables.
+
+    They are the views silver_orders, silver_order_items, silver_delivery_logs, silver_customers
+    and, for each gold table of the daily batch that is stored, gold_ followed by its name.
+    """
+    for name in (gold_table.name for gold_table in GOLD_TABLES):
+        if (stored := Lake.at(spark, data_dir).gold(name)).exists():
+            stored.read().createOrReplaceTempView(f"gold_{name}")
     return run_sql(spark, data_dir, Path(file).read_text(encoding="utf-8"))
 
 
-def table(spark: SparkSession, *, path: str, file_format: str = "parquet") -> DataFrame:
+def table(spark: SparkSession, *, path: str) -> DataFrame:
     """Read the current rows of one stored table."""
-    return Table(spark, path, file_format).read()
+    return Table(spark, path).read()
+
+
+def unused_folders(spark: SparkSession, *, path: str) -> None:
+    """List the folders of one stored table that can be expired while no job uses it."""
+    for folder in Table(spark, path).unused_folders():
+        print(folder)
+
+
+COMMANDS = (daily, stream, sql, table, unused_folders)

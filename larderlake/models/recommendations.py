@@ -69,7 +69,10 @@ def best_unbought(
     far is exact.
     """
     places = F.explode(F.sequence(F.lit(1), F.col("products_bought") + top))
-    candidates = lookup(shoppers.withColumn("place", places), rankings, ["taste", "place"])
+    # Each row is about to become dozens, so the tasks are not sized by the rows as they are now.
+    tasks = int(shoppers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shortlists = shoppers.repartition(tasks, "customer_id").withColumn("place", places)
+    candidates = lookup(shortlists, rankings, ["taste", "place"])
     position = F.row_number().over(Window.partitionBy("customer_id", "taste").orderBy("place"))
     return (
         candidates.join(bought, ["customer_id", "product_id"], "anti")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larderlake.operators.joins import lookup, union_all
+from larderlake.operators.joins import large, lookup, union_all
 from larderlake.runtime import materialize, materialize_measured
 
 STRIP_WIDTH = 256
@@ -28,18 +28,29 @@ class Baskets:
     largest: int
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, width: int = STRIP_WIDTH) -> Baskets:
-        """The distinct non-null items of each basket.
-
-        Repeats are dropped before the window, so it sees each item of the range at most once.
+    def of(
+        cls,
+        rows: DataFrame,
+        basket: str,
+        item: str,
+        *,
+        among: DataFrame | None = None,
+        width: int = STRIP_WIDTH,
+    ) -> Baskets:
+        """The distinct non-null items of each basket, or of each that has its row in ``among``.
+
+        Repeats are dropped first. However many rows a basket has, the join and the window therefore
+        see each item of the range at most once.
         """
+        contents = rows.select(basket, item).dropna().distinct()
+        if among is not None:
+            # Not a semi join, which Spark might move ahead of dropping the repeats.
+            contents = contents.join(large(among.select(basket)), basket)
         in_order = Window.partitionBy("basket").orderBy("item")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         strip = F.ceil(F.row_number().over(in_order) / width)
         strips, found = materialize_measured(
-            rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-            .dropna()
-            .distinct()
+            contents.toDF("basket", "item")
             .withColumns({"size": F.count("*").over(whole), "strip": strip})
             .groupBy("basket", "size", "strip")
             .agg(F.sort_array(F.collect_list("item")).alias("items")),
@@ -54,7 +65,7 @@ class Baskets:
         return self.strips.select("basket", "size", F.explode("items").alias("item"))
 
     @property
-    def has_large(self) -> bool:
+    def has_bulk(self) -> bool:
         return self.largest > self.width
 
     def ordinary(self) -> Baskets:
@@ -62,7 +73,7 @@ class Baskets:
         strips = self.strips.where(F.col("size") <= self.width)
         return replace(self, strips=strips, largest=min(self.largest, self.width))
 
-    def large(self) -> Baskets:
+    def bulk(self) -> Baskets:
         """The baskets that take several strips."""
         return replace(self, strips=self.strips.where(F.col("size") > self.width))
 
@@ -78,8 +89,8 @@ def pair_counts(baskets: Baskets, min_count: int) -> DataFrame:
     is_set_aside = F.col("basket").isin(set_aside)
     rest = replace(baskets, strips=baskets.strips.where(~is_set_aside))
     pairs = _pairs_within_strips(rest)
-    if baskets.has_large:
-        pairs = pairs.union(_pairs_across_strips(rest.large()))
+    if baskets.has_bulk:
+        pairs = pairs.union(_pairs_across_strips(rest.bulk()))
     counts = pairs.groupBy("a", "b").count()
     if set_aside:
         aside = baskets.members.where(is_set_aside).groupBy("item").agg(F.collect_list("basket"))
@@ -127,9 +138,9 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
 
 
 def _largest(baskets: Baskets, how_many: int) -> list:
-    if how_many < 1 or not baskets.has_large:
+    if how_many < 1 or not baskets.has_bulk:
         return []
-    by_size = baskets.large().strips.where("strip = 1").orderBy(F.desc("size"), "basket")
+    by_size = baskets.bulk().strips.where("strip = 1").orderBy(F.desc("size"), "basket")
     return [row.basket for row in by_size.select("basket").take(how_many)]
 
 
@@ -156,7 +167,7 @@ def _pairs_across_strips(baskets: Baskets) -> DataFrame:
         "basket", "other AS strip", "strip AS other", "items AS b"
     )
     return (
-        rows.join(columns.hint("merge"), ["basket", "strip", "other"])
+        rows.join(large(columns), ["basket", "strip", "other"])
         .select(F.explode("a").alias("a"), "b")
         .select("a", F.explode("b").alias("b"))
     )

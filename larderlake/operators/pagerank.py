@@ -70,10 +70,10 @@ def _build_network(baskets: Baskets) -> _Network:
     )
     edges = lookup(edges, nodes.selectExpr("item AS other", "node AS target"), "other")
     weights, hub_members = [edges.select("item", "target", "weight")], None
-    if baskets.has_large:
-        hubs = baskets.large().strips.where("strip = 1").select("basket")
+    if baskets.has_bulk:
+        hubs = baskets.bulk().strips.where("strip = 1").select("basket")
         hubs = materialize(hubs.withColumn("hub", -1 - F.monotonically_increasing_id()))
-        hub_members = lookup(lookup(baskets.large().members, hubs, "basket"), nodes, "item")
+        hub_members = lookup(lookup(baskets.bulk().members, hubs, "basket"), nodes, "item")
         hub_members = materialize(hub_members.select("hub", "item", "node"))
         weights.append(hub_members.selectExpr("item", "hub AS target", "1 AS weight"))
         # A hub hands each member its own contribution back too; this loop takes that off again.

@@ -47,6 +47,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     tag: str | None = None
+    file_format: str = "parquet"
 
     @property
     def schema(self) -> str:
@@ -65,7 +66,10 @@ class Version:
 
 
 class Table:
-    """A table at ``path``, optionally partitioned by one date or integer column."""
+    """A table at ``path``, optionally partitioned by one date or integer column.
+
+    ``file_format`` applies when the table is created or overwritten; after that it knows its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
@@ -74,6 +78,7 @@ class Table:
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has completed."""
         return self._version_file() is not None
 
     def has(self, tag: str | None) -> bool:
@@ -117,14 +122,14 @@ class Table:
 
     def create(self, schema: str, *, adopt: str | None = None) -> None:
         """Start a new table: empty, or with the files at ``adopt``, which are not copied."""
-        self._publish(Version(types=_types(StructType.fromDDL(schema)), adopted=adopt), tag=None)
+        types = _types(StructType.fromDDL(schema))
+        self._publish(Version(types=types, adopted=adopt, file_format=self.file_format), tag=None)
 
     def overwrite(
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
     ) -> int:
         """Make ``rows`` the whole table. Like every write, returns the number of rows written."""
-        emptied = Version(self.version().number, _types(rows.schema), partition_by)
-        return self._add(emptied, rows, tag)
+        return self._add(self._emptied(self.version(), rows, partition_by), rows, tag)
 
     def append(
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
@@ -159,7 +164,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _reader(self, version: Version) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).schema(version.schema)
+        return self.spark.read.format(version.file_format).schema(version.schema)
 
     def _load(self, version_file: str | None) -> Version:
         if version_file is None:
@@ -172,14 +177,21 @@ class Table:
     def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._root.names(f"{write}/*=*")]
 
+    def _emptied(self, current: Version, rows: DataFrame, partition_by: str | None) -> Version:
+        """A version with the number of ``current`` that holds nothing, laid out for ``rows``."""
+        types = _types(rows.schema)
+        return Version(current.number, types, partition_by, file_format=self.file_format)
+
     def _accepting(self, rows: DataFrame, partition_by: str | None) -> Version:
         """The current version, provided ``rows`` can be stored beside what it holds."""
         current, types = self.version(), _types(rows.schema)
-        if current.number and current.types != types:
+        if not current.number:
+            return self._emptied(current, rows, partition_by)
+        if current.types != types:
             raise ValueError(f"{self.path} holds {current.types}, not {types}")
         if current.folders and current.partition_by != partition_by:
             raise ValueError(f"{self.path} is not partitioned by {partition_by}")
-        return replace(current, types=current.types or types, partition_by=partition_by)
+        return replace(current, partition_by=partition_by)
 
     def _add(self, base: Version, rows: DataFrame, tag: str | None) -> int:
         if self.has(tag):
@@ -188,7 +200,7 @@ class Table:
         write = f"_write=w{uuid.uuid4().hex[:16]}"
         counter = Observation()
         rows.observe(counter, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{write}", format=self.file_format, partitionBy=base.partition_by
+            f"{self.path}/{write}", format=base.file_format, partitionBy=base.partition_by
         )
         written = self._partition_folders(write) if base.partition_by else [write]
         self._publish(replace(base, folders=base.folders + written), tag)

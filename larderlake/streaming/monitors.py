@@ -89,9 +89,9 @@ def match_pickups(events: DataFrame, max_wait: int) -> DataFrame:
     """Each order event with each pickup of that order at most ``max_wait`` seconds later, or nulls.
 
     Joining on a cell of time as well as on the order keeps an id that was used for a great many
-    events from pairing all of them.
+    events from pairing all of them. Events that were logged by several batches count once.
     """
-    cell = F.floor(F.unix_seconds("at") / max(max_wait, 1))
+    events, cell = events.distinct(), F.floor(F.unix_seconds("at") / max(max_wait, 1))
     orders = events.where("delivery_id IS NULL").select(
         "order_id", F.col("at").alias("order_date"), cell.alias("cell")
     )
@@ -103,12 +103,8 @@ def match_pickups(events: DataFrame, max_wait: int) -> DataFrame:
     )
     wait = seconds_between("order_date", "pickup_time")
     in_time = F.expr("order_id = picked_order AND cell = order_cell") & wait.between(0, max_wait)
-    return (
-        orders.join(large(pickups), in_time, "left")
-        .select("order_id", "cell", "order_date", "delivery_id", "pickup_time")
-        .distinct()
-        .withColumn("wait_seconds", wait)
-        .drop("cell")
+    return orders.join(large(pickups), in_time, "left").select(
+        "order_id", "order_date", "delivery_id", "pickup_time", wait.alias("wait_seconds")
     )
 
 

@@ -77,6 +77,11 @@ def test_two_days_from_the_command_line(spark, lake, lake_dir, tmp_path, capsys)
     assert "returned" in capsys.readouterr().out
 
 
+def test_a_mistyped_landing_folder_is_not_taken_for_an_empty_day(lake):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        run_daily(lake, "2024-01-02")
+
+
 def test_a_run_that_stopped_in_gold_resumes_with_what_is_missing(lake):
     land_first_day(lake)
     last_step, steps = ("gold", "customer_summary"), []

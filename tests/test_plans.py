@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from datetime import date
 
+from larderlake import runtime
+from larderlake.analytics.market_basket import delivered_baskets
 from larderlake.datasets import LOAD_DATE, ORDERS
 from larderlake.operators.joins import BROADCAST_BYTES, KeySet
 from larderlake.plans import gold
@@ -44,6 +46,17 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, settings,
     assert "skew=true" in final_plan(product_return_summary_sql(spark, data_dir))
 
 
+def test_repeated_products_are_dropped_before_an_order_meets_in_one_task(
+    spark, dirty_dir, monkeypatch
+):
+    stages, store = [], runtime.materialize
+    monkeypatch.setattr(runtime, "materialize", lambda rows: stages.append(rows) or store(rows))
+    views = SilverViews(spark, dirty_dir)
+    delivered_baskets(views.order_items, views.order_headers)
+    _, before_join = final_plan(stages[0]).split("SortMergeJoin")
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+, product_id", before_join)
+
+
 def test_only_keys_that_were_measured_to_be_small_are_broadcast(spark):
     rows = spark.range(100).selectExpr("string(id) AS id")
     many = spark.range(BROADCAST_BYTES // 1000).selectExpr("lpad(id, 1000, '0') AS id")

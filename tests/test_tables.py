@@ -32,7 +32,7 @@ def test_appends_add_up_and_an_overwrite_starts_over(spark, tmp_path, rows, file
     assert table.append(rows((MONDAY, 1)), partition_by="day") == 1
     read_earlier = table.read()
     assert table.overwrite(rows((TUESDAY, 3))) == 1
-    assert_same_rows(table.read(), [(TUESDAY, 3)])
+    assert_same_rows(Table(spark, table.path).read(), [(TUESDAY, 3)])
     assert_same_rows(read_earlier, [(MONDAY, 1), (MONDAY, 1), (None, 2)])
 
 
