@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from larderlake.datasets import ORDER_ITEMS
 from larderlake.functions.columns import has_status
 from larderlake.functions.times import utc_date, utc_month
 from larderlake.operators.cumulative import in_range_blocks, running_totals
+from larderlake.operators.skew import heavy_hitters
 from larderlake.plans.conform import purchases
 from larderlake.plans.views import SilverViews
 from larderlake.sources.inputs import read_bronze
@@ -21,8 +20,6 @@ ACTIVITY_PERIODS = (1, 7, 28)
 # Sketches of 2^14 slots have a standard error of about 0.8%.
 _SKETCH_BITS = 14
 _RANK_ACCURACY = 2_000
-_TRACKED_ITEMS = 10_000
-_SKETCHES_PER_MERGE = 256
 
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
@@ -65,40 +62,6 @@ def basket_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The values on at least ``min_share`` of the rows, in one scan that shuffles only sketches.
-
-    A frequent-items sketch is off by at most 3.5 / slots of all rows, in any order of input. Values
-    that close to the limit are reported too, so that none above it is missed.
-    """
-    error = 3.5 / _TRACKED_ITEMS
-    if min_share < 3 * error:
-        raise ValueError(f"shares below {3 * error:.2%} are too small for the sketch to resolve")
-    most = math.ceil(1 / (min_share - 2 * error))
-    # Sketches are merged in two steps, so that no task receives one from every other task.
-    merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge_group")
-    summary = (
-        rows.dropna(subset=column)
-        .select(column, merge_group)
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_ITEMS}) AS sketch"),
-            F.count("*").alias("row_count"),
-        )
-        # Grouping by a constant gives no row for no input; combining no sketches would fail.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
-            F.sum("row_count").alias("total_rows"),
-        )
-    )
-    return (
-        summary.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
-        .where(F.col("count") >= (min_share - error) * F.col("total_rows"))
-        .toDF(column, "estimated_rows", "total_rows")
-    )
-
-
 def audience_overlaps(sold: DataFrame) -> DataFrame:
     """The buyers of either and of both of each two categories, from one theta sketch for each."""
     sketches = (

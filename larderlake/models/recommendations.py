@@ -19,7 +19,7 @@ from larderlake.models.store import TRAINING_CUTOFF, ModelStore
 from larderlake.operators.cumulative import in_range_blocks, running_totals
 from larderlake.operators.joins import lookup
 from larderlake.plans.views import SilverViews
-from larderlake.runtime import materialize, materialize_measured
+from larderlake.runtime import materialize, materialize_measured, shuffle_partitions
 
 # The taste of all customers together, which is the plain best-seller list.
 EVERYONE = -1
@@ -70,7 +70,7 @@ def best_unbought(
     """
     places = F.explode(F.sequence(F.lit(1), F.col("products_bought") + top))
     # Each row is about to become dozens, so the tasks are not sized by the rows as they are now.
-    tasks = int(shoppers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(shoppers.sparkSession)
     shortlists = shoppers.repartition(tasks, "customer_id").withColumn("place", places)
     candidates = lookup(shortlists, rankings, ["taste", "place"])
     position = F.row_number().over(Window.partitionBy("customer_id", "taste").orderBy("place"))

@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larderlake.operators.skew import SALT, salt_hot_keys, spark_sees_skew, splittable
+
 BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_ROW = 48
-_MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,12 +25,7 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An equi-join in which null matches null. Each key column appears once in the result."""
-    twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return _join_on(left, right, keys, how, null_safe=True)
 
 
 def lookup(
@@ -39,12 +35,21 @@ def lookup(
     how: str = "inner",
     *,
     null_safe: bool = False,
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join ``facts``, in which one key may hold a large share of the rows, to ``dimension``."""
+    """Join ``facts``, in which one key may hold a large share of the rows, to ``dimension``.
+
+    ``how`` is inner, left, semi or anti, and ``also`` a further condition for a match. A hot key is
+    left to adaptive execution where that will split it, and is salted otherwise.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if null_safe:
-        return join_null_safe(facts, splittable(dimension), keys, how)
-    return facts.join(splittable(dimension), keys, how)
+    if spark_sees_skew(facts.sparkSession):
+        dimension = splittable(dimension)
+    else:
+        facts, dimension, keys = salt_hot_keys(facts, dimension, keys)
+    if null_safe or also is not None:
+        return _join_on(facts, dimension, keys, how, null_safe, also).drop(SALT)
+    return facts.join(dimension, keys, how).drop(SALT)
 
 
 def large(side: DataFrame) -> DataFrame:
@@ -56,18 +61,6 @@ def large(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def splittable(dimension: DataFrame) -> DataFrame:
-    """Prepare the side with one row per key, so that Spark can split a hot key on the other.
-
-    Adaptive execution splits a skewed partition only if both sides come straight from the join's
-    own shuffles. A side that was just grouped or deduplicated on the key would keep its
-    partitioning, and the hot key would land in one task. Coalescing to more partitions than there
-    are moves no row, but makes the planner shuffle that side, measure it, and then either
-    broadcast it or split the hot key.
-    """
-    return dimension.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
-
-
 def key_bytes(key: str) -> Column:
     """What a row that holds only the text column ``key`` takes up in a broadcast."""
     return F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ROW
@@ -110,3 +103,22 @@ class KeySet:
 
     def _join_side(self) -> DataFrame:
         return F.broadcast(self.keys) if self.is_small else large(self.keys.distinct())
+
+
+def _join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    also: Column | None = None,
+) -> DataFrame:
+    twins = {key: f"_right_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    condition = [F.expr(f"`{key}` {equals} `{twin}`") for key, twin in twins.items()]
+    if also is not None:
+        condition.append(also)
+    joined = left.join(right.withColumnsRenamed(twins), condition, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())

@@ -17,7 +17,7 @@ from larderlake.functions.money import TOTAL, sum_of_amounts, to_amount
 from larderlake.functions.privacy import mask
 from larderlake.functions.times import parse_timestamp, utc_date
 from larderlake.operators.dedup import survivors
-from larderlake.operators.joins import join_null_safe, large, splittable
+from larderlake.operators.joins import join_null_safe, large, lookup
 from larderlake.plans.conform import ORDER_TOTALS, price_lines
 from larderlake.plans.views import SilverViews
 from larderlake.sources.inputs import read_bronze
@@ -75,17 +75,13 @@ def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFram
     """
     views = SilverViews(spark, data_dir)
     versions = customer_versions(views.bronze(CUSTOMERS)).selectExpr(
-        "customer_id AS holder", "version_no", "city AS home_city", "valid_from", "valid_to"
-    )
-    valid_that_day = F.expr(
-        "customer_id = holder AND valid_from <= day AND (valid_to IS NULL OR day < valid_to)"
+        "customer_id", "version_no", "city AS home_city", "valid_from", "valid_to"
     )
+    valid_that_day = F.expr("valid_from <= day AND (valid_to IS NULL OR day < valid_to)")
     orders = views.orders.select("order_id", "customer_id", "order_date", "city", "order_total")
-    return (
-        orders.withColumn("day", utc_date("order_date"))
-        .join(splittable(large(versions)), valid_that_day, "left")
-        .select(*orders.columns, "version_no", "home_city")
-    )
+    dated = orders.withColumn("day", utc_date("order_date"))
+    placed = lookup(dated, large(versions), "customer_id", "left", also=valid_that_day)
+    return placed.select(*orders.columns, "version_no", "home_city")
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ WITH cells AS (
 declared AS (
     SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text
     FROM information_schema.columns
-    WHERE starts_with(table_name, 'raw_') AND NOT starts_with(column_name, '_')
+    WHERE table_name IN ('raw_orders', 'raw_order_items', 'raw_delivery_logs', 'raw_customers')
+      AND NOT starts_with(column_name, '_')
 )
 SELECT table_name, column_name, count(cells.column_name) AS row_count,
        count(cells.column_name) - count(text) - count(number) AS null_count,

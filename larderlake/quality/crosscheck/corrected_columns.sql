@@ -13,7 +13,7 @@ WITH cells (table_name, id, loaded, column_name, value) AS (
     UNION ALL
     SELECT 'raw_order_items', item_id, _ingested_date,
            unnest(['order_id', 'product_id', 'product_name', 'category', 'qty', 'unit_price', 'discount_pct']),
-           unnest([order_id, product_id, product_name, category, qty::TEXT, unit_price::TEXT, discount_pct::TEXT])
+           unnest([order_id, product_id, product_name, category, qty::TEXT, (unit_price + 0.0)::TEXT, (discount_pct + 0.0)::TEXT])
     FROM (
         FROM raw_order_items
         QUALIFY 1 = row_number() OVER (
@@ -26,7 +26,7 @@ WITH cells (table_name, id, loaded, column_name, value) AS (
     UNION ALL
     SELECT 'raw_delivery_logs', delivery_id, _ingested_date,
            unnest(['order_id', 'rider_id', 'pickup_time', 'delivery_time', 'zone', 'distance_km', 'status']),
-           unnest([order_id, rider_id, pickup_time, delivery_time, zone, distance_km::TEXT, status])
+           unnest([order_id, rider_id, pickup_time, delivery_time, zone, (distance_km + 0.0)::TEXT, status])
     FROM (
         FROM raw_delivery_logs
         QUALIFY 1 = row_number() OVER (

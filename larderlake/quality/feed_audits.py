@@ -14,7 +14,6 @@ from larderlake.datasets import (
     SOURCE_FILE,
     Dataset,
 )
-from larderlake.operators.joins import lookup
 from larderlake.plans.history import daily_versions
 from larderlake.quality.findings import audit_each_table
 
@@ -39,7 +38,7 @@ def find_variants(bronze: DataFrame, dataset: Dataset) -> DataFrame:
         F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("usual_spelling"),
         F.max("row_count").alias("usual_row_count"),
     )
-    compared = lookup(spellings, usual, ["column_name", "label"]).drop("label")
+    compared = spellings.join(usual, ["column_name", "label"]).drop("label")
     return compared.where("spelling != usual_spelling")
 
 

@@ -14,7 +14,7 @@ from larderlake.operators.baskets import Baskets, frequent_itemsets, pair_counts
 from larderlake.operators.communities import find_communities
 from larderlake.operators.components import connected_components, link_holders
 from larderlake.operators.pagerank import basket_pagerank
-from tests.builders import frame
+from tests.builders import frame, line, order, write_data_dir
 from tests.support import assert_same_rows, sql_rows, tuples
 
 
@@ -100,10 +100,12 @@ def test_pagerank_is_exact_with_bulk_orders(baskets, contents):
     assert by_first_column(basket_pagerank(baskets)) == solve_pagerank(contents)
 
 
-def test_product_centrality_solves_its_equation(spark, small_dir):
-    ranked = market_basket.product_centrality(spark, small_dir)
+@pytest.mark.parametrize("folder", ["dirty_dir", "small_dir"])
+def test_product_centrality_solves_its_equation(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    ranked = market_basket.product_centrality(spark, data_dir)
     assert ranked.columns == ["product_id", "neighbours", "strength", "score"]
-    assert by_first_column(ranked) == solve_pagerank(sold_baskets(small_dir))
+    assert by_first_column(ranked) == solve_pagerank(sold_baskets(data_dir))
 
 
 @pytest.mark.parametrize(("folder", "percent"), [("dirty_dir", 0), ("small_dir", 1)])
@@ -130,6 +132,27 @@ def test_planted_communities_are_found(spark):
     assert sorted(found.values(), key=min) == [*groups, {"x", "y"}]
 
 
+def test_shelves_are_named_after_best_sellers_and_untied_products_stand_alone(spark, tmp_path):
+    sold = [["tea", "milk", "milk"]] * 6 + [["soap", "", None]] * 6 + [["tea", "soap"]] * 2
+    sold += [["tea", "rare"], [None]]
+    data_dir = write_data_dir(
+        tmp_path,
+        raw_orders=[order(f"O{number}") for number in range(len(sold))],
+        raw_order_items=[
+            line(f"L{number}-{place}", f"O{number}", product_id=product)
+            for number, products in enumerate(sold)
+            for place, product in enumerate(products)
+        ],
+    )
+    assert by_first_column(market_basket.product_communities(spark, data_dir)) == {
+        "tea": ("tea", 2, 9, 0.75),
+        "milk": ("tea", 2, 6, 1.0),
+        "soap": ("soap", 2, 8, 0.75),
+        "": ("soap", 2, 6, 1.0),
+        "rare": ("rare", 1, 1, None),
+    }
+
+
 def test_product_communities_beat_the_categories_as_a_layout(spark, medium_dir):
     contents = sold_baskets(medium_dir)
     ties = {pair: count for pair, count in count_pairs(contents).items() if count >= 2}

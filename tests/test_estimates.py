@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.analytics import estimates
+from larderlake.operators.skew import heavy_hitters
 from tests.support import sql_rows, tuples
 
 
@@ -69,10 +70,10 @@ def test_heavy_products(spark, data_dir):
 def test_heavy_hitters_are_found_among_far_more_values_than_the_sketch_holds(spark):
     value = "CASE WHEN id < 2000 THEN 'early' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
     rows = spark.range(400_000).selectExpr(f"{value} AS value")
-    found = {value: n for value, n, _ in tuples(estimates.heavy_hitters(rows, "value", 0.005))}
+    found = {value: n for value, n, _ in tuples(heavy_hitters(rows, "value", 0.005))}
     assert found == pytest.approx({"early": 2_000, "hot": 132_667}, abs=140)
     with pytest.raises(ValueError, match="too small"):
-        estimates.heavy_hitters(rows, "value", 0.0001)
+        heavy_hitters(rows, "value", 0.0001)
 
 
 def test_category_overlap(spark, data_dir):
