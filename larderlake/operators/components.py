@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import lookup
-from larderlake.runtime import materialize
+from larderlake.runtime import materialize, release
 
 
 def link_holders(holdings: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
     edges = materialize(downhill.where("node != parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, previous = materialize(_small_star(_large_star(edges))), edges
+        release(previous)
     return edges
 
 

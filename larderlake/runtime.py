@@ -10,14 +10,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _scratch_lock = threading.Lock()
+_local_scratch: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _stages_made: ContextVar[list[str]] = ContextVar("stages_made")
 
 
@@ -33,8 +36,9 @@ def scratch_root(spark: SparkSession) -> str:
             return root.rstrip("/")
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="larderlake-"))
-        return context.getCheckpointDir()
+        if context not in _local_scratch:
+            _local_scratch[context] = tempfile.mkdtemp(prefix="larderlake-")
+        return _local_scratch[context]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -57,7 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
     _stages_made.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stage = spark.read.schema(rows.schema).parquet(path)
+    _stage_folders[stage] = path
+    return stage
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -67,6 +73,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*stages: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop can release its previous state without knowing
+    whether that was its caller's input.
+    """
+    for stage in stages:
+        if folder := _stage_folders.pop(stage, None):
+            _remove_stage(stage.sparkSession, folder)
+
+
+def _remove_stage(spark: SparkSession, folder: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that :func:`materialize` makes in this thread when the block ends.
@@ -79,8 +101,8 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _stages_made.reset(token)
-        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for folder in made:
+            _remove_stage(spark, folder)
 
 
 def concurrently(
