@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.datasets import ORDER_ITEMS
@@ -16,7 +16,9 @@ from larderlake.operators.communities import find_communities
 from larderlake.operators.joins import lookup
 from larderlake.operators.pagerank import basket_pagerank
 from larderlake.plans.views import SilverViews
-from larderlake.runtime import materialize
+from larderlake.runtime import materialize, release
+
+_PRODUCT, _HUB = "p", "h"
 
 
 def delivered_baskets(order_items: DataFrame, orders: DataFrame) -> Baskets:
@@ -55,31 +57,51 @@ def bundle_candidates(baskets: Baskets, min_baskets: int, min_support: float) ->
     )
 
 
+def product_ties(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The ``count`` of baskets that tie the nodes ``a`` and ``b``, each a letter and an id.
+
+    Where single baskets count, a bulk order is not expanded into pairs. It is a hub, tied once to
+    each of its products.
+    """
+
+    def node(name: str, kind: str = _PRODUCT) -> Column:
+        return F.concat(F.lit(kind), name)
+
+    pairs = pair_counts(baskets if min_baskets > 1 else baskets.ordinary(), min_baskets)
+    ties = pairs.withColumns({"a": node("a"), "b": node("b")})
+    if min_baskets > 1:
+        return ties
+    return ties.union(baskets.bulk().members.select(node("item"), node("basket", _HUB), F.lit(1)))
+
+
 def shelf_groups(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every product sold, with its community and the share of its ties that stay inside it."""
-    ties = materialize(pair_counts(baskets, min_baskets))
+    ties = materialize(product_ties(baskets, min_baskets))
+    membership = find_communities(ties)
     labelled = materialize(
-        baskets.members.groupBy(F.col("item").alias("node"))
+        baskets.members.groupBy(F.concat(F.lit(_PRODUCT), "item").alias("node"), "item")
         .agg(F.count("*").alias("baskets"))
-        .join(find_communities(ties), "node", "left")
+        .join(membership, "node", "full")
         .withColumn("community", F.coalesce("community", "node"))
     )
-    communities = labelled.groupBy("community").agg(
-        F.min_by("node", F.struct(-F.col("baskets"), "node")).alias("community_id"),
+    release(membership)
+    products = labelled.dropna(subset="item")
+    communities = products.groupBy("community").agg(
+        F.min_by("item", F.struct(-F.col("baskets"), "item")).alias("community_id"),
         F.count("*").alias("community_size"),
     )
     ends = ties.selectExpr("stack(2, a, b, b, a) AS (node, other)", "count")
-    ends = lookup(ends, labelled.selectExpr("node AS other", "community AS across"), "other")
+    reaching = lookup(ends, labelled.selectExpr("node AS other", "community AS across"), "other")
     inside = F.when(F.col("across") == F.col("community"), F.col("count")).otherwise(0)
     loyalty = (
-        lookup(ends, labelled, "node")
+        lookup(reaching, labelled, "node", hot_in=ends)
         .groupBy("node")
         .agg(ratio(F.sum(inside), F.sum("count")).alias("inside_share"))
     )
     return (
-        lookup(labelled, communities, "community")
+        lookup(products, communities, "community")
         .join(loyalty, "node", "left")
-        .withColumnRenamed("node", "product_id")
+        .withColumnRenamed("item", "product_id")
         .select("product_id", "community_id", "community_size", "baskets", "inside_share")
     )
 
@@ -116,11 +138,11 @@ def product_centrality(spark: SparkSession, data_dir: str, *, damping: float = 0
     return ranked.withColumnRenamed("item", "product_id")
 
 
-def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int = 2) -> DataFrame:
+def product_communities(spark: SparkSession, data_dir: str, *, min_baskets: int = 1) -> DataFrame:
     """Split the range into groups that are bought together, for shelf layout and picking zones.
 
-    Two products are tied if they share ``min_baskets`` baskets, since a single one is mostly
-    chance. A community is named after its best seller, and a product without ties stands alone.
+    Two products are tied as strongly as they share baskets; a higher ``min_baskets`` ignores weak
+    ties. A community is named after its best seller, and a product without ties stands alone.
     A low ``inside_share`` marks a product that sells with everything and belongs in a central spot.
     """
     return shelf_groups(_baskets(spark, data_dir), min_baskets)

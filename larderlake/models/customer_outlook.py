@@ -6,6 +6,7 @@ are then applied at the cutoff itself. Nothing dated from the cutoff on enters a
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,35 +24,46 @@ from larderlake.runtime import materialize
 
 HORIZON_DAYS = 28
 
-# Both vantage points look back equally far, so that their figures mean the same.
-_LOOKBACK_DAYS = 56
-_HALF_LIFE_DAYS = 14
+# Every purchase counts, with a weight that halves over these many days.
+_HALF_LIFE_DAYS = 56
+_FRESH_HALF_LIFE_DAYS = 14
 _SURELY_GONE_AFTER_ORDERS = 8
 
 
 def vantage_points(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Each known buyer's history and next four weeks: one horizon before ``cutoff``, and at it."""
+    """Each known buyer's history and next four weeks: one horizon before ``cutoff``, and at it.
+
+    The later vantage point has more history behind it. Each decayed sum is therefore divided by the
+    share of its weights that falls on days with any trade, so that both mean the same.
+    """
     age, amount = F.col("age"), F.greatest(F.col("order_total").cast("double"), F.lit(0.0))
-    in_lookback, ahead = age.between(1, _LOOKBACK_DAYS), age.between(1 - HORIZON_DAYS, 0)
-    freshness = F.pow(0.5, age / _HALF_LIFE_DAYS)
+    earlier = cutoff - timedelta(days=HORIZON_DAYS)
+    day = utc_date("order_date").alias("day")
+    bought = materialize(purchases(orders).select("customer_id", day, "order_total"))
+    trading_days = [row.day for row in bought.select("day").distinct().collect()]
 
-    def looking_back(value: Column) -> Column:
-        return F.sum(F.when(in_lookback, value).otherwise(0))
+    def looking_back(value: Column, half_life: int) -> Column:
+        decay = 0.5 ** (1 / half_life)
+
+        def exposure(vantage: date) -> float:
+            weights = (decay ** (vantage - day).days for day in trading_days if day < vantage)
+            return math.fsum(weights) * (1 - decay) / decay or 1.0
+
+        seen = F.when(F.col("vantage") == cutoff, exposure(cutoff)).otherwise(exposure(earlier))
+        return F.sum(F.when(age > 0, value * F.pow(decay, age) / seen).otherwise(0))
 
-    earlier = cutoff - timedelta(days=HORIZON_DAYS)
     buyers = materialize(
-        purchases(orders)
-        .withColumn("vantage", F.explode(F.lit([earlier, cutoff])))
-        .withColumn("age", F.datediff("vantage", utc_date("order_date")))
+        bought.withColumn("vantage", F.explode(F.lit([earlier, cutoff])))
+        .withColumn("age", F.datediff("vantage", "day"))
         .groupBy("customer_id", "vantage")
         .agg(
             F.min(F.when(age > 0, age)).alias("days_idle"),
             F.max(age).alias("days_known"),
             F.count_if(age > 0).alias("orders_ever"),
-            looking_back(F.lit(1)).alias("orders"),
-            looking_back(freshness).alias("fresh_orders"),
-            looking_back(amount).alias("spend"),
-            looking_back(amount * freshness).alias("fresh_spend"),
+            looking_back(F.lit(1), _HALF_LIFE_DAYS).alias("orders"),
+            looking_back(F.lit(1), _FRESH_HALF_LIFE_DAYS).alias("fresh_orders"),
+            looking_back(amount, _HALF_LIFE_DAYS).alias("spend"),
+            looking_back(amount, _FRESH_HALF_LIFE_DAYS).alias("fresh_spend"),
             (F.count_if(ahead) == 0).alias("is_churned"),
             total(F.when(ahead, F.col("order_total"))).alias("actual_spend"),
         )

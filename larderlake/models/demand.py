@@ -15,10 +15,10 @@ from larderlake.runtime import materialize
 
 SERIES = ["city", "category"]
 
-_HISTORY_DAYS = 84
 _HALF_LIFE_DAYS = 28
 # A day on which the whole business sold this many times more or less than usual is a one-off.
 _ONE_OFF_FACTOR = 1.5
+_ONE_OFF_WEIGHT = 0.05
 
 
 def weekday_pattern(history: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def forecast_units(sold: DataFrame, cutoff: date, days: int, store: ModelStore)
     """Daily units of each city and category for the ``days`` from ``cutoff``, next to the actuals.
 
     A single series is too thin to show its own weekly rhythm, so all share that of the business.
-    Each has its own level: its recent share of the usual sales, leaving out holidays and outages.
+    Each has its own level: its share of the usual sales over all history, in which a day counts the
+    less the older it is, and holidays and outages hardly at all.
     """
     day, age = F.col("day"), F.datediff(F.lit(cutoff), "day")
     daily = materialize(
@@ -44,15 +45,14 @@ def forecast_units(sold: DataFrame, cutoff: date, days: int, store: ModelStore)
         .groupBy(*SERIES, "day")
         .agg(F.zeroifnull(F.sum("qty")).alias("units"))
     )
-    history = daily.where(age.between(1, _HISTORY_DAYS))
+    history = daily.where(age > 0)
     units, usual = F.col("units"), F.col("usual_units")
     ordinary = units.between(usual / _ONE_OFF_FACTOR, usual * _ONE_OFF_FACTOR)
-    weight = F.when(ordinary, F.pow(0.5, age / _HALF_LIFE_DAYS)).otherwise(0.0)
+    weight = F.pow(0.5, age / _HALF_LIFE_DAYS) * F.when(ordinary, 1).otherwise(_ONE_OFF_WEIGHT)
     calendar = store.save("calendar", weekday_pattern(history).withColumn("weight", weight))
     exposure = calendar.agg(F.sum(F.col("weight") * usual)).scalar()
     levels = (
-        daily.where(age > 0)
-        .join(calendar.select("day", "weight"), "day", "left")
+        history.join(calendar.select("day", "weight"), "day", "left")
         .groupBy(*SERIES)
         .agg(F.sum(F.col("weight") * units).alias("level"))
         .withColumn("level", F.try_divide("level", exposure))

@@ -68,10 +68,10 @@ class Regression:
         return 1 / (1 + F.exp(-linear)) if self.logistic else linear
 
     def _fit(self, examples: DataFrame, found: Mapping) -> dict[str, float]:
-        """The coefficients; only an intercept if there is too little to learn from."""
+        """The coefficients; only an intercept if the label or every feature is constant."""
         varying = [name for name in self.features if found[name]]
         count, total = found["_rows"], found["_sum"] or 0.0
-        if not (varying and found["label"] and count > 2 * len(varying)):
+        if not (varying and found["label"]):
             if self.logistic:
                 return {"intercept": math.log((total + 0.5) / (count - total + 0.5))}
             return {"intercept": total / max(count, 1)}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import large, lookup, union_all
-from larderlake.runtime import materialize, materialize_measured
+from larderlake.runtime import materialize, materialize_measured, release, shuffle_partitions
 
 STRIP_WIDTH = 256
 _MOST_SET_ASIDE = 64
@@ -117,9 +117,14 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail")
     )
-    levels = []
+    levels, stored = [], in_play
     while True:
-        grown = _grow_prefixes(materialize(in_play.where(F.size("tail") > 1)))
+        outdated = stored
+        stored, tails = materialize_measured(
+            in_play.where(F.size("tail") > 1), longest=F.zeroifnull(F.max(F.size("tail")))
+        )
+        release(outdated)
+        grown = _grow_prefixes(stored, baskets.width, tails["longest"])
         extensions, found = materialize_measured(
             grown.select("prefix", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")
@@ -144,11 +149,24 @@ def _largest(baskets: Baskets, how_many: int) -> list:
     return [row.basket for row in by_size.select("basket").take(how_many)]
 
 
-def _grow_prefixes(in_play: DataFrame) -> DataFrame:
-    """Move each item of the sorted ``tail`` into the ``prefix`` in turn, keeping the later ones."""
-    return in_play.select("*", F.posexplode("tail").alias("index", "item")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
-        _after("tail", "index").alias("tail"),
+def _grow_prefixes(in_play: DataFrame, width: int, longest: int) -> DataFrame:
+    """Move each item of the sorted ``tail`` into the ``prefix`` in turn, keeping the later ones.
+
+    A tail of over ``width`` items is first dealt out to many tasks, each of which moves that many.
+    """
+    shares = in_play.where(F.size("tail") <= width).withColumn("first", F.lit(0))
+    if longest > width:
+        firsts = F.explode(F.sequence(F.lit(0), F.size("tail") - 1, F.lit(width)))
+        dealt = in_play.where(F.size("tail") > width).withColumn("first", firsts)
+        shares = shares.union(dealt.repartition(shuffle_partitions(in_play.sparkSession)))
+    own = F.posexplode(F.slice("tail", F.col("first") + 1, width)).alias("index", "item")
+    return (
+        shares.select("*", own)
+        .withColumn("index", F.col("first") + F.col("index"))
+        .select(
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            _after("tail", "index").alias("tail"),
+        )
     )
 
 

@@ -10,57 +10,67 @@ that each pay may do harm together, so a level keeps the best state it measured,
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import lookup
-from larderlake.runtime import materialize, materialize_measured
+from larderlake.runtime import materialize, materialize_measured, release
 
-# Gains in modularity, which is at most 1: one worth another pass, and one that is not rounding.
-_WORTHWHILE_GAIN = 0.005
+# A gain in modularity, which is at most 1, that is not just rounding.
 _REAL_GAIN = 1e-9
+# Only half of the nodes may move in a pass, so a single pass without progress proves nothing.
+_PASSES_TO_CONFIRM = 3
 
 
-def find_communities(edges: DataFrame, passes_per_level: int = 7) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """The ``community`` of each ``node`` of undirected edges, given as two ends and a weight.
 
-    A community is named by one of the nodes.
+    A community is named by one of the nodes. A level ends when all moves together promise less
+    modularity than ``tolerance``, or when the measured modularity has stopped rising by that much.
     """
     both_ways = ["stack(2, a, b, b, a) AS (node, other)", "weight"]
     links, found = materialize_measured(
         edges.toDF("a", "b", "weight").selectExpr(*both_ways), total=F.sum("weight")
     )
-    membership = links.selectExpr("node", "node AS community").distinct()
-    if not found["total"]:
-        return membership
-    while (labels := _move_nodes(links, found["total"], passes_per_level)) is not None:
+    membership = materialize(links.selectExpr("node", "node AS community").distinct())
+    while found["total"] and (best := _move_nodes(links, found["total"], tolerance)) is not None:
+        finished, labels = (membership, links, best), best.select("node", "community")
         merged = lookup(membership, labels.toDF("community", "merged"), "community")
-        membership = merged.selectExpr("node", "merged AS community")
+        membership = materialize(merged.selectExpr("node", "merged AS community"))
         links = materialize(_contract(links, labels))
+        release(*finished)
+    release(links)
     return membership
 
 
-def _move_nodes(links: DataFrame, total: float, passes: int) -> DataFrame | None:
+def _move_nodes(links: DataFrame, total: float, tolerance: float) -> DataFrame | None:
     """Each ``node`` with a ``community``, or None if no grouping beats leaving all nodes alone."""
     labels = links.groupBy("node").agg(F.sum("weight").alias("strength"))
     labels = labels.withColumn("community", F.col("node"))
-    best_labels, best_gain = None, 0.0
-    for number in range(passes):
+    best, best_gain, last_progress, stages = None, 0.0, 0, []
+    for number in count():
         choices, found = materialize_measured(
             _weigh_options(links, labels, total),
             gained=F.sum("own.fit") / total,
             promised=2 * F.sum(F.col("best.fit") - F.col("own.fit")) / total,
         )
+        if found["gained"] > best_gain + tolerance:
+            last_progress = number
         if found["gained"] > best_gain + _REAL_GAIN:
-            best_labels, best_gain = choices.select("node", "community"), found["gained"]
-        if found["promised"] < _WORTHWHILE_GAIN:
+            best, best_gain = choices, found["gained"]
+        release(*(stage for stage in stages if stage is not best))
+        stages.append(choices)
+        if found["promised"] < tolerance or number - last_progress >= _PASSES_TO_CONFIRM:
             break
         may_move = F.col("best.size") > F.col("own.size")
         if number:
             may_move |= F.hash("node", F.lit(number)) < 0
         moved = F.when(may_move, F.col("best.option")).otherwise(F.col("community"))
         labels = choices.select("node", "strength", moved.alias("community"))
-    return best_labels
+    release(*(stage for stage in stages if stage is not best))
+    return best
 
 
 def _weigh_options(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
@@ -68,15 +78,16 @@ def _weigh_options(links: DataFrame, labels: DataFrame, total: float) -> DataFra
 
     The ``fit`` of an option is the node's weight into it beyond what chance would give.
     """
-    neighbours = labels.selectExpr("node AS other", "community AS option")
+    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+    neighbours = lookup(labels, volumes, "community")
+    neighbours = neighbours.selectExpr("node AS other", "community AS option", "volume")
     pulls = (
-        lookup(links.where("node != other"), neighbours, "other")
-        .select("node", "option", "weight")
-        .union(labels.selectExpr("node", "community", "0"))
+        lookup(links.where("node != other"), neighbours, "other", hot_in=links)
+        .select("node", "option", "volume", "weight")
+        .union(neighbours.selectExpr("*", "0"))
         .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(F.sum("weight").alias("pull"), F.max("volume").alias("volume"))
     )
-    volumes = labels.groupBy("community").agg(F.sum("strength")).toDF("option", "volume")
     strength, stays = F.col("strength"), F.col("option") == F.col("community")
     volume_of_others = F.col("volume") - F.when(stays, strength).otherwise(0)
     option = F.struct(
@@ -86,7 +97,7 @@ def _weigh_options(links: DataFrame, labels: DataFrame, total: float) -> DataFra
         "option",
     )
     return (
-        lookup(lookup(pulls, labels, "node"), volumes, "option")
+        lookup(pulls, labels, "node", hot_in=links)
         .groupBy("node", "strength", "community")
         .agg(F.max(F.when(stays, option)).alias("own"), F.max(option).alias("best"))
     )
@@ -94,6 +105,7 @@ def _weigh_options(links: DataFrame, labels: DataFrame, total: float) -> DataFra
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links between communities; those inside one become its link to itself."""
-    labelled = lookup(lookup(links, labels, "node"), labels.toDF("other", "across"), "other")
+    labelled = lookup(links, labels, "node")
+    labelled = lookup(labelled, labels.toDF("other", "across"), "other", hot_in=links)
     merged = labelled.groupBy("community", "across").agg(F.sum("weight"))
     return merged.toDF("node", "other", "weight")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larderlake.functions.times import SECONDS_PER_DAY
 from larderlake.operators.joins import large, lookup
-from larderlake.runtime import materialize_measured
+from larderlake.runtime import materialize_measured, shuffle_partitions
 
 _FINEST_CELL_BITS = 12
 _BITS_PER_SCALE = 6
@@ -113,13 +113,18 @@ def daily_peaks(intervals: DataFrame, key: str) -> DataFrame:
     ).where("started > 0")
 
 
-def overlapping_pairs(intervals: DataFrame, key: str, identifier: str) -> DataFrame:
+def overlapping_pairs(
+    intervals: DataFrame, key: str, identifier: str, *, tile_rows: int = 256
+) -> DataFrame:
     """Each two non-empty intervals of one key that overlap, as structs ``earlier`` and ``later``.
 
     Two intervals overlap if one starts inside the other, so this is an equi-join on the key and a
     cell of time, which meets each pair once. An interval is cut into cells of about an hour or, if
     it is very long, into cells 64, 4,096, ... times as wide: at most 65 cells, however wrong its
     times are. Starts are looked up at each width in use.
+
+    A crowded cell has few rows but very many pairs, which adaptive execution can't see. Its starts
+    are therefore dealt into tiles of about ``tile_rows``, and the tiles to all tasks.
     """
     intervals, found = materialize_measured(
         intervals.withColumn("bits", _cell_bits()), widths=F.collect_set("bits")
@@ -132,8 +137,21 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str) -> DataFr
     starts = starts.withColumn("cell", F.expr("shiftright(later.start, bits)"))
     earlier, later = F.col("earlier"), F.col("later")
     first, second = (F.struct(one.start, one[identifier]) for one in (earlier, later))
+    cell = [key, "bits", "cell"]
+    tiles = starts.groupBy(cell).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    crowded, found = materialize_measured(tiles.where("tiles > 1"), cells=F.count("*"))
+    if found["cells"]:
+        tiles, tasks = F.coalesce("tiles", F.lit(1)), shuffle_partitions(intervals.sparkSession)
+        every, own = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64(later), tiles)
+        covers, starts = (
+            lookup(side, crowded, cell, "left")
+            .withColumn("tile", tile)
+            .repartition(tasks, *cell, "tile")
+            for side, tile in ((covers, every), (starts, own))
+        )
+        cell.append("tile")
     return (
-        covers.join(large(starts), [key, "bits", "cell"])
+        covers.join(large(starts), cell)
         .where((first < second) & (later.start < earlier.end))
         .select(key, earlier, later)
     )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larderlake.operators.skew import SALT, salt_hot_keys, spark_sees_skew, splittable
+from larderlake.operators.skew import SALT, hot_keys, salt_hot_keys, spark_sees_skew, splittable
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -36,17 +36,20 @@ def lookup(
     *,
     null_safe: bool = False,
     also: Column | None = None,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to ``dimension``.
 
     ``how`` is inner, left, semi or anti, and ``also`` a further condition for a match. A hot key is
-    left to adaptive execution where that will split it, and is salted otherwise.
+    left to adaptive execution where that will split it, and is salted otherwise. Finding it then takes
+    a pass over ``facts``, or over ``hot_in``: the stored rows that ``facts`` are computed from.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if spark_sees_skew(facts.sparkSession):
         dimension = splittable(dimension)
     else:
-        facts, dimension, keys = salt_hot_keys(facts, dimension, keys)
+        hot = hot_keys(facts if hot_in is None else hot_in, keys)
+        facts, dimension, keys = salt_hot_keys(facts, dimension, keys, hot)
     if null_safe or also is not None:
         return _join_on(facts, dimension, keys, how, null_safe, also).drop(SALT)
     return facts.join(dimension, keys, how).drop(SALT)
@@ -97,6 +100,10 @@ class KeySet:
             rows = rows.where(F.col(key).between(*self.bounds))
         return rows.join(self._join_side(), key, "semi")
 
+    def keep_null_safe(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, null being a key like any other."""
+        return join_null_safe(rows, self._join_side(), self.keys.columns, "semi")
+
     def remove(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys, null being a key like any other."""
         return join_null_safe(rows, self._join_side(), self.keys.columns, "anti")

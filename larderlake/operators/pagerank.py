@@ -8,13 +8,14 @@ hub, which collects from its members and hands the sum back to each: the same fl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.operators.baskets import Baskets, pair_counts
 from larderlake.operators.joins import lookup, union_all
-from larderlake.runtime import materialize, materialize_measured
+from larderlake.runtime import materialize, materialize_measured, release
 
 _STEPS_PER_CHECK = 4
 
@@ -29,6 +30,12 @@ class _Network:
     links: DataFrame
     hub_members: DataFrame | None
 
+    @cached_property
+    def receivers(self) -> DataFrame:
+        """Who gets what flows into a ``node``: an item itself, and each member of a hub."""
+        items = self.nodes.selectExpr("node", "node AS receiver")
+        return items.union(self.hub_members.select("hub", "node"))
+
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Each ``item`` that shares a basket, with its ``neighbours``, ``strength`` and ``score``.
@@ -41,16 +48,17 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     # Without teleporting, the scores would be exactly proportional to strength.
     first_guess = teleport + damping * F.col("strength") / network.total_strength
     scores = network.nodes.select("node", first_guess.alias("score"))
-    change = float("inf") if network.node_count else 0.0
+    stored, change = scores, float("inf") if network.node_count else 0.0
     while change > tolerance:
-        before = scores.withColumnRenamed("score", "before")
+        outdated, before = stored, scores.withColumnRenamed("score", "before")
         for _ in range(_STEPS_PER_CHECK):
             inflow = _inflow(network, scores)
             scores = inflow.select("node", (teleport + damping * F.col("inflow")).alias("score"))
-        scores, found = materialize_measured(
+        stored, found = materialize_measured(
             scores.join(before, "node"), change=F.max(F.abs(F.col("score") / F.col("before") - 1))
         )
-        scores, change = scores.drop("before"), found["change"]
+        scores, change = stored.drop("before"), found["change"]
+        release(outdated)
     ranked = network.nodes.join(_neighbour_counts(network), "node").join(scores, "node")
     return ranked.select("item", "neighbours", "strength", "score")
 
@@ -65,10 +73,9 @@ def _build_network(baskets: Baskets) -> _Network:
         nodes=F.count("*"),
         strength=F.sum("strength"),
     )
-    edges = pair_counts(baskets.ordinary(), 1).selectExpr(
-        "stack(2, a, b, b, a) AS (item, other)", "count AS weight"
-    )
-    edges = lookup(edges, nodes.selectExpr("item AS other", "node AS target"), "other")
+    both_ways = ["stack(2, a, b, b, a) AS (item, other)", "count AS weight"]
+    pairs = materialize(pair_counts(baskets.ordinary(), 1).selectExpr(*both_ways))
+    edges = lookup(pairs, nodes.selectExpr("item AS other", "node AS target"), "other")
     weights, hub_members = [edges.select("item", "target", "weight")], None
     if baskets.has_bulk:
         hubs = baskets.bulk().strips.where("strip = 1").select("basket")
@@ -79,8 +86,9 @@ def _build_network(baskets: Baskets) -> _Network:
         # A hub hands each member its own contribution back too; this loop takes that off again.
         loops = nodes.where("hubs > 0").selectExpr("item", "node AS target", "-hubs AS weight")
         weights.append(loops)
-    links = lookup(union_all(weights), nodes, "item")
+    links = lookup(union_all(weights), nodes, "item", hot_in=pairs)
     links = materialize(links.selectExpr("node", "target", "weight / strength AS share"))
+    release(pairs)
     return _Network(nodes, found["nodes"], found["strength"] or 1, links, hub_members)
 
 
@@ -93,11 +101,8 @@ def _inflow(network: _Network, scores: DataFrame) -> DataFrame:
     )
     if network.hub_members is None:
         return received
-    receivers = network.nodes.selectExpr("node", "node AS receiver").union(
-        network.hub_members.select("hub", "node")
-    )
     return (
-        lookup(receivers, received, "node")
+        lookup(network.receivers, received, "node")
         .groupBy(F.col("receiver").alias("node"))
         .agg(F.sum("inflow").alias("inflow"))
     )

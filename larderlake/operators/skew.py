@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _TRACKED_ITEMS = 10_000
 _SKETCHES_PER_MERGE = 256
 _MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values on at least ``min_share`` of the rows, in one scan that shuffles only sketches.
@@ -80,23 +83,33 @@ def splittable(dimension: DataFrame) -> DataFrame:
     return dimension.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys with more than a task's fair share of ``rows``.
+
+    This takes one sketching pass. The answer is remembered for as long as the DataFrame lives, so a
+    loop that joins the same stored rows again and again pays for it once.
+    """
+    tasks, known = shuffle_partitions(rows.sparkSession), _hot_keys_of.setdefault(rows, {})
+    if (question := (tasks, *keys)) not in known:
+        hashes = rows.select(F.xxhash64(*keys).alias("key"))
+        heavy = heavy_hitters(hashes, "key", max(1 / tasks, _SMALLEST_HOT_SHARE)).collect()
+        known[question] = [row.key for row in heavy if row.estimated_rows >= FEWEST_HOT_ROWS]
+    return known[question]
+
+
 def salt_hot_keys(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: list[int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the keys of an equivalent join in which no key of ``facts`` fills one task.
+    """Both sides and the keys of an equivalent join in which no ``hot`` key fills one task.
 
-    One sketching pass finds the keys with more than a task's fair share. Their facts are salted
-    with the number of the task that read them, which a retry repeats, and their dimension rows are
-    copied for every salt. Keys are recognized by their bytes, so they must not have a collation.
+    The facts of such a key are salted with the number of the task that read them, which a retry
+    repeats, and its dimension rows are copied for every salt. Keys are recognized by their bytes,
+    so they must not have a collation.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    fair_share = max(1 / tasks, _SMALLEST_HOT_SHARE)
-    heavy = heavy_hitters(facts.select(fingerprint.alias("key")), "key", fair_share)
-    hot = [row.key for row in heavy.collect() if row.estimated_rows >= FEWEST_HOT_ROWS]
     if not hot:
         return facts, dimension, list(keys)
-    salts = F.when(fingerprint.isin(hot), tasks).otherwise(1)
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    salts = F.when(fingerprint.isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
     return (
         facts.withColumn(SALT, F.pmod(F.spark_partition_id(), salts)),
         dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -144,26 +144,38 @@ def test_shelves_are_named_after_best_sellers_and_untied_products_stand_alone(sp
             for place, product in enumerate(products)
         ],
     )
-    assert by_first_column(market_basket.product_communities(spark, data_dir)) == {
+    assert by_first_column(market_basket.product_communities(spark, data_dir, min_baskets=2)) == {
         "tea": ("tea", 2, 9, 0.75),
         "milk": ("tea", 2, 6, 1.0),
         "soap": ("soap", 2, 8, 0.75),
         "": ("soap", 2, 6, 1.0),
         "rare": ("rare", 1, 1, None),
     }
+    every_tie = by_first_column(market_basket.product_communities(spark, data_dir))
+    assert every_tie["rare"] == ("tea", 3, 1, 1.0)
 
 
-def test_product_communities_beat_the_categories_as_a_layout(spark, medium_dir):
+def test_a_bulk_order_ties_its_products_through_a_hub(spark):
+    rows = [(basket, f"{basket}{number}") for basket in "ab" for number in range(6)]
+    bulk = Baskets.of(frame(spark, "order string, item string", rows), "order", "item", width=4)
+    assert market_basket.product_ties(bulk, 1).count() == len(rows)
+    assert_same_rows(
+        market_basket.shelf_groups(bulk, 1), [(item, f"{name}0", 6, 1, 1.0) for name, item in rows]
+    )
+
+
+@pytest.mark.parametrize(("least", "floor"), [(2, 0.2), (1, 0.17)])
+def test_product_communities_beat_the_categories_as_a_layout(spark, medium_dir, least, floor):
     contents = sold_baskets(medium_dir)
-    ties = {pair: count for pair, count in count_pairs(contents).items() if count >= 2}
-    rows = market_basket.product_communities(spark, medium_dir).collect()
+    ties = {pair: count for pair, count in count_pairs(contents).items() if count >= least}
+    rows = market_basket.product_communities(spark, medium_dir, min_baskets=least).collect()
     community = {row.product_id: row.community_id for row in rows}
     sizes = Counter(community.values())
     assert sorted(row.product_id for row in rows) == sorted(set().union(*contents))
     assert all(row.community_size == sizes[row.community_id] for row in rows)
     assert all(community[name] == name for name in sizes)
     categories = sql_rows(medium_dir, "SELECT product_id, category FROM {{product_dimension}}")
-    assert modularity(ties, community) > max(0.2, modularity(ties, dict(categories)))
+    assert modularity(ties, community) > max(floor, modularity(ties, dict(categories)))
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

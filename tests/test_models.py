@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.catalog import named_jobs
+from larderlake.models.customer_outlook import vantage_points
 from larderlake.models.measures import ranking_quality
 from larderlake.models.regression import Regression
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
+from larderlake.plans.views import SilverViews
 from larderlake.runtime import concurrently
-from tests.builders import frame, read_data_dir, write_data_dir
+from tests.builders import frame, line, order, read_data_dir, write_data_dir
 from tests.support import assert_same_rows, sql_rows
 
 JOBS = named_jobs()
@@ -210,6 +212,27 @@ def test_sales_in_the_forecast_period_change_no_forecast(spark, scored, medium_d
     assert_same_predictions(scored["demand_forecast"], after, list(after.columns[:3]))
 
 
+def test_a_sale_of_a_hundred_days_ago_still_counts(spark, tmp_path):
+    def sale(name, age):
+        placed = f"{FORECAST_START - timedelta(days=age)} 10:00:00"
+        return order(f"O{age}", customer_id=name, city=name, order_date=placed)
+
+    orders = [sale("old", 100), *(sale("recent", age) for age in range(1, 8))]
+    lines = [line(row["order_id"], row["order_id"], category="Pantry") for row in orders]
+    data_dir = write_data_dir(tmp_path, raw_orders=orders, raw_order_items=lines)
+    forecast = JOBS["demand_forecast"](spark, data_dir).where("city = 'old'")
+    assert forecast.where("forecast_units > 0").count() == 14
+    _, buyers = vantage_points(SilverViews(spark, data_dir).orders, FORECAST_START)
+    old = buyers.where("customer_id = 'old'").first()
+    assert 0 < old.fresh_orders < old.orders and old.spend == pytest.approx(10 * old.orders)
+
+
+def test_a_regression_learns_a_slope_from_two_rows(spark, tmp_path):
+    model = Regression(ModelStore(spark, "m", str(tmp_path)), {"x": F.col("x")})
+    model.train(frame(spark, "x int, y double", [(0, 1.0), (1, 3.0)]), F.col("y"))
+    assert model.predict(frame(spark, "x int", [[2]]), "y").first().y == pytest.approx(5, abs=0.01)
+
+
 def test_a_stored_regression_finds_slope_and_effects_and_scores_unseen_values(spark, tmp_path):
     effects = {"fast": -5, "slow": 5}
     rows = [(x, rider, 2.0 * x + effects[rider]) for x in range(200) for rider in effects]

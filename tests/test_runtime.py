@@ -35,6 +35,15 @@ def test_only_the_stages_made_inside_a_block_are_removed(spark):
     assert kept.exists() and not removed.exists()
 
 
+def test_only_a_stage_itself_can_be_released(spark):
+    stage = runtime.materialize(spark.range(1))
+    folder = folder_of(stage)
+    runtime.release(stage.select("id"), spark.read.parquet(str(folder)))
+    assert folder.exists()
+    runtime.release(stage, stage)
+    assert not folder.exists()
+
+
 def test_a_failing_step_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from larderlake.catalog import named_jobs
+from larderlake.crosscheck import crosscheck_sql
+from larderlake.operators import joins, skew
 from larderlake.operators.joins import join_null_safe, large, lookup
 from larderlake.operators.skew import spark_sees_skew
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 ROWS = 36_000
 
@@ -46,6 +49,28 @@ def test_no_task_gets_all_rows_of_a_hot_key(facts, dimension):
     assert largest_task(salted) < ROWS / 10
 
 
+def test_stored_rows_are_sketched_once_however_often_they_are_joined(facts, dimension, monkeypatch):
+    lookup(facts, dimension, "key")
+    monkeypatch.delattr(skew, "heavy_hitters")
+    lookup(lookup(facts, dimension, "key").drop("detail"), dimension, "key", hot_in=facts)
+
+
+@pytest.mark.parametrize(
+    "name", ["product_return_summary", "orders_with_customer_version", "product_pair_affinity"]
+)
+def test_jobs_give_the_same_rows_when_their_joins_are_salted(spark, dirty_dir, monkeypatch, name):
+    def salt(facts, dimension, keys, hot):
+        salted.extend(hot)
+        return skew.salt_hot_keys(facts, dimension, keys, hot)
+
+    salted = []
+    monkeypatch.setattr(joins, "spark_sees_skew", lambda spark: False)
+    monkeypatch.setattr(joins, "salt_hot_keys", salt)
+    monkeypatch.setattr(skew, "FEWEST_HOT_ROWS", 1)
+    assert_matches_sql(named_jobs()[name](spark, dirty_dir), crosscheck_sql(name), dirty_dir)
+    assert salted
+
+
 def test_spark_is_not_relied_on_with_thousands_of_partitions(spark, settings):
     assert spark_sees_skew(spark)
     settings({"spark.sql.shuffle.partitions": "20000"})
