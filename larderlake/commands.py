@@ -1,4 +1,4 @@
-"""What an operator runs against a live lake: the daily batch, a stream, or a SQL statement."""
+"""What an operator runs against a live lake: the daily batch, streams, repairs and SQL."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larderlake.datasets import DATASETS
-from larderlake.plans import daily_batch
+from larderlake.datasets import CSV_DATASETS, DATASETS
+from larderlake.plans import corrections, daily_batch
 from larderlake.plans.bronze import ingest
+from larderlake.plans.dictionary import describe_lake
 from larderlake.plans.gold import GOLD_TABLES
 from larderlake.plans.sql_reports import run_sql
 from larderlake.quality.landing_checks import ingest_strictly
+from larderlake.quality.recovery import RECOVERED_FILES, recover_customers, replay_lines
 from larderlake.sources.files import Folder
 from larderlake.sources.lake import Lake
 from larderlake.sources.tables import Table
@@ -54,7 +56,7 @@ def daily(
     lake = Lake(spark, landing, bronze, silver, gold, file_format)
     daily_batch.run(
         lake,
-        load_date or datetime.now(timezone.utc).date(),
+        load_date or _today(),
         incremental=incremental,
         ingest=ingest_strictly if strict else ingest,
     )
@@ -91,10 +93,37 @@ def table(spark: SparkSession, *, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
-def unused_folders(spark: SparkSession, *, path: str) -> None:
-    """List the folders of one stored table that can be expired while no job uses it."""
-    for folder in Table(spark, path).unused_folders():
-        print(folder)
+def dictionary(spark: SparkSession, *, lake: str) -> DataFrame:
+    """List every column of a lake's twelve tables, with its type, rows and nulls."""
+    return describe_lake(Lake.at(spark, lake))
 
 
-COMMANDS = (daily, stream, sql, table, unused_folders)
+def withdraw(spark: SparkSession, *, lake: str, load_date: date) -> DataFrame:
+    """Take one bad load out of all three layers of a lake, and report on each table."""
+    corrections.withdraw_load(Lake.at(spark, lake), load_date)
+    return daily_batch.report(Lake.at(spark, lake))
+
+
+def erase(spark: SparkSession, *, lake: str, requests: str, today: date | None = None) -> None:
+    """Erase the contact data of the customers in a Parquet table of customer_id and requested_on."""
+    due = spark.read.parquet(requests)
+    corrections.erase_contact_data(Lake.at(spark, lake), due, today or _today())
+
+
+def replay(spark: SparkSession, *, lake: str, load_date: date | None = None) -> None:
+    """Load the quarantined CSV lines of files whose columns were only reordered, added or left out."""
+    for dataset in CSV_DATASETS:
+        replay_lines(Lake.at(spark, lake), dataset, load_date or _today())
+
+
+def recover(spark: SparkSession, *, lake: str, load_date: date | None = None) -> DataFrame:
+    """Load the waiting customer files, saving what is complete in broken ones, and list those."""
+    recover_customers(Lake.at(spark, lake), load_date or _today())
+    return Lake.at(spark, lake).derived(RECOVERED_FILES).read()
+
+
+def _today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
+COMMANDS = (daily, stream, sql, table, dictionary, withdraw, erase, replay, recover)

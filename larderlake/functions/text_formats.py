@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larderlake.functions.columns import ColumnOrName, as_column
 
-# RFC 4180 quoting: a quote inside quotes is doubled, and a backslash is ordinary text.
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 # Standard JSON only; by default Spark also lets single quotes and NaN through.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# RFC 4180 quoting: a quote inside quotes is doubled, and a backslash is ordinary text.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
+# Numbers are written in decimal. A cast alone would also take 5d, 0x1p3, Inf and NaN.
+_NUMBERS = {
+    "int": r"\A[+-]?\d+\z",
+    "double": r"\A *[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)? *\z",
+}
 _END_MARK = "end of the landing document"
 
 
@@ -30,8 +36,43 @@ def csv_field_count(line: ColumnOrName) -> Column:
 
 def csv_fields(line: ColumnOrName) -> Column:
     """All fields of a line, however many, without their enclosing quotes."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    return F.transform(split_csv(line), _unquoted)
+
+
+def split_csv(line: ColumnOrName) -> Column:
+    """The fields of a line as they are written. Unlike Spark's parser, this has no widest line."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def csv_cells(fields: ColumnOrName, places: Mapping[str, Column | int]) -> dict[str, Column]:
+    """The text at each named place, from 0, of :func:`split_csv`; null if absent or empty."""
+    texts = {name: _unquoted(F.get(fields, place)) for name, place in places.items()}
+    return {name: F.when(text != "", text) for name, text in texts.items()}
+
+
+def typed_cells(types: Mapping[str, str]) -> dict[str, Column]:
+    """Columns of text as their declared types; null for what is no finite number of that type."""
+
+    def typed(text: Column, kind: str) -> Column:
+        if kind == "string":
+            return text
+        number = text.try_cast(kind)
+        is_finite = F.abs(number.cast("double")) < float("inf")
+        return F.when(text.rlike(_NUMBERS[kind]) & is_finite, number)
+
+    return {name: typed(F.col(name), kind) for name, kind in types.items()}
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text without the U+FEFF that many Windows programs write at the start of a file."""
+    text = as_column(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -52,6 +93,14 @@ def as_json_array(document: ColumnOrName) -> Column:
     return F.when(document.rlike(r"\A\s*\["), document).otherwise(wrapped)
 
 
+def holds_only_objects(document: ColumnOrName) -> Column:
+    """Whether the text is one well-formed JSON object, or an array of nothing but objects."""
+    # Reading the elements as structs tells a real object from a string that merely spells one.
+    elements = as_json_array(F.when(is_json(document), as_column(document)))
+    shapes = F.from_json(elements, "array<struct<any_field: string>>")
+    return F.forall(shapes, lambda shape: shape.isNotNull()).eqNullSafe(True)
+
+
 def json_elements(document: ColumnOrName) -> Column:
     """The text of each record in a well-formed document."""
     return F.from_json(as_json_array(document), "array<string>")

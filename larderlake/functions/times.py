@@ -9,7 +9,6 @@ from larderlake.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
-SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 # The layouts the feeds use: yyyy-MM-dd, then HH:mm, then :ss. There is no year zero.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -54,10 +53,9 @@ def utc_month(instant: ColumnOrName) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def week_no(instant: ColumnOrName, plus_seconds: int = 0) -> Column:
-    """The UTC week, counted from Monday 1969-12-29. Unlike a date it has no first or last value."""
-    since_monday = F.unix_seconds(instant) + (3 * SECONDS_PER_DAY + plus_seconds)
-    return F.floor(since_monday / SECONDS_PER_WEEK)
+def day_no(instant: ColumnOrName, plus_seconds: int = 0) -> Column:
+    """The UTC day, counted from 1970-01-01. Unlike a date it has no first or last value."""
+    return F.floor((F.unix_seconds(instant) + plus_seconds) / SECONDS_PER_DAY)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,27 +1,33 @@
 """Keyed merge into a stored table.
 
-The table is partitioned by the week in which each row was loaded. New rows and most corrections
-concern the last few weeks, so a merge leaves the files of all other weeks alone.
+Each batch of new keys is sorted and cut into ranges of about one file, and each range is a
+partition. A merge skips the files outside its keys, and rewrites only the ranges in which a row
+changes. Its cost therefore follows the batch and not the table.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larderlake.datasets import LOAD_DATE
-from larderlake.operators.joins import KeySet, key_bytes, large
-from larderlake.runtime import materialize_measured
-from larderlake.sources.tables import Table, Version
+from larderlake.operators.joins import KeySet, join_null_safe, key_bytes, large
+from larderlake.runtime import materialize, materialize_measured, release
+from larderlake.sources.files import Folder
+from larderlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-LOAD_WEEK = "_load_week"
+KEY_RANGE = "key_range"
 PREVIOUS = "previous"
 
+# So few new rows join the newest range while that is small, or a stream would leave tiny files.
+_FEW_ROWS = 10_000
+_SMALL_RANGE_BYTES = 4 * 2**20
+
 
 def upsert(
     table: Table,
@@ -42,38 +48,37 @@ def upsert(
     ``keys_from`` any rows that hold all its keys and are cheap to read, such as the raw rows it was
     made from. Then only the stored rows near those keys are compared.
 
-    Returns the rows that were inserted or changed, each with the ``previous`` row or null.
-    Repeating a ``tag`` writes nothing but returns the same changes, so a job that failed after
-    this merge can still carry them downstream.
+    Returns the rows that were inserted or changed, each with the ``previous`` row or null. They can
+    be read until the next merge. Repeating a ``tag`` writes nothing but returns the same changes, so
+    a job that failed after this merge can still carry them downstream.
     """
-    start = table.version(before=tag)
-    if not start.number:
-        table.overwrite(_by_load_week(batch), partition_by=LOAD_WEEK, tag=tag)
-        return read_keyed(table).withColumn(PREVIOUS, F.when(F.lit(False), F.struct("*")))
-
-    keys = None if keys_from is None else KeySet.of(keys_from, key)
-    matched = match_stored(table, start, batch, key, keys)
-    if replace_if is not None:
-        matched = matched.where(F.isnull(PREVIOUS) | replace_if)
-    return store_changes(table, start, matched, key, tag=tag)
-
-
-def match_stored(
-    table: Table, start: Version, batch: DataFrame, key: str, keys: KeySet | None = None
-) -> DataFrame:
+    with table.sole_writer():
+        if not table.exists():
+            _write(table, _in_new_ranges(batch, key), key, (), tag)
+            return _as_inserts(table)
+        if table.has(tag):
+            return changes_of(table, tag)
+        keys = None if keys_from is None else KeySet.of(keys_from, key)
+        matched = match_stored(table, batch, key, keys)
+        if replace_if is not None:
+            matched = matched.where(F.isnull(PREVIOUS) | replace_if)
+        return store_changes(table, matched, key, tag=tag)
+
+
+def match_stored(table: Table, batch: DataFrame, key: str, keys: KeySet | None = None) -> DataFrame:
     """The first half of a merge: each batch row with the ``previous`` row of its key, or null.
 
     Given the batch's ``keys``, the table is not shuffled whole. A few keys filter its scan; many
-    are joined to its key column alone, to learn which weeks hold them.
+    are joined to its key column alone, to learn which ranges hold them.
     """
-    rivals = stored = table.read(start)
+    rivals = stored = table.read()
     if keys is not None:
         rivals = keys.keep(stored)
         if not keys.is_small:
-            weeks = {week for (week,) in rivals.select(LOAD_WEEK).distinct().collect()}
-            rivals = table.read(start, partitions=weeks)
+            ranges = {name for (name,) in rivals.select(KEY_RANGE).distinct().collect()}
+            rivals = table.read(partitions=ranges)
 
-    whole_row = F.struct(*stored.drop(LOAD_WEEK).columns).alias(PREVIOUS)
+    whole_row = F.struct(*stored.columns).alias(PREVIOUS)
     matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
     # The one row without a key is fetched apart: a null-safe join would shuffle the batch again.
     keyless = stored.where(F.isnull(key)).select(whole_row).scalar()
@@ -82,34 +87,59 @@ def match_stored(
 
 
 def store_changes(
-    table: Table, start: Version, matched: DataFrame, key: str, *, tag: str | None = None
+    table: Table, matched: DataFrame, key: str, *, tag: str | None = None
 ) -> DataFrame:
-    """The second half of a merge: store and return the rows that differ from their ``previous``.
-
-    The weeks that lose a row are rewritten without it, and the table switches over in one step.
-    """
-    previous, columns = F.col(PREVIOUS), matched.drop(PREVIOUS).columns
-    changes, found = materialize_measured(
-        matched.where(previous.isNull() | differs_from_previous(columns)),
-        inserted=F.count_if(previous.isNull()),
-        replaced=F.count(previous),
-        size=F.sum(F.when(previous.isNotNull(), key_bytes(key))),
-        weeks=F.collect_set(F.trunc(previous[LOAD_DATE], "week")),
+    """The second half of a merge: store and return the rows that differ from their ``previous``."""
+    previous, observation = F.col(PREVIOUS), Observation()
+    is_change = previous.isNull() | differs_from_previous(matched.drop(PREVIOUS).columns)
+    changes = matched.where(is_change).observe(
+        observation,
+        F.count_if(previous.isNull()).alias("inserted"),
+        F.count(previous).alias("replaced"),
+        F.sum(F.when(previous.isNotNull(), key_bytes(key))).alias("size"),
+        F.collect_set(previous[KEY_RANGE]).alias("ranges"),
     )
-    rows = _by_load_week(changes.drop(PREVIOUS))
-    if found["replaced"]:
-        outdated = KeySet(changes.where(previous.isNotNull()).select(key), found["size"])
-        kept = outdated.remove(table.read(start, partitions=found["weeks"]))
-        # After a broadcast join the kept rows still lie as they did in their files.
-        rows = rows.unionByName(kept if outdated.is_small else _laid_out(kept))
-    table.replace_partitions(rows, found["weeks"], partition_by=LOAD_WEEK, tag=tag)
+    changes = materialize(changes) if tag is None else _keep_for_replay(table, changes)
+    found = observation.get
+    outdated = KeySet(changes.where(previous.isNotNull()).select(key), found["size"])
+    rows = changes.withColumn(KEY_RANGE, previous[KEY_RANGE]).drop(PREVIOUS)
+    _rewrite(table, found["ranges"], outdated, rows, found["inserted"], tag)
     log.info("%s: %d rows inserted, %d replaced", table.path, found["inserted"], found["replaced"])
     return changes
 
 
-def read_keyed(table: Table, version: Version | None = None) -> DataFrame:
+def replace_keys(table: Table, keys: KeySet, rows: DataFrame, *, tag: str | None = None) -> None:
+    """Make ``rows`` all that the table holds for ``keys``: a key without a row is deleted.
+
+    Unlike a merge this keeps no copy of what it replaces, and drops that of the last merge.
+    """
+    (key,) = keys.keys.columns
+    with table.sole_writer():
+        if table.has(tag):
+            return
+        places, found = materialize_measured(
+            keys.keep_null_safe(table.read()).select(key, KEY_RANGE),
+            ranges=F.collect_set(KEY_RANGE),
+        )
+        placed, more = materialize_measured(
+            join_null_safe(rows, large(places), [key], "left"),
+            inserted=F.count_if(F.isnull(KEY_RANGE)),
+        )
+        _rewrite(table, found["ranges"], keys, placed, more["inserted"], tag)
+        _keep_for_replay(table, _as_inserts(table).limit(0))
+        release(places, placed)
+
+
+def changes_of(table: Table, tag: str) -> DataFrame:
+    """What the merge tagged ``tag`` changed; or all rows as new, if a later write hides that."""
+    if table.last_write() != tag or table.last_write(before=tag) is None:
+        return _as_inserts(table)
+    return table.spark.read.parquet(f"{table.work_path}/changes")
+
+
+def read_keyed(table: Table) -> DataFrame:
     """The rows of a table kept by :func:`upsert`, without its partition column."""
-    return table.read(version).drop(LOAD_WEEK)
+    return table.read().drop(KEY_RANGE)
 
 
 def differs_from_previous(columns: Sequence[str]) -> Column:
@@ -117,10 +147,52 @@ def differs_from_previous(columns: Sequence[str]) -> Column:
     return F.struct(*columns) != F.struct(*(f"{PREVIOUS}.{column}" for column in columns))
 
 
-def _by_load_week(rows: DataFrame) -> DataFrame:
-    return _laid_out(rows.withColumn(LOAD_WEEK, F.trunc(LOAD_DATE, "week")))
+def _as_inserts(table: Table) -> DataFrame:
+    return read_keyed(table).withColumn(PREVIOUS, F.when(F.lit(False), F.struct("*")))
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """Avoids one small file per task and week; a large week is still split over many tasks."""
-    return rows.hint("rebalance", LOAD_WEEK)
+def _keep_for_replay(table: Table, changes: DataFrame) -> DataFrame:
+    path = f"{table.work_path}/changes"
+    changes.write.mode("overwrite").parquet(path)
+    return table.spark.read.schema(changes.schema).parquet(path)
+
+
+def _rewrite(
+    table: Table,
+    ranges: Collection[str],
+    outdated: KeySet,
+    rows: DataFrame,
+    inserted: int,
+    tag: str | None,
+) -> None:
+    """Drop the ``outdated`` keys from ``ranges`` and add ``rows``, ``inserted`` of which have none."""
+    (key,) = outdated.keys.columns
+    if 0 < inserted <= _FEW_ROWS and (newest := _newest_range_if_small(table)):
+        ranges, rows, inserted = {*ranges, newest}, rows.fillna({KEY_RANGE: newest}), 0
+    kept = outdated.remove(table.read(partitions=ranges))
+    written = kept.unionByName(rows.dropna(subset=KEY_RANGE)).hint("rebalance", KEY_RANGE)
+    if inserted:
+        written = written.unionByName(_in_new_ranges(rows.where(F.isnull(KEY_RANGE)), key))
+    _write(table, written, key, ranges, tag)
+
+
+def _write(
+    table: Table, rows: DataFrame, key: str, replaced: Collection[str], tag: str | None
+) -> None:
+    in_order = rows.sortWithinPartitions(KEY_RANGE, key)
+    table.replace_partitions(in_order, replaced, partition_by=KEY_RANGE, tag=tag)
+
+
+def _in_new_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """One range per task of a range shuffle, which adaptive execution sizes. Names sort by age."""
+    number = F.lpad(F.spark_partition_id().cast("string"), 6, "0")
+    name = F.concat(F.lit(f"r{time.time_ns():x}-"), number)
+    return rows.repartitionByRange(key).withColumn(KEY_RANGE, name)
+
+
+def _newest_range_if_small(table: Table) -> str | None:
+    folder = Folder(table.spark, table.path)
+    newest = folder.last_name(f"{KEY_RANGE}=r*")
+    if newest and folder.size(newest) <= _SMALL_RANGE_BYTES:
+        return newest.partition("=")[2]
+    return None

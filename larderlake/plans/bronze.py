@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from larderlake.datasets import (
 from larderlake.operators.joins import union_all
 from larderlake.runtime import concurrently
 from larderlake.sources.archive import restore_landing
-from larderlake.sources.inputs import export_path
+from larderlake.sources.files import writer_tasks
+from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import Lake
 from larderlake.sources.landing import read_landing, with_load_date
 
@@ -39,14 +42,22 @@ def ingest(
     return lake.bronze(dataset).append(rows, partition_by=LOAD_DATE, tag=tag)
 
 
+def import_history(lake: Lake, data_dir: str, dataset: Dataset) -> None:
+    """Start the dataset's bronze table as a copy of that in ``data_dir``, unless it exists."""
+    table = lake.bronze(dataset)
+    if not table.exists():
+        rows = read_bronze(lake.spark, data_dir, dataset)
+        # A task writes few loads, and a large load is still spread over many tasks.
+        rows = rows.repartitionByRange(writer_tasks(rows), LOAD_DATE, F.hash(*dataset.columns))
+        table.append(rows, partition_by=LOAD_DATE)
+
+
 def lake_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Lake:
     """A lake whose bronze starts as the exported tables, with the archived files waiting."""
     lake = Lake.for_output(spark, out_dir)
-    restore_landing(spark, data_dir, lake.landing_root)
-    for dataset in DATASETS:
-        table = lake.bronze(dataset)
-        if not table.exists():
-            table.create(dataset.bronze_schema, adopt=export_path(data_dir, dataset))
+    steps = [partial(import_history, lake, data_dir, dataset) for dataset in DATASETS]
+    steps.append(partial(restore_landing, spark, data_dir, lake.landing_root))
+    concurrently(spark, lambda step: step(), steps)
     return lake
 
 
@@ -96,10 +107,9 @@ def load_archive(
     """Restore one dataset's archived files, append them to bronze and return the rows added."""
     lake = Lake.for_output(spark, out_dir)
     restore_landing(spark, data_dir, lake.landing_root, [dataset])
-    table = lake.bronze(dataset)
-    earlier_loads = table.version()
-    ingest(lake, dataset, load_date)
-    return table.read_added(since=earlier_loads)
+    tag = f"load-{uuid.uuid4().hex[:16]}"
+    ingest(lake, dataset, load_date, tag=tag)
+    return lake.bronze(dataset).read(added_by=tag)
 
 
 def bronze_orders(

@@ -25,13 +25,18 @@ ORDER_TOTALS = ("order_total", "total_discount")
 
 
 def keep_sent_values(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """Copy the raw values that conforming converts into the struct ``_sent``, which it keeps."""
+    """Copy the raw values that conforming converts into the struct ``_sent``, which it keeps.
+
+    Stored silver rows have it, to settle a tie with a version from the same file that comes later.
+    """
     return bronze.withColumn(SENT, F.struct(*dataset.converted))
 
 
 def latest_versions(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """The surviving raw row of each business key."""
-    return survivors(bronze, [dataset.key], dataset.columns)
+    winners = survivors(bronze.drop(SENT), [dataset.key], dataset.columns)
+    # Copying the values again spares the shuffle their second copy.
+    return keep_sent_values(winners, dataset) if SENT in bronze.columns else winners
 
 
 def conform_customers(bronze: DataFrame, salt: str = "") -> DataFrame:

@@ -1,7 +1,6 @@
 SELECT cell[1] AS item_id, cell[2] AS order_id, cell[3] AS product_id, cell[4] AS product_name,
        cell[5] AS category,
-       CASE WHEN regexp_full_match(cell[6], '[+-]?\d+') THEN try_cast(cell[6] AS INTEGER) END AS qty,
-       try_cast(cell[7] AS DOUBLE) AS unit_price, try_cast(cell[8] AS DOUBLE) AS discount_pct,
+       whole[6] AS qty, number[7] AS unit_price, number[8] AS discount_pct,
        DATE '2024-04-08' AS _ingested_date, file_path AS _source_file
 FROM {{csv_lines}}
 WHERE folder = 'order_items' AND place > 1

@@ -27,16 +27,19 @@ CONTROL_COLUMNS = {
 }
 
 
+def rows_to_store(dataset: Dataset, bronze: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Bronze rows in the one layout of stored silver. Given ``lines``, orders get their totals."""
+    rows = conform.CONFORM_ALONE[dataset](conform.keep_sent_values(bronze, dataset))
+    return rows if lines is None else conform.attach_totals(rows, conform.line_totals(lines))
+
+
 def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None = None) -> None:
     """Conform a whole bronze table and merge it into silver.
 
     Orders take their totals from the stored lines, so the two tables always agree.
     """
-    if dataset is ORDERS:
-        rows = conform.conform_orders(bronze, read(lake, ORDER_ITEMS))
-    else:
-        rows = conform.CONFORM_ALONE[dataset](bronze)
-    upsert(lake.silver(dataset), rows, dataset.key, tag=tag)
+    lines = read(lake, ORDER_ITEMS) if dataset is ORDERS else None
+    upsert(lake.silver(dataset), rows_to_store(dataset, bronze, lines), dataset.key, tag=tag)
 
 
 def read(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -134,7 +137,8 @@ def silver_delivery_logs(
 def _store_view(
     spark: SparkSession, data_dir: str, dataset: Dataset, out_dir: str | None
 ) -> DataFrame:
-    table = Lake.for_output(spark, out_dir).silver(dataset)
-    every_load = SilverViews(spark, data_dir, loads=F.lit(True))
-    upsert(table, every_load.of(dataset), dataset.key)
-    return read_keyed(table)
+    lake, every_load = Lake.for_output(spark, out_dir), SilverViews(spark, data_dir, F.lit(True))
+    lines = every_load.order_items if dataset is ORDERS else None
+    rows = rows_to_store(dataset, every_load.bronze(dataset), lines)
+    upsert(lake.silver(dataset), rows, dataset.key)
+    return read(lake, dataset)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from larderlake.datasets import CSV_DATASETS, CUSTOMERS, LOAD_DATE, SOURCE_FILE, Dataset
 from larderlake.functions.columns import any_of, first_label
 from larderlake.functions.text_formats import (
-    CSV_OPTIONS,
-    as_json_array,
+    csv_cells,
     csv_field_count,
     csv_fields,
+    holds_only_objects,
     is_blank,
-    is_json,
     json_elements,
+    split_csv,
+    typed_cells,
 )
 from larderlake.operators.joins import lookup, union_all
 from larderlake.plans.bronze import ARCHIVE_LOAD_DATE, ingest
@@ -40,14 +42,18 @@ class StrictLoad:
     rejected_lines: DataFrame
 
 
+def header_names() -> Column:
+    """The column names in the line ``header``, in lower case."""
+    # Only ASCII letters are folded: lower() would also turn look-alikes into declared names.
+    return csv_fields(F.translate("header", string.ascii_uppercase, string.ascii_lowercase))
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per CSV file of a known dataset: its header line, and how that fits the schema."""
     declared_by_folder = F.create_map(
         *(F.lit(part) for dataset in CSV_DATASETS for part in (dataset.folder, dataset.columns))
     )
     filled_line_no = F.when(~is_blank("line_text"), F.col("line_no"))
-    # Only ASCII letters are folded: lower() would also turn look-alikes into declared names.
-    lowered = F.translate("header", string.ascii_uppercase, string.ascii_lowercase)
     files = (
         lines.where(any_of(_belongs_to(dataset) for dataset in CSV_DATASETS))
         .groupBy("file_path")
@@ -58,7 +64,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "found": F.coalesce(csv_fields(lowered), F.array()),
+                "found": F.coalesce(header_names(), F.array()),
                 "declared": declared_by_folder[F.substring_index("file_path", "/", 1)],
             }
         )
@@ -89,24 +95,34 @@ def assess_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     lines = lines.where(_belongs_to(dataset) & ~is_blank("line_text"))
     # Once stored, the headers have a known size; while that is small, no line is shuffled.
     headers = materialize(check_headers(lines))
-    as_text = ", ".join(f"{column} string" for column in dataset.columns)
-    record, text = F.col("record"), F.from_csv("line_text", as_text, CSV_OPTIONS)
-    reason = first_label(
+    data_lines = lookup(lines, headers, "file_path").where("line_no > header_line_no")
+    places = {name: place for place, name in enumerate(dataset.columns)}
+    reason = F.when(F.col("verdict") != "ok", "bad_header").otherwise(F.col("fault"))
+    return bind_fields(data_lines, dataset, places).select(
+        "file_path", "line_no", "line_text", reason.alias("reason"), "header", "record"
+    )
+
+
+def bind_fields(
+    lines: DataFrame, dataset: Dataset, places: Mapping[str, Column | int]
+) -> DataFrame:
+    """Add the typed ``record`` that each ``line_text`` has at ``places``, and its first ``fault``."""
+    values = typed_cells(dataset.types)
+    fault = first_label(
         {
-            "bad_header": F.col("verdict") != "ok",
             "repeated_header": F.col("line_text") == F.col("header"),
-            "field_count": csv_field_count("line_text") != len(dataset.columns),
-            "missing_key": record[dataset.key].isNull(),
+            "field_count": F.size("fields") != csv_field_count("header"),
+            "missing_key": F.isnull(dataset.key),
             "bad_number": any_of(
-                record[name].isNull() & text[name].isNotNull() for name in dataset.number_columns
+                values[name].isNull() & F.isnotnull(name) for name in dataset.number_columns
             ),
         }
     )
+    record = F.struct(*(value.alias(name) for name, value in values.items()))
     return (
-        lookup(lines, headers, "file_path")
-        .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("record", F.from_csv("line_text", dataset.schema, CSV_OPTIONS))
-        .select("file_path", "line_no", "line_text", reason.alias("reason"), "record")
+        lines.withColumn("fields", split_csv("line_text"))
+        .withColumns(csv_cells("fields", places))
+        .select(*lines.columns, record.alias("record"), fault.alias("fault"))
     )
 
 
@@ -126,7 +142,7 @@ def load_strictly(
         with_load_date(sound, dataset, load_date), partition_by=LOAD_DATE, tag=tag
     )
     log.info("%s: accepted %d lines and rejected %d", dataset.name, accepted, rejected)
-    return StrictLoad(accepted, rejected, faulty)
+    return StrictLoad(accepted, rejected, faulty.drop("header"))
 
 
 def ingest_strictly(
@@ -147,18 +163,10 @@ def check_documents(documents: DataFrame, dataset: Dataset = CUSTOMERS) -> DataF
 
     The objects are dealt out to all tasks before they are examined, however uneven the files are.
     """
-    text = F.when(is_json("file_text"), F.col("file_text"))
-    # Reading the elements as structs tells a real object from a string that merely spells one.
-    shapes = F.from_json(as_json_array("text"), f"array<struct<{dataset.key}: string>>")
-    only_objects = F.forall(shapes, lambda shape: shape.isNotNull()).eqNullSafe(True)
+    elements = F.when(F.col("is_valid"), json_elements("file_text"))
     objects = (
-        documents.select("file_path", text.alias("text"))
-        .withColumn("is_valid", only_objects)
-        .select(
-            "file_path",
-            "is_valid",
-            F.explode_outer(F.when(F.col("is_valid"), json_elements("text"))).alias("object"),
-        )
+        documents.withColumn("is_valid", holds_only_objects("file_text"))
+        .select("file_path", "is_valid", F.explode_outer(elements).alias("object"))
         .hint("rebalance")
         .withColumns(
             {

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from larderlake.runtime import shuffle_partitions
+
 BATCH_BYTES = 256 * 2**30
+TASK_BYTES = 64 * 2**20
 
 
 class Folder:
     """A folder on shared storage. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.spark, self.path = spark, path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def uri_path(self) -> str:
         """The absolute, percent-encoded path, as it appears in the URI of any file inside."""
         return self._fs.makeQualified(self._resolve("")).toUri().getRawPath()
@@ -29,6 +37,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def modified(self, name: str) -> float:
+        """When a file was last written, in seconds since the epoch."""
+        return self._fs.getFileStatus(self._resolve(name)).getModificationTime() / 1000
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 
@@ -48,6 +64,23 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def move_into(self, target: Folder, names: Iterable[str]) -> None:
+        """Move the named entries, where still here, adding to a subfolder that ``target`` has."""
+        target.create()
+        present = set(target.names("*"))
+        for name in set(names).intersection(self.names("*")):
+            if name in present:
+                self.child(name).move_into(target.child(name), self.names(f"{name}/*"))
+            elif not self._fs.rename(self._resolve(name), target._resolve(name)):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove a working file or folder that the caller has just made."""
+        self._fs.delete(self._resolve(name), True)
+
+    def touch(self, name: str, *, may_exist: bool) -> None:
+        self._fs.create(self._resolve(name), may_exist).close()
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._resolve(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -60,6 +93,17 @@ class Folder:
         self.move(draft, name)
 
 
+def writer_tasks(source: DataFrame) -> int:
+    """How many tasks should write the many files that the scan ``source`` is dealt into.
+
+    A small file costs more to create than to fill, so even little data gets every core.
+    """
+    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    most = shuffle_partitions(source.sparkSession)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(math.ceil(size / TASK_BYTES), most))
+
+
 def new_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader that streams each file once, and works off a backlog in batches of bounded size.
 

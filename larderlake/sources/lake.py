@@ -39,6 +39,9 @@ class Lake:
     def quarantine(self, dataset: Dataset) -> Table:
         return Table(self.spark, f"{self.bronze_root}/rejected_{dataset.name}", self.file_format)
 
+    def withdrawn(self, dataset: Dataset) -> Table:
+        return Table(self.spark, f"{self.bronze_root}/withdrawn_{dataset.name}", self.file_format)
+
     def silver(self, dataset: Dataset) -> Table:
         return self.derived(dataset.name)
 

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from larderlake.datasets import LOAD_DATE, SOURCE_FILE, Dataset
-from larderlake.functions.text_formats import CSV_OPTIONS, is_json, json_elements
+from larderlake.functions.text_formats import (
+    csv_cells,
+    is_blank,
+    is_json,
+    json_elements,
+    split_csv,
+    typed_cells,
+    without_byte_order_mark,
+)
 from larderlake.functions.times import utc_date
 from larderlake.operators.joins import lookup
 from larderlake.runtime import materialize
@@ -33,15 +41,20 @@ def read_landing(spark: SparkSession, landing_root: str, dataset: Dataset) -> Da
     """The dataset's data columns and the source file of each row; empty if nothing has landed."""
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
-        return _no_rows(spark, f"{dataset.schema}, {SOURCE_FILE} string")
-    return _read(spark.read, folder, dataset)
+        return no_rows(spark, f"{dataset.schema}, {SOURCE_FILE} string")
+    return parse_files(_read_text(spark.read, folder, dataset), dataset)
 
 
 def stream_landing(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
-    """The rows of :func:`read_landing` as a stream that picks up each new file once."""
+    """The text of each new file once, as a stream whose batches are for :func:`parse_files`."""
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     folder.create()
-    return _read(new_files(spark), folder, dataset)
+    return _read_text(new_files(spark), folder, dataset)
+
+
+def parse_files(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows of :func:`read_landing` from the text of some whole files."""
+    return (_csv_records if dataset.file_format == "csv" else _json_records)(text, dataset)
 
 
 def read_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> DataFrame:
@@ -52,7 +65,7 @@ def read_lines(spark: SparkSession, landing_root: str, dataset: Dataset) -> Data
     """
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
-        return _no_rows(spark, LINES_SCHEMA)
+        return no_rows(spark, LINES_SCHEMA)
     scan = spark.read.text(folder.path, recursiveFileLookup=True).select(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
@@ -74,9 +87,8 @@ def read_documents(spark: SparkSession, landing_root: str, dataset: Dataset) ->
     """The unparsed text of each of the dataset's files."""
     folder = Folder(spark, f"{landing_root}/{dataset.folder}")
     if not folder.exists():
-        return _no_rows(spark, DOCUMENTS_SCHEMA)
-    scan = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
-    documents = _with_source_file(scan, folder, dataset)
+        return no_rows(spark, DOCUMENTS_SCHEMA)
+    documents = _read_text(spark.read, folder, dataset)
     return documents.selectExpr(f"{SOURCE_FILE} AS file_path", "value AS file_text")
 
 
@@ -86,15 +98,43 @@ def with_load_date(rows: DataFrame, dataset: Dataset, load_date: date | None = N
     return rows.select(*dataset.columns, day.alias(LOAD_DATE), SOURCE_FILE)
 
 
-def _read(
+def _read_text(
     reader: DataFrameReader | DataStreamReader, folder: Folder, dataset: Dataset
 ) -> DataFrame:
+    """As ``value`` each JSON file, or each CSV line with the ``file`` and ``block`` it lies in."""
     reader = reader.option("recursiveFileLookup", True)
     if dataset.file_format == "csv":
-        scan = reader.schema(dataset.schema).options(header=True, **CSV_OPTIONS).csv(folder.path)
-        return _with_source_file(scan, folder, dataset)
-    scan = reader.text(folder.path, wholetext=True)
-    return _json_records(_with_source_file(scan, folder, dataset), dataset)
+        origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS block"]
+        scan = reader.text(folder.path).selectExpr("value", *origin)
+    else:
+        scan = reader.text(folder.path, wholetext=True)
+        scan = scan.select(without_byte_order_mark("value").alias("value"))
+    return _with_source_file(scan, folder, dataset)
+
+
+def _csv_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row for each line that is not blank, except the first such line of a file.
+
+    Spark's CSV reader can't be used here: it fails on a very wide line, skips a line of tabs and
+    takes text such as 5d for a number. So one pass finds the headers, and a second drops them. What
+    is broadcast between the two is one number per file, less than the list of their names.
+    """
+    # A block is read by one task from top to bottom, so both passes number its lines alike.
+    lines = lines.where(~is_blank("value")).withColumn("place", F.monotonically_increasing_id())
+    headers = (
+        lines.groupBy("file", "block")
+        .agg(F.min("place").alias("place"))
+        .groupBy("file")
+        .agg(F.min_by("place", "block").alias("place"))
+    )
+    places = {name: place for place, name in enumerate(dataset.columns)}
+    return (
+        lines.join(F.broadcast(headers.select("place")), "place", "anti")
+        .select(split_csv("value").alias("fields"), SOURCE_FILE)
+        .withColumns(csv_cells("fields", places))
+        .withColumns(typed_cells(dataset.types))
+        .select(*dataset.columns, SOURCE_FILE)
+    )
 
 
 def _json_records(documents: DataFrame, dataset: Dataset) -> DataFrame:
@@ -113,7 +153,8 @@ def _json_records(documents: DataFrame, dataset: Dataset) -> DataFrame:
     return typed.select("record.*", SOURCE_FILE)
 
 
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table of the given columns."""
     row = F.lit(None).cast(f"struct<{schema}>")
     return spark.range(0).select(row.alias("row")).select("row.*")
 

@@ -1,72 +1,61 @@
-"""Stored tables that change all at once: write to a new folder, then switch to it.
+"""Stored tables: ordinary folders of files, which any reader opens by their path and format.
 
-Plain Parquet has no transactions, so a table never changes a file in place::
+    silver/orders/key_range=.../part-....parquet
+    silver/_writes/orders/0000000007.2024-04-08-run1.done
 
-    orders/_write=w3f2a.../_load_week=2024-03-18/part-....parquet
-    orders/_versions/0000000007.2024-04-08-run1.json
+This module adds two things to Spark's own reading and writing. Rows are first computed into a
+staging folder, so a job that fails leaves the table as it was, and one that dies while the table
+switches over is completed by whoever comes next. And each write leaves a finished-marker named
+after its ``tag``; repeating a tag does nothing, so a retried step takes effect once.
 
-Spark writes each change into a fresh ``_write=`` folder. Only afterwards does a small version file
-name the folders that now make up the table. A job that dies before that leaves the table as it
-was, and a DataFrame read earlier stays valid. A write may carry a ``tag``, which becomes part of
-the version file's name; repeating a tag does nothing, so a retried step takes effect once.
-
-A table takes one writer at a time. Nothing here deletes data: see :meth:`Table.unused_folders`.
+Stored rows are only ever replaced by Spark's overwrite. A second writer fails instead of waiting.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larderlake.sources.files import Folder
+from larderlake.sources.lease import lease
 
 log = logging.getLogger(__name__)
 
-Partition = date | int | None
+Partition = date | int | str | None
 
-_VERSIONS = "_versions"
+_STAGED = "staged"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Version:
-    """What a table holds at one moment. Number 0 is a table that doesn't exist yet."""
-
-    number: int = 0
-    types: dict[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    adopted: str | None = None
-    tag: str | None = None
-    file_format: str = "parquet"
+class _Marker:
+    """What a write notes: the table's layout, and how the staged rows get into it.
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
-
-    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        """The folders that hold these values of the partition column."""
-        values = (_NULL_PARTITION if value is None else value for value in partitions)
-        wanted = {f"{self.partition_by}={value}" for value in values}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
+    Staged partitions that replace stored ones are ``overwritten``, and all others ``added``.
+    """
 
-    def without(self, other: Version) -> Version:
-        """The part of this version that lies in folders which ``other`` doesn't use."""
-        folders = sorted({*self.folders} - {*other.folders})
-        return replace(self, folders=folders, adopted=None if other.adopted else self.adopted)
+    types: dict[str, str]
+    partition_by: str | None
+    file_format: str
+    replaces_all: bool = False
+    added: list[str] = field(default_factory=list)
+    overwritten: list[str] = field(default_factory=list)
+    emptied: list[str] = field(default_factory=list)
+    added_files: str = "none"
 
 
 class Table:
-    """A table at ``path``, optionally partitioned by one date or integer column.
+    """A table at ``path``, optionally partitioned by one column of dates, integers or plain names.
 
     ``file_format`` applies when the table is created or overwritten; after that it knows its own.
     """
@@ -75,67 +64,67 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
-        self._root = Folder(spark, path)
+        parent, name = posixpath.split(self.path)
+        self.work_path = posixpath.join(parent, "_writes", name)
+        self._root, self._work = Folder(spark, self.path), Folder(spark, self.work_path)
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._version_file() is not None
+        """Whether any write has completed, also one by another program."""
+        if self._last_marker():
+            return self._root.exists()
+        return self._root.last_name("{[^_.]*,*=*}") is not None
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag has completed."""
-        return tag is not None and self._version_file(tag=_checked(tag)) is not None
+        return tag is not None and self.exists() and self._marker_of(tag) is not None
 
-    def version(self, *, before: str | None = None) -> Version:
-        """The current version or, if the write tagged ``before`` completed, the one it replaced."""
+    def last_write(self, *, before: str | None = None) -> str | None:
+        """The tag of the latest write or, if the one tagged ``before`` completed, of its forerunner."""
+        marker = self._last_marker()
         if self.has(before):
-            replaced = _number(self._version_file(tag=before)) - 1
-            return self._load(self._version_file(f"{replaced:010d}"))
-        return self._load(self._version_file())
+            marker = self._work.last_name(f"{_number(self._marker_of(before)) - 1:010d}.*.done")
+        return marker and marker.split(".")[1]
 
-    def version_after(self, tag: str) -> Version:
-        """The version that the write tagged ``tag`` made; number 0 if there was no such write."""
-        return self._load(self._version_file(tag=_checked(tag)))
+    def partition_column(self) -> str | None:
+        """The column by which the stored table is partitioned, if any."""
+        return self._layout().partition_by
 
-    def read_added(self, since: Version) -> DataFrame:
-        """The rows appended after the version ``since``. No other file is opened."""
-        return self.read(self.version().without(since))
+    def partitions_added(self, *, after: str) -> set[str]:
+        """The partitions that gained rows since the write tagged ``after``."""
+        first = self._marker_of(after)
+        later = (self._load(name) for name in self._work.names("*.done") if name > first)
+        return {value for marker in later for value in marker.added + marker.overwritten}
 
     def read(
-        self, version: Version | None = None, *, partitions: Collection[Partition] | None = None
+        self, *, partitions: Collection[Partition] | None = None, added_by: str | None = None
     ) -> DataFrame:
-        """The rows of a version, by default the current one, or of some of its partitions."""
-        version = version or self.version()
-        if not version.number:
+        """The rows of the table, of some of its partitions, or of the append with some tag."""
+        if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        folders = version.folders if partitions is None else version.folders_of(partitions)
-        rows = (
-            self._reader(version)
-            .option("basePath", self.path)
-            .load([f"{self.path}/{folder}" for folder in folders])
-            .select(*version.types)
-        )
-        if version.adopted is None:
-            return rows
+        layout = self._layout() if added_by is None else self._load(self._marker_of(added_by))
+        reader = self._reader(layout)
+        if added_by is not None:
+            reader = reader.option("pathGlobFilter", layout.added_files)
+            partitions = layout.added if layout.partition_by else None
         if partitions is not None:
-            raise ValueError(f"the adopted rows of {self.path} are not laid out in partitions")
-        return self._reader(version).load(version.adopted).select(*version.types).union(rows)
+            partitions = _names(partitions) & _partitions_in(self._root)
+        return _load_rows(reader, self.path, layout, partitions)
 
-    def create(self, schema: str, *, adopt: str | None = None) -> None:
-        """Start a new table: empty, or with the files at ``adopt``, which are not copied."""
-        types = _types(StructType.fromDDL(schema))
-        self._publish(Version(types=types, adopted=adopt, file_format=self.file_format), tag=None)
+    def sole_writer(self) -> AbstractContextManager[None]:
+        """Keep other writers out for a block that reads the table to decide what to write."""
+        return lease(self._work)
 
     def overwrite(
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
     ) -> int:
         """Make ``rows`` the whole table. Like every write, returns the number of rows written."""
-        return self._add(self._emptied(self.version(), rows, partition_by), rows, tag)
+        return self._write(rows, partition_by, None, tag)
 
     def append(
         self, rows: DataFrame, *, partition_by: str | None = None, tag: str | None = None
     ) -> int:
         """Add ``rows``, creating the table if it is absent."""
-        return self._add(self._accepting(rows, partition_by), rows, tag)
+        return self._write(rows, partition_by, (), tag)
 
     def replace_partitions(
         self,
@@ -145,84 +134,148 @@ class Table:
         partition_by: str,
         tag: str | None = None,
     ) -> int:
-        """Empty ``partitions`` and add ``rows``, of any partitions, in a single step."""
-        current = self._accepting(rows, partition_by)
-        replaced = set(current.folders_of(partitions))
-        kept = [folder for folder in current.folders if folder not in replaced]
-        return self._add(replace(current, folders=kept), rows, tag)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or failed writes, to expire while no job uses the table."""
-        in_use = set(self.version().folders)
-        writes_in_use = {folder.partition("/")[0] for folder in in_use}
-        unused = []
-        for write in self._root.names("_write=*"):
-            if write in writes_in_use:
-                unused += sorted(set(self._partition_folders(write)) - in_use)
-            else:
-                unused.append(write)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def _reader(self, version: Version) -> DataFrameReader:
-        return self.spark.read.format(version.file_format).schema(version.schema)
-
-    def _load(self, version_file: str | None) -> Version:
-        if version_file is None:
-            return Version()
-        return Version(**json.loads(self._root.read_text(f"{_VERSIONS}/{version_file}")))
-
-    def _version_file(self, number: str = "*", tag: str = "*") -> str | None:
-        return self._root.last_name(f"{_VERSIONS}/{number}.{tag}.json")
-
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._root.names(f"{write}/*=*")]
-
-    def _emptied(self, current: Version, rows: DataFrame, partition_by: str | None) -> Version:
-        """A version with the number of ``current`` that holds nothing, laid out for ``rows``."""
-        types = _types(rows.schema)
-        return Version(current.number, types, partition_by, file_format=self.file_format)
-
-    def _accepting(self, rows: DataFrame, partition_by: str | None) -> Version:
-        """The current version, provided ``rows`` can be stored beside what it holds."""
-        current, types = self.version(), _types(rows.schema)
-        if not current.number:
-            return self._emptied(current, rows, partition_by)
-        if current.types != types:
-            raise ValueError(f"{self.path} holds {current.types}, not {types}")
-        if current.folders and current.partition_by != partition_by:
-            raise ValueError(f"{self.path} is not partitioned by {partition_by}")
-        return replace(current, partition_by=partition_by)
-
-    def _add(self, base: Version, rows: DataFrame, tag: str | None) -> int:
-        if self.has(tag):
-            log.info("%s already holds the write tagged %s", self.path, tag)
-            return 0
-        write = f"_write=w{uuid.uuid4().hex[:16]}"
-        counter = Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.save(
-            f"{self.path}/{write}", format=base.file_format, partitionBy=base.partition_by
-        )
-        written = self._partition_folders(write) if base.partition_by else [write]
-        self._publish(replace(base, folders=base.folders + written), tag)
-        row_count = counter.get["rows"]
+        """Empty ``partitions`` and add ``rows``, of any partitions, as one write."""
+        return self._write(rows, partition_by, partitions, tag)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        replaced: Collection[Partition] | None,
+        tag: str | None,
+    ) -> int:
+        name = _checked(tag or f"write-{uuid.uuid4().hex[:16]}")
+        with self.sole_writer():
+            if self.has(tag):
+                log.info("%s already holds the write tagged %s", self.path, tag)
+                return 0
+            exists = self.exists()
+            plan = _Marker(dict(rows.dtypes), partition_by, self.file_format)
+            if exists and replaced is None:
+                plan = replace(plan, replaces_all=True)
+            elif exists:
+                plan = self._fitting(plan)
+            row_count = self._stage(rows, plan)
+            plan = self._with_destinations(plan, _names(replaced or ()))
+            if partition_by and not row_count and (plan.replaces_all or not exists):
+                # Without a file, an ordinary reader could not tell the columns of an empty table.
+                is_date = plan.types[partition_by] == "date"
+                plan = replace(plan, emptied=["1970-01-01" if is_date else "0"])
+            marker = f"{_number(self._last_marker()) + 1:010d}.{name}.switching"
+            self._work.write_text(marker, json.dumps(asdict(plan)))
+            self._switch(marker, plan)
+            self._work.remove_own(_STAGED)
         log.info("wrote %d rows to %s", row_count, self.path)
         return row_count
 
-    def _publish(self, content: Version, tag: str | None) -> None:
-        """Store ``content`` as the successor of the version whose number it carries."""
-        if _number(self._version_file()) != content.number:
-            raise RuntimeError(f"{self.path} was changed by another writer")
-        version = replace(content, number=content.number + 1, tag=tag)
-        name = f"{_VERSIONS}/{version.number:010d}.{tag or ''}.json"
-        self._root.write_text(name, json.dumps(asdict(version)))
-
-
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+    def _fitting(self, wanted: _Marker) -> _Marker:
+        """The stored layout, provided that the wanted one can be stored in it."""
+        stored = self._layout()
+        if stored.types != wanted.types:
+            raise ValueError(f"{self.path} holds {stored.types}, not {wanted.types}")
+        if stored.partition_by != wanted.partition_by:
+            raise ValueError(f"{self.path} is not partitioned by {wanted.partition_by}")
+        return _Marker(stored.types, stored.partition_by, stored.file_format)
 
+    def _stage(self, rows: DataFrame, plan: _Marker) -> int:
+        counter = Observation()
+        counted = rows.select(*map(_quoted, plan.types)).observe(counter, F.count("*").alias("rows"))
+        _overwrite(counted, f"{self.work_path}/{_STAGED}", plan)
+        return counter.get["rows"]
+
+    def _with_destinations(self, plan: _Marker, replaced: set[str]) -> _Marker:
+        staged = self._work.child(_STAGED)
+        filled = _partitions_in(staged)
+        replaced = replaced and replaced & _partitions_in(self._root)
+        # Spark gives all files of one write the same random id.
+        file = staged.last_name(f"*={min(filled)}/part-*" if filled else "part-*") or ""
+        job_id = re.search(r"\w{8}(-\w{4}){3}-\w{12}", file)
+        return replace(
+            plan,
+            added=sorted(filled - replaced),
+            overwritten=sorted(filled & replaced),
+            emptied=sorted(replaced - filled),
+            added_files=f"*{job_id[0]}*" if job_id else "none",
+        )
 
-def _number(version_file: str | None) -> int:
-    return int(version_file.partition(".")[0]) if version_file else 0
+    def _switch(self, marker: str, plan: _Marker) -> None:
+        """Bring the staged rows into the table. Each step can be repeated after a crash."""
+        staged = self._work.child(_STAGED)
+        if plan.replaces_all:
+            _overwrite(_load_rows(self._reader(plan), staged.path, plan, None), self.path, plan)
+        elif plan.partition_by is None:
+            staged.move_into(self._root, staged.names("part-*"))
+        else:
+            if plan.overwritten:
+                rows = _load_rows(self._reader(plan), staged.path, plan, plan.overwritten)
+                _overwrite(rows, self.path, plan, only_their_partitions=True)
+            staged.move_into(self._root, [f"{plan.partition_by}={name}" for name in plan.added])
+        for name in plan.emptied:
+            no_rows = self._reader(plan).load([]).drop(plan.partition_by)
+            folder = f"{self.path}/{plan.partition_by}={name}"
+            _overwrite(no_rows, folder, replace(plan, partition_by=None))
+        self._work.move(marker, marker.removesuffix("switching") + "done")
+
+    def _last_marker(self) -> str | None:
+        """The marker of the latest write, which is first completed if its job died switching."""
+        marker = self._work.last_name("*.{done,switching}")
+        if marker is None or marker.endswith("done"):
+            return marker
+        with self.sole_writer():
+            if self._work.exists(marker):
+                log.warning("completing an interrupted write to %s", self.path)
+                self._switch(marker, self._load(marker))
+        return self._last_marker()
+
+    def _marker_of(self, tag: str) -> str | None:
+        return self._work.last_name(f"*.{_checked(tag)}.done")
+
+    def _load(self, marker: str) -> _Marker:
+        return _Marker(**json.loads(self._work.read_text(marker)))
+
+    def _layout(self) -> _Marker:
+        if marker := self._last_marker():
+            return self._load(marker)
+        types = dict(self.spark.read.load(self.path, self.file_format).dtypes)
+        folder = self._root.last_name("*=*")
+        return _Marker(types, folder and folder.partition("=")[0], self.file_format)
+
+    def _reader(self, layout: _Marker) -> DataFrameReader:
+        schema = ", ".join(f"{_quoted(column)} {kind}" for column, kind in layout.types.items())
+        return self.spark.read.format(layout.file_format).schema(schema)
+
+
+def _load_rows(
+    reader: DataFrameReader, path: str, layout: _Marker, partitions: Collection[str] | None
+) -> DataFrame:
+    folders = [path]
+    if partitions is not None:
+        folders = [f"{path}/{layout.partition_by}={name}" for name in sorted(partitions)]
+    return reader.option("basePath", path).load(folders).select(*map(_quoted, layout.types))
+
+
+def _overwrite(
+    rows: DataFrame, path: str, layout: _Marker, *, only_their_partitions: bool = False
+) -> None:
+    scope = "dynamic" if only_their_partitions else "static"
+    writer = rows.write.option("partitionOverwriteMode", scope)
+    writer.save(path, layout.file_format, "overwrite", layout.partition_by)
+
+
+def _partitions_in(folder: Folder) -> set[str]:
+    return {name.partition("=")[2] for name in folder.names("*=*")}
+
+
+def _names(partitions: Collection[Partition]) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+
+
+def _quoted(column: str) -> str:
+    return f"`{column}`"
+
+
+def _number(marker: str | None) -> int:
+    return int(marker.partition(".")[0]) if marker else 0
 
 
 def _checked(tag: str) -> str:

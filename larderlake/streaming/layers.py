@@ -18,12 +18,11 @@ from larderlake.datasets import (
     Dataset,
 )
 from larderlake.plans import bronze, gold, silver
-from larderlake.plans.conform import SENT, keep_sent_values
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
 from larderlake.runtime import concurrently, new_folder
 from larderlake.sources.archive import restore_landing
 from larderlake.sources.lake import Lake
-from larderlake.sources.landing import stream_landing, with_load_date
+from larderlake.sources.landing import no_rows, parse_files, stream_landing, with_load_date
 from larderlake.streaming.backfill import backfill
 from larderlake.streaming.runner import Schedule, consume, first_sightings, stream_bronze
 
@@ -36,19 +35,20 @@ def start_ingest(
     """Append each file that lands to bronze once. The load date defaults to the day it is read."""
     table = lake.bronze(dataset)
     if not table.exists():
-        table.create(dataset.bronze_schema)
-    files = stream_landing(lake.spark, lake.landing_root, dataset)
-    return schedule.start(
-        with_load_date(files, dataset, load_date),
-        lambda rows, tag: table.append(rows, partition_by=LOAD_DATE, tag=tag),
-    )
+        table.append(no_rows(lake.spark, dataset.bronze_schema), partition_by=LOAD_DATE)
+
+    def load(text: DataFrame, tag: str) -> None:
+        rows = with_load_date(parse_files(text, dataset), dataset, load_date)
+        table.append(rows, partition_by=LOAD_DATE, tag=tag)
+
+    return schedule.start(stream_landing(lake.spark, lake.landing_root, dataset), load)
 
 
 def start_silver_deliveries(lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Merge new bronze delivery rows into silver, where they win by the survivor rule."""
 
     def merge(rows: DataFrame, tag: str) -> None:
-        merge_versions(lake, DELIVERY_LOGS, _as_batch(lake, rows, DELIVERY_LOGS), tag=tag)
+        merge_versions(lake, DELIVERY_LOGS, rows, tag=tag)
 
     return schedule.start(stream_bronze(lake, DELIVERY_LOGS), merge)
 
@@ -79,10 +79,11 @@ def start_daily_revenue(lake: Lake, schedule: Schedule) -> StreamingQuery:
 
     def update(rows: DataFrame, tag: str) -> None:
         new_orders, new_lines = (
-            _as_batch(lake, rows.where(F.col("feed") == dataset.name), dataset)
+            rows.where(F.col("feed") == dataset.name).select(dataset.bronze_columns)
             for dataset in (ORDERS, ORDER_ITEMS)
         )
-        refresh_revenue(lake, merge_orders(lake, new_orders, new_lines, tag=tag), tag=tag)
+        merge_orders(lake, new_orders, new_lines, tag=tag)
+        refresh_revenue(lake, tag=tag)
 
     return schedule.start(orders.unionByName(lines, allowMissingColumns=True), update)
 
@@ -144,13 +145,3 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = backfill(spark, data_dir, [ORDERS, ORDER_ITEMS], start_daily_revenue)
     return gold.DAILY_REVENUE.in_report_order(lake.gold(gold.DAILY_REVENUE.name).read())
-
-
-def _as_batch(lake: Lake, rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """A micro-batch as bronze rows, keeping the raw values that settle a tie with a later one.
-
-    A silver table taken over from the daily batch has no place for them; there, a tie within one
-    file that spans two micro-batches is settled by the typed values.
-    """
-    rows, stored = rows.select(dataset.bronze_columns), lake.silver(dataset).version()
-    return rows if stored.number and SENT not in stored.types else keep_sent_values(rows, dataset)

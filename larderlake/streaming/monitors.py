@@ -2,7 +2,8 @@
 
 Each monitor keeps a gold table that is right for all rows seen so far. A late row may change or
 withdraw what was reported before, so the tables are updated and not just appended to. Those that
-grow with the orders are laid out by week, and a batch redoes only the weeks that it can affect.
+grow with the orders are laid out by day. A batch recomputes only its own orders or customers, from
+their events of the days that it can affect.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from larderlake.datasets import DELIVERY_LOGS, ORDERS
 from larderlake.functions.columns import empty_to_null, has_status
 from larderlake.functions.money import ratio
-from larderlake.functions.times import SECONDS_PER_WEEK, parse_timestamp, seconds_between, week_no
+from larderlake.functions.times import SECONDS_PER_DAY, day_no, parse_timestamp, seconds_between
 from larderlake.operators.intervals import label_sessions
-from larderlake.operators.joins import large
+from larderlake.operators.joins import KeySet, key_bytes, large
+from larderlake.runtime import materialize_measured
 from larderlake.sources.lake import Lake
 from larderlake.sources.tables import Table
 from larderlake.streaming.backfill import backfill
@@ -28,7 +30,7 @@ ZONE_WINDOWS = "zone_failure_windows"
 PICKUP_MATCHES = "order_pickup_matches"
 ORDER_SESSIONS = "customer_order_sessions"
 
-_WEEK = "week"
+_DAY = "day"
 
 
 def start_zone_windows(
@@ -66,20 +68,22 @@ def start_zone_windows(
 
 
 def start_pickup_matching(lake: Lake, schedule: Schedule, max_wait: int = 1800) -> StreamingQuery:
-    """Log order and pickup events, and match the orders of the weeks they reach once more."""
-    if max_wait > SECONDS_PER_WEEK:
-        raise ValueError("pickups are only looked for in an order's own week and the next")
+    """Log order and pickup events, and match the orders that they concern once more."""
+    if max_wait > SECONDS_PER_DAY:
+        raise ValueError("pickups are only looked for on an order's own day and the next")
     log, table = lake.derived("pickup_events"), lake.gold(PICKUP_MATCHES)
     orders, attempts = stream_bronze(lake, ORDERS), stream_bronze(lake, DELIVERY_LOGS)
     placed = orders.select("order_id", parse_timestamp("order_date").alias("at"))
     picked = attempts.select("order_id", _pickup_time().alias("at"), "delivery_id")
 
     def update(batch: DataFrame, tag: str) -> None:
-        new = _log_events(log, batch, tag)
-        weeks = _distinct_weeks(new, F.sequence(week_no("at", -max_wait), week_no("at")))
-        nearby = log.read(partitions=weeks | {week + 1 for week in weeks})
-        matches = match_pickups(nearby, max_wait).withColumn(_WEEK, week_no("order_date"))
-        _replace_weeks(table, matches.where(F.col(_WEEK).isin(weeks)), weeks, tag)
+        keys, days = _log_events(log, batch, "order_id", (-max_wait, 0), tag)
+        nearby = keys.keep(log.read(partitions=days | {day + 1 for day in days}))
+        rows = match_pickups(nearby, max_wait).withColumn(_DAY, day_no("order_date"))
+        rows = rows.where(F.col(_DAY).isin(days))
+        if table.exists():
+            rows = rows.unionByName(keys.remove(table.read(partitions=days)))
+        _replace_days(table, rows, days, tag)
 
     events = placed.dropna().unionByName(picked.dropna(), allowMissingColumns=True)
     return schedule.start(events, update)
@@ -110,11 +114,13 @@ def match_pickups(events: DataFrame, max_wait: int) -> DataFrame:
 
 def read_pickup_matches(lake: Lake) -> DataFrame:
     """The stored matches; an order that was not picked up in time has a null pickup."""
-    return lake.gold(PICKUP_MATCHES).read().drop(_WEEK)
+    return lake.gold(PICKUP_MATCHES).read().drop(_DAY)
 
 
 def start_order_sessions(lake: Lake, schedule: Schedule, max_gap: int = 1800) -> StreamingQuery:
-    """Log order events, and redo the sessions that overlap the weeks within their reach."""
+    """Log order events, and redo their customers' sessions on the days within their reach."""
+    if max_gap > SECONDS_PER_DAY:
+        raise ValueError("an order only reaches sessions of its own day and the two beside it")
     log, table = lake.derived("customer_order_events"), lake.gold(ORDER_SESSIONS)
     events = stream_bronze(lake, ORDERS).select(
         empty_to_null("customer_id").alias("customer_id"),
@@ -123,18 +129,21 @@ def start_order_sessions(lake: Lake, schedule: Schedule, max_gap: int = 1800) ->
     )
 
     def update(batch: DataFrame, tag: str) -> None:
-        reach = F.sequence(week_no("at", -max_gap), week_no("at", max_gap))
-        weeks = _distinct_weeks(_log_events(log, batch, tag), reach)
-        span = F.sequence(week_no("first_order"), week_no("last_order"))
-        is_affected = F.arrays_overlap(span, F.lit(sorted(weeks)).cast("array<bigint>"))
-        if table.exists():
-            # A session that runs on into other weeks can only be redone together with those.
-            weeks |= _distinct_weeks(table.read().where(is_affected), span)
-        rows = find_sessions(log.read(partitions=weeks), max_gap).where(is_affected)
-        rows = rows.withColumn(_WEEK, week_no("first_order"))
+        keys, days = _log_events(log, batch, "customer_id", (-max_gap, 0, max_gap), tag)
+        span = F.sequence(day_no("first_order"), day_no("last_order"))
+        is_affected = F.arrays_overlap(span, F.lit(sorted(days)).cast("array<bigint>"))
+        if table.exists() and days:
+            # A session that runs on into other days can only be redone together with those. It is
+            # filed under its last day, so earlier days need not be searched for it.
+            later = keys.keep(table.read().where(F.col(_DAY) >= min(days))).where(is_affected)
+            days |= {day for (day,) in later.select(F.explode(span)).distinct().collect()}
+        rows = find_sessions(keys.keep(log.read(partitions=days)), max_gap).where(is_affected)
+        rows = rows.withColumn(_DAY, day_no("last_order"))
         if table.exists():
-            rows = rows.unionByName(table.read(partitions=weeks).where(~is_affected))
-        _replace_weeks(table, rows, weeks, tag)
+            stored = table.read(partitions=days)
+            untouched = stored.where(~is_affected).unionByName(keys.remove(stored.where(is_affected)))
+            rows = rows.unionByName(untouched)
+        _replace_days(table, rows, days, tag)
 
     return schedule.start(events.dropna(), update)
 
@@ -159,7 +168,7 @@ def find_sessions(events: DataFrame, max_gap: int) -> DataFrame:
 
 def read_order_bursts(lake: Lake) -> DataFrame:
     """The stored sessions that hold at least two different orders."""
-    return lake.gold(ORDER_SESSIONS).read().where("order_count > 1").drop(_WEEK)
+    return lake.gold(ORDER_SESSIONS).read().where("order_count > 1").drop(_DAY)
 
 
 def stream_zone_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,16 +203,20 @@ def _pickup_time() -> Column:
     return parse_timestamp("pickup_time", seconds_optional=True)
 
 
-def _log_events(log: Table, events: DataFrame, tag: str) -> DataFrame:
-    """Append a batch's distinct events by week and read them back, also after a replay."""
-    by_week = events.distinct().withColumn(_WEEK, week_no("at")).hint("rebalance", _WEEK)
-    log.append(by_week, partition_by=_WEEK, tag=tag)
-    return log.read_added(since=log.version(before=tag))
-
-
-def _distinct_weeks(rows: DataFrame, weeks: Column) -> set[int]:
-    return {week for (week,) in rows.select(F.explode(weeks)).distinct().collect()}
+def _log_events(
+    log: Table, events: DataFrame, key: str, reach: Collection[int], tag: str
+) -> tuple[KeySet, set[int]]:
+    """Append a batch's distinct events by day; return their keys and the days that they reach."""
+    events, found = materialize_measured(
+        events.distinct(),
+        size=F.sum(key_bytes(key)),
+        bounds=F.array(F.min(key), F.max(key)),
+        days=F.flatten(F.collect_set(F.array(*(day_no("at", seconds) for seconds in reach)))),
+    )
+    by_day = events.withColumn(_DAY, day_no("at")).hint("rebalance", _DAY)
+    log.append(by_day, partition_by=_DAY, tag=tag)
+    return KeySet(events.select(key), found["size"], list(found["bounds"])), set(found["days"])
 
 
-def _replace_weeks(table: Table, rows: DataFrame, weeks: Collection[int], tag: str) -> None:
-    table.replace_partitions(rows.hint("rebalance", _WEEK), weeks, partition_by=_WEEK, tag=tag)
+def _replace_days(table: Table, rows: DataFrame, days: Collection[int], tag: str) -> None:
+    table.replace_partitions(rows.hint("rebalance", _DAY), days, partition_by=_DAY, tag=tag)

@@ -67,14 +67,10 @@ class Schedule:
 
 
 def stream_bronze(lake: Lake, dataset: Dataset) -> DataFrame:
-    """The rows appended to a bronze table, as a stream under its declared schema.
-
-    The files of a load that failed at the last moment may be seen as well as those of its retry.
-    That does no harm, since no stream built on this counts a copy twice.
-    """
+    """Exactly the rows that a batch read of a bronze table sees, as a stream."""
     path = lake.bronze(dataset).path
     Folder(lake.spark, path).create()
-    schema = f"{dataset.schema}, {SOURCE_FILE} string, _write string, {LOAD_DATE} date"
+    schema = f"{dataset.schema}, {SOURCE_FILE} string, {LOAD_DATE} date"
     return new_files(lake.spark).load(path, lake.file_format, schema).select(dataset.bronze_columns)
 
 

@@ -24,6 +24,7 @@ _SCHEMAS = {
     **{dataset.bronze_name: dataset.bronze_schema for dataset in DATASETS},
     "landing_csv_lines": "file_path string, line_no bigint, line_text string",
     "landing_json_files": "file_path string, file_text string",
+    "erasure_requests": "request_id bigint, customer_id string, requested_on date",
 }
 
 

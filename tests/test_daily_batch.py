@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,9 +12,11 @@ import pytest
 
 from larderlake import cli
 from larderlake.catalog import named_jobs
-from larderlake.datasets import DELIVERY_LOGS, ORDER_ITEMS, ORDERS
-from larderlake.plans import daily_batch
+from larderlake.datasets import DATASETS, DELIVERY_LOGS, LOAD_DATE, ORDER_ITEMS, ORDERS
+from larderlake.plans import daily_batch, gold
 from larderlake.plans.drills import run_until
+from larderlake.plans.incremental import loads_between
+from larderlake.plans.views import SilverViews
 from larderlake.sources.tables import Table
 from tests.builders import header, land
 from tests.support import assert_same_rows, tuples
@@ -62,6 +65,8 @@ def test_two_days_from_the_command_line(spark, lake, lake_dir, tmp_path, capsys)
         "delivery_zone_performance": (1, 1),
         "customer_summary": (1, 16),
     }
+    for table in daily_batch.stored_tables(lake).values():
+        assert_same_rows(spark.read.parquet(table.path).select(table.read().columns), table.read())
     for layer in (lake.silver_root, lake.gold_root):
         for file in Path(layer).rglob("part-*.parquet"):
             assert EMAIL not in str(pq.ParquetFile(file).read().to_pylist())
@@ -91,13 +96,34 @@ def test_a_run_that_stopped_in_gold_resumes_with_what_is_missing(lake):
     assert daily_batch.open_run(lake, date(2024, 1, 2)) == "2024-01-02-run2"
 
 
-def test_an_incremental_run_catches_up_on_a_day_that_was_never_finished(lake, tmp_path):
+def test_an_incremental_run_catches_up_on_a_day_that_was_never_finished(lake, tmp_path, caplog):
     nothing_landed = replace(lake, landing_root=str(tmp_path / "nothing"))
     daily_batch.run(nothing_landed, date(2024, 1, 1))
     land_first_day(lake)
     run_until(lake, date(2024, 1, 2), [("silver", "orders")])
     daily_batch.run(nothing_landed, date(2024, 1, 3), incremental=True)
     assert figures(lake)["customer_summary"] == (1, 15)
+    assert "reading all of bronze: silver was last written by 2024-01-01-run1, " in caplog.text
+
+
+def test_an_incremental_run_needs_no_old_load_and_rebuilds_nothing(spark, lake, dirty_dir, caplog):
+    def run(first, before):
+        views = SilverViews(spark, dirty_dir, loads_between(first, before))
+        for dataset in DATASETS:
+            lake.bronze(dataset).append(views.bronze(dataset), partition_by=LOAD_DATE)
+        daily_batch.run(lake, before, incremental=True)
+
+    run(None, date(2024, 3, 1))
+    for file in Path(lake.bronze_root).rglob("part-*.parquet"):
+        file.write_bytes(b"corrupted on purpose, so that reading it fails")
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "larderlake"):
+        run(date(2024, 3, 1), date(2024, 4, 1))
+    assert "wrote" in caplog.text and "rebuilding" not in caplog.text
+    for table in gold.GOLD_TABLES:
+        rebuilt = table.compute(SilverViews(spark, dirty_dir).of)
+        assert lake.gold(table.name).read().dtypes == rebuilt.dtypes
+        assert_same_rows(lake.gold(table.name).read(), rebuilt)
 
 
 def test_every_job_has_a_command_with_help(capsys):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from larderlake.datasets import ORDER_ITEMS, ORDERS
 from larderlake.plans import gold, silver
-from larderlake.plans.conform import keep_sent_values
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
 from larderlake.plans.views import SilverViews
 from tests.builders import bronze_frame, line, order
@@ -23,15 +22,16 @@ def on_day(number: int) -> dict:
     return {"order_date": f"2024-01-0{number} 10:00:00"}
 
 
-def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake):
+def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake, monkeypatch):
     revenue = lake.gold(gold.DAILY_REVENUE.name)
     first = batch_of(
         spark,
         [order(key, **on_day(day)) for day, key in enumerate(["calm", "from", "to", "back"], 1)],
         [line("L1", "calm"), line("L2", "from"), line("L3", "back"), line("L4", "late")],
     )
-    refresh_revenue(lake, merge_orders(lake, *first))
-    calm_day = revenue.version().folders_of([date(2024, 1, 1)])
+    merge_orders(lake, *first, tag="first")
+    refresh_revenue(lake, tag="first")
+    calm_day = revenue.read(partitions=[date(2024, 1, 1)]).inputFiles()
 
     later = "2024-01-20"
     headers, lines = batch_of(
@@ -41,7 +41,10 @@ def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake):
     )
     # The first try dies after merging the lines; the second repeats the batch under its tag.
     merge_versions(lake, ORDER_ITEMS, lines, tag="second")
-    refresh_revenue(lake, merge_orders(lake, headers, lines, tag="second"), tag="second")
+    merge_orders(lake, headers, lines, tag="second")
+    with monkeypatch.context() as from_the_changes_alone:
+        from_the_changes_alone.delattr(silver, "read")
+        refresh_revenue(lake, tag="second")
 
     assert_same_rows(
         silver.read(lake, ORDERS).select("order_id", "order_total"),
@@ -51,14 +54,14 @@ def test_late_and_moved_lines_reach_revenue_even_after_a_crash(spark, lake):
         revenue.read().select(F.day("order_date"), "total_revenue"),
         [(1, 10), (2, 0), (3, 30), (None, 10)],
     )
-    assert revenue.version().folders_of([date(2024, 1, 1)]) == calm_day
+    assert revenue.read(partitions=[date(2024, 1, 1)]).inputFiles() == calm_day
 
 
 def test_batches_that_cut_through_files_end_like_a_rebuild(spark, lake, dirty_dir, either_join):
     views = SilverViews(spark, dirty_dir)
     for half in (True, False):
         headers, lines = (
-            keep_sent_values(views.bronze(feed), feed).where((F.hash(*feed.columns) > 0) == half)
+            views.bronze(feed).where((F.hash(*feed.columns) > 0) == half)
             for feed in (ORDERS, ORDER_ITEMS)
         )
         merge_orders(lake, headers, lines)

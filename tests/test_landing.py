@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pytest
+
 from larderlake.crosscheck import crosscheck_sql
 from larderlake.datasets import CUSTOMERS, LOAD_DATE, ORDER_ITEMS, ORDERS, SOURCE_FILE
 from larderlake.plans.bronze import ARCHIVE_LOAD_DATE, ingest
 from larderlake.quality.landing_checks import csv_header_check, ingest_strictly, json_file_check
 from larderlake.sources.archive import restore_landing
 from larderlake.sources.landing import read_landing, read_lines, with_load_date
+from larderlake.streaming.layers import start_ingest
+from larderlake.streaming.runner import Schedule
 from tests.builders import header, land
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -37,6 +41,44 @@ def test_csv_fields_bind_by_position_and_bad_cells_become_null(spark, lake):
     )
 
 
+def ingest_streaming(lake, dataset, load_date):
+    start_ingest(lake, Schedule(f"{lake.gold_root}/progress"), dataset, load_date).awaitTermination()
+
+
+@pytest.mark.parametrize("load", [ingest, ingest_strictly, ingest_streaming])
+def test_wide_lines_false_numbers_and_tabs_are_read_alike_by_every_load(lake, load):
+    prices = {"5d": None, "10f": None, "0x1p3": None, "Inf": None, "NaN": None, "1e999": None}
+    prices |= {"٥": None, "-1.5e1": -15.0, ".5": 0.5}
+    lines = [f"{text},O,P,n,c,1,{text},0" for text in prices]
+    lines += ["wide,O,P,n,c,1,2,0" + ",x" * 30_000, 'quoted,O,P,"n,",c,1,3,0' + ',"x"' * 30_000]
+    land(lake, "order_items/a.csv", " ", header(ORDER_ITEMS), *lines, "\t\t")
+    load(lake, ORDER_ITEMS, date(2024, 1, 1))
+    loaded = lake.bronze(ORDER_ITEMS).read().select("item_id", "unit_price")
+    if load is ingest_strictly:
+        assert_same_rows(loaded, [("-1.5e1", -15.0), (".5", 0.5)])
+        reasons = lake.quarantine(ORDER_ITEMS).read().groupBy("reason").count()
+        assert_same_rows(reasons, [("bad_number", 7), ("field_count", 3)])
+    else:
+        assert_same_rows(loaded, [*prices.items(), ("wide", 2.0), ("quoted", 3.0), ("\t\t", None)])
+
+
+@pytest.mark.parametrize("load", [ingest, ingest_strictly, ingest_streaming])
+def test_a_byte_order_mark_is_not_content(lake, load):
+    land(lake, "customers/a.json", '\ufeff[{"customer_id": "C1"}, {"customer_id": "C2"}]')
+    land(lake, "customers/blank.json", "\ufeff")
+    load(lake, CUSTOMERS, date(2024, 1, 1))
+    assert_same_rows(lake.bronze(CUSTOMERS).read().select("customer_id"), [["C1"], ["C2"]])
+
+
+def test_the_header_is_found_in_whichever_block_it_lies(spark, lake, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    keys = [f"O{number}" for number in range(300)]
+    land(lake, "orders/a.csv", *[" "] * 400, header(ORDERS), *keys)
+    land(lake, "orders/b.csv", "\t", header(ORDERS))
+    loaded = read_landing(spark, lake.landing_root, ORDERS).select("order_id")
+    assert_same_rows(loaded, [[key] for key in (*keys, "order_id")])
+
+
 def test_json_fields_bind_by_exact_name_and_a_broken_file_leaves_one_empty_row(spark, lake):
     land(
         lake,
@@ -66,12 +108,12 @@ def test_each_load_is_appended_with_its_date_and_file(lake):
     land(lake, name, header(ORDERS), "O1", "O1")
     assert ingest(lake, ORDERS, date(2024, 1, 2)) == 2
     table = lake.bronze(ORDERS)
-    earlier, today = table.version(), datetime.now(timezone.utc).date()
-    ingest(lake, ORDERS)
+    today = datetime.now(timezone.utc).date()
+    ingest(lake, ORDERS, tag="last")
 
     first_load = table.read(partitions=[date(2024, 1, 2)]).select(LOAD_DATE, SOURCE_FILE)
     assert_same_rows(first_load, [(date(2024, 1, 2), name)] * 2)
-    assert [row[LOAD_DATE] >= today for row in table.read_added(earlier).collect()] == [True] * 2
+    assert [row[LOAD_DATE] >= today for row in table.read(added_by="last").collect()] == [True] * 2
 
 
 def test_files_restored_in_many_pieces_load_like_whole_ones(spark, lake, dirty_dir):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.operators import cumulative, intervals
-from larderlake.operators.compare import count_differences, count_growth
+from larderlake.operators.compare import count_differences
 from larderlake.operators.joins import join_null_safe
 from tests.builders import frame
 from tests.support import assert_same_rows
@@ -109,8 +109,15 @@ def test_differences_count_every_copy_and_match_nulls(spark):
     first = frame(spark, "x string", [["a"], ["a"], ["a"], [None], ["b"]])
     second = frame(spark, "x string", [["a"], [None], ["b"], ["b"]])
     assert_same_rows(count_differences(first, second), [(5, 4, 1, 2)])
-    assert_same_rows(count_differences(first, second, shared=second), [(9, 8, 1, 2)])
-    assert_same_rows(count_growth(first, second), count_differences(first, first.union(second)))
+    assert_same_rows(count_differences(first, first.union(second)), [(5, 9, 4, 0)])
+
+
+def test_the_pairs_of_a_hot_rider_are_formed_in_many_tasks(spark):
+    trips = spark.range(600).selectExpr("'rider' AS key", "id", "id AS start", "id + 900 AS end")
+    pairs = intervals.overlapping_pairs(trips, "key", "id", tile_rows=16)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 // 2
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_a_null_safe_full_join_has_each_key_once(spark):

@@ -10,7 +10,8 @@ import pytest
 
 from larderlake import commands
 from larderlake.datasets import DELIVERY_LOGS, LOAD_DATE, ORDER_ITEMS, ORDERS
-from larderlake.plans import gold, silver
+from larderlake.plans import bronze, gold, silver
+from larderlake.plans.views import SilverViews
 from larderlake.streaming import layers, monitors
 from larderlake.streaming.runner import Schedule
 from tests.builders import attempt, bronze_frame, header, land, line, order
@@ -76,6 +77,47 @@ def test_a_stream_takes_over_a_table_from_the_daily_batch(spark, lake, lake_dir,
     assert_same_rows(stored, [("D1", "failed"), ("D2", None)])
 
 
+def test_a_stream_sees_the_history_that_the_batch_imported(spark, lake, lake_dir, feed, dirty_dir):
+    bronze.build_bronze(spark, dirty_dir, out_dir=lake_dir)
+    rebuilt = SilverViews(spark, lake_dir).delivery_logs
+    feed(layers.start_silver_deliveries, {})
+    assert_same_rows(silver.read(lake, DELIVERY_LOGS), rebuilt)
+
+
+@pytest.mark.parametrize("batch_first", [True, False])
+def test_streams_and_the_batch_take_turns_on_one_table_ties_included(spark, lake, feed, batch_first):
+    raw = lake.bronze(DELIVERY_LOGS)
+    versions = [attempt("D1", pickup_time="x"), attempt("D1"), attempt("D1", pickup_time="n/a")]
+    for turn, version in enumerate(versions, start=batch_first):
+        raw.append(bronze_frame(spark, DELIVERY_LOGS, version), partition_by=LOAD_DATE)
+        if turn % 2:
+            silver.store(lake, DELIVERY_LOGS, raw.read())
+        else:
+            feed(layers.start_silver_deliveries, {})
+    assert_same_rows(silver.read(lake, DELIVERY_LOGS).select("delivery_duration_mins"), [[30.0]])
+
+
+@pytest.mark.parametrize(
+    ("start", "step"),
+    [
+        (monitors.start_pickup_matching, "match_pickups"),
+        (monitors.start_order_sessions, "find_sessions"),
+    ],
+)
+def test_a_monitor_recomputes_only_the_keys_and_days_of_its_batch(feed, monkeypatch, start, step):
+    other_day = order("O2", customer_id="C2", order_date="2024-01-04 10:00:00")
+    feed(start, {ORDERS: [order("O1", customer_id="C1"), order("O2", customer_id="C2"), other_day]})
+    compute, seen = getattr(monitors, step), []
+
+    def spy(events, limit):
+        seen.extend(row.order_id for row in events.collect())
+        return compute(events, limit)
+
+    monkeypatch.setattr(monitors, step, spy)
+    feed(start, {ORDERS: [order("O2", customer_id="C2", order_date="2024-01-01 10:05:00")]})
+    assert seen == ["O2", "O2"]
+
+
 def test_order_versions_are_remembered_through_a_replay(lake, feed):
     start = layers.start_order_versions
     feed(start, {ORDERS: [order("O1"), order("O1"), order(None)]}, replay=True)

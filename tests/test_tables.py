@@ -1,13 +1,17 @@
-"""Stored tables change all at once or not at all, and a tagged write happens once."""
+"""Stored tables are ordinary folders, survive a failed write, and take a tagged write once."""
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from larderlake.sources.files import Folder
+from larderlake.sources.lease import WriterConflict
 from larderlake.sources.tables import Table
 from tests.builders import frame
 from tests.support import assert_same_rows
@@ -30,10 +34,10 @@ def test_appends_add_up_and_an_overwrite_starts_over(spark, tmp_path, rows, file
     table = Table(spark, str(tmp_path), file_format)
     assert table.append(rows((MONDAY, 1), (None, 2)), partition_by="day") == 2
     assert table.append(rows((MONDAY, 1)), partition_by="day") == 1
-    read_earlier = table.read()
+    assert_same_rows(table.read(), [(MONDAY, 1), (MONDAY, 1), (None, 2)])
     assert table.overwrite(rows((TUESDAY, 3))) == 1
     assert_same_rows(Table(spark, table.path).read(), [(TUESDAY, 3)])
-    assert_same_rows(read_earlier, [(MONDAY, 1), (MONDAY, 1), (None, 2)])
+    assert_same_rows(spark.read.load(table.path, file_format), [(TUESDAY, 3)])
 
 
 def test_a_tagged_write_happens_once(table, rows):
@@ -41,8 +45,8 @@ def test_a_tagged_write_happens_once(table, rows):
     table.append(rows((MONDAY, 2)), tag="second")
     assert table.append(rows((MONDAY, 3)), tag="first") == 0
     assert_same_rows(table.read(), [(MONDAY, 1), (MONDAY, 2)])
-    assert_same_rows(table.read(table.version(before="second")), [(MONDAY, 1)])
-    assert_same_rows(table.read_added(table.version_after("first")), [(MONDAY, 2)])
+    assert (table.last_write(before="second"), table.last_write()) == ("first", "second")
+    assert_same_rows(table.read(added_by="second"), [(MONDAY, 2)])
 
 
 def test_a_write_whose_task_fails_changes_nothing(table, rows):
@@ -54,33 +58,71 @@ def test_a_write_whose_task_fails_changes_nothing(table, rows):
     assert_same_rows(table.read(), [(MONDAY, 1)])
 
 
-def test_files_that_were_written_but_never_published_are_not_read(table, rows, monkeypatch):
-    with monkeypatch.context() as dying_at_the_last_moment:
-        dying_at_the_last_moment.setattr(Table, "_publish", lambda *arguments: None)
-        table.append(rows((MONDAY, 1)), tag="load")
-    assert not table.exists()
-    table.append(rows((MONDAY, 1)), tag="load")
-    assert_same_rows(table.read(), [(MONDAY, 1)])
-    assert len(table.unused_folders()) == 1
+def read_plainly(table):
+    return table.spark.read.parquet(table.path).select("day", "number")
+
+
+@pytest.mark.parametrize("step", ["write_text", "move_into", "move"])
+def test_a_write_that_dies_at_any_step_takes_effect_once_when_retried(
+    table, rows, monkeypatch, step
+):
+    def die(folder, source, target, move=Folder.move):
+        if step != "move" or target.endswith(".done"):
+            raise OSError("planned failure")
+        move(folder, source, target)
+
+    def write():
+        new = rows((MONDAY, 4), (TUESDAY, 5))
+        table.replace_partitions(new, [TUESDAY, None], partition_by="day", tag="load")
+
+    table.append(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)), partition_by="day")
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="planned failure"):
+        dying.setattr(Folder, step, die)
+        write()
+    old, new = [(MONDAY, 1), (TUESDAY, 2), (None, 3)], [(MONDAY, 1), (MONDAY, 4), (TUESDAY, 5)]
+    assert_same_rows(table.read(), old if step == "write_text" else new)
+    write()
+    assert_same_rows(read_plainly(table), new)
 
 
 def test_replacing_partitions_can_empty_them_and_leaves_the_others_alone(table, rows):
     table.overwrite(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)), partition_by="day")
-    monday = table.version().folders_of([MONDAY])
+    monday = table.read(partitions=[MONDAY]).inputFiles()
     table.replace_partitions(rows((TUESDAY, 4)), [TUESDAY, None], partition_by="day")
-    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 4)])
-    assert table.version().folders_of([MONDAY]) == monday
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
+    assert_same_rows(read_plainly(table), [(MONDAY, 1), (TUESDAY, 4)])
+    assert table.read(partitions=[MONDAY]).inputFiles() == monday
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_an_empty_table_keeps_its_columns(table, rows, partition_by):
+    for _ in range(2):
+        table.overwrite(rows(), partition_by=partition_by)
+        assert read_plainly(table).dtypes == rows().dtypes and read_plainly(table).isEmpty()
 
 
-def test_adopted_files_are_read_where_they_lie(table, rows, tmp_path):
-    export = tmp_path / "export"
-    rows((MONDAY, 1)).write.parquet(str(export))
-    files = sorted(export.iterdir())
-    table.create("day date, number int", adopt=str(export))
+def test_a_folder_that_another_program_wrote_is_a_table(table, rows):
+    rows((MONDAY, 1)).write.partitionBy("day").parquet(table.path)
     table.append(rows((TUESDAY, 2)), partition_by="day")
-    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
-    assert sorted(export.iterdir()) == files
+    assert_same_rows(table.read().select("day", "number"), [(MONDAY, 1), (TUESDAY, 2)])
+
+
+def test_a_second_writer_fails_loudly(table, rows):
+    with table.sole_writer(), ThreadPoolExecutor() as pool:
+        with pytest.raises(WriterConflict):
+            pool.submit(table.append, rows((MONDAY, 1)), tag="loser").result()
+        table.append(rows((MONDAY, 2)))
+    assert not table.has("loser")
+    assert_same_rows(table.read(), [(MONDAY, 2)])
+
+
+def test_the_lease_of_another_job_holds_until_it_runs_out(table, rows):
+    table.append(rows((MONDAY, 1)))
+    lease = Path(table.work_path, "lease")
+    lease.touch()
+    with pytest.raises(WriterConflict, match="another job"):
+        table.append(rows((MONDAY, 2)))
+    os.utime(lease, (0, 0))
+    assert table.append(rows((MONDAY, 3))) == 1
 
 
 def test_mistakes_are_refused(table, rows):

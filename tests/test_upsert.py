@@ -8,7 +8,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from larderlake.operators.upsert import read_keyed, upsert
+from larderlake.operators.joins import KeySet
+from larderlake.operators.upsert import read_keyed, replace_keys, upsert
+from larderlake.sources.files import Folder
 from larderlake.sources.tables import Table
 from tests.builders import frame
 from tests.support import assert_same_rows
@@ -50,11 +52,31 @@ def test_comparing_with_the_whole_table_gives_the_same(spark, table):
     check_random_batches(spark, table, name_keys=False)
 
 
-def test_only_the_weeks_that_lose_a_row_are_rewritten(spark, table):
-    upsert(table, frame(spark, SCHEMA, [("old", 1, WEEKS[0]), ("recent", 1, WEEKS[1])]), "id")
-    before = table.version()
-    upsert(table, frame(spark, SCHEMA, [("old", 1, WEEKS[0]), ("recent", 2, WEEKS[2])]), "id")
-    assert before.without(table.version()).folders == before.folders_of([WEEKS[1]])
+def numbered(spark, numbers, value=1):
+    return frame(spark, SCHEMA, [(f"K{number:04}", value, WEEKS[0]) for number in numbers])
+
+
+def test_one_correction_rewrites_one_file_of_many(spark, table, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    upsert(table, numbered(spark, range(800)), "id")
+    before = set(table.read().inputFiles())
+    correction = numbered(spark, [300], value=2)
+    upsert(table, correction.union(numbered(spark, [5, 700])), "id")
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
+    assert_same_rows(read_keyed(table).groupBy("value").count(), [(1, 799), (2, 1)])
+
+
+def test_small_batches_of_new_keys_share_a_file(spark, table):
+    for number in range(3):
+        upsert(table, numbered(spark, [number]), "id")
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 3)
+
+
+def test_replacing_keys_updates_inserts_and_deletes(spark, table, either_join):
+    upsert(table, frame(spark, SCHEMA, [(key, 1, WEEKS[0]) for key in (None, *"abc")]), "id")
+    keys = KeySet.of(frame(spark, "id string", [[None], ["a"], ["b"], ["d"]]), "id")
+    replace_keys(table, keys, frame(spark, SCHEMA, [(key, 2, WEEKS[0]) for key in "ad"]))
+    assert_same_rows(read_keyed(table).select("id", "value"), [("a", 2), ("c", 1), ("d", 2)])
 
 
 def test_a_replay_writes_nothing_but_tells_the_same_changes(spark, table):
@@ -63,7 +85,7 @@ def test_a_replay_writes_nothing_but_tells_the_same_changes(spark, table):
     for _ in range(2):
         changes = upsert(table, batch, "id", replace_if=F.expr("value > previous.value"), tag="b1")
         assert_same_rows(changes.select("id", "previous.value"), [("b", 5), ("c", None)])
-        assert table.version().number == 2
+        assert len(Folder(spark, table.work_path).names("*.done")) == 2
     assert_same_rows(read_keyed(table).select("id", "value"), [("a", 5), ("b", 6), ("c", 0)])
 
 
@@ -73,7 +95,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table, monkeypatch):
     def fail(*arguments):
         raise OSError("planned failure")
 
-    monkeypatch.setattr(Table, "_publish", fail)
+    monkeypatch.setattr(Folder, "write_text", fail)
     with pytest.raises(OSError, match="planned failure"):
         upsert(table, frame(spark, SCHEMA, [("a", 2, WEEKS[0]), ("b", 2, WEEKS[1])]), "id")
     assert_same_rows(read_keyed(table), [("a", 1, WEEKS[0])])
