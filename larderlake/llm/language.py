@@ -39,7 +39,7 @@ class Encoder:
     gram_letters: int = 3
 
     def letter_bits(self, points: np.ndarray, place: int) -> np.ndarray:
-        """The vectors of letters at one place of a gram, packed as bits in which 1 stands for -1."""
+        """The vectors of letters at one place of a gram, as packed bits; 1 stands for -1."""
         lanes = np.arange(self.dimensions // 64, dtype=np.uint64)
         words = scramble(scramble(points.astype(np.uint64))[:, None] + lanes)
         return np.roll(words.astype("<u8").view(np.uint8), place, axis=1)

@@ -180,8 +180,9 @@ def _grams(words: str) -> Column:
 
 def _overlap(templates: Column) -> Column:
     """The largest share of one template's pairs that are among the row's ``pairs``."""
-    shares = F.transform(templates, lambda own: F.size(F.array_intersect("pairs", own)) / F.size(own))
-    return F.array_max(shares)
+    return F.array_max(
+        F.transform(templates, lambda own: F.size(F.array_intersect("pairs", own)) / F.size(own))
+    )
 
 
 def _softmax(temperature: Column | float, unknown_shift: Column | float) -> Column:
@@ -217,7 +218,7 @@ def _variants(sources: DataFrame) -> DataFrame:
 
 
 def _background(docs: DataFrame, most: int, template_pairs: dict) -> DataFrame:
-    """Paragraphs of the corpus as examples of the unknown class, unless they resemble a template."""
+    """Paragraphs of the corpus as unknown examples, unless they resemble a template."""
     templates = [pairs for own in template_pairs.values() for pairs in own]
     return (
         _paragraphs(hash_sample(docs.select("doc_id", "text"), "doc_id", most, docs.count()))

@@ -49,7 +49,7 @@ class Calibration:
 def build_index(
     vectors: DataFrame, *, sample_rows: int = 50_000, branching: int = 16, leaf_rows: int = 32
 ) -> VectorIndex:
-    """Index every usable row of ``vec_id`` and ``embedding``; the tree sees ``sample_rows`` at most.
+    """Index every usable ``vec_id`` and ``embedding``; the tree sees ``sample_rows`` at most.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the most common
     length or has a null or non-finite component. Of several vectors with one id the smallest
@@ -134,7 +134,8 @@ def search(
     first_slots = np.cumsum(sizes) - sizes
     leaves = pa.table({"leaf": np.arange(len(sizes)), "first_slot": first_slots, "size": sizes})
     slot = F.col("first_slot") + F.pmod(F.xxhash64("vec_id"), "size")
-    blocks = index.rows.join(F.broadcast(usable.sparkSession.createDataFrame(leaves)), "leaf").select(
+    leaves = F.broadcast(usable.sparkSession.createDataFrame(leaves))
+    blocks = index.rows.join(leaves, "leaf").select(
         *index.rows.columns,
         F.floor(slot / block_rows).alias("block"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane"),
@@ -147,7 +148,8 @@ def search(
                 wanted = plan(tree.value.best_bins(vector))
                 routed = batch.take(np.full(len(wanted), row))
                 routed = routed.append_column("block", pa.array(list(wanted), pa.int64()))
-                yield routed.append_column("leaves", pa.array(wanted.values(), pa.list_(pa.int32())))
+                visited = pa.array(wanted.values(), pa.list_(pa.int32()))
+                yield routed.append_column("leaves", visited)
 
     def score(asked: pa.Table, block: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_nearest(asked, block, k, dimensions)])

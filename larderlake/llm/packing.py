@@ -23,7 +23,8 @@ from larderlake.operators.joins import union_all
 
 _PLACEMENT = ["sequence_id", "offset", "partition_id", "gap"]
 _LAYOUT = (
-    "key long, length long, sequence_id long, offset long, partition_id long, gap long, full boolean"
+    "key long, length long, sequence_id long, offset long, "
+    "partition_id long, gap long, full boolean"
 )
 _SEQUENCES_PER_PARTITION = 2**28
 _FINEST_ROUNDING = 32

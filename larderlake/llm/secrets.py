@@ -33,6 +33,7 @@ class Kind:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_PASSWORD = r"(?:p(?:ass(?:word|wd|phrase)?|wd)|secret)"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]{1,5})?"
 
 # Spans that start at the same place are listed in this order.
@@ -47,7 +48,7 @@ KINDS = (
     Kind("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", strong=True),
     Kind("hex", SECRET, r"[0-9a-f]{32,}", strong=True),
     Kind("user", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|client_?id){_IS}[\w.@+-]{{2,}}"),
-    Kind("phrase", SECRET, rf"""(?i)(?:p(?:ass(?:word|wd|phrase)?|wd)|secret){_IS}[^\s"',;]{{4,}}"""),
+    Kind("phrase", SECRET, rf"""(?i){_PASSWORD}{_IS}[^\s"',;]{{4,}}"""),
     Kind("userinfo", SECRET, r"://[^\s:/@]{1,64}:[^\s/@]{1,128}@"),
     Kind(
         "blob",
@@ -105,7 +106,7 @@ def _without_text() -> Column:
 def _around(spans: Column, marker: str) -> Column:
     """The text outside the spans, joined by the marker.
 
-    With starts and ends sorted separately, a gap lies wherever a start comes after the previous end.
+    With starts and ends sorted separately, a gap lies wherever a start follows the previous end.
     """
     gap_starts = F.array_prepend(F.array_sort(spans["end"]), 0)
     gap_ends = F.array_append(spans["start"], F.length(body()).cast("long"))

@@ -149,8 +149,9 @@ def reshard(
     summed = gather(outline).groupBy("block").agg(F.sum("size").alias("size")).toArrow()
     sizes[summed["block"].to_numpy()] = summed["size"].to_numpy()
 
-    costs = [[cost(giver, taker) for taker in range(len(weights))] for giver in range(len(supplies))]
-    flow = cheapest_flow(supplies, capacities, np.reshape(costs, (len(supplies), len(weights))))
+    routes = len(supplies), len(weights)
+    costs = np.reshape([cost(*route) for route in np.ndindex(routes)], routes)
+    flow = cheapest_flow(supplies, capacities, costs)
     homes = np.repeat([file.shard for file in old.files], blocks)
     targets = assign_blocks(sizes, homes, flow, capacities, bulky=4 * block_bytes)
     plan = pa.table({"block": np.arange(len(sizes)), "target": targets})
@@ -172,7 +173,9 @@ def _gatherer(outline: DataFrame, largest_group: float) -> Callable[[DataFrame],
     """A function that gives rows the ``block`` of the first row with their text."""
     groups = store(
         outline.groupBy("text_hash")
-        .agg(F.min("block").alias("home"), F.max("block").alias("last"), F.sum("size").alias("size"))
+        .agg(
+            F.min("block").alias("home"), F.max("block").alias("last"), F.sum("size").alias("size")
+        )
         .where((F.col("home") != F.col("last")) & (F.col("size") <= float(largest_group)))
         .select("text_hash", "home")
     )

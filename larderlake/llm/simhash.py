@@ -180,7 +180,7 @@ def _place_in_cells(
 def _link_cells(
     batches: Iterable[pa.RecordBatch], max_bits: int, segment_bits: int
 ) -> Iterator[pa.RecordBatch]:
-    """Compare each member of a cell with the next, the one after, and so on, in all cells at once."""
+    """Compare each member of a cell with each later one, in all cells at once."""
     for batch in batches:
         sizes = pc.list_value_length(batch["members"]).to_numpy()
         for part in slices(sizes, _POINTS_PER_STEP):

@@ -104,7 +104,7 @@ class ReferenceShard:
         self._automaton = SuffixAutomaton(reference)
 
     def repeats(self, passage: dict, window: int) -> Iterator[tuple[int, int, int, int]]:
-        """The identity, start and end of each maximal run of windows that this shard has earlier."""
+        """The identity, start and end of each maximal span that this shard has earlier."""
         *document, start = place = itemgetter(*_PLACE)(passage)
         first_ends = self._automaton.first_ends(passage["text"].split(" "), window)
         rank = bisect_left(self._places, place)
@@ -134,7 +134,7 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _visits(passages: DataFrame, window: int) -> DataFrame:
-    """Each ``passage`` with every ``reference`` passage in which one of its windows first stands."""
+    """Each ``passage`` with every ``reference`` in which one of its windows first stands."""
 
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -145,8 +145,11 @@ def _visits(passages: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({"hash": hashes, "passage": holders})
 
     windows = passages.select("passage", "text").mapInArrow(hash_windows, "hash long, passage long")
-    firsts = windows.groupBy("hash").agg(F.min("passage").alias("reference"), F.count("*").alias("n"))
-    repeated = firsts.where("n > 1").drop("n")
+    repeated = (
+        windows.groupBy("hash")
+        .agg(F.min("passage").alias("reference"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
+    )
     return lookup(windows, repeated, "hash").select("passage", "reference").distinct()
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
@@ -56,13 +58,21 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     The shuffle files behind a stored result are never read again, so they are freed at once, where
     Spark would wait for a garbage collection. Disk use is then that of the largest step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize_measured(rows, rows=F.count(F.lit(1)), **measures)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only whoever turns the setting on turns it off, so concurrent jobs leave it as it was."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def hash_sample(rows: DataFrame, key: str, most: int, total: int) -> DataFrame:

@@ -91,7 +91,7 @@ class Words:
         self.offsets = offsets_of(self.counts)
 
     def joined(self) -> tuple[bytes, np.ndarray]:
-        """All words as one line; words ``a`` up to ``b`` are ``line[starts[a] : starts[b] - 1]``."""
+        """All words as one line; words a up to b are ``line[starts[a] : starts[b] - 1]``."""
         line = pc.binary_join(pa.ListArray.from_arrays([0, len(self.values)], self.values), " ")
         starts = offsets_of(pc.binary_length(self.values).to_numpy() + 1)
         return line.cast(pa.binary())[0].as_py(), starts

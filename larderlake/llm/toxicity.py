@@ -250,7 +250,8 @@ def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     for _ in range(50):
         chances = _sigmoid(inputs @ line)
         curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + ridge
-        line += np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge @ line).clip(-2, 2)
+        gradient = inputs.T @ (targets - chances) - ridge @ line
+        line += np.linalg.solve(curvature, gradient).clip(-2, 2)
     if line[0] < 0:
         return 0.0, np.log(targets.mean() / (1 - targets.mean()))
     return line[0], line[1]

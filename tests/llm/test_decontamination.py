@@ -55,7 +55,8 @@ def test_the_pieces_miss_no_match_within_the_budget(error_rate):
 
     items = [letters(length) for length in (20, 33, 70, 101)]
     texts = [damaged(item) for item in items for _ in range(25)]
-    index = decontamination.PieceIndex(pa.table({"item_id": range(4), "text": items}), error_rate, 20)
+    benchmark = pa.table({"item_id": range(4), "text": items})
+    index = decontamination.PieceIndex(benchmark, error_rate, min_chars=20)
     for text, matches in zip(texts, index.search(pa.array(texts)).to_pylist()):
         distances = {key: least_distance(item, text) for key, item in enumerate(items)}
         expected = {key: d for key, d in distances.items() if d <= error_rate * len(items[key])}

@@ -94,7 +94,8 @@ def test_the_digests_are_those_of_the_plain_definitions(results):
     expected = kept_words(zip(rows.doc_id, rows.text), 20)
     for row in rows.itertuples():
         removed, kept = expected[row.doc_id]
-        assert (row.n_removed, row.kept_sha256) == (removed, hashlib.sha256(b" ".join(kept)).hexdigest())
+        assert row.n_removed == removed
+        assert row.kept_sha256 == hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
 def test_eight_shards_hold_nearly_equal_bytes(results):
@@ -122,11 +123,11 @@ def test_held_out_documents_get_their_language_and_label(results, medium_dir):
     assert judged.predicted[judged.toxic == 1].mean() > 0.5
 
 
-def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, medium_dir, tokenizer_dir):
+def test_each_stage_acts_on_odd_rows_and_keeps_the_columns(spark, medium_dir, tokenizer_dir):
     item, copied = table(medium_dir, "benchmark").text[0], prose("copied", 20_000)
     insults = " ".join(jobs.toxicity_model(spark, medium_dir).space.terms[:4])
-    rows = [(1, insults), (2, copied), (3, f"{copied} more"), (4, f"Quiz: {item}"), (5, None), (6, "")]
-    rows += [(7, f"key {HEX}")] * 2 + [(None, "no id")]
+    rows = [(1, insults), (2, copied), (3, f"{copied} more"), (4, f"Quiz: {item}")]
+    rows += [(5, None), (6, "")] + [(7, f"key {HEX}")] * 2 + [(None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     survivors = [[2, 3, 4, 5, 6, 7, 7], [2, 4, 5, 7], [2, 5, 7], [2, 5, 7]]

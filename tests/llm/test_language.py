@@ -34,7 +34,8 @@ def test_whole_texts_get_the_nearest_language_and_those_without_letters_none(spa
     profiles = learn_languages(frame(spark, "lang string, text string", examples).coalesce(2))
     late_majority = f"{prose(0, 2000, ALPHABETS['one'])} {prose(0, 400_000, ALPHABETS['two'])}"
     expected = [(1, prose("new", 8, own).upper(), lang) for lang, own in ALPHABETS.items()] * 2
-    expected += [(None, late_majority, "two"), *((2, text, "und") for text in (None, "", "4 2 ½ !"))]
+    expected += [(None, late_majority, "two")]
+    expected += [(2, text, "und") for text in (None, "", "4 2 ½ !")]
     docs = with_clashing_columns(documents(spark, [row[:2] for row in expected]))
     found = identify_languages(docs, profiles).collect()
     assert_same_rows([(*row[:2], row.lang_pred) for row in found], expected)

@@ -46,13 +46,17 @@ def test_notices_get_their_family_and_prose_gets_none(spark, model):
 
 def test_a_prediction_without_a_close_template_is_not_confirmed(spark, model):
     scrambled = documents(spark, [(1, "Affero GNU, AGPL: license; SPDX")])
-    assert_same_rows(find_licenses(scrambled, model).select("family", "confirmed"), [("AGPL", False)])
+    found = find_licenses(scrambled, model)
+    assert_same_rows(found.select("family", "confirmed"), [("AGPL", False)])
 
 
 def test_every_paragraph_of_odd_rows_is_scanned_without_a_shuffle(spark, model):
     two = "Released under the MIT License.\nSome prose.\n\nAll rights reserved."
     long = f"{prose(1, 20)}.\n" * 5000 + "All rights reserved."
     docs = documents(spark, [(1, None), (2, ""), (3, two), (3, two), (None, long)])
-    found = find_licenses(with_clashing_columns(docs), model).select("doc_id", "paragraph", "family")
-    assert_same_rows(found, [(3, 0, "MIT"), (3, 2, "proprietary")] * 2 + [(None, 5000, "proprietary")])
+    found = find_licenses(with_clashing_columns(docs), model)
+    assert_same_rows(
+        found.select("doc_id", "paragraph", "family"),
+        [(3, 0, "MIT"), (3, 2, "proprietary")] * 2 + [(None, 5000, "proprietary")],
+    )
     assert "Exchange" not in final_plan(found)

@@ -42,7 +42,8 @@ def vectors() -> np.ndarray:
 @pytest.fixture(scope="module")
 def indexed(spark, vectors):
     rows = embeddings(spark, enumerate(vectors))
-    return neighbours.build_index(rows, sample_rows=1500, leaf_rows=16), rows.where("vec_id % 10 = 0")
+    index = neighbours.build_index(rows, sample_rows=1500, leaf_rows=16)
+    return index, rows.where("vec_id % 10 = 0")
 
 
 def test_a_calibrated_search_reaches_its_recall_in_few_leaves(indexed, vectors):

@@ -18,7 +18,8 @@ from tests.builders import frame
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-ODD_TEXTS = ["", " \n", "It's ΟΔΟΣ 2024!?", "e ́é   a b\x1c", "x<|endoftext|> 😀語"]
+ODD_TEXTS = ["", " \n", "It's ΟΔΟΣ 2024!?", "e \u0301e\u0301 \u00a0 a\u2003b\x1c"]
+ODD_TEXTS += ["x<|endoftext|> 😀語"]
 
 
 def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
@@ -69,8 +70,12 @@ def test_small_partitions_waste_little(spark):
 
 
 def test_exchanges_save_sequences_where_the_first_packing_has_gaps(spark, monkeypatch):
+    def spy(*arguments):
+        layouts.append(repack(*arguments))
+        return layouts[-1]
+
     layouts, repack = [], packing._repack
-    monkeypatch.setattr(packing, "_repack", lambda *how: layouts.append(repack(*how)) or layouts[-1])
+    monkeypatch.setattr(packing, "_repack", spy)
     sequences = checked_sequences(spark, random.Random(4).choices(range(20, 51), k=600))
     assert sequences < layouts[0].where("offset = 0").count()
 
@@ -87,7 +92,7 @@ def test_remembering_words_changes_no_id(tokenizer_dir, monkeypatch, name, by_wo
     definition = Path(tokenizer_dir, f"{name}.json").read_text("utf-8")
     encoder, tokenizer = tokens.TextEncoder(definition), Tokenizer.from_str(definition)
     assert encoder.by_word == by_word
-    for texts in ([""], [" "], *([*ODD_TEXTS, prose(seed % 3, 700)] for seed in range(5))):
+    for texts in ([""], ["\u00a0"], *([*ODD_TEXTS, prose(seed % 3, 700)] for seed in range(5))):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
@@ -105,7 +110,8 @@ def test_the_sequences_hold_every_document_exactly(spark, tokenizer_dir):
     packed = packing.pack(tokens.tokenize(docs, file, max_tokens=64), 64)
     assembled = packing.assemble(packed).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
+    pieces = packed.collect()
     assert_same_rows(
-        [(*row[:3], sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()],
+        [(*row[:3], sequences[row.sequence_id][row.offset :][: row.length]) for row in pieces],
         expected,
     )

@@ -10,11 +10,11 @@ from tests.llm.corpus import assert_passed_through, documents, prose, with_clash
 from tests.support import assert_same_rows
 
 ACCESS, HEX, BLOB = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2, "madeUP0/" * 5
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def strong_spans(text: str) -> list[tuple[int, str, int]]:
-    matches = [("assign", one) for one in re.finditer(ASSIGNMENT, text) if len(one[2]) >= 8]
+    matches = [("assign", one) for one in re.finditer(ASSIGN, text) if len(one[2]) >= 8]
     matches += [("access", one) for one in re.finditer("AKIA[A-Z0-9]+", text) if len(one[0]) >= 16]
     matches += [("hex", one) for one in re.finditer("[0-9a-f]+", text) if len(one[0]) >= 32]
     return sorted(((one.start(), kind, one.end()) for kind, one in matches), key=lambda s: s[0])
@@ -22,8 +22,8 @@ def strong_spans(text: str) -> list[tuple[int, str, int]]:
 
 def test_strong_spans_are_those_of_the_plain_patterns(spark):
     generator = random.Random(3)
-    bits = ["token", "API_key", "PassWd", "secret", "toKen", " ", " = ", ":", "'", '"', "\n", "😀"]
-    bits += ["token=", "secret: ", "1234567", "x", ACCESS, ACCESS[:15], HEX, HEX[:31]]
+    bits = ["token", "API_key", "PassWd", "secret", "to\u212aen", " ", " = ", ":", "'", '"']
+    bits += ["\n", "😀", "token=", "secret: ", "1234567", "x", ACCESS, ACCESS[:15], HEX, HEX[:31]]
     texts = ["".join(generator.choices(bits, k=generator.randrange(25))) for _ in range(400)]
     texts.append(f"é token={HEX}\n" * 3000)
     for row in find_secrets(documents(spark, enumerate(texts))).collect():
@@ -49,7 +49,8 @@ def test_a_weak_candidate_needs_a_complementary_part_nearby_in_its_scope(spark):
         "postgres://ann:pw@db.example.org:5432/shop": ["userinfo", "url"],
         "host: db.example.org\npassword: long-enough": ["host", "assign"],
     }
-    found = {row.text: row.secrets for row in find_secrets(documents(spark, enumerate(cases))).collect()}
+    scanned = find_secrets(documents(spark, enumerate(cases)))
+    found = dict(scanned.select("text", "secrets").collect())
     assert {text: [span.kind for span in spans] for text, spans in found.items()} == cases
     assert [span.linked_roles for span in found[f"{ACCESS} {BLOB}"]] == [["secret"], ["identifier"]]
 

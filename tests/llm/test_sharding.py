@@ -61,7 +61,8 @@ def test_only_the_surplus_moves_and_only_split_files_are_rewritten(spark, stored
 
 
 def test_odd_rows_all_get_a_slot_and_copies_stay_together_unless_too_many(stored):
-    texts = [prose(number % 150, 5 + number % 150 // 5) for number in range(300)] + ["hot " * 30] * 150
+    texts = [prose(number % 150, 5 + number % 150 // 5) for number in range(300)]
+    texts += ["hot " * 30] * 150
     rows = [*enumerate(texts), (None, None), (None, ""), (7, "é😀"), (7, "é😀"), (8, prose(0, 600))]
     new = reshard(stored(rows[::3], rows[1::3] + rows[2::3]), [1] * 4, copies_together=True)
     assert np.ptp(new.sizes()) <= 0.02 * new.sizes().mean()

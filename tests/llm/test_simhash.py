@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, tuples
 
 LONG = prose("long", 30_000)
 ROWS = [
-    *enumerate([None, "", " \t\n", "One", "a b c", "A\x0bb\r\nC", "É x y z w v", "é x y z w"]),
+    *enumerate([None, "", " \t\n", "One", "a b c", "A\x0bb\r\nC", "É x\xa0y z w v", "é x y z w"]),
     (10, LONG),
     (9, f"{LONG} and a new ending"),
     (11, "again " * 40),
@@ -47,7 +47,8 @@ def groups_of(nodes, edges) -> dict:
 
 def linked_groups(prints, max_bits: int) -> dict:
     pairs = combinations(set(prints), 2)
-    return groups_of(prints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_bits])
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_bits]
+    return groups_of(prints, links)
 
 
 def test_odd_rows_get_their_fingerprint_and_the_smallest_id_of_their_group(spark):
@@ -65,7 +66,8 @@ def test_odd_rows_get_their_fingerprint_and_the_smallest_id_of_their_group(spark
 
 def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(with_clashing_columns(documents(spark, ROWS))).collect()
-    assert_same_rows([row[:2] for row in kept], [ROWS[n] for n in (0, 3, 4, 6, 7, 9, 10, 11, 13, 15)])
+    firsts = [ROWS[number] for number in (0, 3, 4, 6, 7, 9, 10, 11, 13, 15)]
+    assert_same_rows([row[:2] for row in kept], firsts)
     assert_passed_through(kept)
 
 

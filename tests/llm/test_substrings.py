@@ -45,10 +45,11 @@ def test_the_automaton_knows_where_each_window_first_ends(reference, text, windo
 )
 def test_exactly_the_words_in_repeated_windows_go(spark, window, options):
     generator, common, long = random.Random(2), prose("common", 60).split(), prose("long", 20_000)
-    texts = [None, "", " \n", "x " * window, "y\t" * (window + 1), long, f"é {long} z", long[9:]]
+    texts = [None, "", " \n", "x " * window, "y\t" * (window + 1), long, f"é {long}\xa0z", long[9:]]
     for number in range(80):
         start, length = generator.randrange(30), generator.choice([window - 1, window, 30])
-        texts.append(" ".join([prose(number, 9), *common[start : start + length], prose(-number, 9)]))
+        shared = common[start : start + length]
+        texts.append(" ".join([prose(number, 9), *shared, prose(-number, 9)]))
         texts.append("\n ".join(generator.choices("pq", [9, 1], k=40)))
     rows = list(zip(generator.sample(range(-99, 999), len(texts)), texts))
     result = remove_repeats(documents(spark, rows), window=window, **options).collect()

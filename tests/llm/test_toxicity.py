@@ -40,7 +40,8 @@ def test_the_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     score = index._score
     monkeypatch.setattr(index, "_score", lambda query, at: scored.extend(at) or score(query, at))
     for terms, weights in vectors[::20]:
-        cosines = sum((dense[:, term] * weight for term, weight in zip(terms, weights)), dense[:, 0] * 0)
+        products = (dense[:, term] * weight for term, weight in zip(terms, weights))
+        cosines = sum(products, np.zeros(len(dense)))
         best = [key for key in np.argsort(-cosines, kind="stable")[:7] if cosines[key] > 0]
         found, scores = index.nearest((terms, weights), 7)
         assert found.tolist() == best and scores == pytest.approx(cosines[best])
