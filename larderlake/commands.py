@@ -105,13 +105,13 @@ def withdraw(spark: SparkSession, *, lake: str, load_date: date) -> DataFrame:
 
 
 def erase(spark: SparkSession, *, lake: str, requests: str, today: date | None = None) -> None:
-    """Erase the contact data of the customers in a Parquet table of customer_id and requested_on."""
+    """Erase contact data as asked for in a Parquet table of customer_id and requested_on."""
     due = spark.read.parquet(requests)
     corrections.erase_contact_data(Lake.at(spark, lake), due, today or _today())
 
 
 def replay(spark: SparkSession, *, lake: str, load_date: date | None = None) -> None:
-    """Load the quarantined CSV lines of files whose columns were only reordered, added or left out."""
+    """Load the quarantined CSV lines whose columns were only reordered, added or left out."""
     for dataset in CSV_DATASETS:
         replay_lines(Lake.at(spark, lake), dataset, load_date or _today())
 

@@ -38,7 +38,7 @@ def vantage_points(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFram
     """
     age, amount = F.col("age"), F.greatest(F.col("order_total").cast("double"), F.lit(0.0))
     earlier = cutoff - timedelta(days=HORIZON_DAYS)
-    day = utc_date("order_date").alias("day")
+    day, ahead = utc_date("order_date").alias("day"), age.between(1 - HORIZON_DAYS, 0)
     bought = materialize(purchases(orders).select("customer_id", day, "order_total"))
     trading_days = [row.day for row in bought.select("day").distinct().collect()]
 

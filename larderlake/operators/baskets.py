@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import large, lookup, union_all
-from larderlake.runtime import materialize, materialize_measured, release, shuffle_partitions
+from larderlake.runtime import materialize_measured, release, shuffle_partitions
 
 STRIP_WIDTH = 256
 _MOST_SET_ASIDE = 64

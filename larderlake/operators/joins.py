@@ -41,8 +41,8 @@ def lookup(
     """Join ``facts``, in which one key may hold a large share of the rows, to ``dimension``.
 
     ``how`` is inner, left, semi or anti, and ``also`` a further condition for a match. A hot key is
-    left to adaptive execution where that will split it, and is salted otherwise. Finding it then takes
-    a pass over ``facts``, or over ``hot_in``: the stored rows that ``facts`` are computed from.
+    left to adaptive execution where that will split it, and is salted otherwise. Finding it then
+    takes a pass over ``facts``, or over ``hot_in``: the stored rows that they are computed from.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if spark_sees_skew(facts.sparkSession):

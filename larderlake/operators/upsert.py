@@ -49,8 +49,8 @@ def upsert(
     made from. Then only the stored rows near those keys are compared.
 
     Returns the rows that were inserted or changed, each with the ``previous`` row or null. They can
-    be read until the next merge. Repeating a ``tag`` writes nothing but returns the same changes, so
-    a job that failed after this merge can still carry them downstream.
+    be read until the next merge. Repeating a ``tag`` writes nothing but returns the same changes,
+    so a job that failed after this merge can still carry them downstream.
     """
     with table.sole_writer():
         if not table.exists():
@@ -165,7 +165,7 @@ def _rewrite(
     inserted: int,
     tag: str | None,
 ) -> None:
-    """Drop the ``outdated`` keys from ``ranges`` and add ``rows``, ``inserted`` of which have none."""
+    """Drop ``outdated`` keys from ``ranges`` and add ``rows``, of which ``inserted`` are new."""
     (key,) = outdated.keys.columns
     if 0 < inserted <= _FEW_ROWS and (newest := _newest_range_if_small(table)):
         ranges, rows, inserted = {*ranges, newest}, rows.fillna({KEY_RANGE: newest}), 0

@@ -94,7 +94,8 @@ def erase_contact_data(lake: Lake, requests: DataFrame, today: date) -> dict[str
         erased["gold"] = unerased(rows).count()
         customers = due.keep(silver.read(lake, CUSTOMERS)).select(CUSTOMERS.columns)
         figures = due.keep(rows).drop(*CUSTOMERS.columns[1:])
-        summary.overwrite(due.remove(rows).unionByName(customers.join(large(figures), CUSTOMERS.key)))
+        redone = customers.join(large(figures), CUSTOMERS.key)
+        summary.overwrite(due.remove(rows).unionByName(redone))
     log.info("rows whose contact data was erased: %s", erased)
     return erased
 

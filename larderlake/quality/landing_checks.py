@@ -106,7 +106,7 @@ def assess_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
 def bind_fields(
     lines: DataFrame, dataset: Dataset, places: Mapping[str, Column | int]
 ) -> DataFrame:
-    """Add the typed ``record`` that each ``line_text`` has at ``places``, and its first ``fault``."""
+    """Add the typed ``record`` at ``places`` of each ``line_text``, and its first ``fault``."""
     values = typed_cells(dataset.types)
     fault = first_label(
         {

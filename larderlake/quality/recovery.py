@@ -38,7 +38,7 @@ def replay_lines(lake: Lake, dataset: Dataset, load_date: date) -> DataFrame:
         # The tag changes with the quarantine, so a retry after a crash finds bronze already done.
         tag, lines = f"replay-of-{quarantine.last_write()}", quarantine.read()
         retried, is_loaded = F.col("reason") == "bad_header", F.isnull("fault")
-        places = {name: (F.array_position("names", name) - 1).cast("int") for name in dataset.columns}
+        places = {name: F.array_position("names", name).cast("int") - 1 for name in dataset.columns}
         judged, found = materialize_measured(
             bind_fields(lines.where(retried).withColumn("names", header_names()), dataset, places),
             loads=F.collect_set(F.when(is_loaded, F.col(LOAD_DATE))),
@@ -88,7 +88,8 @@ def recover_customers(lake: Lake, load_date: date) -> DataFrame:
         )
     )
     customers = rows.dropna(subset="object_no")
-    lake.bronze(CUSTOMERS).append(customers.select(CUSTOMERS.bronze_columns), partition_by=LOAD_DATE)
+    loaded = customers.select(CUSTOMERS.bronze_columns)
+    lake.bronze(CUSTOMERS).append(loaded, partition_by=LOAD_DATE)
     broken = rows.where("recovered").groupBy(LOAD_DATE, SOURCE_FILE)
     files = lake.derived(RECOVERED_FILES).append(broken.agg(F.count("object_no").alias("rows")))
     log.info("%d broken customer files are listed in %s", files, RECOVERED_FILES)

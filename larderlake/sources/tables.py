@@ -79,7 +79,7 @@ class Table:
         return tag is not None and self.exists() and self._marker_of(tag) is not None
 
     def last_write(self, *, before: str | None = None) -> str | None:
-        """The tag of the latest write or, if the one tagged ``before`` completed, of its forerunner."""
+        """The tag of the latest write, or of the one that the write tagged ``before`` followed."""
         marker = self._last_marker()
         if self.has(before):
             marker = self._work.last_name(f"{_number(self._marker_of(before)) - 1:010d}.*.done")
@@ -179,7 +179,8 @@ class Table:
 
     def _stage(self, rows: DataFrame, plan: _Marker) -> int:
         counter = Observation()
-        counted = rows.select(*map(_quoted, plan.types)).observe(counter, F.count("*").alias("rows"))
+        in_order = rows.select(*map(_quoted, plan.types))
+        counted = in_order.observe(counter, F.count("*").alias("rows"))
         _overwrite(counted, f"{self.work_path}/{_STAGED}", plan)
         return counter.get["rows"]
 

@@ -141,8 +141,8 @@ def start_order_sessions(lake: Lake, schedule: Schedule, max_gap: int = 1800) ->
         rows = rows.withColumn(_DAY, day_no("last_order"))
         if table.exists():
             stored = table.read(partitions=days)
-            untouched = stored.where(~is_affected).unionByName(keys.remove(stored.where(is_affected)))
-            rows = rows.unionByName(untouched)
+            of_others = keys.remove(stored.where(is_affected))
+            rows = rows.unionByName(of_others).unionByName(stored.where(~is_affected))
         _replace_days(table, rows, days, tag)
 
     return schedule.start(events.dropna(), update)

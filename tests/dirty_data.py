@@ -53,8 +53,8 @@ def dirty_tables(seed: int) -> dict[str, list[dict]]:
     tables["landing_json_files"] = source.json_files()
     days = [None, date(2024, 4, 8), date(2024, 4, 9), date(2020, 1, 1)]
     tables["erasure_requests"] = [
-        {"request_id": number, "customer_id": source.key("C", 80), "requested_on": source.pick(days)}
-        for number in range(40)
+        {"request_id": key, "customer_id": source.key("C", 80), "requested_on": source.pick(days)}
+        for key in range(40)
     ]
     return tables
 

@@ -103,7 +103,7 @@ def test_an_incremental_run_catches_up_on_a_day_that_was_never_finished(lake, tm
     run_until(lake, date(2024, 1, 2), [("silver", "orders")])
     daily_batch.run(nothing_landed, date(2024, 1, 3), incremental=True)
     assert figures(lake)["customer_summary"] == (1, 15)
-    assert "reading all of bronze: silver was last written by 2024-01-01-run1, " in caplog.text
+    assert "all of raw_orders: silver was last written by 2024-01-01-run1 and " in caplog.text
 
 
 def test_an_incremental_run_needs_no_old_load_and_rebuilds_nothing(spark, lake, dirty_dir, caplog):

@@ -42,7 +42,8 @@ def test_csv_fields_bind_by_position_and_bad_cells_become_null(spark, lake):
 
 
 def ingest_streaming(lake, dataset, load_date):
-    start_ingest(lake, Schedule(f"{lake.gold_root}/progress"), dataset, load_date).awaitTermination()
+    schedule = Schedule(f"{lake.gold_root}/progress")
+    start_ingest(lake, schedule, dataset, load_date).awaitTermination()
 
 
 @pytest.mark.parametrize("load", [ingest, ingest_strictly, ingest_streaming])

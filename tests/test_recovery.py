@@ -43,7 +43,8 @@ def test_a_file_cut_at_any_place_gives_its_complete_objects(spark):
     people = [{"name": 'A "}" \\'}, {"more": {"tags": [{}, "]{"]}}, {}, {"name": "é\n"}]
     whole = json.dumps(people, indent=1)
     texts = [whole[:end] for end in range(len(whole) + 1)]
-    texts += [f"{whole} x", "[{}, 1, {}]", "[{} {}]", '[{}, {"a": }, {}', "{}", "{}, {}", "[[{}], {}"]
+    texts += [f"{whole} x", "[{}, 1, {}]", "[{} {}]", '[{}, {"a": }, {}']
+    texts += ["{}", "{}, {}", "[[{}], {}"]
     expected = []
     for number, text in enumerate(texts):
         beginnings = (objects_in(f"{text[:end]}]") for end in range(len(text), 0, -1))
@@ -52,7 +53,8 @@ def test_a_file_cut_at_any_place_gives_its_complete_objects(spark):
         rows = list(enumerate(objects, start=1)) or [(None, None)]
         expected += [(str(number), intact is None, *row) for row in rows]
     named = [(str(number), text) for number, text in enumerate(texts)]
-    found = tuples(recovery.salvage_objects(frame(spark, "file_path string, file_text string", named)))
+    documents = frame(spark, "file_path string, file_text string", named)
+    found = tuples(recovery.salvage_objects(documents))
     assert_same_rows([(*row, text and json.loads(text)) for *row, text in found], expected)
 
 

@@ -85,7 +85,7 @@ def test_a_stream_sees_the_history_that_the_batch_imported(spark, lake, lake_dir
 
 
 @pytest.mark.parametrize("batch_first", [True, False])
-def test_streams_and_the_batch_take_turns_on_one_table_ties_included(spark, lake, feed, batch_first):
+def test_streams_and_the_batch_take_turns_ties_included(spark, lake, feed, batch_first):
     raw = lake.bronze(DELIVERY_LOGS)
     versions = [attempt("D1", pickup_time="x"), attempt("D1"), attempt("D1", pickup_time="n/a")]
     for turn, version in enumerate(versions, start=batch_first):

@@ -110,12 +110,12 @@ def test_a_rule_skips_the_rows_that_it_cannot_judge(run):
 
 
 def test_case_padding_and_unicode_form_are_spellings_but_an_accent_is_not(run):
-    cities = ["Côte"] * 3 + ["côte"] * 2 + ["Côte ", "Côte", "Cote", None]
+    cities = ["Côte"] * 3 + ["côte"] * 2 + ["Côte ", "Co\u0302te", "Cote", None]
     assert_same_rows(
         run("spelling_variants", raw_orders=[order("O1", city=city) for city in cities]),
         [
             ("raw_orders", "city", spelling, rows, "Côte", 3)
-            for spelling, rows in (("côte", 2), ("Côte ", 1), ("Côte", 1))
+            for spelling, rows in (("côte", 2), ("Côte ", 1), ("Co\u0302te", 1))
         ],
     )
 
@@ -145,7 +145,11 @@ def test_corrections_are_aged_from_a_records_first_load(run):
     ]
     assert_same_rows(
         run("corrected_columns", raw_orders=versions).drop("table_name"),
-        [("customer_id", 1, 1, 0, 2.0, 2), ("status", 2, 0, 0, 6.0, 10), ("city", 1, 0, 1, 10.0, 10)],
+        [
+            ("customer_id", 1, 1, 0, 2.0, 2),
+            ("status", 2, 0, 0, 6.0, 10),
+            ("city", 1, 0, 1, 10.0, 10),
+        ],
     )
 
 
