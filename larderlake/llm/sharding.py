@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, field, replace
 from urllib.parse import unquote
 
 import numpy as np
@@ -25,7 +25,8 @@ from larderlake.llm.transfers import assign_blocks, cheapest_flow
 from larderlake.operators.joins import lookup
 from larderlake.runtime import new_folder, release
 
-_MANIFEST = "manifest"
+_COLUMNS, _MANIFEST = "columns", "manifest"
+_MANIFEST_LAYOUT = pa.schema({"shard": "int32", "uri": "string", "rows": "int64", "size": "int64"})
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Shards:
     spark: SparkSession
     schema: StructType
     files: Sequence[ShardFile]
-    moved_bytes: int = 0
+    moved_bytes: int = field(default=0, compare=False)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, path: str) -> Shards:
@@ -57,8 +58,9 @@ class Shards:
     @classmethod
     def load(cls, spark: SparkSession, out_dir: str) -> Shards:
         """The shards that :func:`reshard` left in ``out_dir``."""
-        schema, files, moved = spark.read.parquet(f"{out_dir}/{_MANIFEST}").first()
-        return cls(spark, StructType.fromDDL(schema), [ShardFile(*file) for file in files], moved)
+        files = spark.read.parquet(f"{out_dir}/{_MANIFEST}").collect()
+        schema = spark.read.parquet(f"{out_dir}/{_COLUMNS}").schema
+        return cls(spark, schema, [ShardFile(*file) for file in sorted(files)])
 
     def sizes(self) -> np.ndarray:
         """The bytes of each shard, up to the last that has a file."""
@@ -97,10 +99,9 @@ class Shards:
         ).join(F.broadcast(self.spark.createDataFrame(pa.table(listing))), "uri")
 
     def _save(self, out_dir: str) -> None:
-        files = "array<struct<shard: int, uri: string, rows: long, size: long>>"
-        row = self.schema.toDDL(), [astuple(file) for file in self.files], self.moved_bytes
-        manifest = self.spark.createDataFrame([row], f"schema string, files {files}, moved long")
-        manifest.repartition(1).write.parquet(f"{out_dir}/{_MANIFEST}")
+        self.spark.read.schema(self.schema).parquet().write.parquet(f"{out_dir}/{_COLUMNS}")
+        manifest = pa.Table.from_pylist([asdict(file) for file in self.files], _MANIFEST_LAYOUT)
+        self.spark.createDataFrame(manifest).write.parquet(f"{out_dir}/{_MANIFEST}")
 
 
 def row_size() -> Column:
