@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet to the
-shared scratch folder and read back as the next stage's ``docs``. ``data_dir`` holds the tables that
-``larderlake.llm.jobs`` describes.
+Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and read
+back as the next stage's ``docs``. ``data_dir`` holds the tables of ``larderlake.llm.jobs``.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from larderlake.llm.decontamination import drop_contaminated
 from larderlake.llm.packing import pack
 from larderlake.llm.secrets import MARKER, redact_secrets
 from larderlake.llm.simhash import drop_near_duplicates
-from larderlake.llm.support import store
 from larderlake.llm.tokens import tokenize
 from larderlake.llm.toxicity import drop_toxic
-from larderlake.runtime import release
+from larderlake.runtime import short_lived_stages
+from larderlake.sources.lake import output_folder
+from larderlake.sources.tables import Table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,22 +63,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all :data:`STAGES` to the folder's documents."""
-    docs = jobs.read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs, previous = store(stage(spark, docs, data_dir)), docs
-        release(previous)
+def run(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Apply all :data:`STAGES` to the folder's documents, and return the last one's result.
+
+    Each result is kept under its stage's name in ``out_dir``, by default a new scratch folder. A
+    run into the same ``out_dir`` goes on after the last stage that finished there.
+    """
+    docs, out_dir = jobs.read_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
+    for name, stage in STAGES:
+        result = Table(spark, f"{out_dir}/{name}")
+        if not result.exists():
+            with short_lived_stages(spark):
+                result.append(stage(spark, docs, data_dir))
+        docs = result.read()
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the input tables")
-    parser.add_argument("out_dir", help="an unused path for the packed pieces")
+    parser.add_argument("out_dir", help="the folder for the result of each stage")
     options = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
-    run(builder.getOrCreate(), options.data_dir).write.parquet(options.out_dir)
+    run(builder.getOrCreate(), options.data_dir, out_dir=options.out_dir)
 
 
 if __name__ == "__main__":
