@@ -123,6 +123,20 @@ def test_held_out_documents_get_their_language_and_label(results, medium_dir):
     assert judged.predicted[judged.toxic == 1].mean() > 0.5
 
 
+def test_a_second_run_resumes_after_the_finished_stages(spark, small_dir, tmp_path, monkeypatch):
+    def keep_even(spark, docs, data_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    calls, stages = [], [("even", keep_even), ("ids", lambda spark, docs, _: docs.select("doc_id"))]
+    for finished in (1, 2):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:finished])
+        result = corpus_pipeline.run(spark, small_dir, out_dir=str(tmp_path))
+    even = [[key] for key in table(small_dir, "documents").doc_id if key % 2 == 0]
+    assert_same_rows(result, even)
+    assert calls == ["even"]
+
+
 def test_each_stage_acts_on_odd_rows_and_keeps_the_columns(spark, medium_dir, tokenizer_dir):
     item, copied = table(medium_dir, "benchmark").text[0], prose("copied", 20_000)
     insults = " ".join(jobs.toxicity_model(spark, medium_dir).space.terms[:4])
