@@ -142,6 +142,9 @@ LOOKALIKES = (
     "The BSD kernel and its source files build without modification",
 )
 
+# Words without which a notice would name a related family.
+QUALIFIERS = ("affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike")
+
 # Words too common to be evidence on their own.
 FUNCTION_WORDS = (
     "a about after all an and any are as at be by can for from has have if in into is it its may "

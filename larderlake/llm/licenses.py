@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larderlake.llm.license_texts import FUNCTION_WORDS, LOOKALIKES, TEMPLATES
+from larderlake.llm.license_texts import FUNCTION_WORDS, LOOKALIKES, QUALIFIERS, TEMPLATES
 from larderlake.llm.support import body, hash_sample, store
 from larderlake.runtime import release
 
@@ -202,14 +202,15 @@ def _softmax(temperature: Column | float, unknown_shift: Column | float) -> Colu
 
 
 def _variants(sources: DataFrame) -> DataFrame:
-    """Each source whole, and with up to a fifth of its words missing.
+    """Each source whole, and with up to a fifth of its words missing, but never a qualifier.
 
     Lookalikes are held out with all their variants, since a scan meets only unseen ones.
     """
     variant = F.col("variant")
 
-    def survives(_: Column, place: Column) -> Column:
-        return F.pmod(F.xxhash64("text", variant, place), F.lit(100)) >= variant % 3 * 10
+    def survives(word: Column, place: Column) -> Column:
+        percentile = F.pmod(F.xxhash64("text", variant, place), F.lit(100))
+        return (percentile >= variant % 3 * 10) | word.isin(*QUALIFIERS)
 
     draw = F.when(F.col("label") == 0, F.crc32("text")).otherwise(variant)
     return sources.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS)))).select(
