@@ -49,8 +49,14 @@ class Folder:
         self._fs.mkdirs(self._resolve(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted base names of the entries that match a glob."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        """The sorted base names of the entries of one folder that match a glob."""
+        if not (matches := self._matches(pattern)):
+            return []
+        # All paths come over as one text; asking for each entry's name is three calls to the JVM.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].getParent().toString().rstrip("/")
+        return f",{listed[1:-1]}".split(f",{parent}/")[1:]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others from the JVM."""
