@@ -22,7 +22,7 @@ from larderlake.llm.support import body, hash_sample, share, store, store_measur
 from larderlake.llm.text import Folded, Words, chunks, per_text, scramble
 from larderlake.runtime import release
 
-_VERDICT = (
+_ASSESSMENT = (
     "struct<score: double, toxic_terms: array<string>, "
     "evidence: array<struct<example_id: long, toxic: int, cosine: double>>>"
 )
@@ -68,7 +68,7 @@ class ToxicityModel:
             votes[example] = self._vote(found[others], cosines[others])
         self.slope, self.intercept = _fit_sigmoid(votes, self.labels)
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         """The ``score``, ``toxic_terms`` and ``evidence`` of each text."""
         votes = np.full(len(texts), self.base_rate)
         named, evidence = [[]] * len(texts), [[]] * len(texts)
@@ -138,8 +138,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     none. Only the text counts, so equal texts score alike. Nothing is shuffled.
     """
     shared = share(docs.sparkSession, model)
-    verdict = per_text(lambda texts: shared.value.judge(texts), _VERDICT)
-    return with_fields(docs, verdict, "score", "toxic_terms", "evidence")
+    assessment = per_text(lambda texts: shared.value.assess(texts), _ASSESSMENT)
+    return with_fields(docs, assessment, "score", "toxic_terms", "evidence")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float) -> DataFrame:

@@ -118,9 +118,9 @@ def test_held_out_documents_get_their_language_and_label(results, medium_dir):
     languages = results["language_id"].query("held_out")
     assert all(zlib.crc32(str(key).encode()) % 4 == 2 for key in languages.doc_id)
     assert (languages.lang_pred == languages.lang).mean() > 0.98
-    judged = results["toxicity_scores"].query("held_out").merge(table(medium_dir, "labels"))
-    assert (judged.predicted == judged.toxic).mean() > 0.92
-    assert judged.predicted[judged.toxic == 1].mean() > 0.5
+    scored = results["toxicity_scores"].query("held_out").merge(table(medium_dir, "labels"))
+    assert (scored.predicted == scored.toxic).mean() > 0.92
+    assert scored.predicted[scored.toxic == 1].mean() > 0.5
 
 
 def test_a_second_run_resumes_after_the_finished_stages(spark, small_dir, tmp_path, monkeypatch):

@@ -26,6 +26,8 @@ def test_a_bundle_is_the_sum_of_the_products_of_rotated_letter_vectors():
 
     bundles = encoder.bundle(pa.array(["Anna, 42 Annas!", "é", "a"]), np.array([0, 1, 1]))
     assert (bundles == [plain(" anna annas "), plain(" é ") + plain(" a ")]).all()
+    long = f"{prose(1, 300)}{' la' * 700}"
+    assert (encoder.bundle(pa.array([long]), np.array([0])) == plain(f" {long} ")).all()
 
 
 def test_whole_texts_get_the_nearest_language_and_those_without_letters_none(spark):
