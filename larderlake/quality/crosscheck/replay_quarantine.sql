@@ -13,7 +13,7 @@ bound AS (
     FROM lines JOIN {{csv_header_check}} USING (file_path)
     WHERE place > 1 AND verdict <> 'ok'
 ),
-judged AS (
+assessed AS (
     SELECT *,
            CASE WHEN line_text = header THEN 'repeated_header'
                 WHEN len(cell) <> len(names) THEN 'field_count'
@@ -45,6 +45,6 @@ SELECT file_path, line_no, outcome,
        CASE WHEN is_trip THEN cell[list_position(names, 'delivery_time')] END AS delivery_time,
        CASE WHEN is_trip THEN cell[list_position(names, 'zone')] END AS zone,
        number[distance_at] AS distance_km
-FROM judged WHERE outcome = 'loaded'
+FROM assessed WHERE outcome = 'loaded'
 UNION ALL BY NAME
-SELECT file_path, line_no, outcome FROM judged WHERE outcome <> 'loaded'
+SELECT file_path, line_no, outcome FROM assessed WHERE outcome <> 'loaded'

@@ -39,21 +39,21 @@ def replay_lines(lake: Lake, dataset: Dataset, load_date: date) -> DataFrame:
         tag, lines = f"replay-of-{quarantine.last_write()}", quarantine.read()
         retried, is_loaded = F.col("reason") == "bad_header", F.isnull("fault")
         places = {name: F.array_position("names", name).cast("int") - 1 for name in dataset.columns}
-        judged, found = materialize_measured(
+        bound, found = materialize_measured(
             bind_fields(lines.where(retried).withColumn("names", header_names()), dataset, places),
             loads=F.collect_set(F.when(is_loaded, F.col(LOAD_DATE))),
         )
-        sound = judged.where(is_loaded).select("record.*", F.col("file_path").alias(SOURCE_FILE))
+        sound = bound.where(is_loaded).select("record.*", F.col("file_path").alias(SOURCE_FILE))
         loaded = lake.bronze(dataset).append(
             with_load_date(sound, dataset, load_date), partition_by=LOAD_DATE, tag=tag
         )
-        remaining = lines.where(~retried).union(judged.where(~is_loaded).select(lines.columns))
+        remaining = lines.where(~retried).union(bound.where(~is_loaded).select(lines.columns))
         remaining = remaining.where(F.col(LOAD_DATE).isin(found["loads"]))
         quarantine.replace_partitions(remaining, found["loads"], partition_by=LOAD_DATE)
     log.info("%s: loaded %d lines, %d remain", dataset.name, loaded, quarantine.read().count())
     outcome = F.coalesce("fault", F.lit("loaded")).alias("outcome")
-    judged = judged.select(*key, outcome, F.when(is_loaded, F.col("record")).alias("record"))
-    return judged.select(*key, "outcome", "record.*")
+    bound = bound.select(*key, outcome, F.when(is_loaded, F.col("record")).alias("record"))
+    return bound.select(*key, "outcome", "record.*")
 
 
 def salvage_objects(documents: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_a_cohorts_value_accumulates_over_all_its_members(run):
     )
 
 
-def test_a_rule_skips_the_rows_that_it_cannot_judge(run):
+def test_a_rule_skips_the_rows_to_which_it_does_not_apply(run):
     lines = [line("L1", "O"), line("L3", "O", qty=0), line("L2", "O", qty=-1)]
     checks = run("silver_rule_checks", raw_order_items=[*lines, line("L4", "O", qty=None)])
     assert_same_rows(
