@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+import string
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +24,11 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 2**22
 _REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 512
+
+# A plain word is a run of Latin letters, perhaps followed by punctuation other than an apostrophe.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{re.escape(_MARKS)}]*)$"
 
 
 def tokenize(
@@ -66,7 +73,9 @@ class TextEncoder:
     """Encodes texts exactly as the tokenizer with the given JSON ``definition`` does.
 
     If that tokenizer discards white space, the ids of a text are those of its words. Each worker
-    then encodes a word once and remembers it, which saves nearly all of the tokenizer's work.
+    then encodes a word once and remembers it, which saves most of the tokenizer's work. Most of
+    the rest is normalizing, so the letters of a plain word go straight to the tokenizer's model.
+    Both shortcuts are only taken for a tokenizer that gives the same ids with them on some probes.
     """
 
     def __init__(self, definition: str) -> None:
@@ -76,26 +85,32 @@ class TextEncoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._uses = np.zeros(0, np.int64)
         self.by_word = _discards_white_space(definition)
+        self.spelling = _plain_spelling(_load(definition)) if self.by_word else {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._tokenizer is None:
             self._tokenizer = _load(self._definition)
         if not self.by_word:
-            encodings = (self._encode(text).ids for text in texts.to_pylist())
-            ids = [np.array(own, np.uint32) for own in encodings]
+            ids = [np.array(_ids(self._tokenizer, text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array([len(own) for own in ids])
         words = Words(texts)
         coded = words.values.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        ids = self._word_ids(coded.dictionary).take(coded.indices)
         counts = np.diff(ids.offsets.to_numpy()[words.offsets]).astype(np.int64)
         return ids.flatten().to_numpy(), counts
 
-    def _encode(self, text: str | list[str]):
-        split = not isinstance(text, str)
-        return self._tokenizer.encode(text, is_pretokenized=split, add_special_tokens=False)
-
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Plain words are remembered in two parts, so that their variants share entries."""
+        if not self.spelling:
+            return self._remembered(words)
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.ascii_lower(letters), words), marks.fill_null("")])
+        coded = parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel()).dictionary_encode()
+        ids = self._remembered(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets[::2], ids.flatten())
+
+    def _remembered(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             kept = np.argsort(-self._uses, kind="stable")[: _REMEMBERED_WORDS * 3 // 4]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
@@ -106,17 +121,39 @@ class TextEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encode_words(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         self._uses = np.concatenate([self._uses + (asked >= 0), np.ones(len(new), np.int64)])
         return self._ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(listed), _WORDS_PER_CALL):
-            part = listed[first : first + _WORDS_PER_CALL]
-            encoding = self._encode(part)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
-            yield pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        tokenize_plain, spelling = self._tokenizer.model.tokenize, self.spelling
+
+        def ids(word: str) -> list[int]:
+            if not spelling or word.strip(_LETTERS):
+                return _ids(self._tokenizer, word)
+            return [token.id for token in tokenize_plain(word.translate(spelling))]
+
+        return pa.array(map(ids, words.to_numpy(zero_copy_only=False)), self._ids.type)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the model; empty if plain words can't be encoded from that alone."""
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return {}
+    normalized, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(one): "".join(part for part, _ in split(normalized(one))) for one in _LETTERS}
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probes = [_LETTERS + _MARKS, *_LETTERS, *(f"Word{end}" for end in (*_LETTERS, *_MARKS, *added))]
+    for word in filter(None, map(re.compile(_PLAIN_WORD).match, probes)):
+        letters = word["letters"].encode().lower().decode().translate(spelling)
+        ids = [token.id for token in tokenizer.model.tokenize(letters)]
+        if ids + _ids(tokenizer, word["marks"]) != _ids(tokenizer, word[0]):
+            return {}
+    return spelling
 
 
 def _load(definition: str) -> Tokenizer:
@@ -132,9 +169,6 @@ def _discards_white_space(definition: str) -> bool:
         return False
     tokenizer, sorts = _load(definition), ("Word", "é", "語", "42", "'s", "?!", "\u0301")
     words = [word for first in sorts for second in sorts for word in (first, second)]
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
+    ids = partial(_ids, tokenizer)
     alone = list(chain.from_iterable(map(ids, words)))
     return all(ids(gap + gap.join(words) + gap) == alone for gap in (*" \t\n\v\f\r", "  ", "\n\n"))

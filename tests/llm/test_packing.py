@@ -91,13 +91,22 @@ def test_remembering_words_changes_no_id(tokenizer_dir, monkeypatch, name, by_wo
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 40)
     definition = Path(tokenizer_dir, f"{name}.json").read_text("utf-8")
     encoder, tokenizer = tokens.TextEncoder(definition), Tokenizer.from_str(definition)
-    assert encoder.by_word == by_word
+    assert encoder.by_word == bool(encoder.spelling) == by_word
     for texts in ([""], ["\u00a0"], *([*ODD_TEXTS, prose(seed % 3, 700)] for seed in range(5))):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_plain_words_skip_the_normalizer_and_change_no_id(tokenizer_dir):
+    definition = Path(tokenizer_dir, "word_bpe_49k.json").read_text("utf-8")
+    latin = "".join(map(chr, range(0x21, 0x180)))
+    stems, ends = prose(1, 5000, latin + "aeinst" * 200), prose(2, 5000, ".,!<|'s")
+    text = " ".join(stem + end[4:] for stem, end in zip(stems.split(" "), ends.split(" ")))
+    ids, _ = tokens.TextEncoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_the_sequences_hold_every_document_exactly(spark, tokenizer_dir):
     file = f"{tokenizer_dir}/word_bpe_49k.json"
     rows = [*enumerate([None, *ODD_TEXTS, "a " * 63, "a " * 64]), (None, prose(1, 5000)), (1, "")]
