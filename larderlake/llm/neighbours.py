@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from larderlake.llm.kmeans_tree import KMeansTree
 from larderlake.llm.support import hash_sample, share, store, store_measured
-from larderlake.runtime import release
+from larderlake.runtime import release, shuffle_partitions
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
+_FEWEST_BLOCK_ROWS = 256
 _ROUNDING = 1e-12
 
 
@@ -126,11 +127,12 @@ def search(
     if it needs them to see ``k`` others.
 
     A task holds about ``block_rows`` rows and ``lane_queries`` queries at a time, however many
-    share a leaf or a vector.
+    share a leaf or a vector. Blocks are smaller where they would leave tasks without work.
     """
     usable, tree, dimensions = _usable(queries, index.dimensions), index.tree, index.dimensions
     lanes = max(math.ceil(usable.count() / lane_queries), 1)
-    sizes = index.leaf_sizes
+    sizes, tasks = index.leaf_sizes, shuffle_partitions(usable.sparkSession)
+    block_rows = min(block_rows, max(math.ceil(sizes.sum() / tasks), _FEWEST_BLOCK_ROWS))
     first_slots = np.cumsum(sizes) - sizes
     leaves = pa.table({"leaf": np.arange(len(sizes)), "first_slot": first_slots, "size": sizes})
     slot = F.col("first_slot") + F.pmod(F.xxhash64("vec_id"), "size")
