@@ -5,8 +5,8 @@ steps decide who must meet whom:
 
 1. Equal windows have the same minimizer (Schleimer et al., 2003). Stretches of text whose
    minimizers occur nowhere else are set aside, and the rest is cut into passages of bounded length.
-2. The passage in which a repeated window first stands is a reference passage, and all passages with
-   that window are its visitors.
+2. The passage in which a repeated window first stands is a reference passage, and later passages
+   with that window are its visitors. An exact copy of a passage just visits the original.
 
 Reference passages are dealt into shards, each with a suffix automaton, and visitors are streamed
 through them word by word. Hashes only route: no word is removed unless an automaton matched it.
@@ -25,7 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlake.llm.suffix_automaton import SuffixAutomaton
@@ -78,7 +78,7 @@ def remove_repeats(
     """
     texts = docs.select(*identity(), body().alias("text")).dropna(subset="doc_id")
     passages = _suspect_passages(texts, window)
-    visits = store(_visits(passages, window))
+    visits = _visits(passages, window)
     spans = _repeated_spans(
         passages, visits, window, shard_passages, broadcast_shards, visits_per_copy
     )
@@ -134,23 +134,44 @@ def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _visits(passages: DataFrame, window: int) -> DataFrame:
-    """Each ``passage`` with every ``reference`` in which one of its windows first stands."""
+    """Each ``passage`` with a ``reference`` for every one of its windows that stands earlier.
 
-    def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words(chunk["text"])
-            starts = words.window_starts(window)
-            hashes = words.window_hashes(window)[starts].view(np.int64)
-            holders = chunk["passage"].take(words.owners[starts])
-            yield pa.record_batch({"hash": hashes, "passage": holders})
-
-    windows = passages.select("passage", "text").mapInArrow(hash_windows, "hash long, passage long")
+    A copy of an earlier passage has all its windows there, so they need not be looked up one by
+    one. A passage visits itself only if it holds some window twice.
+    """
+    texts = passages.select("passage", F.unhex(F.md5("text")).alias("hash"))
+    copies = store(_with_first_holder(texts))
+    originals = passages.join(copies, "passage", "anti").select("passage", "text")
+    hashed = partial(_hash_windows, window=window)
+    windows = originals.mapInArrow(hashed, "hash long, passage long, again boolean")
+    visits = store(_with_first_holder(windows, F.col("again")).distinct().union(copies))
+    release(copies)
+    return visits
+
+
+def _with_first_holder(hashes: DataFrame, even_itself: Column | bool = False) -> DataFrame:
+    """The ``passage`` of each repeated ``hash``, with the first that holds it as ``reference``."""
     repeated = (
-        windows.groupBy("hash")
+        hashes.groupBy("hash")
         .agg(F.min("passage").alias("reference"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
-    return lookup(windows, repeated, "hash").select("passage", "reference").distinct()
+    is_later = F.col("passage") > F.col("reference")
+    visits = lookup(hashes, repeated, "hash").where(is_later | even_itself)
+    return visits.select("passage", "reference")
+
+
+def _hash_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """One row per window; ``again`` marks at least those that their passage has had before."""
+    for chunk in chunks(batches):
+        words = Words(chunk["text"])
+        starts = words.window_starts(window)
+        hashes, owners = words.window_hashes(window)[starts].view(np.int64), words.owners[starts]
+        # Codes are given out in order of first appearance, so a repeat sets no new maximum.
+        codes = pa.array(hashes + owners).dictionary_encode().indices.to_numpy()
+        again = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+        holders = chunk["passage"].take(owners)
+        yield pa.record_batch({"hash": hashes, "passage": holders, "again": again})
 
 
 def _repeated_spans(
@@ -228,16 +249,12 @@ def _minimizer_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         grams, starts = words.window_hashes(gram), words.window_starts(window)
-        least, where = grams[starts], starts.copy()
-        for shift in range(1, window - gram + 1):
-            other = grams[starts + shift]
-            np.copyto(where, starts + shift, where=other < least)
-            np.minimum(least, other, out=least)
+        where = _first_minima(grams, window - gram + 1)[starts]
         firsts = np.flatnonzero(np.diff(where, prepend=-1))
         owners = words.owners[starts[firsts]]
         yield pa.record_batch(
             {
-                "minimizer": least[firsts].view(np.int64),
+                "minimizer": grams[where[firsts]].view(np.int64),
                 "doc_id": chunk["doc_id"].take(owners),
                 "start": (starts[firsts] - words.offsets[owners]).astype(np.int32),
                 "windows": np.diff(firsts, append=len(starts)).astype(np.int16),
@@ -245,6 +262,16 @@ def _minimizer_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
         )
 
 
+def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` consecutive values first stands, by doubling the width."""
+    where, covered = np.arange(len(values), dtype=np.int32), 1
+    while step := min(covered, width - covered):
+        moves = values[step:] < values[:-step]
+        where = where[:-step] + moves * (where[step:] - where[:-step])
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return where
+
+
 def _covered(spans: pa.StructArray, size: int) -> list[list[int]]:
     """The union of some spans within ``range(size)``, as maximal spans."""
     starts, ends = (np.minimum(field.to_numpy(), size) for field in spans.flatten())
