@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from larderlake.llm.support import IDENTITY, identity, store, store_measured
 from larderlake.llm.text import Words, offsets_of, per_text, ranges, scramble, slices
 from larderlake.operators.components import connected_components
-from larderlake.operators.joins import join_null_safe, lookup
+from larderlake.operators.joins import lookup
 from larderlake.runtime import release
 
 _HASH_SEED = 42
@@ -64,16 +64,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
-    The smallest id stays, and a null id only if the group has no other.
+    The smallest id stays, and a null id only if the group has no other. All is decided on ids and
+    hashes; the texts then pass one anti-join, and only those of repeated rows are ranked.
     """
     members = _members(docs, shingle_words, max_bits, join_options)
-    first = F.min(F.struct(F.isnull("doc_id"), *IDENTITY)).alias("first")
-    keepers = members.groupBy("root").agg(first).select(*(f"first.{name}" for name in IDENTITY))
-    repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("others"))
-    others = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    rows = docs.select(F.struct("*").alias("row"), *identity(), others.alias("others"))
-    once = rows.withColumn("repeat", repeat).where("repeat = 1")
-    return join_null_safe(once, keepers, IDENTITY, "semi").select("row.*")
+    documents = store(members.groupBy("root", *IDENTITY).agg(F.count("*").alias("repeats")))
+    place = F.struct(F.isnull("doc_id"), *IDENTITY)
+    surplus, measured = store_measured(
+        lookup(documents, documents.groupBy("root").agg(F.min(place).alias("first")), "root")
+        .withColumn("stays", place == F.col("first"))
+        .where("NOT stays OR repeats > 1")
+        .select(*IDENTITY, "stays"),
+        repeated=F.count_if("stays"),
+    )
+    release(documents)
+    rows = docs.select(F.struct("*").alias("row"), *identity())
+    kept = lookup(rows, surplus, IDENTITY, "anti", null_safe=True)
+    if measured["repeated"]:
+        repeated = lookup(rows, surplus.where("stays"), IDENTITY, "semi", null_safe=True)
+        kept = kept.unionByName(_once_each(repeated))
+    return kept.select("row.*")
 
 
 def link_fingerprints(
@@ -127,6 +137,13 @@ def _members(docs: DataFrame, shingle_words: int, max_bits: int, options: dict)
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _once_each(rows: DataFrame) -> DataFrame:
+    """One ``row`` per identity, chosen by its other columns so that every run keeps the same."""
+    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(others))
+    return rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, shingle_words)

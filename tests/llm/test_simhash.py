@@ -71,6 +71,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_passed_through(kept)
 
 
+def test_a_few_duplicates_go_without_a_shuffle_of_the_texts(spark):
+    rows = [(key, prose(key % 7, 30)) for key in range(10)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert_same_rows(kept, rows[:7])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_same_rows_stay_when_nothing_may_be_broadcast(spark, settings):
+    docs = documents(spark, ROWS + ROWS[-2:] + ROWS[:2])
+    expected = tuples(simhash.drop_near_duplicates(documents(spark, ROWS)))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(simhash.drop_near_duplicates(docs), expected)
+
+
 @pytest.mark.parametrize(("max_bits", "segment_bits", "tile_points"), [(4, 2, 8), (3, 8, 1024)])
 def test_the_grids_lose_no_link_and_a_crowd_gives_no_pairs(
     spark, max_bits, segment_bits, tile_points
