@@ -36,7 +36,8 @@ def forecast_units(sold: DataFrame, cutoff: date, days: int, store: ModelStore)
 
     A single series is too thin to show its own weekly rhythm, so all share that of the business.
     Each has its own level: its share of the usual sales over all history, in which a day counts the
-    less the older it is, and holidays and outages hardly at all.
+    less the older it is, and holidays and outages hardly at all. A series whose negative quantities
+    outweigh its sales is forecast as 0.
     """
     day, age = F.col("day"), F.datediff(F.lit(cutoff), "day")
     daily = materialize(
