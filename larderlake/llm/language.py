@@ -24,6 +24,7 @@ from larderlake.llm.text import Folded, chunks, per_text, ranges, scramble
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
 
+_BYTES_PER_STEP = 2**21
 _GRAMS_PER_STEP = 512
 _TEXTS_PER_STEP = 64
 
@@ -140,7 +141,7 @@ def _bundle_languages(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, languages: list[str]
 ) -> Iterator[pa.RecordBatch]:
     totals = defaultdict(int)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, _BYTES_PER_STEP):
         coded = chunk["lang"].dictionary_encode()
         vectors = encoder.bundle(chunk["text"], coded.indices.to_numpy())
         for language, vector in zip(coded.dictionary.to_pylist(), vectors):

@@ -1,7 +1,8 @@
 """Words and characters of many texts at once, for use inside tasks.
 
 Arrow batches are worked off in chunks, so a task's memory follows its longest text and not the
-batch size of the session.
+batch size of the session. Workers outlive their tasks, so after each batch Arrow is told to give
+back the memory that it would otherwise keep for reuse.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larderlake.llm.support import body
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**19
 CHUNK_ROWS = 2048
 SPACE = ord(" ")
 
@@ -38,6 +39,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(
@@ -47,7 +49,9 @@ def per_text(
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES, rows)
-        return pa.concat_arrays([compute(texts[part]) for part in parts])
+        computed = pa.concat_arrays([compute(texts[part]) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return computed
 
     return F.arrow_udf(apply, returns)(body())
 

@@ -22,7 +22,7 @@ from larderlake.llm.text import Words, chunks, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 _REMEMBERED_WORDS = 600_000
 
 # A plain word is a run of Latin letters, perhaps followed by punctuation other than an apostrophe.
