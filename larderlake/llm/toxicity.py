@@ -14,12 +14,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larderlake.llm.block_max import BlockMaxIndex, Vector
 from larderlake.llm.support import body, hash_sample, share, store, store_measured, with_fields
-from larderlake.llm.text import Folded, Words, chunks, per_text, scramble
+from larderlake.llm.text import Folded, Words, chunks, offsets_of, per_text, scramble
 from larderlake.runtime import release
 
 _ASSESSMENT = (
@@ -29,6 +29,7 @@ _ASSESSMENT = (
 _EXAMPLES_SHOWN = 3
 _SHINGLE_WORDS = 5
 _SKETCH_SLOTS = 4
+_NEAR_COPY_JACCARD = 0.8
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,8 @@ def learn_toxicity(
 
     Labels with a null are ignored, and where an id has several, toxic wins. Of examples that are
     nearly copies one stays, so that a much copied text neither makes its own words look toxic nor
-    fills a neighbourhood. Without any toxic example, every text scores 0.
+    fills a neighbourhood. Texts that merely share a passage all stay. Without any toxic example,
+    every text scores 0.
     """
     texts = docs.select(F.col("doc_id").cast("long"), body().alias("text"))
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
@@ -164,29 +166,73 @@ def _terms(texts: pa.Array) -> Words:
 
 
 def _unlike_each_other(sample: DataFrame) -> DataFrame:
-    """The examples that come first among those of their label with each of their shingle minima."""
-    minima = F.posexplode(per_text(_shingle_minima, "array<long>")).alias("slot", "least")
-    least = F.coalesce("least", "whole")
-    firsts = (
-        sample.select("doc_id", "toxic", F.xxhash64("text").alias("whole"), minima)
-        .groupBy("toxic", "slot", least)
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") == _SKETCH_SLOTS)
+    """The examples, less those whose shingles prove them a near copy of an earlier one."""
+    members = _possible_copies(sample).select(
+        "later", "first", F.explode(F.array("later", "first")).alias("doc_id")
     )
-    return sample.join(F.broadcast(firsts), "doc_id", "semi")
+    one, other = F.col("both")[0], F.col("both")[1]
+    shared = F.size(F.array_intersect(one, other))
+    copies = (
+        sample.join(F.broadcast(members), "doc_id")
+        .select("later", "first", per_text(_shingles, "array<long>").alias("shingles"))
+        .groupBy("later", "first")
+        .agg(F.collect_list("shingles").alias("both"))
+        .where(_is_most_of(shared, F.size(one) + F.size(other) - shared))
+        .select(F.col("later").alias("doc_id"))
+    )
+    return sample.join(F.broadcast(copies), "doc_id", "anti")
+
+
+def _possible_copies(sample: DataFrame) -> DataFrame:
+    """Each ``later`` example with the ``first`` of its label to have its text or a shingle minimum.
+
+    Pairs too unequal in size to be near copies are left out, so comparing the others takes work in
+    proportion to the sample, however long a first holder is.
+    """
+    sketch = per_text(_sketches, "struct<size: long, minima: array<long>>")
+    marks = F.posexplode(F.array_append("sketch.minima", F.col("whole"))).alias("slot", "mark")
+    held = (
+        sample.select("doc_id", "toxic", F.xxhash64("text").alias("whole"), sketch.alias("sketch"))
+        .select("toxic", F.struct("doc_id", "sketch.size").alias("later"), marks)
+        .dropna(subset="mark")
+    )
+    firsts = held.groupBy("toxic", "slot", "mark").agg(F.min("later").alias("first"))
+    sizes = ("later.size", "first.size")
+    return (
+        held.join(F.broadcast(firsts), ["toxic", "slot", "mark"])
+        .where(_is_most_of(F.least(*sizes), F.greatest(*sizes)))
+        .select(F.col("later.doc_id").alias("later"), F.col("first.doc_id").alias("first"))
+        .where(F.col("later") != F.col("first"))
+        .distinct()
+    )
+
+
+def _is_most_of(part: Column, whole: Column) -> Column:
+    """Also true for none of none: texts too short for a shingle are only paired if equal."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(1.0)) >= _NEAR_COPY_JACCARD
 
 
-def _shingle_minima(texts: pa.Array) -> pa.Array:
+def _shingles(texts: pa.Array) -> pa.ListArray:
+    """The distinct hashes of each text's runs of five words."""
     words = _terms(texts)
-    starts = words.window_starts(_SHINGLE_WORDS)
-    hashes, owners = words.window_hashes(_SHINGLE_WORDS)[starts], words.owners[starts]
+    hashes = words.window_hashes(_SHINGLE_WORDS).view(np.int64)
+    counts = np.maximum(words.counts - _SHINGLE_WORDS + 1, 0)
+    own = [np.unique(hashes[start : start + count]) for start, count in zip(words.offsets, counts)]
+    offsets = offsets_of([len(shingles) for shingles in own]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(own))
+
+
+def _sketches(texts: pa.Array) -> pa.StructArray:
+    shingles = _shingles(texts)
+    hashes = shingles.flatten().to_numpy().view(np.uint64)
+    owners = pc.list_parent_indices(shingles).to_numpy()
+    sizes = np.bincount(owners, minlength=len(texts))
     minima = np.full((_SKETCH_SLOTS, len(texts)), np.iinfo(np.int64).max)
     for slot in range(_SKETCH_SLOTS):
         np.minimum.at(minima[slot], owners, scramble(hashes + slot).view(np.int64))
-    values = pa.array(minima.T.ravel(), mask=(words.counts < _SHINGLE_WORDS).repeat(_SKETCH_SLOTS))
-    return pa.FixedSizeListArray.from_arrays(values, _SKETCH_SLOTS).cast(pa.list_(pa.int64()))
+    values = pa.array(minima.T.ravel(), mask=(sizes == 0).repeat(_SKETCH_SLOTS))
+    listed = pa.FixedSizeListArray.from_arrays(values, _SKETCH_SLOTS).cast(pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([sizes, listed], ["size", "minima"])
 
 
 def _term_evidence(examples: DataFrame, toxic: int, total: int) -> DataFrame:

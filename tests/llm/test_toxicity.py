@@ -73,3 +73,26 @@ def test_without_a_toxic_example_everything_scores_zero(spark):
     docs = documents(spark, [(1, "blarg"), (2, None)])
     model = toxicity.learn_toxicity(docs, frame(spark, "doc_id bigint, toxic int", [(1, 0)]))
     assert [row.score for row in toxicity.score_toxicity(docs, model).collect()] == [0, 0]
+
+
+def learned_from(spark, examples: list[tuple[str, int]], **options):
+    texts, labels = zip(*examples)
+    marked = frame(spark, "doc_id bigint, toxic int", list(enumerate(labels)))
+    return toxicity.learn_toxicity(documents(spark, enumerate(texts)), marked, **options)
+
+
+def test_texts_that_share_a_passage_stay_examples_and_only_copies_go(spark):
+    passage, copied = prose("passage", 120), prose("copied", 200)
+    insults = [INSULTS[key % 3] if key % 10 == 9 else "" for key in range(180)]
+    distinct = [
+        (f"{prose(key, 30)} {insult} {passage}", int(bool(insult)))
+        for key, insult in enumerate(insults)
+    ]
+    distinct += [(copied, 0), ("too short", 0), ("also short", 0), ("too short", 1)]
+    copies = [*distinct[20:40], (f"{copied} and more", 0), ("too short", 0)]
+    model = learned_from(spark, distinct + copies)
+    assert sorted(model.ids) == list(range(len(distinct)))
+    assert sorted(model.space.terms) == INSULTS
+    unseen = documents(spark, enumerate(f"{word} {passage}" for word in ["kind", *INSULTS]))
+    kept = toxicity.drop_toxic(unseen, model, threshold=0.3)
+    assert [row.doc_id for row in kept.collect()] == [0]
