@@ -7,14 +7,15 @@ exact. The neighbours vote, weighted by nearness, and are returned as evidence.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larderlake.llm.block_max import BlockMaxIndex, Vector
@@ -22,6 +23,8 @@ from larderlake.llm.support import body, hash_sample, share, store, store_measur
 from larderlake.llm.text import Folded, Words, chunks, offsets_of, per_text, scramble
 from larderlake.runtime import release
 
+log = logging.getLogger(__name__)
+
 _ASSESSMENT = (
     "struct<score: double, toxic_terms: array<string>, "
     "evidence: array<struct<example_id: long, toxic: int, cosine: double>>>"
@@ -30,6 +33,8 @@ _EXAMPLES_SHOWN = 3
 _SHINGLE_WORDS = 5
 _SKETCH_SLOTS = 4
 _NEAR_COPY_JACCARD = 0.8
+# The G-test statistics that chance reaches once in 100,000, 10,000, 1,000 and 100 terms.
+_EVIDENCE_BARS = (19.5, 15.1, 10.8, 6.6)
 
 
 @dataclass(frozen=True)
@@ -100,14 +105,15 @@ def learn_toxicity(
     *,
     max_examples: int = 20_000,
     max_terms: int = 2_000,
-    min_evidence: float = 19.5,
+    min_evidence: float | None = None,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` ``docs`` that ``labels`` marks ``toxic`` 0 or 1.
 
     Terms are runs of letters and digits in lower case. The ``max_terms`` with the highest G-test
-    statistic above ``min_evidence`` are kept; chance reaches the default once in 100,000 terms.
-    These two bounds limit what is broadcast. Document frequencies are counted over all ``docs``.
+    statistic above ``min_evidence`` are kept. Few labels cannot reach a strict bar, so by default
+    it is chosen by cross-validation. The two maxima limit what is broadcast. Document frequencies
+    are counted over all ``docs``.
 
     Labels with a null are ignored, and where an id has several, toxic wins. Of examples that are
     nearly copies one stays, so that a much copied text neither makes its own words look toxic nor
@@ -123,8 +129,13 @@ def learn_toxicity(
     examples, measured = store_measured(_unlike_each_other(sample), toxic=F.sum("toxic"))
 
     ranked = _term_evidence(examples, measured["toxic"] or 0, measured["rows"])
-    ranked = ranked.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
-    terms = [row.term for row in ranked.limit(max_terms).collect()]
+    bars = _EVIDENCE_BARS if min_evidence is None else (min_evidence,)
+    ranked = ranked.where(F.greatest("evidence", F.array_max("left_out")) >= min(bars))
+    candidates = ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    bar = _best_bar(examples, candidates, bars)
+    terms = [row.term for row in candidates if row.evidence >= bar]
+    if measured["toxic"] and not terms:
+        log.warning("no term tells the toxic examples from the others: all texts will score alike")
     space = TermSpace(terms, _inverse_frequencies(texts.select("text"), terms))
     counted = per_text(partial(count_terms, terms=terms), "array<struct<term: long, count: long>>")
     table = examples.select("doc_id", "toxic", counted.alias("terms")).toArrow()
@@ -236,7 +247,10 @@ def _sketches(texts: pa.Array) -> pa.StructArray:
 
 
 def _term_evidence(examples: DataFrame, toxic: int, total: int) -> DataFrame:
-    """The G-test statistic of each term that toxic examples hold more often than the others."""
+    """The G-test statistic of each term that toxic examples hold more often than the others.
+
+    ``left_out`` has the statistic without one clean holder, and without one toxic holder.
+    """
     held = (
         examples.mapInArrow(_count_holders, "term string, toxic long, holders long")
         .groupBy("term")
@@ -244,6 +258,15 @@ def _term_evidence(examples: DataFrame, toxic: int, total: int) -> DataFrame:
         .where(F.col("toxic") * total > F.col("holders") * toxic)
     )
     both, holders = F.col("toxic"), F.col("holders")
+    left_out = (
+        F.when(own > 0, _g_test(both - label, holders - 1, toxic - label, total - 1)).otherwise(0)
+        for label, own in enumerate((holders - both, both))
+    )
+    evidence = _g_test(both, holders, toxic, total)
+    return held.select("term", evidence.alias("evidence"), F.array(*left_out).alias("left_out"))
+
+
+def _g_test(both: Column, holders: Column, toxic: int, total: int) -> Column:
     table = (
         (both, holders * toxic),
         (holders - both, holders * (total - toxic)),
@@ -251,7 +274,28 @@ def _term_evidence(examples: DataFrame, toxic: int, total: int) -> DataFrame:
         (total - toxic - holders + both, (total - holders) * (total - toxic)),
     )
     parts = (F.when(seen > 0, seen * F.log(seen * total / margins)) for seen, margins in table)
-    return held.select("term", (2 * sum(map(F.zeroifnull, parts))).alias("evidence"))
+    return F.when(both * total > holders * toxic, 2 * sum(map(F.zeroifnull, parts))).otherwise(0)
+
+
+def _best_bar(examples: DataFrame, candidates: list[Row], bars: Sequence[float]) -> float:
+    """The strictest of the ``bars`` with the fewest errors in leave-one-out cross-validation.
+
+    An example is taken for toxic if it holds a term that reaches the bar on the other examples.
+    """
+    if len(bars) == 1 or not candidates:
+        return max(bars)
+    terms = [row.term for row in candidates]
+    left_out = np.array([row.left_out for row in candidates])
+
+    def strongest(texts: pa.Array) -> pa.Array:
+        counted, best = count_terms(texts, terms), np.zeros((len(texts), 2))
+        held = counted.flatten().field("term").to_numpy()
+        np.maximum.at(best, pc.list_parent_indices(counted).to_numpy(), left_out[held])
+        return pa.array(best.tolist(), pa.list_(pa.float64()))
+
+    own = F.get(per_text(strongest, "array<double>"), F.col("toxic"))
+    labels, evidence = (one.to_numpy() for one in examples.select("toxic", own).toArrow().columns)
+    return min(bars, key=lambda bar: (np.count_nonzero((evidence >= bar) != labels), -bar))
 
 
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,3 +96,21 @@ def test_texts_that_share_a_passage_stay_examples_and_only_copies_go(spark):
     unseen = documents(spark, enumerate(f"{word} {passage}" for word in ["kind", *INSULTS]))
     kept = toxicity.drop_toxic(unseen, model, threshold=0.3)
     assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_a_few_labels_are_enough_to_learn_the_insults(spark):
+    examples = [(f"{prose(key, 30)} {INSULTS[key % 3]}", 1) for key in range(12)]
+    examples += [(prose(key, 30), 0) for key in range(12, 64)]
+    model = learned_from(spark, examples)
+    assert sorted(model.space.terms) == INSULTS
+    unseen = documents(spark, enumerate(["kind", *INSULTS]))
+    kept = toxicity.drop_toxic(unseen, model, threshold=0.3)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert learned_from(spark, examples, min_evidence=19.5).space.terms == []
+
+
+def test_labels_that_no_word_explains_give_no_terms_and_a_warning(spark, caplog):
+    generator, words = random.Random(1), prose("vocabulary", 400).split()
+    examples = [(" ".join(generator.sample(words, 30)), int(key < 12)) for key in range(64)]
+    assert learned_from(spark, examples).space.terms == []
+    assert "all texts will score alike" in caplog.text
