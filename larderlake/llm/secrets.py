@@ -2,7 +2,7 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 strong enough to be reported on their own. A user name, a short password or a host is not; such a
-weak candidate is reported only where a complementary part stands near it, in the same scope.
+weak candidate is reported only where a complementary part stands in the same scope.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larderlake.llm.support import IDENTITY, attach, body, identity, store
-from larderlake.operators.joins import join_null_safe
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 MARKER = "[REDACTED]"
@@ -54,7 +53,7 @@ KINDS = (
         "blob",
         SECRET,
         r"(?<![A-Za-z0-9+/._-])[A-Za-z0-9+/]{32,}+={0,2}",
-        check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{32,88}$",
+        check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
     Kind("url", ENDPOINT, rf"://(?:[^\s/@]{{1,193}}@)?{_HOST}"),
     Kind("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}(?>{_HOST})(?!://)"),
@@ -67,30 +66,30 @@ _SPANS = "array<struct<start: long, kind: string, end: long, linked_roles: array
 _STRETCH = 1024
 
 
-def find_secrets(docs: DataFrame, *, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the ``start``, ``kind`` and ``end`` of each finding, in that order.
 
     Positions count code points from 0, and ends are exclusive. Each of the :data:`KINDS` is matched
     leftmost and without overlap, but different kinds may overlap. ``linked_roles`` names the
-    complementary parts within ``reach`` characters and the same scope: an identifier or endpoint
-    for a secret, and a secret for those two. A weak candidate inside a strong span is not repeated.
+    complementary parts anywhere in the same scope: an identifier or endpoint for a secret, and a
+    secret for those two. A weak candidate inside a strong span is not repeated.
 
     Null and empty texts have no findings. Only positions are shuffled, never a secret.
     """
     parts = store(_parts(docs))
     span = F.struct("start", "rank", "kind", "end", "linked_roles")
     in_order = F.transform(F.array_sort(F.collect_list(span)), lambda s: s.dropFields("rank"))
-    found = _linked(parts, reach).groupBy(*IDENTITY).agg(in_order.alias("secrets"))
+    found = _linked(parts).groupBy(*IDENTITY).agg(in_order.alias("secrets"))
     none = F.array().cast(_SPANS)
     return attach(docs, store(found)).withColumn("secrets", F.coalesce("secrets", none))
 
 
-def redact_secrets(docs: DataFrame, *, marker: str = MARKER, reach: int = 200) -> DataFrame:
+def redact_secrets(docs: DataFrame, *, marker: str = MARKER) -> DataFrame:
     """All rows, with ``marker`` in ``text`` for each run of overlapping :func:`find_secrets` spans.
 
     A text without findings, also a null one, stays as it is.
     """
-    found = find_secrets(docs.select(_without_text().alias("row"), "doc_id", "text"), reach=reach)
+    found = find_secrets(docs.select(_without_text().alias("row"), "doc_id", "text"))
     dirty = F.size("secrets") > 0
     # Cutting from short stretches keeps the work linear in a long text with many secrets.
     stretches = F.regexp_extract_all(body(), F.lit(f"(?s).{{1,{_STRETCH}}}"), 0)
@@ -167,27 +166,19 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts to report, by an interval join of each with those near it.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The parts to report, each with the complementary roles in its scope.
 
-    Parts meet in bins of ``reach`` characters. Only so many fit a bin, so the join stays linear in
-    a text that is full of credentials.
+    Parts are never paired: a scope's roles are gathered once, and a running maximum tells how far
+    its strong spans extend. The work stays linear in a text that is full of credentials.
     """
-
-    def bins(margin: int) -> Column:
-        ends = (F.col("start") - margin, F.col("end") + margin)
-        return F.explode(F.sequence(*(F.floor(end / max(reach, 16)) for end in ends))).alias("bin")
-
-    described = F.struct("role", "strong", "start", "end").alias("other")
-    others = parts.select(*IDENTITY, "scope", bins(reach), described)
-    start, end, role, other = map(F.col, ("start", "end", "role", "other"))
-    near = (other.start <= end + reach) & (start <= other.end + reach)
-    complements = (role == SECRET) != (other.role == SECRET)
-    covers = other.strong & (other.start <= start) & (end <= other.end)
-    linked_roles = F.array_sort(F.collect_set(F.when(near & complements, other.role)))
+    scope = Window.partitionBy(*IDENTITY, "scope")
+    role, end = F.col("role"), F.col("end")
+    complements = F.filter("roles", lambda other: (role == SECRET) != (other == SECRET))
+    strong_until = F.max(F.when(F.col("strong"), end).otherwise(0)).over(scope.orderBy("start"))
     return (
-        join_null_safe(parts.select("*", bins(0)), others, [*IDENTITY, "scope", "bin"])
-        .groupBy(*parts.columns)
-        .agg(linked_roles.alias("linked_roles"), F.bool_or(covers).alias("covered"))
+        parts.withColumn("roles", F.collect_set(role).over(scope))
+        .withColumn("linked_roles", F.array_sort(complements))
+        .withColumn("covered", end <= strong_until)
         .where("strong OR (size(linked_roles) > 0 AND NOT covered)")
     )

@@ -31,7 +31,7 @@ def test_strong_spans_are_those_of_the_plain_patterns(spark):
         assert found == strong_spans(row.text)
 
 
-def test_a_weak_candidate_needs_a_complementary_part_nearby_in_its_scope(spark):
+def test_a_weak_candidate_needs_a_complementary_part_in_its_scope(spark):
     cases = {
         "user=ann": [],
         "pwd=hunter2": [],
@@ -42,7 +42,11 @@ def test_a_weak_candidate_needs_a_complementary_part_nearby_in_its_scope(spark):
         "user=ann\n \npwd=hunter2": [],
         "user=ann\n[other]\npwd=hunter2": [],
         f"user=ann{' ' * 200}pwd=hunter2": ["user", "phrase"],
-        f"user=ann{' ' * 201}pwd=hunter2": [],
+        f"user=ann{' ' * 201}pwd=hunter2": ["user", "phrase"],
+        f"user=ann{' ' * 50_000}pwd=hunter2": ["user", "phrase"],
+        f"user=ann{' ' * 201}\n\npwd=hunter2": [],
+        BLOB * 30: [],
+        f"{ACCESS} {BLOB * 30}": ["access", "blob"],
         f"{ACCESS} {BLOB}": ["access", "blob"],
         f"{ACCESS} user=ann": ["access"],
         "see https://example.org/a": [],
@@ -72,3 +76,11 @@ def test_redaction_merges_overlaps_and_leaves_all_else(spark):
     result = redacted.collect()
     assert_same_rows([row[:2] for row in result], [row[::2] for row in rows])
     assert_passed_through(result)
+
+
+def test_a_key_is_redacted_however_long_it_is_or_far_from_its_identifier(spark):
+    profile = "[default]\naws_access_key_id = {}\naws_session_{}\naws_secret_access_key = {}\n"
+    profile += f"[other]\nchecksum = {BLOB}"
+    texts = [profile.format(ACCESS, f"token = {BLOB * 20}", key) for key in (BLOB, BLOB * 3)]
+    redacted = redact_secrets(documents(spark, enumerate(texts))).collect()
+    assert [row.text for row in redacted] == [profile.format(MARKER, MARKER, MARKER)] * 2
