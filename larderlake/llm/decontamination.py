@@ -11,10 +11,12 @@ machine word, which lets the first step check all hits of a chunk side by side.
 
 from __future__ import annotations
 
+import logging
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,11 +29,15 @@ from larderlake.llm.support import IDENTITY, attach, body, identity, share, stor
 from larderlake.llm.text import Folded, offsets_of, per_text, ranges, slices
 from larderlake.operators.joins import union_all
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "array<struct<item_id: long, start: long, end: long, distance: long>>"
 _PIECES_PER_SECTION = 3
 _WORD_BITS = 64
 _CHARACTER_CLASSES = 61
 _HITS_PER_STEP = 2**15
+_TELLING_WIDTH = 10
+_UNSPACED_SCRIPTS = tuple("CJK IDEOGRAPHIC HIRAGANA KATAKANA THAI LAO KHMER MYANMAR".split())
 
 
 def find_benchmark_items(
@@ -49,9 +55,13 @@ def find_benchmark_items(
     is listed once, by ascending id, with its least ``distance`` and the ``start`` and ``end`` of
     the first place that has it, in code points of the original text.
 
-    Items that are null or shorter than ``min_chars`` would match by chance, and are ignored. Null
-    and empty documents match nothing. About ``chars_per_pass`` characters of items are broadcast at
-    a time: a benchmark within that needs no shuffle, a larger one takes more scans and a join.
+    With edits, an item shorter than ``min_chars`` would match by chance, so it must occur exactly
+    and as whole words. It is skipped, with a warning, only if it is too trivial to identify a test:
+    null, a single word, or under ten characters, of which East Asian wide ones count twice.
+
+    Null and empty documents match nothing. About ``chars_per_pass`` characters of items are
+    broadcast at a time: a benchmark within that needs no shuffle, a larger one takes more scans and
+    a join.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
@@ -129,7 +139,9 @@ class PieceIndex:
 
     def __init__(self, items: pa.Table, error_rate: float, min_chars: int) -> None:
         folded = zip(items["item_id"].to_pylist(), Folded(items["text"].combine_chunks()).texts())
-        self.items = [item for item in dict.fromkeys(folded) if len(item[1]) >= max(min_chars, 1)]
+        distinct, least = dict.fromkeys(folded), max(min_chars, 1)
+        self.items = [item for item in distinct if len(item[1]) >= least]
+        self.short_items = ShortItems([item for item in distinct if len(item[1]) < least])
         self.budgets = [int(error_rate * len(text)) for _, text in self.items]
         uses, sections = defaultdict(list), []
         for item, ((_, text), budget) in enumerate(zip(self.items, self.budgets)):
@@ -165,7 +177,7 @@ class PieceIndex:
             text = int(np.searchsorted(folded.offsets, hit_end)) - 1
             suspects[text, item].add(item_start)
 
-        found = [[] for _ in range(len(texts))]
+        best = self.short_items.search(line, folded.offsets)
         for (text, item), starts in suspects.items():
             (item_id, pattern), budget = self.items[item], self.budgets[item]
             lowest, highest = folded.offsets[text] + 1, folded.offsets[text + 1] - 1
@@ -175,9 +187,12 @@ class PieceIndex:
                 if match := best_match(pattern, line[start : min(end, highest)], budget):
                     matches.append((match[0], start + match[1], start + match[2]))
             if matches:
-                distance, start, end = min(matches)
-                span = folded.origin(text, start), folded.origin(text, end - 1) + 1
-                found[text].append((item_id, *span, distance))
+                best.append((text, item_id, *min(matches)))
+
+        found = [[] for _ in range(len(texts))]
+        for text, item_id, distance, start, end in best:
+            span = folded.origin(text, start), folded.origin(text, end - 1) + 1
+            found[text].append((item_id, *span, distance))
         fields = [(name, pa.int64()) for name in ("item_id", "start", "end", "distance")]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
@@ -210,6 +225,47 @@ class PieceIndex:
         return least <= self.section_budgets[section]
 
 
+class ShortItems:
+    """Folded items that only match exactly, from one word boundary to another."""
+
+    def __init__(self, items: list[tuple[int | None, str]]) -> None:
+        telling = [item for item in items if not _is_trivial(item[1])]
+        if skipped := len(items) - len(telling):
+            log.warning("skipping %d benchmark items too trivial to identify a test", skipped)
+        self.ids, self.texts = defaultdict(list), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for item_id, text in telling:
+            self.ids[text].append(item_id)
+            self.texts.add_word(text)
+        self.texts.make_automaton()
+
+    def search(self, line: str, offsets: np.ndarray) -> list[tuple]:
+        """The text, item id, distance, start and end of each item's first place in each text."""
+        if not self.ids:
+            return []
+        firsts = {}
+        for last, length in self.texts.iter(line):
+            start, end = last + 1 - length, last + 1
+            if _is_boundary(line[start - 1], line[start]) and _is_boundary(line[last], line[end]):
+                text = int(np.searchsorted(offsets, end)) - 1
+                firsts.setdefault((text, line[start:end]), (start, end))
+        return [
+            (text, item_id, 0, *span)
+            for (text, item), span in firsts.items()
+            for item_id in self.ids[item]
+        ]
+
+
+def _is_trivial(item: str) -> bool:
+    width = sum(1 + (unicodedata.east_asian_width(character) == "W") for character in item)
+    return width < _TELLING_WIDTH or not any(_is_boundary(*pair) for pair in pairwise(item))
+
+
+def _is_boundary(*pair: str) -> bool:
+    """Whether a word may end between two characters, as it may anywhere in an unspaced script."""
+    names = (unicodedata.name(character, "") for character in pair)
+    return " " in pair or any(name.startswith(_UNSPACED_SCRIPTS) for name in names)
+
+
 def _merged(positions: set[int], before: int, after: int) -> list[list[int]]:
     """The surroundings of the positions as disjoint stretches, so that no text is read twice."""
     stretches: list[list[int]] = []

@@ -83,3 +83,25 @@ def test_matches_have_their_place_in_the_original_text(spark, chars_per_pass):
     kept = decontamination.drop_contaminated(docs, benchmark, **options).collect()
     assert [row.doc_id for row in kept] == [4] * 5
     assert_passed_through(kept)
+
+
+@pytest.mark.parametrize("chars_per_pass", [1_000_000, 60])
+def test_short_items_match_exactly_and_as_whole_words(spark, chars_per_pass, caplog):
+    # The questions and their misspellings are made up for the test.
+    short, chinese = "Who wrote Hamlet?", "请问哪一条河流穿过苏黎世这座城市的老城"
+    items = [(1, short), (2, chinese), (3, QUESTION), (4, short.upper())]
+    items += [(5, "Yes."), (6, "It is"), (7, "Photosynthesis")]
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    expected = [
+        (1, short, [(1, 0, 16, 0), (4, 0, 16, 0)]),
+        (2, f"Who wrote Hamlets? WHO  wrote-Hamlet. {short}", [(1, 19, 36, 0), (4, 19, 36, 0)]),
+        (3, f"他说{chinese}呢", [(2, 2, 21, 0)]),
+        (4, f"{chinese}？{QUESTION}", [(2, 0, 19, 0), (3, 20, 19 + len(QUESTION), 0)]),
+        *[(5, text, []) for text in ("Who wrote", "Hamlet", "Who wrote Hamlit", f"Any{short}")],
+        (6, f"Yes. It is photosynthesis. {chinese[1:]}", []),
+    ]
+    docs = documents(spark, [row[:2] for row in expected])
+    found = decontamination.find_benchmark_items(docs, benchmark, chars_per_pass=chars_per_pass)
+    rows = [(*row[:2], list(map(tuple, row.matches))) for row in found.collect()]
+    assert_same_rows(rows, expected)
+    assert "too trivial" in caplog.text
