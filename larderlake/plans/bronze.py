@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -105,9 +105,12 @@ def load_archive(
     """Restore one dataset's archived files, append them to bronze and return the rows added."""
     lake = Lake.for_output(spark, out_dir)
     restore_landing(spark, data_dir, lake.landing_root, [dataset])
-    tag = f"load-{uuid.uuid4().hex[:16]}"
-    ingest(lake, dataset, load_date, tag=tag)
-    return lake.bronze(dataset).read(added_by=tag)
+    table = lake.bronze(dataset)
+    earlier = table.read(partitions=[load_date]).inputFiles() if table.exists() else []
+    ingest(lake, dataset, load_date)
+    is_earlier = F.col("_metadata.file_name").isin([posixpath.basename(file) for file in earlier])
+    rows = table.read(partitions=[load_date])
+    return rows.where(~is_earlier) if earlier else rows
 
 
 def bronze_orders(

@@ -49,6 +49,9 @@ class Lake:
         """Any table of the silver layer, by name."""
         return Table(self.spark, f"{self.silver_root}/{name}", self.file_format)
 
+    def merged_loads(self, dataset: Dataset) -> Table:
+        return Table(self.spark, f"{self.silver_root}/{dataset.name}_merged_loads")
+
     def gold(self, name: str) -> Table:
         return Table(self.spark, f"{self.gold_root}/{name}", self.file_format)
 

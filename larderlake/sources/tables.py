@@ -20,7 +20,7 @@ import re
 import uuid
 from collections.abc import Collection
 from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -51,7 +51,6 @@ class _Marker:
     added: list[str] = field(default_factory=list)
     overwritten: list[str] = field(default_factory=list)
     emptied: list[str] = field(default_factory=list)
-    added_files: str = "none"
 
 
 class Table:
@@ -89,26 +88,14 @@ class Table:
         """The column by which the stored table is partitioned, if any."""
         return self._layout().partition_by
 
-    def partitions_added(self, *, after: str) -> set[str]:
-        """The partitions that gained rows since the write tagged ``after``."""
-        first = self._marker_of(after)
-        later = (self._load(name) for name in self._work.names("*.done") if name > first)
-        return {value for marker in later for value in marker.added + marker.overwritten}
-
-    def read(
-        self, *, partitions: Collection[Partition] | None = None, added_by: str | None = None
-    ) -> DataFrame:
-        """The rows of the table, of some of its partitions, or of the append with some tag."""
+    def read(self, *, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        layout = self._layout() if added_by is None else self._load(self._marker_of(added_by))
-        reader = self._reader(layout)
-        if added_by is not None:
-            reader = reader.option("pathGlobFilter", layout.added_files)
-            partitions = layout.added if layout.partition_by else None
+        layout = self._layout()
         if partitions is not None:
             partitions = _names(partitions) & _partitions_in(self._root)
-        return _load_rows(reader, self.path, layout, partitions)
+        return _load_rows(self._reader(layout), self.path, layout, partitions)
 
     def sole_writer(self) -> AbstractContextManager[None]:
         """Keep other writers out for a block that reads the table to decide what to write."""
@@ -185,18 +172,13 @@ class Table:
         return counter.get["rows"]
 
     def _with_destinations(self, plan: _Marker, replaced: set[str]) -> _Marker:
-        staged = self._work.child(_STAGED)
-        filled = _partitions_in(staged)
+        filled = _partitions_in(self._work.child(_STAGED))
         replaced = replaced and replaced & _partitions_in(self._root)
-        # Spark gives all files of one write the same random id.
-        file = staged.last_name(f"*={min(filled)}/part-*" if filled else "part-*") or ""
-        job_id = re.search(r"\w{8}(-\w{4}){3}-\w{12}", file)
         return replace(
             plan,
             added=sorted(filled - replaced),
             overwritten=sorted(filled & replaced),
             emptied=sorted(replaced - filled),
-            added_files=f"*{job_id[0]}*" if job_id else "none",
         )
 
     def _switch(self, marker: str, plan: _Marker) -> None:
@@ -232,7 +214,8 @@ class Table:
         return self._work.last_name(f"*.{_checked(tag)}.done")
 
     def _load(self, marker: str) -> _Marker:
-        return _Marker(**json.loads(self._work.read_text(marker)))
+        noted = json.loads(self._work.read_text(marker))
+        return _Marker(**{known.name: noted[known.name] for known in fields(_Marker)})
 
     def _layout(self) -> _Marker:
         if marker := self._last_marker():

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from larderlake.datasets import ORDER_ITEMS, ORDERS
-from larderlake.plans import gold, silver
+from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
+from larderlake.plans import bronze, gold, incremental, silver
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
 from larderlake.plans.views import SilverViews
 from tests.builders import bronze_frame, line, order
@@ -67,3 +67,22 @@ def test_batches_that_cut_through_files_end_like_a_rebuild(spark, lake, dirty_di
         merge_orders(lake, headers, lines)
     assert_same_rows(silver.read(lake, ORDER_ITEMS), views.order_items)
     assert_same_rows(silver.read(lake, ORDERS), views.orders)
+
+
+def test_new_and_grown_loads_are_found_whoever_wrote_them(spark, lake):
+    def loads(*days: str):
+        return bronze_frame(spark, ORDERS, *(order("O1", day) for day in days))
+
+    table, later = lake.bronze(ORDERS), {"2024-01-03", "2024-01-04"}
+    table.append(loads("2024-01-02", "2024-01-03"), partition_by=LOAD_DATE)
+    incremental.note_loads(lake, ORDERS, tag="first")
+    assert incremental.grown_loads(lake, ORDERS, after="first") == set()
+    loads(*later).write.parquet(table.path, "append", LOAD_DATE)
+    assert incremental.grown_loads(lake, ORDERS, after="first") == later
+    assert incremental.grown_loads(lake, ORDERS, after="unknown") == {"2024-01-02", *later}
+
+
+def test_a_second_load_of_one_day_returns_only_its_own_rows(spark, lake, lake_dir, dirty_dir):
+    first = bronze.bronze_orders(spark, dirty_dir, out_dir=lake_dir).collect()
+    assert_same_rows(bronze.bronze_orders(spark, dirty_dir, out_dir=lake_dir), first)
+    assert lake.bronze(ORDERS).read().count() == 2 * len(first) > 0

@@ -114,7 +114,8 @@ def test_each_load_is_appended_with_its_date_and_file(lake):
 
     first_load = table.read(partitions=[date(2024, 1, 2)]).select(LOAD_DATE, SOURCE_FILE)
     assert_same_rows(first_load, [(date(2024, 1, 2), name)] * 2)
-    assert [row[LOAD_DATE] >= today for row in table.read(added_by="last").collect()] == [True] * 2
+    is_last = sorted(row[LOAD_DATE] >= today for row in table.read().collect())
+    assert is_last == [False, False, True, True]
 
 
 def test_files_restored_in_many_pieces_load_like_whole_ones(spark, lake, dirty_dir):
