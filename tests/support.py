@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larderlake.crosscheck import expand
 
@@ -42,6 +43,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+@contextmanager
+def shuffling_under(spark: SparkSession, limit: int) -> Iterator[None]:
+    """The block leaves fewer than ``limit`` bytes of shuffle files in a local session."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    before, written = files(), 0
+    yield
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            written += file.stat().st_size
+    assert written < limit, f"{written} bytes were shuffled"
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected) -> None:
     """Both hold the same rows equally often, in any order. Doubles need only be close."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
