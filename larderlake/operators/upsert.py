@@ -28,6 +28,9 @@ PREVIOUS = "previous"
 _FEW_ROWS = 10_000
 _SMALL_RANGE_BYTES = 4 * 2**20
 
+# A rewrite joins the files of a range that are smaller than this with the range's changed rows.
+_SMALL_FILE_BYTES = 2**19
+
 
 def upsert(
     table: Table,
@@ -169,8 +172,13 @@ def _rewrite(
     (key,) = outdated.keys.columns
     if 0 < inserted <= _FEW_ROWS and (newest := _newest_range_if_small(table)):
         ranges, rows, inserted = {*ranges, newest}, rows.fillna({KEY_RANGE: newest}), 0
-    kept = outdated.remove(table.read(partitions=ranges))
-    written = kept.unionByName(rows.dropna(subset=KEY_RANGE)).hint("rebalance", KEY_RANGE)
+    stored = table.read(partitions=ranges)
+    in_small_file = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    # The untouched rows of a full file are written again by the task that reads them.
+    near, untouched = outdated.split(stored.where(~in_small_file))
+    kept = outdated.remove(near.unionByName(stored.where(in_small_file)))
+    moved = kept.unionByName(rows.dropna(subset=KEY_RANGE)).hint("rebalance", KEY_RANGE)
+    written = untouched.unionByName(moved)
     if inserted:
         written = written.unionByName(_in_new_ranges(rows.where(F.isnull(KEY_RANGE)), key))
     _write(table, written, key, ranges, tag)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from larderlake.datasets import ORDER_ITEMS
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
+from larderlake.operators.upsert import read_keyed, replace_keys, upsert
 from larderlake.plans import daily_batch, drills
 from tests.builders import bronze_frame, frame, line
 from tests.support import assert_same_rows, shuffling_under
@@ -55,3 +56,16 @@ def test_a_split_by_keys_loses_no_row_and_misses_no_key(spark, either_join):
     near, far = ([row.id for row in part.collect()] for part in KeySet.of(keys, "id").split(rows))
     assert {row.id for row in keys.collect()} <= set(near) and len(near) < 750
     assert len(near + far) == len({*near, *far}) == 5_000
+
+
+def assert_one_line_is_corrected(table):
+    assert_same_rows(read_keyed(table).groupBy("qty").count(), [(1, LINES - 1), (2, 1)])
+
+
+def test_replacing_keys_all_over_a_table_moves_none_of_their_neighbours(spark, lake, either_join):
+    table, lines = lake.silver(ORDER_ITEMS), wide_lines(spark)
+    upsert(table, lines, "item_id")
+    rows = with_one_correction(lines).where("item_id LIKE '%00'")
+    with shuffling_under(spark, QUARTER):
+        replace_keys(table, KeySet.of(rows, "item_id"), rows)
+    assert_one_line_is_corrected(table)
