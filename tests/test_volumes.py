@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from larderlake.datasets import ORDER_ITEMS
+from larderlake.datasets import ORDER_ITEMS, ORDERS
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
-from larderlake.plans import daily_batch, drills
+from larderlake.plans import daily_batch, drills, gold, tallies
 from tests.builders import bronze_frame, frame, line
 from tests.support import assert_same_rows, shuffling_under
 
@@ -69,3 +70,16 @@ def test_replacing_keys_all_over_a_table_moves_none_of_their_neighbours(spark, l
     with shuffling_under(spark, QUARTER):
         replace_keys(table, KeySet.of(rows, "item_id"), rows)
     assert_one_line_is_corrected(table)
+
+
+@pytest.mark.parametrize("refresh", [gold.refresh, tallies.refresh], ids=["in full", "tallied"])
+def test_returns_are_summed_without_moving_the_lines_of_kept_orders(spark, lake, refresh):
+    lines = wide_lines(spark, products=50)
+    status = "CASE right(order_id, 2) WHEN '01' THEN 'returned' WHEN '02' THEN 'delivered' END"
+    orders = lines.where("order_id NOT LIKE '%00'").selectExpr("order_id", f"{status} AS status")
+    lake.silver(ORDER_ITEMS).overwrite(lines)
+    lake.silver(ORDERS).overwrite(orders)
+    with shuffling_under(spark, QUARTER):
+        refresh(lake, gold.PRODUCT_RETURNS, tag="first")
+    stored = lake.gold(gold.PRODUCT_RETURNS.name).read()
+    assert_same_rows(stored, gold.summarize_returns(lines, orders))
