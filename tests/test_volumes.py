@@ -83,3 +83,12 @@ def test_returns_are_summed_without_moving_the_lines_of_kept_orders(spark, lake,
         refresh(lake, gold.PRODUCT_RETURNS, tag="first")
     stored = lake.gold(gold.PRODUCT_RETURNS.name).read()
     assert_same_rows(stored, gold.summarize_returns(lines, orders))
+
+
+def test_merging_a_whole_table_again_moves_only_what_differs(spark, lake):
+    table, lines = lake.silver(ORDER_ITEMS), wide_lines(spark)
+    upsert(table, lines, "item_id")
+    with shuffling_under(spark, QUARTER):
+        changes = upsert(table, with_one_correction(lines), "item_id")
+    assert_same_rows(changes.select("item_id", "previous.qty"), [("L0300", 1)])
+    assert_one_line_is_corrected(table)
