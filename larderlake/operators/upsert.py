@@ -79,16 +79,10 @@ def upsert(
 def match_stored(table: Table, batch: DataFrame, key: str, keys: KeySet | None = None) -> DataFrame:
     """The first half of a merge: each batch row with the ``previous`` row of its key, or null.
 
-    Given the batch's ``keys``, the table is not shuffled whole. A few keys filter its scan; many
-    are joined to its key column alone, to learn which ranges hold them.
+    Given the batch's ``keys``, the table is not shuffled whole: they filter its scan.
     """
-    rivals = stored = table.read()
-    if keys is not None:
-        rivals = keys.keep(stored)
-        if not keys.is_small:
-            ranges = {name for (name,) in rivals.select(KEY_RANGE).distinct().collect()}
-            rivals = table.read(partitions=ranges)
-
+    stored = table.read()
+    rivals = stored if keys is None else keys.keep(stored)
     whole_row = F.struct(*stored.columns).alias(PREVIOUS)
     matched = batch.join(large(rivals.select(key, whole_row)), key, "left")
     # The one row without a key is fetched apart: a null-safe join would shuffle the batch again.

@@ -92,3 +92,12 @@ def test_merging_a_whole_table_again_moves_only_what_differs(spark, lake):
         changes = upsert(table, with_one_correction(lines), "item_id")
     assert_same_rows(changes.select("item_id", "previous.qty"), [("L0300", 1)])
     assert_one_line_is_corrected(table)
+
+
+def test_a_batch_moves_only_the_stored_rows_of_its_keys(spark, lake, either_join):
+    table, lines = lake.silver(ORDER_ITEMS), wide_lines(spark)
+    upsert(table, lines, "item_id")
+    batch = with_one_correction(lines).where("item_id LIKE '%00'")
+    with shuffling_under(spark, QUARTER):
+        upsert(table, batch, "item_id", keys_from=batch)
+    assert_one_line_is_corrected(table)
