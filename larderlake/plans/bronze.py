@@ -23,6 +23,7 @@ from larderlake.datasets import (
 from larderlake.operators.joins import union_all
 from larderlake.runtime import concurrently
 from larderlake.sources.archive import restore_landing
+from larderlake.sources.files import grouped_for_writing
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import Lake
 from larderlake.sources.landing import read_landing, with_load_date
@@ -46,8 +47,7 @@ def import_history(lake: Lake, data_dir: str, dataset: Dataset) -> None:
     table = lake.bronze(dataset)
     if not table.exists():
         rows = read_bronze(lake.spark, data_dir, dataset)
-        # A task writes few loads, and a large load is still spread over many tasks.
-        table.append(rows.hint("rebalance", LOAD_DATE), partition_by=LOAD_DATE)
+        table.append(grouped_for_writing(rows, LOAD_DATE), partition_by=LOAD_DATE)
 
 
 def lake_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Lake:

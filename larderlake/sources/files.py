@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from larderlake.runtime import shuffle_partitions
@@ -15,6 +16,9 @@ from larderlake.runtime import shuffle_partitions
 BATCH_BYTES = 256 * 2**30
 TASK_BYTES = 64 * 2**20
 
+# A write may leave so many times the files that perfectly grouped rows would.
+_FILE_SURPLUS = 4
+
 
 class Folder:
     """A folder on shared storage. All names are relative to it."""
@@ -110,6 +114,18 @@ def writer_tasks(source: DataFrame) -> int:
     return max(cores, min(math.ceil(size / TASK_BYTES), most))
 
 
+def grouped_for_writing(scan: DataFrame, column: str) -> DataFrame:
+    """``scan`` laid out so that a write partitioned by ``column`` leaves few files.
+
+    One pass over that column counts the files that the scanning tasks would write. The rows are
+    only shuffled if those are too many; a large partition is then still spread over many tasks.
+    """
+    pieces = scan.select(F.spark_partition_id().alias("task"), column).distinct()
+    counts = F.count("*"), F.count_distinct("task"), F.count_distinct(column)
+    files, tasks, partitions = pieces.agg(*counts).first()
+    return scan if files <= _FILE_SURPLUS * (tasks + partitions) else scan.hint("rebalance", column)
+
+
 def new_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader that streams each file once, and works off a backlog in batches of bounded size.
 

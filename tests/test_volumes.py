@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larderlake.datasets import ORDER_ITEMS, ORDERS
+from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
-from larderlake.plans import daily_batch, drills, gold, tallies
+from larderlake.plans import bronze, daily_batch, drills, gold, tallies
+from larderlake.sources.inputs import export_path
 from tests.builders import bronze_frame, frame, line
 from tests.support import assert_same_rows, shuffling_under
 
@@ -101,3 +102,20 @@ def test_a_batch_moves_only_the_stored_rows_of_its_keys(spark, lake, either_join
     with shuffling_under(spark, QUARTER):
         upsert(table, batch, "item_id", keys_from=batch)
     assert_one_line_is_corrected(table)
+
+
+def test_history_that_is_grouped_by_load_is_imported_as_it_lies(spark, lake, tmp_path):
+    wide_lines(spark).write.parquet(export_path(str(tmp_path), ORDER_ITEMS))
+    with shuffling_under(spark, QUARTER):
+        bronze.import_history(lake, str(tmp_path), ORDER_ITEMS)
+    assert lake.bronze(ORDER_ITEMS).read().count() == LINES
+
+
+def test_history_of_mixed_loads_still_leaves_one_file_per_load(spark, lake, settings, tmp_path):
+    settings({"spark.sql.files.minPartitionNum": "20"})
+    load = f"date_add(DATE '2024-01-01', int(id % 20)) AS {LOAD_DATE}"
+    rows = spark.range(400, numPartitions=20).selectExpr("string(id) AS item_id", load)
+    rows.write.parquet(export_path(str(tmp_path), ORDER_ITEMS))
+    bronze.import_history(lake, str(tmp_path), ORDER_ITEMS)
+    stored = lake.bronze(ORDER_ITEMS).read()
+    assert (len(stored.inputFiles()), stored.count()) == (20, 400)
