@@ -1,8 +1,8 @@
 """Keyed merge into a stored table.
 
-Each batch of new keys is sorted and cut into ranges of about one file, and each range is a
-partition. A merge skips the files outside its keys, and rewrites only the ranges in which a row
-changes. Its cost therefore follows the batch and not the table.
+Each batch of new keys is cut into sorted ranges of about one file, and each range is a partition.
+Ranges may overlap. A merge skips the files outside its keys, and rewrites only the ranges in which
+a row changes. Its cost therefore follows the batch and not the table.
 """
 
 from __future__ import annotations
@@ -59,8 +59,7 @@ def upsert(
     """
     with table.sole_writer():
         if not table.exists():
-            _write(table, _in_new_ranges(batch, key), key, (), tag)
-            return _as_inserts(table)
+            return create(table, batch.repartitionByRange(key), key, tag=tag)
         if table.has(tag):
             return changes_of(table, tag)
         stages = []
@@ -76,6 +75,15 @@ def upsert(
         return changes
 
 
+def create(table: Table, rows: DataFrame, key: str, *, tag: str | None = None) -> DataFrame:
+    """A first :func:`upsert` without a shuffle: the rows of each task become one range.
+
+    For rows of which those that will change together already lie together, such as those of a load.
+    """
+    _write(table, _one_range_per_task(rows), key, (), tag)
+    return _as_inserts(table)
+
+
 def match_stored(table: Table, batch: DataFrame, key: str, keys: KeySet | None = None) -> DataFrame:
     """The first half of a merge: each batch row with the ``previous`` row of its key, or null.
 
@@ -194,10 +202,15 @@ def _write(
 
 
 def _in_new_ranges(rows: DataFrame, key: str) -> DataFrame:
-    """One range per task of a range shuffle, which adaptive execution sizes. Names sort by age."""
+    """One range per task of a range shuffle, which adaptive execution sizes."""
+    return _one_range_per_task(rows.repartitionByRange(key))
+
+
+def _one_range_per_task(rows: DataFrame) -> DataFrame:
+    """Name a new range for each task. Names sort by age."""
     number = F.lpad(F.spark_partition_id().cast("string"), 6, "0")
     name = F.concat(F.lit(f"r{time.time_ns():x}-"), number)
-    return rows.repartitionByRange(key).withColumn(KEY_RANGE, name)
+    return rows.withColumn(KEY_RANGE, name)
 
 
 def _newest_range_if_small(table: Table) -> str | None:

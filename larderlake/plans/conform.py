@@ -108,8 +108,13 @@ def conform_orders(bronze: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def conform_delivery_logs(bronze: DataFrame) -> DataFrame:
     """One row per delivery attempt, with its duration and whether it is known to be complete."""
+    return time_attempts(latest_versions(bronze, DELIVERY_LOGS))
+
+
+def time_attempts(raw_attempts: DataFrame) -> DataFrame:
+    """Parse the times of delivery attempts, and add their duration and the incomplete flag."""
     pickup, arrival = F.col("pickup_time"), F.col("delivery_time")
-    typed = latest_versions(bronze, DELIVERY_LOGS).withColumns(
+    typed = raw_attempts.withColumns(
         {
             "pickup_time": parse_timestamp(pickup, seconds_optional=True),
             "delivery_time": parse_timestamp(arrival, seconds_optional=True),

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, DATASETS, DELIVERY_LOGS, ORDER_ITEMS, ORDERS, Dataset
 from larderlake.functions.money import TOTAL
-from larderlake.operators.joins import union_all
-from larderlake.operators.upsert import read_keyed, upsert
+from larderlake.operators.joins import KeySet, union_all
+from larderlake.operators.upsert import create, read_keyed, upsert
 from larderlake.plans import conform
 from larderlake.plans.controls import control_figures
 from larderlake.plans.views import SilverViews
-from larderlake.runtime import concurrently
+from larderlake.runtime import concurrently, short_lived_stages
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import Lake
 
@@ -26,6 +26,9 @@ CONTROL_COLUMNS = {
     DELIVERY_LOGS: "delivery_duration_mins",
 }
 
+# The feeds whose records need no join and are mostly sent once, and how each row is converted.
+ROW_BY_ROW = {ORDER_ITEMS: conform.price_lines, DELIVERY_LOGS: conform.time_attempts}
+
 
 def rows_to_store(dataset: Dataset, bronze: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Bronze rows in the one layout of stored silver. Given ``lines``, orders get their totals."""
@@ -33,13 +36,30 @@ def rows_to_store(dataset: Dataset, bronze: DataFrame, lines: DataFrame | None =
     return rows if lines is None else conform.attach_totals(rows, conform.line_totals(lines))
 
 
+def rows_in_place(dataset: Dataset, bronze: DataFrame) -> DataFrame:
+    """:func:`rows_to_store` for a feed in ``ROW_BY_ROW``, leaving most rows where they are read.
+
+    The key column alone shows which records have several versions. Only those are shuffled.
+    """
+    repeated = bronze.groupBy(dataset.key).count().where("count > 1")
+    contested, single = KeySet.stored(repeated, dataset.key).split(bronze)
+    winners = conform.latest_versions(contested, dataset).repartitionByRange(dataset.key)
+    return ROW_BY_ROW[dataset](conform.keep_sent_values(single.unionByName(winners), dataset))
+
+
 def store(lake: Lake, dataset: Dataset, bronze: DataFrame, *, tag: str | None = None) -> None:
     """Conform a whole bronze table and merge it into silver.
 
     Orders take their totals from the stored lines, so the two tables always agree.
     """
-    lines = read(lake, ORDER_ITEMS) if dataset is ORDERS else None
-    upsert(lake.silver(dataset), rows_to_store(dataset, bronze, lines), dataset.key, tag=tag)
+    table = lake.silver(dataset)
+    with table.sole_writer(), short_lived_stages(lake.spark):
+        if dataset in ROW_BY_ROW:
+            merge = upsert if table.exists() else create
+            merge(table, rows_in_place(dataset, bronze), dataset.key, tag=tag)
+        else:
+            lines = read(lake, ORDER_ITEMS) if dataset is ORDERS else None
+            upsert(table, rows_to_store(dataset, bronze, lines), dataset.key, tag=tag)
 
 
 def read(lake: Lake, dataset: Dataset) -> DataFrame:

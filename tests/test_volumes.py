@@ -9,7 +9,7 @@ from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
-from larderlake.plans import bronze, daily_batch, drills, gold, tallies
+from larderlake.plans import bronze, daily_batch, drills, gold, silver, tallies
 from larderlake.sources.inputs import export_path
 from tests.builders import bronze_frame, frame, line
 from tests.support import assert_same_rows, shuffling_under
@@ -119,3 +119,14 @@ def test_history_of_mixed_loads_still_leaves_one_file_per_load(spark, lake, sett
     bronze.import_history(lake, str(tmp_path), ORDER_ITEMS)
     stored = lake.bronze(ORDER_ITEMS).read()
     assert (len(stored.inputFiles()), stored.count()) == (20, 400)
+
+
+def lines_with_a_second_version(spark):
+    later = bronze_frame(spark, ORDER_ITEMS, line("L0300", "O0300", "2024-02-01", qty=2))
+    return wide_lines(spark).unionByName(later)
+
+
+def test_lines_that_were_sent_once_reach_silver_without_a_shuffle(spark, lake, either_join):
+    with shuffling_under(spark, QUARTER):
+        silver.store(lake, ORDER_ITEMS, lines_with_a_second_version(spark))
+    assert_one_line_is_corrected(lake.silver(ORDER_ITEMS))
