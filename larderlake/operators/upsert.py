@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larderlake.operators.compare import without_equal_blocks
 from larderlake.operators.joins import KeySet, join_null_safe, key_bytes, large
-from larderlake.runtime import materialize, materialize_measured, release
+from larderlake.runtime import compact_writer, materialize, materialize_measured, release
 from larderlake.sources.files import Folder
 from larderlake.sources.tables import Table
 
@@ -166,7 +166,7 @@ def _as_inserts(table: Table) -> DataFrame:
 
 def _keep_for_replay(table: Table, changes: DataFrame) -> DataFrame:
     path = f"{table.work_path}/changes"
-    changes.write.mode("overwrite").parquet(path)
+    compact_writer(changes).mode("overwrite").parquet(path)
     return table.spark.read.schema(changes.schema).parquet(path)
 
 

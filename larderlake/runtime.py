@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,6 +52,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compact_writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer that packs Parquet with Zstandard, unless the session names a codec of its own."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    return rows.write.option("compression", codec) if file_format == "parquet" else rows.write
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back.
 
@@ -59,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    compact_writer(rows).parquet(path)
     _stages_made.get([]).append(path)
     stage = spark.read.schema(rows.schema).parquet(path)
     _stage_folders[stage] = path

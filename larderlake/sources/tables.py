@@ -26,6 +26,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larderlake.runtime import compact_writer
 from larderlake.sources.files import Folder
 from larderlake.sources.lease import lease
 
@@ -242,7 +243,7 @@ def _overwrite(
     rows: DataFrame, path: str, layout: _Marker, *, only_their_partitions: bool = False
 ) -> None:
     scope = "dynamic" if only_their_partitions else "static"
-    writer = rows.write.option("partitionOverwriteMode", scope)
+    writer = compact_writer(rows, layout.file_format).option("partitionOverwriteMode", scope)
     writer.save(path, layout.file_format, "overwrite", layout.partition_by)
 
 

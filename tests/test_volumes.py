@@ -10,6 +10,7 @@ from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
 from larderlake.plans import bronze, daily_batch, drills, gold, silver, tallies
+from larderlake.runtime import materialize
 from larderlake.sources.inputs import export_path
 from tests.builders import bronze_frame, frame, line
 from tests.support import assert_same_rows, shuffling_under
@@ -130,3 +131,15 @@ def test_lines_that_were_sent_once_reach_silver_without_a_shuffle(spark, lake, e
     with shuffling_under(spark, QUARTER):
         silver.store(lake, ORDER_ITEMS, lines_with_a_second_version(spark))
     assert_one_line_is_corrected(lake.silver(ORDER_ITEMS))
+
+
+def test_files_are_packed_with_zstandard_unless_the_session_names_a_codec(spark, lake, settings):
+    def codecs(*results) -> set[str]:
+        return {file.split(".")[-2] for rows in results for file in rows.inputFiles()}
+
+    table, lines = lake.silver(ORDER_ITEMS), bronze_frame(spark, ORDER_ITEMS, line("L0300", "O1"))
+    upsert(table, lines, "item_id")
+    changes = upsert(table, with_one_correction(lines), "item_id", tag="second")
+    assert codecs(table.read(), changes, materialize(lines)) == {"zstd"}
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs(materialize(lines)) == {"snappy"}
