@@ -9,7 +9,7 @@ from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
-from larderlake.plans import bronze, daily_batch, drills, gold, silver, tallies
+from larderlake.plans import bronze, daily_batch, drills, gold, incremental, silver, tallies
 from larderlake.runtime import materialize
 from larderlake.sources.inputs import export_path
 from tests.builders import bronze_frame, frame, line
@@ -143,3 +143,10 @@ def test_files_are_packed_with_zstandard_unless_the_session_names_a_codec(spark,
     assert codecs(table.read(), changes, materialize(lines)) == {"zstd"}
     settings({"spark.sql.parquet.compression.codec": "snappy"})
     assert codecs(materialize(lines)) == {"snappy"}
+
+
+def test_a_first_batch_moves_only_the_lines_with_several_versions(spark, lake):
+    with shuffling_under(spark, QUARTER):
+        changes = incremental.merge_versions(lake, ORDER_ITEMS, lines_with_a_second_version(spark))
+    assert changes.where("previous IS NULL").count() == LINES
+    assert_one_line_is_corrected(lake.silver(ORDER_ITEMS))
