@@ -17,7 +17,7 @@ from larderlake.functions.money import ratio
 from larderlake.functions.times import utc_date
 from larderlake.models.store import TRAINING_CUTOFF, ModelStore
 from larderlake.operators.cumulative import in_range_blocks, running_totals
-from larderlake.operators.joins import lookup
+from larderlake.operators.joins import KeySet, key_bytes, lookup
 from larderlake.plans.views import SilverViews
 from larderlake.runtime import materialize, materialize_measured, shuffle_partitions
 
@@ -37,11 +37,18 @@ def learn_tastes(bought: DataFrame, tastes: int, steps: int) -> tuple[DataFrame,
     # Each taste starts with a random liking for each product. Drawing the customers' tastes
     # instead would average out, and the more so the more customers there are.
     liking = [f"hash(product_id, '{name}') / 4e9 AS {name}" for name in names]
-    likelihoods = _sum_per_customer(bought.selectExpr("customer_id", *liking), names)
+    # A customer's purchases meet while they are two ids, before each gets a number per taste.
+    by_customer = bought.repartition("customer_id")
+    likelihoods = _sum_per_customer(by_customer.selectExpr("customer_id", *liking), names)
+    range_is_small = _scores_fit_a_broadcast(bought, tastes)
     for _ in range(steps):
         scores = _product_scores(bought, _memberships(likelihoods, names), names)
         logs = scores.selectExpr("product_id", *(f"ln({name}) AS {name}" for name in names))
-        likelihoods = _sum_per_customer(lookup(bought, logs, "product_id"), names)
+        if range_is_small:
+            explained = by_customer.join(F.broadcast(logs), "product_id")
+        else:
+            explained = lookup(bought, logs, "product_id")
+        likelihoods = _sum_per_customer(explained, names)
 
     vector = f"array({', '.join(names)})"
     by_taste = scores.selectExpr("product_id", f"posexplode({vector}) AS (taste, score)")
@@ -128,6 +135,13 @@ def product_recommendations(
     return recommend(SilverViews(spark, data_dir).delivered_products, cutoff, store, top)
 
 
+def _scores_fit_a_broadcast(bought: DataFrame, tastes: int) -> bool:
+    """Whether one row per product, with a double for each taste, is measured to be small."""
+    products = bought.select("product_id").distinct()
+    (size,) = products.agg(F.sum(key_bytes("product_id") + 8 * tastes)).first()
+    return KeySet(products, size).is_small
+
+
 def _memberships(likelihoods: DataFrame, names: list[str]) -> DataFrame:
     """Log-likelihoods as probabilities that sum to 1 for each customer."""
     best = likelihoods.selectExpr("*", f"array_max(array({', '.join(names)})) AS best")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
+from larderlake.models.recommendations import learn_tastes
+from larderlake.operators import joins
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
@@ -150,3 +152,14 @@ def test_a_first_batch_moves_only_the_lines_with_several_versions(spark, lake):
         changes = incremental.merge_versions(lake, ORDER_ITEMS, lines_with_a_second_version(spark))
     assert changes.where("previous IS NULL").count() == LINES
     assert_one_line_is_corrected(lake.silver(ORDER_ITEMS))
+
+
+def test_tastes_are_summed_per_customer_without_shuffling_them(spark, monkeypatch):
+    purchases, tastes = 64_000, 16
+    ids = ["string(id % 8000) AS customer_id", "concat(id DIV 8000, id % 97) AS product_id"]
+    bought = spark.range(purchases, numPartitions=8).selectExpr(*ids)
+    _, shoppers = learn_tastes(bought, tastes, steps=1)
+    with shuffling_under(spark, purchases * 16):
+        found = shoppers.collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(learn_tastes(bought, tastes, steps=1)[1], found)
