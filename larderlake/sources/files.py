@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -15,10 +16,17 @@ from larderlake.runtime import shuffle_partitions
 
 BATCH_BYTES = 256 * 2**30
 TASK_BYTES = 64 * 2**20
+SCAN_BYTES = "spark.larderlake.scanBytes"
 
 # A write may leave so many times the files that perfectly grouped rows would.
 _FILE_SURPLUS = 4
 
+_FILES_PER_TASK = 32
+# With more shuffle partitions than this, Spark no longer notices a hot key by itself.
+_MOST_PARTITIONS = 2000
+
+_settings_lock = threading.Lock()
+
 
 class Folder:
     """A folder on shared storage. All names are relative to it."""
@@ -108,12 +116,38 @@ def writer_tasks(source: DataFrame) -> int:
 
     A small file costs more to create than to fill, so even little data gets every core.
     """
-    size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    most = shuffle_partitions(source.sparkSession)
+    size, most = _file_bytes(source), shuffle_partitions(source.sparkSession)
     cores = source.sparkSession.sparkContext.defaultParallelism
     return max(cores, min(math.ceil(size / TASK_BYTES), most))
 
 
+def in_small_tasks(scan: DataFrame) -> DataFrame:
+    """``scan``, after making its session's tasks small enough to sort their rows in memory.
+
+    A feed's rows take over twenty times the bytes in memory that they do in its files, so Spark's
+    usual split of 128 MB would be gigabytes. For a table larger than the setting ``SCAN_BYTES``,
+    splits are cut down to that size and shuffles start with enough partitions to match. Scans are
+    lazy, so both stay set in the session.
+    """
+    spark, size = scan.sparkSession, _file_bytes(scan)
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    most = as_bytes(spark.conf.get(SCAN_BYTES, "8m"))
+    if size <= most:
+        return scan
+    limits = {
+        "spark.sql.files.maxPartitionBytes": most,
+        "spark.sql.files.openCostInBytes": most // _FILES_PER_TASK,
+    }
+    partitions = min(2 * math.ceil(size / most), _MOST_PARTITIONS)
+    with _settings_lock:
+        for name, limit in limits.items():
+            if as_bytes(spark.conf.get(name)) > limit:
+                spark.conf.set(name, limit)
+        if shuffle_partitions(spark) < partitions:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
+    return scan
+
+
 def grouped_for_writing(scan: DataFrame, column: str) -> DataFrame:
     """``scan`` laid out so that a write partitioned by ``column`` leaves few files.
 
@@ -132,3 +166,7 @@ def new_files(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStream
     By default Spark would ignore a late file whose modification time is over a week old.
     """
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

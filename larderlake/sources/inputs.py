@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larderlake.datasets import CSV_DATASETS, CUSTOMERS, Dataset
 from larderlake.operators.joins import union_all
 from larderlake.sources import landing
-from larderlake.sources.files import Folder
+from larderlake.sources.files import Folder, in_small_tasks
 from larderlake.sources.lake import Lake
 
 
@@ -26,8 +26,8 @@ def read_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
     if Folder(spark, export).exists():
         # A folder partitioned by load date would otherwise yield that column last.
         rows = spark.read.schema(dataset.bronze_schema).parquet(export)
-        return rows.select(*dataset.bronze_columns)
-    return Lake.at(spark, data_dir).bronze(dataset).read()
+        return in_small_tasks(rows).select(*dataset.bronze_columns)
+    return in_small_tasks(Lake.at(spark, data_dir).bronze(dataset).read())
 
 
 def read_waiting_lines(spark: SparkSession, data_dir: str) -> DataFrame:

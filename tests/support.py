@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import datetime
@@ -59,6 +60,22 @@ def shuffling_under(spark: SparkSession, limit: int) -> Iterator[None]:
     assert written < limit, f"{written} bytes were shuffled"
 
 
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each of the block's stages."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    counts.extend(stage.numTasks for stage in stages if stage)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected) -> None:
     """Both hold the same rows equally often, in any order. Doubles need only be close."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

@@ -11,11 +11,11 @@ from larderlake.operators import joins
 from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
-from larderlake.plans import bronze, daily_batch, drills, gold, incremental, silver, tallies
-from larderlake.runtime import materialize
+from larderlake.plans import bronze, daily_batch, drills, exports, gold, incremental, silver, tallies
+from larderlake.runtime import materialize, shuffle_partitions
 from larderlake.sources.inputs import export_path
-from tests.builders import bronze_frame, frame, line
-from tests.support import assert_same_rows, shuffling_under
+from tests.builders import bronze_frame, frame, line, order, write_data_dir
+from tests.support import assert_same_rows, shuffling_under, tasks_per_stage
 
 LINES, NAME_BYTES = 8_000, 2_048
 QUARTER = LINES * NAME_BYTES // 4
@@ -163,3 +163,28 @@ def test_tastes_are_summed_per_customer_without_shuffling_them(spark, monkeypatc
         found = shoppers.collect()
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same_rows(learn_tastes(bought, tastes, steps=1)[1], found)
+
+
+@pytest.fixture
+def large_dir(settings, tmp_path):
+    """A data folder whose lines are twenty times as large as one task is meant to scan."""
+    lines = [line(f"L{n}", "O1", category="AB"[n % 2]) for n in range(LINES)]
+    orders = [order("O1", customer_id="C1")]
+    data_dir = write_data_dir(tmp_path, raw_order_items=lines, raw_orders=orders)
+    size = (tmp_path / "raw_order_items.parquet").stat().st_size
+    settings(
+        {
+            "spark.larderlake.scanBytes": str(size // 20),
+            "spark.sql.files.maxPartitionBytes": "128m",
+            "spark.sql.files.openCostInBytes": "4m",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+        }
+    )
+    return data_dir
+
+
+def test_a_large_table_is_compacted_by_as_many_more_tasks(spark, large_dir):
+    with tasks_per_stage(spark) as tasks:
+        compacted = exports.compact_bronze_items(spark, large_dir)
+    assert max(tasks) >= 20 and shuffle_partitions(spark) >= 40
+    assert compacted.count() == LINES
