@@ -12,8 +12,10 @@ from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
 from larderlake.plans import bronze, daily_batch, drills, exports, gold, incremental, silver, tallies
+from larderlake.quality import rules
 from larderlake.runtime import materialize, shuffle_partitions
 from larderlake.sources.inputs import export_path
+from larderlake.sources.lake import Lake
 from tests.builders import bronze_frame, frame, line, order, write_data_dir
 from tests.support import assert_same_rows, shuffling_under, tasks_per_stage
 
@@ -188,3 +190,18 @@ def test_a_large_table_is_compacted_by_as_many_more_tasks(spark, large_dir):
         compacted = exports.compact_bronze_items(spark, large_dir)
     assert max(tasks) >= 20 and shuffle_partitions(spark) >= 40
     assert compacted.count() == LINES
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_the_rules_of_a_large_table_are_checked_by_as_many_more_tasks(
+    spark, large_dir, settings, layer
+):
+    if layer == "silver":
+        settings({"spark.sql.parquet.compression.codec": "uncompressed"})
+        raw = spark.read.parquet(export_path(large_dir, ORDER_ITEMS))
+        table = Lake.at(spark, large_dir).silver(ORDER_ITEMS)
+        table.overwrite(silver.rows_to_store(ORDER_ITEMS, raw))
+    with tasks_per_stage(spark) as tasks:
+        report = rules.silver_rule_checks(spark, large_dir).collect()
+    assert max(tasks) >= 20
+    assert [row.checked_rows for row in report if row.rule == "has_amount"] == [LINES]
