@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from larderlake.analytics.estimates import approx_category_overlap
 from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
 from larderlake.models.recommendations import learn_tastes
 from larderlake.operators import joins
@@ -205,3 +206,9 @@ def test_the_rules_of_a_large_table_are_checked_by_as_many_more_tasks(
         report = rules.silver_rule_checks(spark, large_dir).collect()
     assert max(tasks) >= 20
     assert [row.checked_rows for row in report if row.rule == "has_amount"] == [LINES]
+
+
+def test_the_buyers_of_a_large_table_are_sketched_by_as_many_more_tasks(spark, large_dir):
+    with tasks_per_stage(spark) as tasks:
+        assert_same_rows(approx_category_overlap(spark, large_dir), [("A", "B", 1, 1)])
+    assert max(tasks) >= 20
