@@ -13,7 +13,7 @@ from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
 from larderlake.plans import bronze, daily_batch, drills, exports, gold, incremental, silver, tallies
-from larderlake.quality import rules
+from larderlake.quality import bronze_audits, rules
 from larderlake.runtime import materialize, shuffle_partitions
 from larderlake.sources.inputs import export_path
 from larderlake.sources.lake import Lake
@@ -212,3 +212,10 @@ def test_the_buyers_of_a_large_table_are_sketched_by_as_many_more_tasks(spark, l
     with tasks_per_stage(spark) as tasks:
         assert_same_rows(approx_category_overlap(spark, large_dir), [("A", "B", 1, 1)])
     assert max(tasks) >= 20
+
+
+def test_the_keys_of_a_large_table_are_audited_by_as_many_more_tasks(spark, large_dir):
+    with tasks_per_stage(spark) as tasks:
+        audit = bronze_audits.duplicate_key_audit(spark, large_dir).collect()
+    assert max(tasks) >= 20
+    assert sorted(row.key_count for row in audit) == [0, 0, 1, LINES]
