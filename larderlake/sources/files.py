@@ -22,6 +22,8 @@ SCAN_BYTES = "spark.larderlake.scanBytes"
 _FILE_SURPLUS = 4
 
 _FILES_PER_TASK = 32
+# A join splits a partition of so many times the intended size, as it does with Spark's defaults.
+_SKEW_SURPLUS = 4
 # With more shuffle partitions than this, Spark no longer notices a hot key by itself.
 _MOST_PARTITIONS = 2000
 
@@ -126,8 +128,9 @@ def in_small_tasks(scan: DataFrame) -> DataFrame:
 
     A feed's rows take over twenty times the bytes in memory that they do in its files, so Spark's
     usual split of 128 MB would be gigabytes. For a table larger than the setting ``SCAN_BYTES``,
-    splits are cut down to that size and shuffles start with enough partitions to match. Scans are
-    lazy, so both stay set in the session.
+    splits are cut down to that size and shuffles start with enough partitions to match. Narrow rows
+    pack as tightly in a shuffle, so adaptive execution gets the same size to aim for when it merges
+    or splits those partitions. Scans are lazy, so all this stays set in the session.
     """
     spark, size = scan.sparkSession, _file_bytes(scan)
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
@@ -137,6 +140,8 @@ def in_small_tasks(scan: DataFrame) -> DataFrame:
     limits = {
         "spark.sql.files.maxPartitionBytes": most,
         "spark.sql.files.openCostInBytes": most // _FILES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": most,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": most * _SKEW_SURPLUS,
     }
     partitions = min(2 * math.ceil(size / most), _MOST_PARTITIONS)
     with _settings_lock:

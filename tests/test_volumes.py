@@ -13,6 +13,7 @@ from larderlake.operators.compare import count_changes
 from larderlake.operators.joins import KeySet
 from larderlake.operators.upsert import read_keyed, replace_keys, upsert
 from larderlake.plans import bronze, daily_batch, drills, exports, gold, incremental, silver, tallies
+from larderlake.plans.views import SilverViews
 from larderlake.quality import bronze_audits, rules
 from larderlake.runtime import materialize, shuffle_partitions
 from larderlake.sources.inputs import export_path
@@ -172,7 +173,10 @@ def test_tastes_are_summed_per_customer_without_shuffling_them(spark, monkeypatc
 def large_dir(settings, tmp_path):
     """A data folder whose lines are twenty times as large as one task is meant to scan."""
     lines = [line(f"L{n}", "O1", category="AB"[n % 2]) for n in range(LINES)]
-    orders = [order("O1", customer_id="C1")]
+    return write_large_dir(settings, tmp_path, lines, [order("O1", customer_id="C1")])
+
+
+def write_large_dir(settings, tmp_path, lines, orders):
     data_dir = write_data_dir(tmp_path, raw_order_items=lines, raw_orders=orders)
     size = (tmp_path / "raw_order_items.parquet").stat().st_size
     settings(
@@ -181,6 +185,8 @@ def large_dir(settings, tmp_path):
             "spark.sql.files.maxPartitionBytes": "128m",
             "spark.sql.files.openCostInBytes": "4m",
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         }
     )
     return data_dir
@@ -219,3 +225,25 @@ def test_the_keys_of_a_large_table_are_audited_by_as_many_more_tasks(spark, larg
         audit = bronze_audits.duplicate_key_audit(spark, large_dir).collect()
     assert max(tasks) >= 20
     assert sorted(row.key_count for row in audit) == [0, 0, 1, LINES]
+
+
+@pytest.fixture
+def merged_by_size(settings):
+    """Shuffle partitions are merged by size alone, however tiny they are or idle the cores."""
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+    )
+
+
+@pytest.mark.usefixtures("merged_by_size")
+@pytest.mark.parametrize("on_one_order", [0, LINES // 2], ids=["small orders", "one huge order"])
+def test_no_task_joins_much_of_a_large_table_to_its_orders(spark, settings, tmp_path, on_one_order):
+    lines = [line(f"L{n}", f"O{max(n, on_one_order)}") for n in range(LINES)]
+    orders = [order(f"O{n}") for n in range(LINES)]
+    sold = SilverViews(spark, write_large_dir(settings, tmp_path, lines, orders)).delivered_lines
+    per_task = sold.groupBy(F.spark_partition_id()).agg(F.count("item_id").alias("lines"))
+    counts = [row.lines for row in per_task.collect()]
+    assert sum(counts) == LINES and max(counts) < LINES // 8
