@@ -16,7 +16,7 @@ from larderlake.plans import bronze, daily_batch, drills, exports, gold, increme
 from larderlake.plans.views import SilverViews
 from larderlake.quality import bronze_audits, rules
 from larderlake.runtime import materialize, shuffle_partitions
-from larderlake.sources.inputs import export_path
+from larderlake.sources.inputs import export_path, read_bronze
 from larderlake.sources.lake import Lake
 from tests.builders import bronze_frame, frame, line, order, write_data_dir
 from tests.support import assert_same_rows, shuffling_under, tasks_per_stage
@@ -247,3 +247,12 @@ def test_no_task_joins_much_of_a_large_table_to_its_orders(spark, settings, tmp_
     per_task = sold.groupBy(F.spark_partition_id()).agg(F.count("item_id").alias("lines"))
     counts = [row.lines for row in per_task.collect()]
     assert sum(counts) == LINES and max(counts) < LINES // 8
+
+
+@pytest.mark.usefixtures("merged_by_size")
+def test_every_grouping_of_a_large_key_audit_keeps_its_many_tasks(spark, large_dir):
+    audit = bronze_audits.audit_keys(read_bronze(spark, large_dir, ORDER_ITEMS), ORDER_ITEMS)
+    with tasks_per_stage(spark) as tasks:
+        assert_same_rows(audit.collect(), [(LINES, 0, LINES, 0, 0, 0)])
+    final_sum, *groupings = sorted(tasks)
+    assert final_sum == 1 and min(groupings) >= 20
