@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larderlake.datasets import CUSTOMERS, LOAD_DATE, ORDER_ITEMS, SOURCE_FILE, Dataset
+from larderlake.operators.joins import KeySet
 from larderlake.plans.conform import conform_customers
 from larderlake.sources.inputs import read_bronze
 from larderlake.sources.lake import publish
 
 
-def fold_copies(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+def fold_copies(bronze: DataFrame, dataset: Dataset, *, keep_singles: bool = True) -> DataFrame:
     """One row per distinct content, with its latest load, its first load and its number of copies.
 
     Keeping the latest load of each version means that the same version survives in silver.
+
+    Folding sorts all of a task's rows, and no task reads less than a whole Parquet row group. So
+    the key column first shows which rows can have copies, and only those are sorted. Without
+    ``keep_singles``, a row that shares its key with no other may be left out.
     """
-    return (
-        bronze.groupBy(*dataset.columns)
+    repeated = bronze.groupBy(dataset.key).count().where("count > 1").select(dataset.key)
+    # The size of all keys bounds that of the repeated ones, and is known without a shuffle.
+    contested, single = KeySet(repeated, KeySet.of(bronze, dataset.key).size).split(bronze)
+    folded = (
+        contested.groupBy(*dataset.columns)
         .agg(
             F.max(F.struct(LOAD_DATE, SOURCE_FILE)).alias("latest"),
             F.min(LOAD_DATE).alias("first_ingested_date"),
@@ -25,6 +33,12 @@ def fold_copies(bronze: DataFrame, dataset: Dataset) -> DataFrame:
         )
         .select(*dataset.columns, "latest.*", "first_ingested_date", "copies")
     )
+    if not keep_singles:
+        return folded
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    doubles = {name: F.col(name) + 0.0 for name, kind in dataset.types.items() if kind == "double"}
+    alone = {"first_ingested_date": F.col(LOAD_DATE), "copies": F.lit(1).cast("long")}
+    return folded.unionByName(single.withColumns(doubles | alone).select(folded.columns))
 
 
 def compact_bronze_items(

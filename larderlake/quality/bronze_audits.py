@@ -24,7 +24,7 @@ def audit_keys(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """One row that counts the keys with copies, with conflicting versions, and with ties."""
     # A version is in its key's newest file exactly if that file is the version's own newest.
     per_file = (
-        fold_copies(bronze, dataset)
+        fold_copies(bronze.dropna(subset=dataset.key), dataset, keep_singles=False)
         .groupBy(F.col(dataset.key).alias("key"), LOAD_DATE, SOURCE_FILE)
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     )
@@ -33,13 +33,15 @@ def audit_keys(bronze: DataFrame, dataset: Dataset) -> DataFrame:
         F.sum("versions").alias("versions"),
         F.max_by("versions", F.struct(LOAD_DATE, SOURCE_FILE)).alias("newest_versions"),
     )
-    return per_key.selectExpr(
-        "zeroifnull(sum(copies)) AS row_count",
-        "zeroifnull(sum(copies) FILTER (WHERE key IS NULL)) AS null_key_rows",
-        "count(key) AS key_count",
-        "count(key) FILTER (WHERE copies > 1) AS repeated_keys",
-        "count(key) FILTER (WHERE versions > 1) AS conflicting_keys",
-        "count(key) FILTER (WHERE newest_versions > 1) AS tied_keys",
+    # Keys that were sent once need only be counted: each row with a key is a new one or a repeat.
+    rows = bronze.select(F.col(dataset.key).isNotNull().alias("has_key"))
+    return rows.unionByName(per_key, allowMissingColumns=True).selectExpr(
+        "count(has_key) AS row_count",
+        "count_if(NOT has_key) AS null_key_rows",
+        "count_if(has_key) - zeroifnull(sum(copies - 1)) AS key_count",
+        "count_if(copies > 1) AS repeated_keys",
+        "count_if(versions > 1) AS conflicting_keys",
+        "count_if(newest_versions > 1) AS tied_keys",
     )
 
 

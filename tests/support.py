@@ -76,6 +76,24 @@ def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
     counts.extend(stage.numTasks for stage in stages if stage)
 
 
+@contextmanager
+def holding_under(spark: SparkSession, limit: int) -> Iterator[None]:
+    """No task of the block takes ``limit`` bytes or more to sort, group or join its rows."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (store.taskList(stage, 0, 2**31 - 1) for job in jobs for stage in job.stageIds)
+    tasks = (stage.apply(n).taskMetrics() for stage in stages for n in range(stage.size()))
+    held = max(task.get().peakExecutionMemory() for task in tasks if task.isDefined())
+    assert held < limit, f"a task held {held} bytes"
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected) -> None:
     """Both hold the same rows equally often, in any order. Doubles need only be close."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.analytics.estimates import approx_category_overlap
+from larderlake.crosscheck import crosscheck_sql
 from larderlake.datasets import LOAD_DATE, ORDER_ITEMS, ORDERS
 from larderlake.models.recommendations import learn_tastes
 from larderlake.operators import joins
@@ -19,7 +20,13 @@ from larderlake.runtime import materialize, shuffle_partitions
 from larderlake.sources.inputs import export_path, read_bronze
 from larderlake.sources.lake import Lake
 from tests.builders import bronze_frame, frame, line, order, write_data_dir
-from tests.support import assert_same_rows, shuffling_under, tasks_per_stage
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    holding_under,
+    shuffling_under,
+    tasks_per_stage,
+)
 
 LINES, NAME_BYTES = 8_000, 2_048
 QUARTER = LINES * NAME_BYTES // 4
@@ -256,3 +263,69 @@ def test_every_grouping_of_a_large_key_audit_keeps_its_many_tasks(spark, large_d
         assert_same_rows(audit.collect(), [(LINES, 0, LINES, 0, 0, 0)])
     final_sum, *groupings = sorted(tasks)
     assert final_sum == 1 and min(groupings) >= 20
+
+
+GROUP_LINES = 200_000
+HALF_A_GROUP = GROUP_LINES * NAME_BYTES // 2
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path):
+    """A data folder whose long lines can't be split over tasks. L0 has a copy and L1 a rival."""
+    own = {
+        "item_id": F.expr(f"concat('L', id % {GROUP_LINES})"),
+        "product_name": F.lit("x" * NAME_BYTES),
+        "qty": F.expr("if(id = 1, 2, 1)"),
+    }
+    usual = F.broadcast(bronze_frame(spark, ORDER_ITEMS, line("L", "O")))
+    lines = spark.range(GROUP_LINES + 2, numPartitions=1).crossJoin(usual).withColumns(own)
+    data_dir = write_data_dir(tmp_path)
+    lines.drop("id").write.parquet(export_path(data_dir, ORDER_ITEMS), mode="overwrite")
+    return data_dir
+
+
+def test_a_key_audit_does_not_hold_a_whole_row_group(spark, one_row_group):
+    with holding_under(spark, HALF_A_GROUP):
+        audit = bronze_audits.duplicate_key_audit(spark, one_row_group).collect()
+    assert ("raw_order_items", GROUP_LINES + 2, 0, GROUP_LINES, 2, 1, 1) in audit
+
+
+def test_compaction_does_not_hold_a_whole_row_group(spark, one_row_group):
+    with holding_under(spark, HALF_A_GROUP):
+        folded = exports.fold_copies(read_bronze(spark, one_row_group, ORDER_ITEMS), ORDER_ITEMS)
+        stored = materialize(folded)
+    assert_same_rows(stored.groupBy("copies").count(), [(1, GROUP_LINES), (2, 1)])
+
+
+@pytest.fixture
+def resent_lines(tmp_path):
+    """A data folder with lines that are single, copied, corrected, tied or without a key."""
+    nan, later = float("nan"), "2024-02-01"
+    lines = [
+        line("single", "O1", unit_price=-0.0),
+        *(line("copied", None, loaded, unit_price=nan) for loaded in ("2024-01-01", later)),
+        *(line("corrected", "O1", qty=qty) for qty in (1, 2)),
+        line("corrected", "O1", file="b.csv"),
+        *(line("tied", "O1", later, qty=qty) for qty in (1, None)),
+        line("tied", "O1", file="b.csv"),
+        *(line(None, "O1", qty=qty) for qty in (1, 1, 2)),
+    ]
+    return write_data_dir(tmp_path, raw_order_items=lines, raw_orders=[order(None)])
+
+
+def test_keys_are_audited_alike_however_repeats_are_found(spark, resent_lines, either_join):
+    assert_same_rows(
+        bronze_audits.duplicate_key_audit(spark, resent_lines),
+        [
+            ("raw_orders", 1, 1, 0, 0, 0, 0),
+            ("raw_order_items", 12, 3, 4, 3, 2, 1),
+            ("raw_delivery_logs", 0, 0, 0, 0, 0, 0),
+            ("raw_customers", 0, 0, 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_lines_are_compacted_alike_however_repeats_are_found(spark, resent_lines, either_join):
+    compacted = exports.compact_bronze_items(spark, resent_lines)
+    assert_matches_sql(compacted, crosscheck_sql("compact_bronze_items"), resent_lines)
+    assert str(compacted.where("item_id = 'single'").first().unit_price) == "0.0"
