retract_load: compare only the withdrawn load of bronze

Symptom: Counting what a withdrawal changed read the whole bronze history five times, although only one load changes.
Evidence: Each bronze table was copied whole, then copy and table were each read for checksums and again for the row comparison; at sf0.01 the query read 1,517,963 rows in 181 scans.
Fix: effect_of can be told which loads a step changes. It copies and compares only those, and fails unless the other loads still have the same files; silver and gold are compared whole as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4754 -> 3160 s, shuffle 9.28 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 15.71 -> 11.34 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 20791 -> 14278 s, shuffle 62.67 -> 56.94 GB, spill 0.00 -> 0.00 GB, read 94.88 -> 69.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 4689 -> 3832 s, shuffle 9.38 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 15.62 -> 11.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -111,7 +111,7 @@ def retract_load(
     lake = silver.lake_with_silver(spark, data_dir)
     concurrently(spark, lambda dataset: bronze.import_history(lake, data_dir, dataset), DATASETS)
     concurrently(spark, lambda table: gold.refresh(lake, table), gold.GOLD_TABLES)
-    effect = effect_of(lake, lambda: withdraw_load(lake, load_date))
+    effect = effect_of(lake, lambda: withdraw_load(lake, load_date), loads=[load_date])
     effect = effect.drop("rows_first", "rows_second")
     return join_null_safe(daily_batch.report(lake), effect, ["layer", "table_name"])
 

@@ -94,6 +94,23 @@ def holding_under(spark: SparkSession, limit: int) -> Iterator[None]:
     assert held < limit, f"a task held {held} bytes"
 
 
+@contextmanager
+def reading_under(spark: SparkSession, limit: float) -> Iterator[None]:
+    """The block, with any streams that it runs, reads fewer than ``limit`` rows from files."""
+
+    def rows_per_stage() -> dict[int, int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = spark._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = map(listed.apply, range(listed.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    before = rows_per_stage()
+    yield
+    read = sum(rows for stage, rows in rows_per_stage().items() if stage not in before)
+    assert read < limit, f"{read} rows were read"
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected) -> None:
     """Both hold the same rows equally often, in any order. Doubles need only be close."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
