@@ -186,7 +186,9 @@ def _rewrite(
     in_small_file = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
     # The untouched rows of a full file are written again by the task that reads them.
     near, untouched = outdated.split(stored.where(~in_small_file))
-    kept = outdated.remove(near.unionByName(stored.where(in_small_file)))
+    loose = stored.where(in_small_file)
+    # A small set of keys splits exactly. No near row then stays, so their scan is spared.
+    kept = outdated.remove(loose if outdated.is_small else near.unionByName(loose))
     moved = kept.unionByName(rows.dropna(subset=KEY_RANGE)).hint("rebalance", KEY_RANGE)
     written = untouched.unionByName(moved)
     if inserted:

@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 Partition = date | int | str | None
 
 _STAGED = "staged"
+_OVERWRITTEN = "_overwritten"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -191,8 +192,7 @@ class Table:
             staged.move_into(self._root, staged.names("part-*"))
         else:
             if plan.overwritten:
-                rows = _load_rows(self._reader(plan), staged.path, plan, plan.overwritten)
-                _overwrite(rows, self.path, plan, only_their_partitions=True)
+                self._switch_overwritten(staged, plan)
             staged.move_into(self._root, [f"{plan.partition_by}={name}" for name in plan.added])
         for name in plan.emptied:
             no_rows = self._reader(plan).load([]).drop(plan.partition_by)
@@ -200,6 +200,26 @@ class Table:
             _overwrite(no_rows, folder, replace(plan, partition_by=None))
         self._work.move(marker, marker.removesuffix("switching") + "done")
 
+    def _switch_overwritten(self, staged: Folder, plan: _Marker) -> None:
+        """Overwrite each stored partition with its smallest staged file, then move in the others.
+
+        The overwrite is noted, because repeating it after a crash would drop the files moved since.
+        """
+        smallest, others = [], {}
+        for name in plan.overwritten:
+            partition = f"{plan.partition_by}={name}"
+            folder = staged.child(partition)
+            files = sorted(folder.names("part-*"), key=folder.size)
+            smallest.append(f"{name}/{files[0]}")
+            others[partition] = files[1:]
+        if not staged.exists(_OVERWRITTEN):
+            rows = _load_rows(self._reader(plan), staged.path, plan, smallest)
+            _overwrite(rows, self.path, plan, only_their_partitions=True)
+            staged.touch(_OVERWRITTEN, may_exist=False)
+        for partition, files in others.items():
+            if files:
+                staged.child(partition).move_into(self._root.child(partition), files)
+
     def _last_marker(self) -> str | None:
         """The marker of the latest write, which is first completed if its job died switching."""
         marker = self._work.last_name("*.{done,switching}")
@@ -233,6 +253,7 @@ class Table:
 def _load_rows(
     reader: DataFrameReader, path: str, layout: _Marker, partitions: Collection[str] | None
 ) -> DataFrame:
+    """All rows, or those of ``partitions``: each a value, or ``value/file`` for one file."""
     folders = [path]
     if partitions is not None:
         folders = [f"{path}/{layout.partition_by}={name}" for name in sorted(partitions)]

@@ -85,6 +85,25 @@ def test_a_write_that_dies_at_any_step_takes_effect_once_when_retried(
     assert_same_rows(read_plainly(table), new)
 
 
+@pytest.mark.parametrize("moved_first", [0, 1, 2])
+def test_a_switch_that_dies_between_the_files_of_a_partition_loses_no_row(
+    table, rows, settings, monkeypatch, moved_first
+):
+    def die(folder, target, names, move_into=Folder.move_into):
+        move_into(folder, target, names[:moved_first])
+        raise OSError("planned failure")
+
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    table.append(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)), partition_by="day")
+    new = [(day, number) for day in (TUESDAY, None) for number in (4, 4, None)]
+    with monkeypatch.context() as dying, pytest.raises(OSError, match="planned failure"):
+        dying.setattr(Folder, "move_into", die)
+        table.replace_partitions(rows(*new), [TUESDAY, None], partition_by="day")
+    assert_same_rows(table.read(), [(MONDAY, 1), *new])
+    table.replace_partitions(rows((MONDAY, 5), (MONDAY, 6)), [MONDAY], partition_by="day")
+    assert_same_rows(read_plainly(table), [(MONDAY, 5), (MONDAY, 6), *new])
+
+
 def test_replacing_partitions_can_empty_them_and_leaves_the_others_alone(table, rows):
     table.overwrite(rows((MONDAY, 1), (TUESDAY, 2), (None, 3)), partition_by="day")
     monday = table.read(partitions=[MONDAY]).inputFiles()

@@ -9,11 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from larderlake.operators.joins import KeySet
-from larderlake.operators.upsert import read_keyed, replace_keys, upsert
+from larderlake.operators.upsert import (
+    create,
+    match_stored,
+    read_keyed,
+    replace_keys,
+    store_changes,
+    upsert,
+)
+from larderlake.runtime import materialize
 from larderlake.sources.files import Folder
 from larderlake.sources.tables import Table
 from tests.builders import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, reading_under
 
 SCHEMA = "id string, value int, _ingested_date date"
 WEEKS = [date(2024, 1, 1) + timedelta(weeks=number) for number in range(3)]
@@ -66,6 +74,17 @@ def test_one_correction_rewrites_one_file_of_many(spark, table, settings):
     assert_same_rows(read_keyed(table).groupBy("value").count(), [(1, 799), (2, 1)])
 
 
+def test_the_range_of_a_correction_is_rewritten_in_one_pass(spark, table):
+    size, key = 20_000, "string(nullif(id, 0)) AS id"
+    rows = spark.range(size, numPartitions=1).selectExpr(key, "sha2(string(id), 512) AS value")
+    create(table, rows, "id")
+    batch = frame(spark, "id string, value string", [(None, "a"), ("7", None), ("", "b")])
+    matched = materialize(match_stored(table, batch, "id"))
+    with reading_under(spark, 1.5 * size):
+        store_changes(table, matched, "id")
+    assert_same_rows(read_keyed(table), rows.where("id != '7'").union(batch))
+
+
 def test_small_batches_of_new_keys_share_a_file(spark, table):
     for number in range(3):
         upsert(table, numbered(spark, [number]), "id")
