@@ -19,7 +19,7 @@ from larderlake.datasets import (
 )
 from larderlake.plans import bronze, gold, silver
 from larderlake.plans.incremental import merge_orders, merge_versions, refresh_revenue
-from larderlake.runtime import concurrently, new_folder
+from larderlake.runtime import concurrently, materialize, new_folder
 from larderlake.sources.archive import restore_landing
 from larderlake.sources.lake import Lake
 from larderlake.sources.landing import no_rows, parse_files, stream_landing, with_load_date
@@ -78,6 +78,9 @@ def start_daily_revenue(lake: Lake, schedule: Schedule) -> StreamingQuery:
     )
 
     def update(rows: DataFrame, tag: str) -> None:
+        if not lake.silver(ORDERS).has(tag):
+            # Each pass over a micro-batch reads all columns of both feeds. A stored copy is pruned.
+            rows = materialize(rows)
         new_orders, new_lines = (
             rows.where(F.col("feed") == dataset.name).select(dataset.bronze_columns)
             for dataset in (ORDERS, ORDER_ITEMS)

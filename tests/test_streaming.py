@@ -15,7 +15,7 @@ from larderlake.plans.views import SilverViews
 from larderlake.streaming import layers, monitors
 from larderlake.streaming.runner import Schedule
 from tests.builders import attempt, bronze_frame, header, land, line, order
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, reading_under
 
 
 @pytest.fixture
@@ -138,6 +138,18 @@ def test_revenue_waits_for_the_order_and_is_taken_back_on_a_return(lake, feed):
     assert revenue.read().isEmpty()
 
 
+def test_merging_the_lines_of_a_batch_does_not_read_its_orders(spark, lake, feed):
+    start, revenue = layers.start_daily_revenue, lake.gold(gold.DAILY_REVENUE.name)
+    feed(start, {ORDERS: [order("O1"), order("O2", city=None)], ORDER_ITEMS: [line("L1", "O1")]})
+    resent = [order("O1"), order(None)] * 1_000
+    lines = [line("L1", "O2", "2024-01-02"), line(None, "O1", qty=3), line("L2", None)] * 2
+    # One pass stores the orders and three merge them.
+    with reading_under(spark, 4.5 * len(resent)):
+        feed(start, {ORDERS: resent, ORDER_ITEMS: lines})
+    day = date(2024, 1, 1)
+    assert_same_rows(revenue.read(), [(day, "Avonby", 30, 1, 30), (day, None, 10, 1, 10)])
+
+
 def test_an_attempt_counts_once_in_each_of_its_four_windows(lake, feed):
     start, failure = monitors.start_zone_windows, attempt("D1", status="failed")
     feed(start, {DELIVERY_LOGS: [failure]}, replay=True)
